@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -28,11 +29,19 @@ def stated(data_dir: str | Path, name: str) -> pa.Table:
     return query(data_dir, statement(name))
 
 
+def as_runs(bars: pd.DataFrame, folder: Path) -> pd.DataFrame:
+    """Write bars as `forecast_runs`, one run per series, so that the statements on runs apply."""
+    runs = bars.assign(run_id=bars.groupby(["provider", "symbol", "bar_interval"]).ngroup())
+    known = ["row_id", "run_id", "symbol", "start_time", "close", "forecast"]
+    runs.filter([*known, "regime", "regime_pred"]).to_parquet(folder / "forecast_runs.parquet")
+    return runs
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows in any order. Doubles may differ by `tolerance`."""
     actual, expected = _plain(actual), _plain(expected)
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
@@ -42,7 +51,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         np.testing.assert_array_equal(got.is_null(), wanted.is_null(), f"nulls of {name}")
         got, wanted = (side.drop_null().to_numpy(zero_copy_only=False) for side in (got, wanted))
         if got.dtype.kind == "f":
-            np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance / 10, err_msg=name)
+            np.testing.assert_allclose(got, wanted, tolerance, tolerance / 10, err_msg=name)
         else:
             np.testing.assert_array_equal(got, wanted, name)
 

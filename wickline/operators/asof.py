@@ -7,7 +7,8 @@ That takes one shuffle for any number of tables and never pairs up rows, however
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -44,21 +45,26 @@ def asof_join(
     for name, table in {"left": left, **others}.items():
         require_columns(table, *by, *TIME_ORDER, what=f"Table {name}")
 
-    left_side = -1 if direction == "forward" else len(others)
-    stacked = _stack(left, others, by, left_side)
+    base = _Layer(left, by, side=0 if direction == "forward" else len(others) + 1)
+    layers = {name: _Layer(table, by, n) for n, (name, table) in enumerate(others.items(), 1)}
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    stacked = reduce(stack, (layer.rows() for layer in (base, *layers.values())))
+
     looks = {}
-    for name in others:
+    for layer in layers.values():
         if direction != "forward":
-            looks[f"_before_{name}"] = previous_value(f"_row_{name}")
+            looks[f"_before{layer.row}"] = previous_value(layer.row)
         if direction != "backward":
-            looks[f"_after_{name}"] = next_value(f"_row_{name}")
+            looks[f"_after{layer.row}"] = next_value(layer.row)
     timeline = Timeline.of(stacked, by, order=("start_time", "_side", "row_id"))
-    rows = timeline.running(stacked, **looks).where(f"_side = {left_side}")
+    rows = timeline.running(stacked, **looks).where(f"_side = {base.side}")
 
-    allowed = {look: F.expr(_if_allowed(quoted(look), tolerance_ms, between)) for look in looks}
-    matches = {f"_row_{name}": F.expr(_match(name, direction)) for name in others}
-    matched = rows.withColumns(allowed).withColumns(matches)
-    return matched.selectExpr(*_output_columns(left, others, by))
+    bounds = between and (base.field(between[0]), base.field(between[1]))
+    allowed = [f"{_if_allowed(look, tolerance_ms, bounds)} as {look}" for look in looks]
+    matches = [f"{_match(layer.row, direction)} as {layer.row}" for layer in layers.values()]
+    own = [*map(quoted, by), "start_time", base.row]
+    matched = rows.selectExpr(*own, *allowed).selectExpr(*own, *matches)
+    return matched.selectExpr(*_output_columns(base, layers))
 
 
 def flag_coverage(
@@ -85,43 +91,66 @@ def flag_coverage(
     return joined.select(*left.columns, flag.alias(name))
 
 
-def _stack(
-    left: DataFrame, others: Mapping[str, DataFrame], by: Sequence[str], left_side: int
-) -> DataFrame:
-    """All rows in one table. Another table's row travels as a struct, so that it stays whole."""
-    layers = [left.withColumn("_side", F.lit(left_side))]
-    for side, (name, table) in enumerate(others.items()):
-        payload = ", ".join(quoted(column) for column in table.columns if column not in by)
-        row = f"struct({payload}) as {quoted(f'_row_{name}')}"
-        layers.append(table.selectExpr(*map(quoted, by), *TIME_ORDER, f"{side} as _side", row))
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), layers)
+@dataclass(frozen=True)
+class _Layer:
+    """One table in the stack. Among rows of one time, lower sides come first.
+
+    A row travels as one struct, so that it stays whole. Its doubles form one array inside, which
+    keeps the plan, and the code that Spark generates for it, small however wide the table is.
+    """
+
+    table: DataFrame
+    by: Sequence[str]
+    side: int
+
+    @property
+    def row(self) -> str:
+        """The name of the struct column."""
+        return f"_row_{self.side}"
+
+    def rows(self) -> DataFrame:
+        """The table in the shape of the stack."""
+        rest = [name for name in self.table.columns if name not in (*self.by, *self._doubles)]
+        doubles = f"cast(array({', '.join(map(quoted, self._doubles))}) as array<double>)"
+        row = f"struct({', '.join(map(quoted, rest))}, {doubles} as _doubles) as {self.row}"
+        return self.table.selectExpr(*map(quoted, self.by), *TIME_ORDER, f"{self.side} _side", row)
+
+    def field(self, column: str) -> str:
+        """SQL for one of the table's columns."""
+        if column in self.by:
+            return quoted(column)
+        if column in self._doubles:
+            return f"{self.row}._doubles[{self._doubles.index(column)}]"
+        return f"{self.row}.{quoted(column)}"
+
+    @cached_property
+    def _doubles(self) -> list[str]:
+        return [name for name, kind in self.table.dtypes if kind == "double"]
 
 
-def _if_allowed(row: str, tolerance_ms: int | None, between: tuple[str, str] | None) -> str:
+def _if_allowed(row: str, tolerance_ms: int | None, bounds: tuple[str, str] | None) -> str:
     tests = ["true"]
     if tolerance_ms is not None:
         tests.append(f"abs({row}.start_time - start_time) <= {tolerance_ms}L")
-    if between:
-        tests.append(f"{row}.start_time between {quoted(between[0])} and {quoted(between[1])}")
+    if bounds:
+        tests.append(f"{row}.start_time >= {bounds[0]} and {row}.start_time <= {bounds[1]}")
     return f"if({' and '.join(tests)}, {row}, null)"
 
 
-def _match(name: str, direction: Direction) -> str:
-    before, after = quoted(f"_before_{name}"), quoted(f"_after_{name}")
+def _match(row: str, direction: Direction) -> str:
+    before, after = f"_before{row}", f"_after{row}"
     if direction != "nearest":
         return before if direction == "backward" else after
     later_is_closer = f"{after}.start_time - start_time < start_time - {before}.start_time"
     return f"if({before} is null or {later_is_closer}, {after}, {before})"
 
 
-def _output_columns(
-    left: DataFrame, others: Mapping[str, DataFrame], by: Sequence[str]
-) -> list[str]:
-    columns = {column: quoted(column) for column in left.columns}
-    for name, table in others.items():
-        for column in (column for column in table.columns if column not in by):
+def _output_columns(base: _Layer, layers: Mapping[str, _Layer]) -> list[str]:
+    columns = {column: base.field(column) for column in base.table.columns}
+    for name, layer in layers.items():
+        for column in (column for column in layer.table.columns if column not in layer.by):
             label = column
             while label in columns:
                 label = f"{label}_{name}"
-            columns[label] = f"{quoted(f'_row_{name}')}.{quoted(column)} as {quoted(label)}"
-    return list(columns.values())
+            columns[label] = layer.field(column)
+    return [f"{sql} as {quoted(label)}" for label, sql in columns.items()]

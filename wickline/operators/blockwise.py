@@ -143,8 +143,8 @@ def _apply(
         known = side.to_pylist()[0] if side.num_rows else {}
         return compute(table, {name: value for name, value in known.items() if value is not None})
 
-    groups = rows.groupBy(*timeline.block_keys)
     if context is None:
-        return groups.applyInArrow(lambda table: compute(table, {}), schema)
-    sides = context.groupBy(*timeline.block_keys)
+        return rows.groupBy(*timeline.block_keys).applyInArrow(lambda t: compute(t, {}), schema)
+    # Renaming makes the columns of both sides distinct, also when one is derived from the other.
+    groups, sides = (df.toDF(*df.columns).groupBy(*timeline.block_keys) for df in (rows, context))
     return groups.cogroup(sides).applyInArrow(compute_in_context, schema)

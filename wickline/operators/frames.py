@@ -1,14 +1,16 @@
 """Statistics over the last n rows of a series, as plain Spark windows.
 
 Spark evaluates a sliding frame from scratch on every row, so a 168-row deviation costs 168 steps
-per row. Here only short tiles slide. A longer frame is put together from lagged tiles, and frames
-of different lengths share them.
+per row. Here a frame is merged from a few shorter ones, its tiles, which `lag` fetches in one step
+each: 168 rows are 7 tiles of 24, these are 6 tiles of 4, and those are single rows. Frames of
+different lengths share their tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate, groupby
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -16,17 +18,18 @@ from pyspark.sql import DataFrame
 from wickline.functions.values import quoted
 from wickline.operators.timeline import Timeline
 
-_TILE_LENGTHS = range(12, 3, -1)
+_TILE_LENGTHS = (1536, 192, 24, 4, 1)
 
 
 @dataclass(frozen=True)
 class Frame:
     """A statistic of `column` over the last `length` rows; null unless all of them have a value.
 
-    `std` is the sample deviation. In SQL text a frame stands for the column that `add_frames` adds.
+    `squares` is the sum of squared differences from the mean. In SQL text a frame stands for the
+    column that `add_frames` adds.
     """
 
-    statistic: Literal["mean", "std", "min", "max"]
+    statistic: Literal["mean", "squares", "min", "max"]
     column: str
     length: int
 
@@ -35,65 +38,94 @@ class Frame:
             raise ValueError(f"A frame needs at least one row, not {self.length}")
 
     def __str__(self) -> str:
-        return quoted(f"_{self.statistic}_{self.column}_{self.length}")
+        return self.ending(0)
+
+    def ending(self, rows_back: int) -> str:
+        """SQL for this frame as of an earlier row."""
+        if self.length > 1:
+            return quoted(f"_{self.statistic}_{self.column}_{self.length}_{rows_back}")
+        if self.statistic == "squares":
+            return "0d"
+        return f"double({quoted(f'_row_{self.column}_{rows_back}' if rows_back else self.column)})"
+
+    @property
+    def tile_lengths(self) -> list[int]:
+        """The lengths of the tiles that cover the frame, newest and longest first."""
+        lengths, uncovered = [], self.length
+        for length in (length for length in _TILE_LENGTHS if length < self.length):
+            count, uncovered = divmod(uncovered, length)
+            lengths += [length] * count
+        return lengths
+
+    def tiles(self, statistic: str) -> list[tuple[Frame, int]]:
+        """One statistic of each tile, and how many rows back the tile ends."""
+        lengths = self.tile_lengths
+        frames = [replace(self, statistic=statistic, length=length) for length in lengths]
+        return list(zip(frames, accumulate(lengths, initial=0)))
 
     @property
-    def tile(self) -> int:
-        """Rows per tile: a short divisor of the length, or else the length itself."""
-        return next((rows for rows in _TILE_LENGTHS if self.length % rows == 0), self.length)
+    def parts(self) -> list[tuple[Frame, int]]:
+        """All the `tiles` that the frame is merged from."""
+        return self.tiles(self.statistic) + (self.tiles("mean") if self.statistic == "squares" else [])
+
+
+def sample_deviation(squares: Frame) -> str:
+    """SQL for the sample standard deviation over a frame of `squares`."""
+    return f"sqrt({squares} / {squares.length - 1})" if squares.length > 1 else "double(null)"
 
 
 def add_frames(df: DataFrame, timeline: Timeline, frames: Iterable[Frame]) -> DataFrame:
-    """Add one column per frame, in two window passes. The timeline must be uncut or padded."""
-    tiles = _Tiles(timeline)
-    merged = [f"{tiles.merge(frame)} as {frame}" for frame in dict.fromkeys(frames)]
-    return (
-        df.selectExpr("*", *tiles.sliding.values())
-        .selectExpr("*", *tiles.lagged.values())
-        .selectExpr(*map(quoted, df.columns), *merged)
-    )
-
-
-class _Tiles:
-    """Collects, without repeats, the sliding and lagged columns that a set of frames needs."""
-
-    def __init__(self, timeline: Timeline) -> None:
-        self.timeline = timeline
-        self.sliding: dict[str, str] = {}
-        self.lagged: dict[str, str] = {}
-
-    def merge(self, frame: Frame) -> str:
-        """SQL for the frame's statistic in terms of its tiles."""
-        if frame.statistic == "mean":
-            return f"({' + '.join(self._columns('sum', frame))}) / {frame.length}"
-        if frame.statistic == "std":
-            return self._deviation(frame)
-        extremes = self._columns(frame.statistic, frame)
-        complete = " and ".join(f"{column} is not null" for column in extremes)
-        return f"if({complete}, array_{frame.statistic}(array({', '.join(extremes)})), null)"
-
-    def _deviation(self, frame: Frame) -> str:
-        """Scatter within the tiles plus scatter between them.
-
-        Tile sums are taken relative to the newest, which avoids cancellation on large prices and
-        gives exactly 0 on equal values.
-        """
-        sums = self._columns("sum", frame)
-        gaps = [f"({column} - {sums[0]})" for column in sums[1:]] or ["0d"]
-        squares, total = " + ".join(f"{gap} * {gap}" for gap in gaps), f"({' + '.join(gaps)})"
-        between = f"({squares} - {total} * {total} / {len(sums)}) / {frame.tile}"
-        within = f"{frame.tile} * ({' + '.join(self._columns('var_pop', frame))})"
-        return f"sqrt(try_divide({within} + {between}, {frame.length - 1}))"
-
-    def _columns(self, aggregate: str, frame: Frame) -> list[str]:
-        """The columns that hold `aggregate` for each of the frame's tiles, newest first."""
-        value, rows = f"double({quoted(frame.column)})", frame.tile
-        offsets = range(0, frame.length, rows)
-        names = [quoted(f"_tile_{aggregate}_{frame.column}_{rows}_{back}") for back in offsets]
-        tile = self.timeline.over(f"rows {rows - 1} preceding")
-        self.sliding[names[0]] = (
-            f"if(count({value}) {tile} = {rows}, {aggregate}({value}) {tile}, null) as {names[0]}"
-        )
-        for name, back in zip(names[1:], offsets[1:]):
-            self.lagged[name] = f"lag({names[0]}, {back}) {self.timeline.over()} as {name}"
-        return names
+    """Add one column per frame, in one window pass per tile length.
+
+    The timeline must be uncut or padded.
+    """
+    wanted = [frame for frame in dict.fromkeys(frames) if frame.length > 1]
+    rows, over = df, timeline.over()
+    for _, level in groupby(_with_tiles(wanted), key=lambda frame: frame.tile_lengths[0]):
+        lags, merged = {}, []
+        for frame in level:
+            lags |= {_lagged(tile, back, over): None for tile, back in frame.parts if back}
+            merged.append(f"{_merge(frame)} as {frame}")
+        rows = rows.selectExpr("*", *filter(None, lags)).selectExpr(*map(quoted, rows.columns), *merged)
+    return rows.selectExpr(*map(quoted, df.columns), *map(str, wanted))
+
+
+def _with_tiles(frames: list[Frame]) -> list[Frame]:
+    """The frames and all tiles below them, shortest first."""
+    found = list(frames)
+    for frame in found:
+        found += {tile: None for tile, _ in frame.parts if tile.length > 1 and tile not in found}
+    return sorted(found, key=lambda frame: frame.length)
+
+
+def _lagged(tile: Frame, back: int, over: str) -> str | None:
+    if tile.length > 1:
+        return f"lag({tile}, {back}) {over} as {tile.ending(back)}"
+    name = quoted(f"_row_{tile.column}_{back}")
+    return f"lag({quoted(tile.column)}, {back}) {over} as {name}"
+
+
+def _merge(frame: Frame) -> str:
+    """SQL for a frame in terms of its tiles (Chan, Golub and LeVeque, 1983).
+
+    Means are taken relative to the newest tile's. That avoids cancellation on large prices, and on
+    equal values gives exactly that value and exactly no scatter.
+    """
+    own = [tile.ending(back) for tile, back in frame.tiles(frame.statistic)]
+    if frame.statistic in ("min", "max"):
+        extreme = "least" if frame.statistic == "min" else "greatest"
+        return f"if({' + '.join(own)} is null, null, {extreme}({', '.join(own)}))"
+    (newest, _), *older = frame.tiles("mean")
+    gaps = [(tile.length, f"({tile.ending(back)} - {newest})") for tile, back in older]
+    shift = _weighted_sum(gaps)
+    if frame.statistic == "mean":
+        return f"{newest} + {shift} / {frame.length}"
+    between = _weighted_sum([(rows, f"pow({gap}, 2)") for rows, gap in gaps])
+    within = [term for term in own if term != "0d"]
+    return " + ".join([f"({between} - pow({shift}, 2) / {frame.length})", *within])
+
+
+def _weighted_sum(terms: list[tuple[int, str]]) -> str:
+    groups = groupby(terms, key=lambda term: term[0])
+    sums = [f"{weight} * ({' + '.join(sql for _, sql in group)})" for weight, group in groups]
+    return f"({' + '.join(sums)})"

@@ -1,7 +1,7 @@
 """Technical indicators as formulas over trailing frames.
 
 Each function describes an indicator; `add_indicators` computes any number of them with one shuffle
-and three window passes. Frames count rows, not time, and end at the current row: `_24h` in a name
+and a few window passes. Frames count rows, not time, and end at the current row: `_24h` in a name
 means 24 bars. Too few bars or a zero divisor gives null.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from wickline.functions.values import quoted
-from wickline.operators.frames import Frame, add_frames
+from wickline.operators.frames import Frame, add_frames, sample_deviation
 from wickline.operators.timeline import Timeline
 
 # Frame lengths in bars.
@@ -127,11 +127,12 @@ def bollinger_bands(
     """Bands some `deviations` around the mean, and their width as a fraction of it."""
     upper, lower, width, frames = {}, {}, {}, []
     for n in lengths:
-        mean, std = _moments(price, n)
+        mean, squares = _moments(price, n)
+        std = sample_deviation(squares)
         upper[f"{price}_bb_upper_{n}h"] = f"{mean} + {deviations}d * {std}"
         lower[f"{price}_bb_lower_{n}h"] = f"{mean} - {deviations}d * {std}"
         width[f"{price}_bb_width_{n}h"] = f"try_divide({2 * deviations}d * {std}, {mean})"
-        frames += [mean, std]
+        frames += [mean, squares]
     return Indicator(upper | lower | width, frames=frames)
 
 
@@ -139,9 +140,10 @@ def volatility(price: str = "close", lengths: Sequence[int] = SCATTER_BARS) -> I
     """Deviation of price levels, not returns, as a percentage of their mean."""
     outputs, frames = {}, []
     for n in lengths:
-        mean, std = _moments(price, n)
+        mean, squares = _moments(price, n)
+        std = sample_deviation(squares)
         outputs[f"{price}_volatility_{n}h"] = f"try_divide(100 * {std}, {mean})"
-        frames += [mean, std]
+        frames += [mean, squares]
     return Indicator(outputs, frames=frames)
 
 
@@ -221,34 +223,39 @@ def futures_basis(futures: str, spot: str, bars: int = WEEK_BARS) -> Indicator:
     )
 
 
-def exchange_flow_proxy(bars: int = WEEK_BARS, limit: float = 3.0) -> Indicator:
+def exchange_flow_proxy(
+    volume: str = "volume", bars: int = WEEK_BARS, limit: float = 3.0
+) -> Indicator:
     """Unusual volume as a stand-in for transfers to and from exchanges."""
-    score = _zscore("volume", bars)
+    score = _zscore(volume, bars)
     return Indicator(
         {"volume_zscore": score, "synthetic_exchange_flow": _limited(score, limit)},
-        frames=_moments("volume", bars),
+        frames=_moments(volume, bars),
     )
 
 
-def whale_activity_proxy(change_bars: int = 24, mean_bars: int = 48) -> Indicator:
+def whale_activity_proxy(
+    volume: str = "volume", change_bars: int = 24, mean_bars: int = 48
+) -> Indicator:
     """Price moving without volume as a stand-in for the activity of large holders."""
-    close, volume = Earlier("close", change_bars), Earlier("volume", change_bars)
+    lags = [Earlier("close", change_bars), Earlier(volume, change_bars)]
+    ratios = [f"try_divide({quoted(lag.column)}, {lag})" for lag in lags]
     mean = Frame("mean", "_divergence", mean_bars)
     return Indicator(
         {"pv_divergence": "_divergence", "synthetic_whale_activity": f"{mean}"},
-        lags=[close, volume],
-        terms={"_divergence": f"try_divide(close, {close}) - try_divide(volume, {volume})"},
+        lags=lags,
+        terms={"_divergence": " - ".join(ratios)},
         frames=[mean],
     )
 
 
 def _moments(column: str, bars: int) -> tuple[Frame, Frame]:
-    return Frame("mean", column, bars), Frame("std", column, bars)
+    return Frame("mean", column, bars), Frame("squares", column, bars)
 
 
 def _zscore(column: str, bars: int) -> str:
-    mean, std = _moments(column, bars)
-    return f"try_divide({quoted(column)} - {mean}, {std})"
+    mean, squares = _moments(column, bars)
+    return f"try_divide({quoted(column)} - {mean}, {sample_deviation(squares)})"
 
 
 def _limited(value: str, limit: float) -> str:

@@ -59,16 +59,16 @@ def fit_window_scaler(
     is the mean of their variances plus the variance of their means.
     """
     means = [Frame("mean", name, length) for name in inputs]
-    deviations = [Frame("std", name, length) for name in inputs]
+    scatters = [Frame("squares", name, length) for name in inputs]
 
     def window_moments(rows: DataFrame, blocks: Timeline) -> DataFrame:
         marked = mark_windows(rows, blocks, inputs, length)
-        preceding = [f"lag({frame}) {blocks.over()} as {frame}" for frame in means + deviations]
-        framed = add_frames(marked, blocks, means + deviations)
+        preceding = [f"lag({frame}) {blocks.over()} as {frame}" for frame in means + scatters]
+        framed = add_frames(marked, blocks, means + scatters)
         return framed.selectExpr(*map(quoted, marked.columns), *preceding)
 
-    def pooled(mean: Frame, std: Frame) -> Column:
-        within = f"nvl(avg({std} * {std}), 0) * {length - 1} / {length}"
+    def pooled(mean: Frame, squares: Frame) -> Column:
+        within = f"avg({squares}) / {length}"
         constant = f"{within} = 0 and min({mean}) = max({mean})"
         return F.struct(
             F.lit(mean.column).alias("input_name"),
@@ -81,7 +81,7 @@ def fit_window_scaler(
         timeline.rolling(df, window_moments, before=length)
         .where("has_window")
         .groupBy(*timeline.keys)
-        .agg(F.array(*map(pooled, means, deviations)).alias("_inputs"))
+        .agg(F.array(*map(pooled, means, scatters)).alias("_inputs"))
         .select(*timeline.keys, F.inline("_inputs"))
     )
 

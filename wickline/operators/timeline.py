@@ -116,8 +116,11 @@ class Timeline:
     ) -> DataFrame:
         """Apply `compute`, whose result for a row depends on at most `before` and `after` others.
 
-        `compute` gets the rows and timeline of `padded`, and must keep the columns it is given.
+        `compute` gets the rows and timeline of `padded`, and must keep the columns it is given. It
+        may call further rolling operators with that timeline; they share the padding.
         """
+        if OWN in df.columns:
+            return compute(df, self)
         return self.unblocked(compute(*self.padded(df, before, after)).where(OWN).drop(OWN), df)
 
     def padded(self, df: DataFrame, before: int, after: int = 0) -> tuple[DataFrame, Timeline]:

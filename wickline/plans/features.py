@@ -47,7 +47,8 @@ def onchain_feature_table(
     tables = {"flows": "exchange_flows", "chain": "utxo_values"}
 
     def build(source: str) -> DataFrame:
-        features = metric_features(read_time_series(spark, data_dir, tables[source]))
+        raw = read_time_series(spark, data_dir, tables[source])
+        features = add_features(complete_rows(raw), Timeline.of(raw, SYMBOL))
         return outputs.write(f"{source}_features", features).withColumn("source", F.lit(source))
 
     flows, chain = concurrently(spark, build, tables)
@@ -64,22 +65,11 @@ def open_interest_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean open interest and add the 35 features that need no volume. Writes `oi_features`."""
-    features = open_interest_features(read_time_series(spark, data_dir, "open_interest"))
-    outputs = Outputs(spark, output_dir, "open_interest_feature_table")
-    return outputs.write("oi_features", features).drop("t", "fetched_at", *OHLC)
-
-
-def metric_features(raw: DataFrame) -> DataFrame:
-    """The complete rows of a numeric per-symbol source, with their features."""
-    return add_features(complete_rows(raw), Timeline.of(raw, SYMBOL))
-
-
-def open_interest_features(raw: DataFrame) -> DataFrame:
-    """Cleaned open interest with its features, which are null where a column stayed text."""
+    raw = read_time_series(spark, data_dir, "open_interest")
     timeline = Timeline.of(raw, SYMBOL)
-    rows = timeline.blocked(raw.select(*METRIC_ID, "t", "fetched_at", *OHLC))
-    numbers = clean_numeric_text(rows, timeline, OHLC).select(*rows.columns)
-    return timeline.unblocked(add_features(numbers, timeline), raw)
+    numbers = clean_numeric_text(raw, timeline, OHLC).select(*METRIC_ID, *OHLC)
+    outputs = Outputs(spark, output_dir, "open_interest_feature_table")
+    return outputs.write("oi_features", add_features(numbers, timeline)).drop(*OHLC)
 
 
 def change_and_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:

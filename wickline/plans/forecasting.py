@@ -25,7 +25,7 @@ from wickline.plans.inputs import NETWORK_ROW_WEIGHT, model_bars
 from wickline.session import materialize, small_table
 from wickline.sources.feature_table import CANDLE_FEATURES
 from wickline.sources.store import Outputs
-from wickline.sources.tables import CANDLE_ID, RUN, SERIES, candle_bars, read_table, run_bars
+from wickline.sources.tables import CANDLE_ID, RUN, candle_bars, read_table, run_bars
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def select_k_best(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     features = timeline.rolling(bars, with_target, before=lookback(CANDLE_FEATURES), after=1)
     # Volatility is a multiple of the band width, so it would only tie with that.
     candidates = [name for name in output_names(CANDLE_FEATURES) if "_volatility_" not in name]
-    return best_features(features, SERIES, candidates, "target", k)
+    return best_features(features, timeline, candidates, "target", k)
 
 
 def forecaster_linear(

@@ -20,6 +20,13 @@ PERIOD_DAYS = "spark.wickline.periodDays"
 
 _DEFAULTS = {BLOCK_ROWS: 200_000, PERIOD_DAYS: 30}
 
+_SQL_DEFAULTS = {
+    # The JVM never compiles a longer method, so a wide projection fused into one runs interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # JSON may repeat a member name; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,11 +40,21 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # A feature table alone generates more classes than Spark caches by default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give the session the SQL settings that the jobs count on, where it has none of its own."""
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def setting(spark: SparkSession, name: str) -> int:

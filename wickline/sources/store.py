@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -157,11 +157,11 @@ class StoredTable:
         folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{folder}"
         if not self._state["partitioning"]:
-            rows.write.parquet(target, partitionBy=list(partition_by))
+            _writer(rows).parquet(target, partitionBy=list(partition_by))
             return {0: [folder]}
         # Rebalancing keeps the files few, and lets Spark split a part that is too big for one task.
         placed = rows.withColumn(_PART, F.expr(self.partitioning)).hint("rebalance", _PART)
-        placed.write.parquet(target, partitionBy=_PART)
+        _writer(placed).parquet(target, partitionBy=_PART)
         names = [name for name in Folder(self.spark, target).names() if name.startswith(_PART)]
         return {int(name.split("=")[1]): [f"{folder}/{name}"] for name in names}
 
@@ -218,5 +218,11 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(taken, F.expr(same), "left_anti")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Doubles hardly repeat, and trying a dictionary on them doubles the time of a write."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
+
+
 def _commit_name(version: int) -> str:
     return f"{version:09d}.json"

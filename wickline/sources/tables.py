@@ -8,6 +8,7 @@ from wickline.functions.times import HOUR
 from wickline.operators.asof import flag_coverage
 from wickline.operators.cleaning import complete_rows, last_per_key, require_columns
 from wickline.operators.timeline import Timeline
+from wickline.session import with_defaults
 
 OHLC = ("open", "high", "low", "close")
 OHLCV = (*OHLC, "volume")
@@ -31,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as it was landed."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return with_defaults(spark).read.parquet(table_path(data_dir, name))
 
 
 def read_time_series(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wickline.session import small_table
+from wickline.session import small_table, with_defaults
 from wickline.sources.store import StoredTable
 from wickline.sources.tables import table_path
 
@@ -40,7 +40,7 @@ class Stream:
         Progress is checkpointed inside the table's folder. After a stop, Spark repeats the
         unfinished batch.
         """
-        reader = result.spark.readStream.schema(self.schema)
+        reader = with_defaults(result.spark).readStream.schema(self.schema)
         if pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
