@@ -43,7 +43,7 @@ def fit_regime_models(
     """
     steps = _Steps(settings, len(inputs))
     packed = timeline.pinned(pack_blocks(df, timeline, inputs, scalers))
-    whole = packed.where(f"not ({IS_CUT})").drop(BLOCK) if timeline.cuts else packed
+    whole = packed.where(f"not {IS_CUT}").drop(IS_CUT, BLOCK) if timeline.cuts else packed
     one_per_series = Timeline(timeline.keys, (), timeline.n_rows)
     fits = reduce_blocks(one_per_series.spread(whole), one_per_series, steps.fit_whole, _FIT)
     if timeline.cuts:

@@ -80,7 +80,7 @@ def narrowed(df: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
 
 def across_blocks(timeline: Timeline) -> Timeline:
     """The timeline of a table with one row per block: each series' blocks in order."""
-    return Timeline(timeline.keys, order=(BLOCK,) if timeline.cuts else ())
+    return Timeline(timeline.keys, (BLOCK,) if timeline.cuts else (), timeline.n_rows)
 
 
 def carry_across_blocks(
@@ -90,13 +90,12 @@ def carry_across_blocks(
     summarize: Callable[[Block], np.ndarray | None],
     scan: Callable[[Block], np.ndarray],
     context: DataFrame | None = None,
-    series_context: DataFrame | None = None,
 ) -> DataFrame | None:
     """Extend `context` by what each block of a cut series needs to know about the others.
 
     `summarize` reduces a block to a short vector, or None to leave it out. `scan` gets a series'
-    summaries in the column `name`, one row per block, and returns one vector per block, which is
-    filed in the context under the same name. Whole series get none.
+    summaries in the column `name`, one row per block, with the context of its first block. It
+    returns one vector per block, which is filed under the same name. Whole series get none.
     """
     if not timeline.cuts:
         return context
@@ -109,9 +108,11 @@ def carry_across_blocks(
         return {name: scan(blocks).astype(np.float64).tolist()}
 
     schema = f"{name} array<double>"
+    of_blocks = None if context is None else context.where(IS_CUT)
+    of_series = None if context is None else of_blocks.where(f"{BLOCK} = 0")
     cut = timeline.blocked(df).where(IS_CUT)
-    summaries = reduce_blocks(cut, timeline, summary, schema, context)
-    carries = extend_blocks(summaries, across_blocks(timeline), carry, schema, series_context)
+    summaries = reduce_blocks(cut, timeline, summary, schema, of_blocks)
+    carries = extend_blocks(summaries, across_blocks(timeline), carry, schema, of_series)
     if context is not None:
         carries = context.join(carries, list(timeline.block_keys), "full")
     return materialize(carries)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.values import all_present, is_blank, is_decimal
 from wickline.operators.running import previous_value
-from wickline.operators.timeline import TIME_ORDER, Timeline
-from wickline.session import materialize
+from wickline.operators.timeline import TIME_ORDER, Timeline, look_up
 
 
 def require_columns(df: DataFrame, *names: str, what: str = "The table") -> DataFrame:
@@ -77,7 +76,7 @@ def unconvertible_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[
 
 def clean_numeric_text(
     df: DataFrame,
-    timeline: Timeline,
+    keys: Sequence[str],
     columns: Sequence[str],
     unconvertible: DataFrame | None = None,
 ) -> DataFrame:
@@ -88,15 +87,15 @@ def clean_numeric_text(
     has already been computed.
     """
     if unconvertible is None:
-        unconvertible = materialize(unconvertible_columns(df, timeline.keys, columns))
-    blocked = unconvertible.groupBy(*timeline.keys).agg(F.collect_set("column_name").alias("_text"))
+        unconvertible = unconvertible_columns(df, keys, columns)
+    blocked = unconvertible.groupBy(*keys).agg(F.collect_set("column_name").alias("_text"))
     stays_text = {
         name: F.coalesce(F.array_contains("_text", name), F.lit(False)) for name in columns
     }
     numbers = {name: F.when(~stays_text[name], F.col(name).try_cast("double")) for name in columns}
     texts = {f"{name}_text": F.when(stays_text[name], F.col(name)) for name in columns}
     complete = complete_rows(df, blank_is_missing=True)
-    return timeline.attach(complete, blocked).withColumns(numbers | texts).drop("_text")
+    return look_up(complete, blocked, keys, "left").withColumns(numbers | texts).drop("_text")
 
 
 def fill_forward(df: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:

@@ -12,17 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.values import quoted
 from wickline.session import materialize
 
-BLOCK = "_block"
-WHOLE = -1
-IS_CUT = f"{BLOCK} != {WHOLE}"
+# Whether a row's series is cut, and the number of its block within the series, from 0.
+IS_CUT, BLOCK = "_is_cut", "_block"
 
 # Blocks grow with the table rather than exceed this count, which bounds the broadcast of the cuts.
 MAX_BLOCKS = 1 << 20
 
 _MARKS_PER_BLOCK = 32
-_FAN_OUT = 32
+_SEARCH_STEPS = (16, 8, 4, 2, 1)
+_FAN_OUT = 1 + sum(_SEARCH_STEPS)
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,19 @@ class Cuts:
         return cls(keys, order, materialize(nodes), depth)
 
     def place(self, df: DataFrame) -> DataFrame:
-        """Add each row's block: from 0 in a cut series, `WHOLE` in any other."""
-        rows = df.withColumns({BLOCK: F.lit(0), "_place": F.struct(*self.order)})
-        child = f"if(_cuts is null, {WHOLE}, {BLOCK} * {_FAN_OUT} + {_bisect(0, _FAN_OUT - 1)})"
+        """Add the columns `IS_CUT` and `BLOCK`, by a binary search in one node per level."""
+        own, place = list(map(quoted, df.columns)), f"struct({', '.join(map(quoted, self.order))})"
+        rows = df.selectExpr("*", f"0 as {BLOCK}")
         for level in reversed(range(self.depth)):
             nodes = self.nodes.where(f"_stride = {_FAN_OUT**level}").drop("_stride")
-            rows = rows.join(F.broadcast(nodes), [*self.keys, BLOCK], "left")
-            rows = rows.withColumn(BLOCK, F.expr(child)).drop("_cuts")
-        return rows.select(*df.columns, BLOCK)
+            rows = rows.drop(IS_CUT).join(F.broadcast(nodes), [*self.keys, BLOCK], "left")
+            rows = rows.selectExpr("*", f"{place} as _place", "0 as _passed")
+            for step in _SEARCH_STEPS:
+                passed = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"
+                rows = rows.withColumn("_passed", F.expr(passed))
+            child = f"{BLOCK} * {_FAN_OUT} + _passed as {BLOCK}"
+            rows = rows.selectExpr(*own, f"_cuts is not null as {IS_CUT}", child)
+        return rows
 
     def copy_to_blocks(self, per_series: DataFrame) -> DataFrame:
         """Repeat each row of a per-series table once for every block of its series."""
@@ -87,15 +93,8 @@ class Cuts:
             .groupBy(*self.keys)
             .agg(F.expr(f"max({BLOCK} * {_FAN_OUT} + size(_cuts)) as _last"))
         )
-        blocks = F.expr(f"explode(coalesce(sequence(0, _last), array({WHOLE})))")
-        joined = per_series.join(F.broadcast(last_blocks), list(self.keys), "left")
-        return joined.withColumn(BLOCK, blocks).drop("_last")
-
-
-def _bisect(low: int, high: int) -> str:
-    """SQL for how many of a node's cuts lie at or before the row, known to be `low` to `high`."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    after, before = _bisect(middle + 1, high), _bisect(low, middle)
-    return f"if(get(_cuts, {middle}) <= _place, {after}, {before})"
+        return per_series.join(F.broadcast(last_blocks), list(self.keys), "left").selectExpr(
+            *map(quoted, per_series.columns),
+            f"_last is not null as {IS_CUT}",
+            f"explode(sequence(0, nvl(_last, 0))) as {BLOCK}",
+        )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
 from wickline.operators.cuts import IS_CUT
-from wickline.operators.running import running_sum
+from wickline.operators.running import running_sum, series_sum
 from wickline.operators.timeline import Timeline
 from wickline.session import materialize
 
@@ -36,7 +36,7 @@ def exact_quantiles(
     in_memory = [F.percentile(name, wanted).alias(f"{name}_quantiles") for name in columns]
     if not timeline.cuts:
         return rows.groupBy(*timeline.keys).agg(*in_memory)
-    whole = rows.where(f"not ({IS_CUT})").groupBy(*timeline.keys).agg(*in_memory)
+    whole = rows.where(f"not {IS_CUT}").groupBy(*timeline.keys).agg(*in_memory)
     return whole.unionByName(_by_ranking(rows.where(IS_CUT), timeline.keys, columns, levels))
 
 
@@ -71,8 +71,7 @@ def _by_ranking(
         .agg(F.expr("count(*) as _count"))
     )
     by_value = Timeline.of(counts, (*keys, "_column"), order=["_value"])
-    ranked = by_value.totals(by_value.blocked(counts), _n=F.sum("_count"))
-    ranked = by_value.running(ranked, _reached=running_sum("_count"))
+    ranked = by_value.running(counts, _reached=running_sum("_count"), _n=series_sum("_count"))
 
     def quantile(column: int, level: float) -> str:
         position = f"{level}d * (_n - 1)"

@@ -52,6 +52,20 @@ def running_max(value: Column | str) -> Running:
     return _accumulated(value, F.max, F.greatest)
 
 
+def series_sum(value: Column | str) -> Running:
+    """Sum over all rows of the series, earlier and later."""
+
+    def total(column: Column | str, window: WindowSpec) -> Column:
+        return F.sum(column).over(_up_to(window, Window.unboundedFollowing))
+
+    return Running(
+        within=lambda window: total(value, window),
+        summary=lambda place: F.sum(value),
+        carried=total,
+        merge=F.coalesce,
+    )
+
+
 def previous_value(name: str) -> Running:
     """The nearest non-null value before the current row, however far back."""
 

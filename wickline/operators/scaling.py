@@ -47,23 +47,13 @@ def fit_scaler(df: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> Dat
     A scale is the population deviation, or 1 for a constant input. Keys without such rows are
     left out.
     """
-    arrays = _arrays(df, inputs)
-    parts = [F.col(name) if name in arrays else F.array(name) for name in inputs]
-    vector = array_to_vector(F.concat(*(part.cast("array<double>") for part in parts)))
-    moments = ("mean", "variance", "min", "max")
+    usable = df.where(has_inputs(df, inputs)).groupBy(*keys or [F.lit(True)])
     scale = "if(min[n] = max[n], 1d, sqrt(value * (n_rows - 1) / n_rows))"
-    return (
-        df.where(has_inputs(df, inputs))
-        .groupBy(*keys or [F.lit(True)])
-        .agg(Summarizer.metrics("count", *moments).summary(vector).alias("_summary"))
-        .withColumn("n_rows", F.col("_summary.count"))
-        .withColumns({name: vector_to_array(F.col(f"_summary.{name}")) for name in moments})
-        .selectExpr(
-            *map(quoted, keys),
-            "n_rows",
-            "mean as input_means",
-            f"transform(variance, (value, n) -> {scale}) as input_scales",
-        )
+    return usable.agg(F.count("*").alias("n_rows"), *_moments(df, inputs)).selectExpr(
+        *map(quoted, keys),
+        "n_rows",
+        "mean as input_means",
+        f"transform(variance, (value, n) -> {scale}) as input_scales",
     )
 
 
@@ -84,5 +74,16 @@ def standardize(
     return timeline.attach(df, parameters).withColumns(scaled).drop("input_means", "input_scales")
 
 
+def _moments(df: DataFrame, inputs: Sequence[str]) -> list[Column]:
+    """Aggregates that give the mean, sample variance, min and max of all inputs as four arrays."""
+    names, arrays = ("mean", "variance", "min", "max"), _arrays(df, inputs)
+    if not arrays:
+        listed = {name: ", ".join(f"{name}({quoted(x)})" for x in inputs) for name in names}
+        return [F.expr(f"array({values}) as {name}") for name, values in listed.items()]
+    parts = [F.col(x) if x in arrays else F.array(F.col(x).cast("double")) for x in inputs]
+    summary = Summarizer.metrics(*names).summary(array_to_vector(F.concat(*parts)))
+    return [vector_to_array(summary[name]).alias(name) for name in names]
+
+
 def _arrays(df: DataFrame, inputs: Sequence[str]) -> list[str]:
     return [name for name in inputs if isinstance(df.schema[name].dataType, ArrayType)]

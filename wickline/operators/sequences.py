@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
 from wickline.operators.frames import Frame, add_frames
-from wickline.operators.running import running_count
+from wickline.operators.running import running_sum, series_sum
 from wickline.operators.scaling import has_inputs
 from wickline.operators.timeline import Timeline
 
@@ -97,9 +97,8 @@ def split_in_time(
 
     Only rows that meet the SQL condition `is_sample` count; both columns are null on the others.
     """
-    rows = timeline.blocked(df).withColumn("_sample", F.expr(f"if({is_sample}, 1, null)"))
-    rows = timeline.totals(rows, _n=F.count("_sample"))
-    rows = timeline.running(rows, _seen=running_count("_sample"))
+    rows = df.withColumn("_sample", F.expr(f"if({is_sample}, 1, null)"))
+    rows = timeline.running(rows, _seen=running_sum("_sample"), _n=series_sum("_sample"))
     is_early = F.expr(f"_seen - _sample < {share.numerator} * _n div {share.denominator}")
     split = F.when(is_early, labels[0]).when(~is_early, labels[1])
     return rows.select(*df.columns, F.expr("_seen - _sample as sample_no"), split.alias("split"))

@@ -2,7 +2,7 @@
 
 A plain window gives a whole series to one task. A `Timeline` cuts the long series into blocks and
 offers the few ways in which blocks need to talk to each other: borrowing neighbouring rows
-(`rolling`), carrying a summary (`running`) and sharing per-series values (`attach`, `totals`).
+(`rolling`), carrying a summary (`running`) and sharing per-series values (`attach`).
 When no series is long, each of these is an ordinary window or join.
 """
 
@@ -12,13 +12,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
 from wickline.operators.cuts import BLOCK, IS_CUT, MAX_BLOCKS, Cuts
 from wickline.operators.running import Running, running_sum
-from wickline.session import BLOCK_ROWS, materialize, setting
+from wickline.session import BLOCK_ROWS, fits_broadcast, materialize, setting
 
 TIME_ORDER = ("start_time", "row_id")
 
@@ -69,7 +69,7 @@ class Timeline:
     @property
     def block_keys(self) -> tuple[str, ...]:
         """The columns that identify a block among the rows of `blocked`."""
-        return (*self.keys, BLOCK) if self.cuts else self.keys
+        return (*self.keys, IS_CUT, BLOCK) if self.cuts else self.keys
 
     @property
     def window(self) -> WindowSpec:
@@ -86,16 +86,16 @@ class Timeline:
         return replace(self, keys=(*self.keys, *keys))
 
     def blocked(self, df: DataFrame) -> DataFrame:
-        """Add the block column, if any series is cut.
+        """Add the block columns, if any series is cut.
 
-        The other methods keep this column only if their input has it. Adding it once before a
-        chain of them lets Spark reuse one shuffle.
+        The other methods keep these columns only if their input has them. Adding them once before
+        a chain of methods lets Spark reuse one shuffle.
         """
         return self.cuts.place(df) if self.cuts and BLOCK not in df.columns else df
 
     def unblocked(self, df: DataFrame, like: DataFrame) -> DataFrame:
-        """Drop the block column again, unless `like` has it."""
-        return df.drop(BLOCK) if self.cuts and BLOCK not in like.columns else df
+        """Drop the block columns again, unless `like` has them."""
+        return df.drop(IS_CUT, BLOCK) if self.cuts and BLOCK not in like.columns else df
 
     def pinned(self, df: DataFrame) -> DataFrame:
         """Materialize a costly input if series are cut, because it is then read more than once."""
@@ -174,21 +174,6 @@ class Timeline:
         added = [name for name in per_series.columns if name not in self.keys]
         return joined.select(*df.columns, *added)
 
-    def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates over the whole series to each of its rows."""
-        rows, block = self.blocked(df), Window.partitionBy(*self.block_keys)
-        own = rows.withColumns({name: value.over(block) for name, value in aggregates.items()})
-        if not self.cuts:
-            return own
-        named = [value.alias(f"_total_{name}") for name, value in aggregates.items()]
-        of_cut_series = materialize(rows.where(IS_CUT).groupBy(*self.keys).agg(*named))
-        chosen = {
-            name: F.when(F.expr(IS_CUT), F.col(f"_total_{name}")).otherwise(F.col(name))
-            for name in aggregates
-        }
-        joined = self.attach(own, of_cut_series)
-        return self.unblocked(joined.withColumns(chosen).select(*own.columns), df)
-
     def _lend(self, rows: DataFrame, n_rows: int, forwards: bool) -> DataFrame:
         """Copies of each block's outermost rows, filed under the blocks that lie within reach.
 
@@ -210,4 +195,15 @@ class Timeline:
             .select(*self.block_keys, F.collect_list("_next").over(in_reach).alias("_borrowers"))
         )
         routed = edges.join(routes, list(self.block_keys))
-        return routed.withColumn(BLOCK, F.explode("_borrowers")).drop("_borrowers")
+        return materialize(routed.withColumn(BLOCK, F.explode("_borrowers")).drop("_borrowers"))
+
+
+def look_up(df: DataFrame, per_series: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table with one row per series where no timeline is at hand.
+
+    It is broadcast if a count shows it to be small, and otherwise joined block by block.
+    """
+    known = materialize(per_series)
+    if fits_broadcast(known):
+        return Timeline(tuple(keys)).attach(df, F.broadcast(known), how)
+    return Timeline.of(df, keys).attach(df, known, how)

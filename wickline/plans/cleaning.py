@@ -67,7 +67,7 @@ def clean_open_interest(
     unconverted = Outputs(spark, output_dir, "clean_open_interest").write(
         "unconverted_columns", cleaning.unconvertible_columns(raw, SYMBOL, OHLC)
     )
-    rows = cleaning.clean_numeric_text(timeline.blocked(raw), timeline, OHLC, unconverted)
+    rows = cleaning.clean_numeric_text(raw, SYMBOL, OHLC, unconverted)
     numbered = cleaning.with_datetime(timeline.numbered(rows, "bar_no"))
     texts = [f"{name}_text" for name in OHLC]
     return numbered.select(*METRIC_ID, "datetime", "bar_no", *OHLC, *texts)

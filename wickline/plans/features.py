@@ -67,7 +67,7 @@ def open_interest_feature_table(
     """Clean open interest and add the 35 features that need no volume. Writes `oi_features`."""
     raw = read_time_series(spark, data_dir, "open_interest")
     timeline = Timeline.of(raw, SYMBOL)
-    numbers = clean_numeric_text(raw, timeline, OHLC).select(*METRIC_ID, *OHLC)
+    numbers = clean_numeric_text(raw, SYMBOL, OHLC).select(*METRIC_ID, *OHLC)
     outputs = Outputs(spark, output_dir, "open_interest_feature_table")
     return outputs.write("oi_features", add_features(numbers, timeline)).drop(*OHLC)
 

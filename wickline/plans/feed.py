@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.cleaning import complete_rows, last_per_key
 from wickline.operators.quantiles import sketched_quantiles
-from wickline.operators.timeline import Timeline
+from wickline.operators.timeline import look_up
 from wickline.session import materialize
 from wickline.sources import feed
 from wickline.sources.feed import DELIVERY_ORDER, READING
@@ -53,7 +53,7 @@ def feed_history_reconcile(
     earliest, latest = heard.agg(F.min("first_heard"), F.max("last_heard")).collect()[0]
     candles = read_table(spark, data_dir, "candles")
     recent = complete_rows(candles, OHLCV).where(F.col("start_time").between(earliest, latest))
-    overlap = Timeline.of(recent, SERIES).attach(recent, heard, "inner")
+    overlap = look_up(recent, heard, SERIES, "inner")
     stored = current_candles(overlap.where("start_time between first_heard and last_heard"))
 
     verdict = """case

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,10 @@ def forecaster_linear(
 
     Writes `linear_model`, and its squared errors on both splits to `linear_errors`.
     """
-    bars, timeline = model_bars(spark, data_dir, pinned=True)
-    bars = materialize(_split_samples(bars, timeline, "close_pct_change is not null"))
+    mark = partial(sequences.mark_windows, inputs=INPUTS)
+    bars, timeline = model_bars(spark, data_dir, on_windows=mark)
+    is_sample = "has_window and close_pct_change is not null"
+    bars = materialize(sequences.split_in_time(bars, timeline, is_sample))
     folds = linear.products_by_fold(bars, timeline, INPUTS)
     if TRAIN not in folds:
         raise NoUsableRows(INPUTS)
@@ -115,7 +118,7 @@ def walk_forward_forecast(
     spark: SparkSession, data_dir: str, least_samples: int = 1_000
 ) -> DataFrame:
     """Test the linear forecaster out of sample, refitting it for every week on all earlier ones."""
-    bars, timeline = model_bars(spark, data_dir, pinned=True)
+    bars, timeline = model_bars(spark, data_dir)
     weekly = bars.withColumn("week_start", period_start("start_time", "1w"))
     folds = linear.products_by_fold(weekly, timeline, INPUTS, fold="week_start")
     weeks = [
@@ -138,7 +141,8 @@ def forecaster_fit_score(
     Writes `network_weights`, whose first layer is the scaler and whose notes list the inputs, and
     the losses per epoch to `training_log`. The forecasts come from the weights as written.
     """
-    bars, timeline = model_bars(spark, data_dir, flag_open_interest=True, pinned=True)
+    bars, timeline = model_bars(spark, data_dir, flag_open_interest=True)
+    bars = materialize(bars)
     samples = _split_samples(bars.where("oi_available = 1"), timeline)
     others = bars.where("oi_available = 0")
     bars = samples.select(*bars.columns, "split").unionByName(others, allowMissingColumns=True)
@@ -214,8 +218,9 @@ def score_stored_network(
 ) -> DataFrame:
     """Forecast every bar's close with a stored network. Writes `<name>_forecasts`."""
     network = stored_network(spark, data_dir, name)
-    bars, timeline = model_bars(spark, data_dir, row_weight=NETWORK_ROW_WEIGHT)
-    forecasts = add_forecasts(bars, timeline, INPUTS, network).select(*CANDLE_ID, "forecast")
+    score = partial(add_forecasts, inputs=INPUTS, model=network)
+    scored, _ = model_bars(spark, data_dir, row_weight=NETWORK_ROW_WEIGHT, on_windows=score)
+    forecasts = scored.select(*CANDLE_ID, "forecast")
     return Outputs(spark, output_dir, "network_scores").write(f"{name}_forecasts", forecasts)
 
 
@@ -239,9 +244,9 @@ def _available_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Time
     return timeline.pinned(bars.where("oi_available = 1")), timeline
 
 
-def _split_samples(bars: DataFrame, timeline: Timeline, condition: str = "true") -> DataFrame:
+def _split_samples(bars: DataFrame, timeline: Timeline) -> DataFrame:
     marked = sequences.mark_windows(bars, timeline, INPUTS)
-    return sequences.split_in_time(marked, timeline, f"has_window and {condition}")
+    return sequences.split_in_time(marked, timeline, "has_window")
 
 
 def _errors(samples: linear.Products, model: linear.LinearForecaster) -> dict[str, float]:

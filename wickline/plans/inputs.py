@@ -1,10 +1,14 @@
-"""The table that the regime and forecasting jobs start from."""
+"""The tables that the regime and forecasting jobs start from."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.features import add_model_inputs
+from wickline.operators.features import MODEL_INPUTS, add_model_inputs
+from wickline.operators.indicators import lookback
+from wickline.operators.sequences import WINDOW_BARS
 from wickline.operators.timeline import Timeline
 from wickline.sources.tables import candle_bars, with_open_interest_flag
 
@@ -17,15 +21,21 @@ def model_bars(
     data_dir: str,
     flag_open_interest: bool = False,
     row_weight: int = 1,
-    pinned: bool = False,
+    on_windows: Callable[[DataFrame, Timeline], DataFrame] | None = None,
 ) -> tuple[DataFrame, Timeline]:
     """Complete candles with their close, the three model inputs and their block, and the timeline.
 
-    `flag_open_interest` adds `oi_available`; `row_weight` and `pinned` are those of `Timeline`.
+    `flag_open_interest` adds `oi_available`. `on_windows` is a further step that looks at each
+    bar's window of inputs; it shares their shuffle.
     """
     bars, timeline = candle_bars(spark, data_dir, row_weight)
     bars = bars.drop("open", "high", "low")
     if flag_open_interest:
         bars = timeline.pinned(with_open_interest_flag(bars, data_dir))
-    bars = add_model_inputs(timeline.blocked(bars), timeline).drop("volume")
-    return timeline.pinned(bars) if pinned else bars, timeline
+
+    def compute(rows: DataFrame, blocks: Timeline) -> DataFrame:
+        rows = add_model_inputs(rows, blocks).drop("volume")
+        return on_windows(rows, blocks) if on_windows else rows
+
+    reach = lookback(MODEL_INPUTS) + (WINDOW_BARS if on_windows else 0)
+    return timeline.rolling(timeline.blocked(bars), compute, before=reach), timeline

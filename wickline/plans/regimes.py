@@ -92,7 +92,8 @@ def regime_model_fit(
     Writes the model with its scaler to `regime_models`, and its progress to `regime_fit_log`.
     """
     settings = BaumWelch(n_states=n_states, seed=seed)
-    model, history = fit_regime_model(*model_bars(spark, data_dir), INPUTS, settings)
+    bars, timeline = model_bars(spark, data_dir)
+    model, history = fit_regime_model(materialize(bars), timeline, INPUTS, settings)
     outputs = Outputs(spark, output_dir, "regime_model_fit")
     stored = store_regime_model(outputs, "pooled", model, history)
     return _list_parameters(stored).withColumn("log_likelihood", F.lit(history[-1]))
@@ -118,7 +119,8 @@ def regime_model_update(
 def regime_decode(spark: SparkSession, data_dir: str, model_name: str = "three_state") -> DataFrame:
     """Label every bar with its most likely regime: once over usable bars, once over all bars."""
     model = stored_regime_model(spark, data_dir, model_name)
-    labelled = decode_regimes(*model_bars(spark, data_dir, pinned=True), INPUTS, model)
+    bars, timeline = model_bars(spark, data_dir)
+    labelled = decode_regimes(timeline.pinned(bars.drop("close")), timeline, INPUTS, model)
     return labelled.select(*CANDLE_ID, "regime", "regime_pred", "regime_stability")
 
 

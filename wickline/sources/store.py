@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wickline.functions.times import DAY
 from wickline.functions.values import quoted
 from wickline.operators.cleaning import first_per_key, last_per_key
-from wickline.session import PERIOD_DAYS, concurrently, fresh_folder, setting
+from wickline.session import PERIOD_DAYS, concurrently, fits_broadcast, fresh_folder, setting
 from wickline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -148,10 +148,17 @@ class StoredTable:
     ) -> None:
         """Keep, of each key's stored and new rows, the last in `order`.
 
-        The outcome depends neither on the order of merges nor on one being repeated.
+        The outcome depends neither on the order of merges nor on one being repeated. If `rows` are
+        few, only the stored rows that they compete with are ranked.
         """
         parts = self.create_like(rows).parts_of(rows)
-        self.rewrite(parts, last_per_key(self.read(parts).unionByName(rows), keys, order), notes)
+        contested, untouched = self.read(parts), self.read([])
+        if self.folders.keys() & set(parts) and fits_broadcast(rows):
+            arriving = F.broadcast(rows.select(*keys))
+            untouched = contested.join(arriving, list(keys), "left_anti")
+            contested = contested.join(arriving, list(keys), "left_semi")
+        winners = last_per_key(rows.unionByName(contested), keys, order)
+        self.rewrite(parts, winners.unionByName(untouched), notes)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[int, list[str]]:
         folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
