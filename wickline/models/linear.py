@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from math import isqrt
 
 import numpy as np
@@ -21,8 +20,6 @@ from wickline.models.shards import deal, shard_count
 from wickline.operators.sequences import WINDOW_BARS
 from wickline.operators.timeline import Timeline
 
-_STRIPS_PER_PRODUCT = 32
-
 
 @dataclass(frozen=True)
 class LinearForecaster:
@@ -77,17 +74,16 @@ def products_by_fold(
 
     def multiply(shard, strips):
         sums = defaultdict(float)
-        for samples in map(Samples.of, batched(strips, _STRIPS_PER_PRODUCT)):
-            for label in np.unique(samples.folds).tolist():
-                rows, ends, targets, _ = samples.fold(label)
-                windows = gather_windows(rows, ends, length).reshape(len(ends), -1)
-                terms = np.column_stack([np.ones(len(ends)), windows, targets])
-                sums[label] += terms.T @ terms
+        for strip in strips:
+            rows, ends, targets = Samples.of([strip])
+            windows = gather_windows(rows, ends, length).reshape(len(ends), -1)
+            terms = np.column_stack([np.ones(len(ends)), windows, targets])
+            sums[strip["fold"]] += terms.T @ terms
         return sums
 
     strips = pack_samples(df, timeline, inputs, fold, length=length)
     n_shards = shard_count(timeline.n_rows, least_rows=40_000, usual_rows=4_000_000)
-    totals = deal(strips, [*timeline.block_keys, "strip"], n_shards).total(multiply)
+    totals = deal(strips, timeline.block_keys, n_shards, "strip").total(multiply)
     return {label: Products(sums.reshape(isqrt(len(sums)), -1)) for label, sums in totals.items()}
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 ShardFunction = Callable[[int, Iterator[dict[str, Any]]], Mapping[int, np.ndarray]]
 
 _PARTIAL = "key long, shard int, vector binary"
-_FAN_IN = 64
+_FAN_IN, _MOST_COLLECTED = 64, 8
 _SHARD_STEP = 8
 _MOST_SHARDS = 1 << 16
 
@@ -40,6 +40,10 @@ class Shards:
     rows: DataFrame
     count: int
 
+    def where(self, condition: str) -> Shards:
+        """The same shards with only the rows that meet an SQL condition."""
+        return Shards(self.rows.where(condition), self.count)
+
     def total(self, function: ShardFunction) -> dict[int, np.ndarray]:
         """Run `function` on every shard and add up its vectors by key, in a tree."""
 
@@ -55,7 +59,7 @@ class Shards:
             return _partial(rows[0]["key"], rows[0]["group"], _ordered_sum(rows))
 
         partials, remaining = self.rows.mapInArrow(run, _PARTIAL), self.count
-        while remaining > _FAN_IN:
+        while remaining > _MOST_COLLECTED:
             grouped = partials.withColumn("group", F.expr(f"int(shard div {_FAN_IN})"))
             partials = grouped.groupBy("key", "group").applyInArrow(add, _PARTIAL)
             remaining = math.ceil(remaining / _FAN_IN)
@@ -65,10 +69,15 @@ class Shards:
         return {key: _ordered_sum(rows) for key, rows in sorted(by_key.items())}
 
 
-def deal(df: DataFrame, identity: Sequence[str], count: int) -> Shards:
-    """Deal rows out to `count` shards by the hash of the columns that identify them."""
-    rows = df.withColumn("draw", F.xxhash64(*identity))
-    rows = rows.withColumn("shard", F.expr(f"int(pmod(draw, {count}))"))
+def deal(df: DataFrame, keys: Sequence[str], count: int, number: str | None = None) -> Shards:
+    """Deal rows out to `count` shards, and give each a pseudo-random `draw` to be sorted by.
+
+    A row is identified by its `keys` and perhaps a `number`. The keys' hash picks a shard, from
+    which numbered rows go on in turn.
+    """
+    identity, turn = ([*keys, number], F.col(number)) if number else (keys, 0)
+    shard = F.pmod(F.hash(*keys).cast("long") + turn, F.lit(count)).cast("int")
+    rows = df.withColumns({"draw": F.xxhash64(*identity), "shard": shard})
     dealt_out = rows.repartitionById(count, "shard")
     return Shards(dealt_out.sortWithinPartitions("draw", *identity), count)
 

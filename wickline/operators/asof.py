@@ -74,7 +74,8 @@ def flag_coverage(
 
     This needs no sort. Time is divided into slots as long as the tolerance. A right row covers all
     of its own slot, a start of the next and an end of the one before, so each slot reduces to two
-    bounds and an equi-join does the rest.
+    bounds and an equi-join does the rest. Adaptive execution splits a slot that is crowded on the
+    left.
     """
     width = max(tolerance_ms, 1)
     slot = f"(start_time - pmod(start_time, {width})) div {width}"

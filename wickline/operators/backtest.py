@@ -16,31 +16,36 @@ from wickline.operators.timeline import Timeline
 BARS_PER_YEAR = 252 * 24
 
 
-def add_returns(bars: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add `price_return`, `strategy_return` and `turnover` to bars with a close and a position.
+def add_returns(bars: DataFrame, timeline: Timeline, cost: str | float = 0) -> DataFrame:
+    """Add `price_return`, `turnover` and `strategy_return` to bars with a close and a position.
 
-    A position earns the move from its bar's close to the next, without costs. `turnover` is the
-    size of the change from the previous position.
+    A position earns the move from its bar's close to the next. `turnover` is the size of the change
+    from the previous bar's position, and each unit of it costs the share `cost` (a number or SQL).
     """
     rows = timeline.running(bars, _next=next_value("close"), _held=previous_value("position"))
-    return rows.selectExpr(
+    moves = rows.selectExpr(
         *map(quoted, bars.columns),
         "try_divide(_next, close) - 1 as price_return",
-        # Adding 0 turns the -0.0 of a flat bar in a falling market into 0.0.
-        "position * (try_divide(_next, close) - 1) + 0 as strategy_return",
         "abs(position - nvl(_held, position)) as turnover",
     )
+    # Adding 0 turns the -0.0 of a flat bar in a falling market into 0.0.
+    earned = F.expr(f"position * price_return - turnover * double({cost}) + 0")
+    return moves.withColumn("strategy_return", earned)
 
 
 def build_ledger(
-    bars: DataFrame, timeline: Timeline, opening_equity: str = "1", opening_peak: str = "null"
+    bars: DataFrame,
+    timeline: Timeline,
+    cost: str | float = 0,
+    opening_equity: str = "1",
+    opening_peak: str = "null",
 ) -> DataFrame:
     """Add returns (see `add_returns`), `equity`, its `peak` so far and the `drawdown` from it.
 
     Equity compounds from 1, and the peak starts at the first bar's equity. To continue an earlier
     ledger, pass SQL for where it stopped.
     """
-    rows = add_returns(timeline.blocked(bars), timeline)
+    rows = add_returns(timeline.blocked(bars), timeline, cost)
     growth = running_product(F.expr("1 + nvl(strategy_return, 0)"))
     rows = timeline.running(rows, equity=growth)
     rows = rows.withColumn("equity", F.expr(f"{opening_equity} * equity"))

@@ -1,4 +1,4 @@
-"""Operators particular to candles: rolling them up to longer bars and finding missing ones."""
+"""Operators particular to candles: rolling them up, and finding missing and implausible ones."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import DAY, INTERVAL_MS, length_ms, period_start
+from wickline.functions.values import all_present
 from wickline.operators.running import previous_value
 from wickline.operators.timeline import Timeline
 
@@ -51,6 +52,29 @@ def find_gaps(bars: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
+def count_faults(candles: DataFrame, timeline: Timeline, jump: float) -> DataFrame:
+    """Per series, how many raw candles show each kind of fault. A candle can show several.
+
+    Apart from `n_incomplete`, only complete candles count. A jump is a close that differs from the
+    one before by more than the share `jump` of it.
+    """
+    complete = all_present(candles.schema)
+    rows = candles.withColumn("_bar", F.when(complete, F.struct("start_time", "close")))
+    faults = {
+        "n_repeated": "start_time = _prior.start_time",
+        "n_inconsistent": "high < greatest(open, close, low) or low > least(open, close)",
+        "n_unpriced": "least(open, high, low, close) <= 0",
+        "n_idle": "volume = 0",
+        "n_jumps": f"abs(close - _prior.close) > {jump}d * abs(_prior.close)",
+    }
+    counts = [F.expr(f"count_if(_bar is not null and ({sql})) as {n}") for n, sql in faults.items()]
+    return (
+        timeline.running(rows, _prior=previous_value("_bar"))
+        .groupBy(*timeline.keys)
+        .agg(F.count("*").alias("n_rows"), F.expr("count_if(_bar is null) n_incomplete"), *counts)
+    )
+
+
 def _combine(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bars.groupBy(*keys).agg(
         F.min_by("open", "start_time").alias("open"),

@@ -98,6 +98,18 @@ def clean_numeric_text(
     return look_up(complete, blocked, keys, "left").withColumns(numbers | texts).drop("_text")
 
 
+def clean_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The complete rows of any raw source, with numbers in place of all text but the keys.
+
+    A text column that a series cannot convert (see `clean_numeric_text`) is null in that series.
+    """
+    require_columns(df, *keys, "start_time")
+    texts = [name for name, kind in df.dtypes if kind == "string" and name not in keys]
+    if texts:
+        return clean_numeric_text(df, keys, texts).select(*df.columns)
+    return complete_rows(df, blank_is_missing=True)
+
+
 def fill_forward(df: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the series' last known value, and count the replacements in `n_filled`."""
     known = {name: f"_known_{name}" for name in columns}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickline.functions.times import HOUR, INTERVAL_MS
 from wickline.functions.values import all_present, decimal_value
 from wickline.operators import cleaning
-from wickline.operators.candles import find_gaps, resample
+from wickline.operators.candles import count_faults, find_gaps, resample
 from wickline.operators.indicators import add_indicators, percent_change
 from wickline.operators.quantiles import clip_to_quantiles, sketched_quantiles
 from wickline.operators.timeline import Timeline
@@ -48,6 +48,12 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(profile, SOURCE_TABLES))
 
 
+def candle_faults(spark: SparkSession, data_dir: str, jump: float = 0.25) -> DataFrame:
+    """Count, per series, the candles that cleaning drops and the doubtful ones that it lets pass."""
+    candles = read_time_series(spark, data_dir, "candles").select(*CANDLE_ID, *OHLCV)
+    return count_faults(candles, Timeline.of(candles, SERIES), jump)
+
+
 def clean_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop incomplete candles, add a timestamp, and number each series' bars in time order."""
     bars, timeline = candle_bars(spark, data_dir)

@@ -17,7 +17,9 @@ from wickline.operators.backtest import add_returns, build_ledger, strategy_metr
 from wickline.operators.regimes import summarize_regimes
 from wickline.operators.sequences import split_in_time
 from wickline.operators.signals import add_adaptive_signals, add_fixed_signals, add_positions
-from wickline.operators.timeline import TIME_ORDER
+from wickline.operators.timeline import TIME_ORDER, Timeline
+from wickline.operators.trades import list_drawdowns, list_trades
+from wickline.plans.inputs import fixed_positions
 from wickline.session import materialize
 from wickline.sources.store import Outputs
 from wickline.sources.tables import FORECAST_ID, RUN, priced_forecasts, read_table, run_bars
@@ -92,24 +94,29 @@ def signal_threshold_sweep(
 ) -> DataFrame:
     """Evaluate every run under several thresholds, in basis points, to see how much they matter."""
     bars, timeline = run_bars(spark, data_dir)
-    # Rows are shuffled before they are multiplied by the thresholds, not after.
-    edges = timeline.blocked(bars).withColumn("edge", forecast_edge())
-    trials = (
-        edges.repartition(*timeline.block_keys)
-        .withColumn("threshold_bp", F.explode(F.lit(sorted(set(thresholds_bp)))))
-        .withColumn("threshold", F.expr("threshold_bp / 100"))
-        .withColumn("position", gated_position("edge", "threshold"))
-    )
-    by_trial = timeline.within("threshold_bp")
-    return strategy_metrics(build_ledger(trials, by_trial), by_trial.keys)
+    edges = bars.withColumn("edge", forecast_edge())
+    trials, by_trial = _once_for_each(edges, timeline, "threshold_bp", thresholds_bp)
+    trials = trials.withColumn("threshold", F.expr("threshold_bp / 100"))
+    positions = trials.withColumn("position", gated_position("edge", "threshold"))
+    return strategy_metrics(build_ledger(positions, by_trial), by_trial.keys)
+
+
+def trading_cost_sweep(
+    spark: SparkSession, data_dir: str, costs_bp: Sequence[int] = (0, 2, 5, 10, 20)
+) -> DataFrame:
+    """Evaluate the fixed strategy under several trading costs, to see which runs survive fees.
+
+    A cost is in basis points per unit of position change, so a reversal pays it twice.
+    """
+    trials, by_trial = _once_for_each(*fixed_positions(spark, data_dir), "cost_bp", costs_bp)
+    return strategy_metrics(build_ledger(trials, by_trial, cost="cost_bp / 10000"), by_trial.keys)
 
 
 def performance_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which predicted regimes each run earns or loses, and what the regime gate blocks."""
-    bars, timeline = run_bars(spark, data_dir)
     blocked = "signal != 0 and position = 0"
     return (
-        add_returns(add_positions(add_fixed_signals(bars)), timeline)
+        add_returns(*fixed_positions(spark, data_dir))
         .where("regime_pred is not null")
         .groupBy(*RUN, "regime_pred")
         .agg(
@@ -163,6 +170,17 @@ def daily_equity_curve(
     return Outputs(spark, output_dir, "daily_equity_curve").write("daily_curves", days)
 
 
+def trade_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fixed strategy's trades from entry to exit, where the metrics count single bars."""
+    return list_trades(*fixed_positions(spark, data_dir))
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str, least_depth: float = 0.01) -> DataFrame:
+    """List when the fixed strategy fell at least `least_depth` below a peak, and for how long."""
+    positions, timeline = fixed_positions(spark, data_dir)
+    return list_drawdowns(build_ledger(timeline.blocked(positions), timeline), timeline, least_depth)
+
+
 def store_backtest(
     outputs: Outputs, ledger: DataFrame, keys: Sequence[str], columns: Sequence[str], **also: Column
 ) -> DataFrame:
@@ -172,5 +190,12 @@ def store_backtest(
 
 
 def _fixed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars, timeline = run_bars(spark, data_dir)
-    return build_ledger(add_positions(add_fixed_signals(bars)), timeline)
+    return build_ledger(*fixed_positions(spark, data_dir))
+
+
+def _once_for_each(
+    bars: DataFrame, timeline: Timeline, name: str, values: Sequence[int]
+) -> tuple[DataFrame, Timeline]:
+    """Repeat every series for each value of a setting. Rows are shuffled first and repeated after."""
+    shuffled = timeline.blocked(bars).repartition(*timeline.block_keys)
+    return shuffled.withColumn(name, F.explode(F.lit(sorted(set(values))))), timeline.within(name)

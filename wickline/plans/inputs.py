@@ -1,4 +1,4 @@
-"""The tables that the regime and forecasting jobs start from."""
+"""The tables that several jobs start from."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators.features import MODEL_INPUTS, add_model_inputs
 from wickline.operators.indicators import lookback
 from wickline.operators.sequences import WINDOW_BARS
+from wickline.operators.signals import add_fixed_signals, add_positions
 from wickline.operators.timeline import Timeline
-from wickline.sources.tables import candle_bars, with_open_interest_flag
+from wickline.sources.tables import candle_bars, run_bars, with_open_interest_flag
 
 # A recurrent network spends so long on each row that smaller blocks pay off.
 NETWORK_ROW_WEIGHT = 6
@@ -39,3 +40,9 @@ def model_bars(
 
     reach = lookback(MODEL_INPUTS) + (WINDOW_BARS if on_windows else 0)
     return timeline.rolling(timeline.blocked(bars), compute, before=reach), timeline
+
+
+def fixed_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
+    """The delivered runs with the signals and positions of the fixed strategy, and the timeline."""
+    bars, timeline = run_bars(spark, data_dir)
+    return add_positions(add_fixed_signals(bars)), timeline

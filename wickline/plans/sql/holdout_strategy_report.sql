@@ -1,6 +1,6 @@
 -- Blanking the holdout's regimes makes the adaptive signals take their types from the first part.
 WITH segmented AS (
-    SELECT * EXCLUDE (edge),
+    SELECT * EXCLUDE (cost, edge),
         if(row_number() OVER (run ORDER BY start_time, row_id) <= 4 * count(*) OVER run // 5,
             'train', 'holdout') AS segment
     FROM {{run_bars}}
@@ -13,7 +13,7 @@ signals AS (
     SELECT row_id, signal FROM {{adaptive_signals}}
 ),
 positions AS (
-    SELECT *, struct_pack(run_id, segment) AS account,
+    SELECT *, struct_pack(run_id, segment) AS account, 0 AS cost,
         CASE
             WHEN regime_pred = 1 AND signal = 1 THEN 1
             WHEN regime_pred = 2 AND signal = -1 THEN -1

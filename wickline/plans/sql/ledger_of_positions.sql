@@ -1,8 +1,8 @@
 -- Reads `positions`, which the enclosing statement defines. Each `account` is traded by itself.
 WITH returns AS (
     SELECT *, lead(close) OVER w / nullif(close, 0) - 1 AS price_return,
-        position * price_return AS strategy_return,
-        abs(position - lag(position) OVER w) AS turnover
+        abs(position - lag(position) OVER w) AS turnover,
+        position * price_return - coalesce(turnover, 0) * cost AS strategy_return
     FROM positions
     WINDOW w AS (PARTITION BY account ORDER BY start_time, row_id)
 ),

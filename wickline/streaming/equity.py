@@ -79,7 +79,9 @@ def _replay(bars: StoredTable, starts: DataFrame) -> DataFrame:
     recent = bars.read(part for part in bars.folders if earliest is not None and part >= earliest)
     timeline = Timeline.of(recent, RUN)
     rows = timeline.attach(timeline.blocked(recent), starts, "inner").where("period >= replay_from")
-    return build_ledger(rows, timeline, "nvl(opening_equity, 1)", "opening_peak")
+    return build_ledger(
+        rows, timeline, opening_equity="nvl(opening_equity, 1)", opening_peak="opening_peak"
+    )
 
 
 def _summarize_periods(ledger: DataFrame, drawdown_limit: float) -> DataFrame:
