@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny plans, which an optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -52,20 +50,30 @@ def odd_dir(tmp_path_factory, data_root):
 
 
 @pytest.fixture(scope="session")
-def supplied(spark, data_root, tmp_path_factory):
+def wanted_jobs(request):
+    """The jobs that the selected tests look at: the slow marked ones, then the `job` parameters."""
+    items = [item for item in request.session.items if "runs" in item.fixturenames]
+    marked = [name for item in items for mark in item.iter_markers("jobs") for name in mark.args]
+    return marked + [item.callspec.params["job"] for item in items if "job" in item.callspec.params]
+
+
+@pytest.fixture(scope="session")
+def supplied(spark, data_root, wanted_jobs, tmp_path_factory):
     """The jobs on the smallest supplied tables, with whole series."""
     with Runs(spark, data_root / "sf0.001", tmp_path_factory.mktemp("supplied")) as runs:
+        runs.start(wanted_jobs)
         yield runs
 
 
 @pytest.fixture(scope="session")
-def odd(cutting_spark, odd_dir, tmp_path_factory):
+def odd(cutting_spark, odd_dir, wanted_jobs, tmp_path_factory):
     """The jobs on the awkward tables, with cut series."""
     with Runs(cutting_spark, odd_dir, tmp_path_factory.mktemp("odd_outputs")) as runs:
+        runs.start(wanted_jobs)
         yield runs
 
 
 @pytest.fixture(scope="session", params=["supplied", "odd"])
-def runs(request):
+def runs(request, supplied, odd):
     """Both sets of job results in turn."""
-    return request.getfixturevalue(request.param)
+    return {"supplied": supplied, "odd": odd}[request.param]

@@ -1,4 +1,4 @@
-"""Raw tables that are small but awkward. Every symbol, price, body and topic is made up for the tests.
+"""Small but awkward raw tables. Every symbol, price, body and topic is made up for the tests.
 
 Besides nulls and NaN they hold halts, zero prices, spikes, long outages, a timestamp with more
 copies than fit into a block, sources that don't overlap, and rows stored out of time order.
@@ -153,7 +153,8 @@ def _chain(random: np.random.Generator) -> list[dict]:
         "APARTUSD": _times(5),
     }
     rows = [
-        {"symbol": symbol, "start_time": time, "t": time // 1000, "median_usd": random.uniform(9, 99)}
+        {"symbol": symbol, "start_time": time, "t": time // 1000}
+        | {"median_usd": random.uniform(9, 99)}
         for symbol, moments in times.items()
         for time in moments
     ]
@@ -162,10 +163,11 @@ def _chain(random: np.random.Generator) -> list[dict]:
 
 def _open_interest(random: np.random.Generator) -> list[dict]:
     forms = ["{:.1f}", " {:.2f} ", "+{:.0f}.", "{:.3E}"]
+    spans = {"ZORVUSD": 540, "HALTUSD": 400, "APARTUSD": 8, " ": 2, "LONEUSD": 3}
     rows = [
         {"symbol": symbol, "start_time": time, "t": time // 1000}
         | {name: random.choice(forms).format(random.uniform(500, 600)) for name in VALUES[:4]}
-        for symbol, n in {"ZORVUSD": 540, "HALTUSD": 400, "APARTUSD": 8, "LONEUSD": 3}.items()
+        for symbol, n in spans.items()
         for time in _times(n)
         if not 60 * HOUR < END - time < 90 * HOUR
     ]
@@ -252,7 +254,8 @@ def _posts(random: np.random.Generator) -> list[dict]:
     classes = ["positive", "neutral", "negative", " Positive ", "NEGATIVE", "", "neutral\n", None]
     rows = []
     for n in range(500):
-        posted = datetime(2024, 12, 10) + timedelta(hours=random.integers(40) * 12 + random.random())
+        hours = random.integers(40) * 12 + random.random()
+        posted = datetime(2024, 12, 10) + timedelta(hours=hours)
         rows.append(
             {"post_id": n // 2, "symbol": ["ZORVUSD", "HALTUSD", "zorvusd"][n % 3], "channel": "a"}
             | {"posted_at": posted, "collected_at": posted + timedelta(days=n % 9)}

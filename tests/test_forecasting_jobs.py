@@ -9,12 +9,14 @@ from tests.brute_force import INPUTS, SERIES, bars_with_inputs, each_series, win
 from tests.comparison import query, stated
 from wickline.plans import forecasting
 
-
-@pytest.fixture(scope="module")
-def started(runs):
-    runs.start(["lstm_training", "forecaster_fit_score", "forecaster_linear"])
-    runs.start(["walk_forward_forecast", "lstm_score_basic", "lstm_score_enhanced"])
-    return runs
+pytestmark = pytest.mark.jobs(
+    "lstm_training",
+    "forecaster_fit_score",
+    "forecaster_linear",
+    "walk_forward_forecast",
+    "lstm_score_basic",
+    "lstm_score_enhanced",
+)
 
 
 def linear_samples(data_dir):
@@ -26,36 +28,37 @@ def linear_samples(data_dir):
 
 
 @pytest.mark.parametrize("name", ["basic", "enhanced"])
-def test_stored_network_scores_every_complete_window(started, name):
-    tensors = query(started.data_dir, "SELECT * FROM network_weights").to_pylist()
+def test_stored_network_scores_every_complete_window(runs, name):
+    tensors = query(runs.data_dir, "SELECT * FROM network_weights").to_pylist()
     layers = brute_force.network_layers(tensors, name)
-    expected = brute_force.network_forecasts(started.data_dir, layers)
-    found = started.frame(f"lstm_score_{name}", "row_id").forecast
+    expected = brute_force.network_forecasts(runs.data_dir, layers)
+    found = runs.frame(f"lstm_score_{name}", "row_id").forecast
     assert found.index.equals(expected.index)
     np.testing.assert_allclose(found, expected, rtol=1e-11)
 
 
-def test_linear_forecaster_is_least_squares_on_the_early_samples(started):
-    samples, design, closes = linear_samples(started.data_dir)
+def test_linear_forecaster_is_least_squares_on_the_early_samples(runs):
+    samples, design, closes = linear_samples(runs.data_dir)
     series = samples.groupby(SERIES).close
     early = (series.cumcount() < 4 * series.transform("size") // 5).to_numpy()
     weights = np.linalg.lstsq(design[early], samples.close_pct_change[early])[0]
 
-    found = started.frame("forecaster_linear", "row_id")
+    found = runs.frame("forecaster_linear", "row_id")
     assert sorted(found.index) == sorted(samples.index)
     found = found.loc[samples.index]
     assert found.split.tolist() == np.where(early, "train", "validation").tolist()
     np.testing.assert_allclose(found.forecast, closes * (1 + design @ weights / 100), rtol=1e-8)
-    errors = started.stored("forecaster_linear", "linear_errors").read().toPandas()
+    errors = runs.stored("forecaster_linear", "linear_errors").read().toPandas()
     squared = (design @ weights - samples.close_pct_change) ** 2
     expected = [squared[early].mean(), squared[~early].mean()]
     np.testing.assert_allclose(errors.sort_values("split").mse, expected, rtol=1e-8)
 
 
-def test_each_week_is_tested_on_a_model_of_all_earlier_weeks(started):
-    samples, design, _ = linear_samples(started.data_dir)
+def test_each_week_is_tested_on_a_model_of_all_earlier_weeks(runs):
+    samples, design, _ = linear_samples(runs.data_dir)
     mondays = pd.to_datetime(samples.start_time, unit="ms").dt.to_period("W").dt.start_time
-    weeks, targets = mondays.astype("int64").to_numpy() // 10**6, samples.close_pct_change.to_numpy()
+    weeks = mondays.astype("int64").to_numpy() // 10**6
+    targets = samples.close_pct_change.to_numpy()
     expected = []
     for week in np.unique(weeks):
         past, now = weeks < week, weeks == week
@@ -64,46 +67,47 @@ def test_each_week_is_tested_on_a_model_of_all_earlier_weeks(started):
             losses = [np.mean(errors**2), np.mean(targets[now] ** 2)]
             expected.append([week, past.sum(), now.sum(), *losses])
     assert expected
-    found = started.frame("walk_forward_forecast").sort_values("week_start")
+    found = runs.frame("walk_forward_forecast").sort_values("week_start")
     assert found.iloc[:, :3].to_numpy().tolist() == [row[:3] for row in expected]
     np.testing.assert_allclose(found, expected, rtol=1e-7)
 
 
-def test_written_forecaster_reproduces_the_forecasts(started):
-    found = started.frame("forecaster_fit_score", "row_id")
-    weights = started.stored("forecaster_fit_score", "network_weights")
+def test_written_forecaster_reproduces_the_forecasts(runs):
+    found = runs.frame("forecaster_fit_score", "row_id")
+    weights = runs.stored("forecaster_fit_score", "network_weights")
     assert weights.notes["inputs"] == INPUTS
     layers = brute_force.network_layers(weights.read().toArrow().to_pylist(), "compact")
-    available = bars_with_inputs(started.data_dir).oi_available == 1
-    expected = brute_force.network_forecasts(started.data_dir, layers).where(available)
+    available = bars_with_inputs(runs.data_dir).oi_available == 1
+    expected = brute_force.network_forecasts(runs.data_dir, layers).where(available)
     np.testing.assert_allclose(found.forecast, expected, rtol=1e-10)
     assert found.scored.tolist() == expected.notna().tolist()
-    splits = stated(started.data_dir, "chronological_split").to_pandas().set_index("row_id").split
+    splits = stated(runs.data_dir, "chronological_split").to_pandas().set_index("row_id").split
     assert found.split.dropna().equals(splits.sort_index())
 
 
 @pytest.mark.parametrize("name", ["basic", "enhanced"])
-def test_training_keeps_the_best_epoch_in_the_stored_layout(started, name):
-    tensors = started.stored("lstm_training", "network_weights").read().toArrow().to_pylist()
-    supplied = query(started.data_dir, "SELECT * FROM network_weights").to_pylist()
+def test_training_keeps_the_best_epoch_in_the_stored_layout(runs, name):
+    tensors = runs.stored("lstm_training", "network_weights").read().toArrow().to_pylist()
+    supplied = query(runs.data_dir, "SELECT * FROM network_weights").to_pylist()
 
     def layout(rows):
         return sorted((row["tensor_path"], row["layer_kind"], row["shape"]) for row in rows)
 
     assert layout(tensors) == layout(supplied)
-    epochs = started.frame("lstm_training", ["network", "epoch"]).loc[name]
+    epochs = runs.frame("lstm_training", ["network", "epoch"]).loc[name]
     (kept,) = epochs.index[epochs.kept]
     assert kept == epochs.validation_loss.idxmin()
     assert len(epochs) <= kept + forecasting.RECIPES[name].patience
 
-    splits = stated(started.data_dir, "chronological_split").to_pandas()
+    splits = stated(runs.data_dir, "chronological_split").to_pandas()
     late = set(splits.row_id[splits.split == "validation"])
-    series = (bars[bars.oi_available == 1] for _, bars in each_series(started.data_dir))
+    series = (bars[bars.oi_available == 1] for _, bars in each_series(runs.data_dir))
     held_out = [one for bars in series for one in windows_of(bars) if one[0] in late and one[2]]
     ids, windows, closes = map(np.array, zip(*held_out))
-    changes = 100 * (bars_with_inputs(started.data_dir).close[ids].to_numpy() / closes - 1)
+    changes = 100 * (bars_with_inputs(runs.data_dir).close[ids].to_numpy() / closes - 1)
     outputs = brute_force.network_outputs(brute_force.network_layers(tensors, name), windows)
-    assert np.mean((outputs - changes) ** 2) == pytest.approx(epochs.validation_loss[kept], rel=1e-4)
+    loss = np.mean((outputs - changes) ** 2)
+    assert loss == pytest.approx(epochs.validation_loss[kept], rel=1e-4)
 
 
 def test_forecaster_calls_moves_it_has_not_seen_and_is_repeatable(spark, data_root):

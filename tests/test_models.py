@@ -25,7 +25,8 @@ from wickline.sources.tables import read_table
 def random_hmm(random, k, d=2):
     roots = random.normal(size=(k, d, d))
     start, *moves = random.dirichlet(np.ones(k), k + 1)
-    return GaussianHmm(start, np.array(moves), random.normal(size=(k, d)), roots @ roots.mT + np.eye(d))
+    covariances = roots @ roots.mT + np.eye(d)
+    return GaussianHmm(start, np.array(moves), random.normal(size=(k, d)), covariances)
 
 
 @settings(max_examples=40, deadline=None, database=None)
@@ -94,7 +95,8 @@ def test_backpropagation_matches_finite_differences():
     windows, targets = random.normal(size=(7, 6, 2)), random.normal(size=7)
 
     def gradient(at):
-        return training.gradient(network.with_weights(at), windows, targets, np.random.default_rng(0))
+        same_dropout = np.random.default_rng(0)
+        return training.gradient(network.with_weights(at), windows, targets, same_dropout)
 
     steps = 1e-6 * np.eye(len(weights))[4:]
     slopes = [(gradient(weights + h)[1] - gradient(weights - h)[1]) / 2e-6 / 7 for h in steps]

@@ -27,7 +27,9 @@ def test_one_shuffle_one_sort_and_no_python(spark, odd_dir, name, capsys):
     assert not re.search("Python|InArrow|InPandas", plan)
 
 
-@pytest.mark.parametrize("name", ["illiquidity", "forward_fill", "regime_duration", "asof_backward"])
+@pytest.mark.parametrize(
+    "name", ["illiquidity", "forward_fill", "regime_duration", "asof_backward"]
+)
 def test_cut_series_are_windowed_by_block(cutting_spark, odd_dir, name, capsys):
     plan = plan_of(cutting_spark, odd_dir, name, capsys)
     windows = re.findall(r"windowspecdefinition\((.*?)ASC", plan)

@@ -29,13 +29,17 @@ def test_a_body_must_be_exactly_one_json_value(spark):
 
 @pytest.mark.parametrize(
     ("job", "prefix", "of_candles"),
-    [("ingest_candle_responses", "rejected", True), ("ingest_metric_responses", "rejected_metric", False)],
+    [
+        ("ingest_candle_responses", "rejected", True),
+        ("ingest_metric_responses", "rejected_metric", False),
+    ],
 )
 def test_unusable_responses_and_untimed_records_are_set_aside(odd, job, prefix, of_candles):
     audit = odd.frame("response_audit")
-    audit = audit[((audit.endpoint == "candle") == of_candles) & ~audit.outcome.isin(["ok", "empty"])]
+    audit = audit[(audit.endpoint == "candle") == of_candles]
+    expected = audit[~audit.outcome.isin(["ok", "empty"])].groupby("outcome").responses.sum()
     rejected = odd.stored(job, f"{prefix}_responses").read().toPandas()
-    assert rejected.outcome.value_counts().to_dict() == audit.groupby("outcome").responses.sum().to_dict()
+    assert rejected.outcome.value_counts().to_dict() == expected.to_dict()
     assert rejected.body.notna().any()
     records = odd.stored(job, f"{prefix}_records").read().toPandas()
     assert len(records) == 6 and {"7", '{"open":1}'} <= set(records.record)

@@ -45,7 +45,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_candles", "candle_feature_table", "merged_feature_table", "strategy_research_run"]
+    "name",
+    ["clean_candles", "candle_feature_table", "merged_feature_table", "strategy_research_run"],
 )
 def test_a_source_without_start_time_is_named(spark, odd_dir, tmp_path, name):
     data_dir = with_candles(odd_dir, tmp_path, lambda rows: rows.drop_columns("start_time"))
@@ -55,7 +56,7 @@ def test_a_source_without_start_time_is_named(spark, odd_dir, tmp_path, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["standardize_inputs", "regime_table", "regime_model_fit", "forecaster_linear", "lstm_training"],
+    "standardize_inputs regime_table regime_model_fit forecaster_linear lstm_training".split(),
 )
 def test_fitting_to_series_that_never_warm_up_fails_clearly(spark, odd_dir, tmp_path, name):
     with pytest.raises(NoUsableRows):

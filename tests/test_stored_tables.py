@@ -50,7 +50,7 @@ def test_merges_rewrite_only_the_parts_that_they_touch(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     before = table.folders
     table.upsert(numbers(spark, range(24, 31), value=1), ["id"])
-    assert [part for part in table.folders if table.folders[part] == before.get(part)] in ([0, 1], [1, 0])
+    assert {part for part in table.folders if table.folders[part] == before.get(part)} == {0, 1}
     assert contents(table) == [(n, int(n >= 24)) for n in range(31)]
 
 
@@ -114,13 +114,15 @@ def test_a_backfill_changes_the_history_once(spark, odd_dir, tmp_path):
     untouched = spark.createDataFrame(stated(str(odd_dir), "candle_upsert"))
     expected = untouched.join(changes, list(BAR), "left_anti").select(*BAR, *OHLCV)
     expected = expected.union(changes.select(*BAR, *OHLCV))
-    assert_same_rows(StoredTable(spark, path).read().select(*BAR, *OHLCV).toArrow(), expected.toArrow())
+    history = StoredTable(spark, path).read().select(*BAR, *OHLCV)
+    assert_same_rows(history.toArrow(), expected.toArrow())
 
 
 def test_a_late_bar_refreshes_only_the_periods_within_its_reach(cutting_spark, tmp_path):
     prices = [f"100 + sin(id * {n}) as {name}" for n, name in enumerate(OHLCV, 1)]
     names = ["'a' as provider", "'b' as symbol", "'1h' as bar_interval"]
-    bars = cutting_spark.range(960).selectExpr("id row_id", *names, f"id * {HOUR} start_time", *prices)
+    places = ["id as row_id", f"id * {HOUR} as start_time"]
+    bars = cutting_spark.range(960).selectExpr(*places, *names, *prices)
     outputs, late = Outputs(cutting_spark, tmp_path, "test"), 14 * DAY // HOUR
     refreshed, rebuilt = FeatureTable(outputs, "refreshed"), FeatureTable(outputs, "rebuilt")
     rebuilt.refresh(bars)

@@ -62,7 +62,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
             shown = f"default: {' '.join(map(str, default))}"
-            command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help=shown)
+            kind = type(default[0])
+            command.add_argument(flag, nargs="+", type=kind, default=default, help=shown)
         else:
             kind, shown = (str, None) if default is None else (type(default), f"default: {default}")
             command.add_argument(flag, type=kind, default=default, help=shown)

@@ -17,7 +17,7 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that need only a session and a data folder."""
+    """The public functions of `plans` and `streaming` that need only a session and a folder."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

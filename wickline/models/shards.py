@@ -93,7 +93,7 @@ def cached(shards: Shards) -> Iterator[Shards]:
 
 
 def draw_rows(df: DataFrame, wanted: int, among: int) -> list[Row]:
-    """The at most `wanted` rows with the lowest `draw`, out of about `among`, to start a fit from."""
+    """Up to `wanted` rows with the lowest `draw`, out of about `among`, to start a fit from."""
     share = min(1.0, 4 * wanted / max(among, 1))
     likely = df.where(f"draw <= {int((2 * share - 1) * (2**63 - 1024))}L")
     return likely.orderBy("draw").limit(wanted).collect()

@@ -50,7 +50,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def audit_numeric_text(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
-    """Per series and text column: how many values are missing, numeric and bad, and the first bad."""
+    """Per series and text column: the missing, numeric and bad values, and the first bad one."""
 
     def findings(name: str) -> Column:
         bad = ~is_blank(name) & ~is_decimal(name)
@@ -94,7 +94,7 @@ def clean_numeric_text(
     }
     numbers = {name: F.when(~stays_text[name], F.col(name).try_cast("double")) for name in columns}
     texts = {f"{name}_text": F.when(stays_text[name], F.col(name)) for name in columns}
-    complete = complete_rows(df, blank_is_missing=True)
+    complete = complete_rows(complete_rows(df), columns, blank_is_missing=True)
     return look_up(complete, blocked, keys, "left").withColumns(numbers | texts).drop("_text")
 
 
@@ -103,11 +103,11 @@ def clean_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A text column that a series cannot convert (see `clean_numeric_text`) is null in that series.
     """
-    require_columns(df, *keys, "start_time")
+    named = complete_rows(require_columns(df, *keys, "start_time"), keys, blank_is_missing=True)
     texts = [name for name, kind in df.dtypes if kind == "string" and name not in keys]
     if texts:
-        return clean_numeric_text(df, keys, texts).select(*df.columns)
-    return complete_rows(df, blank_is_missing=True)
+        return clean_numeric_text(named, keys, texts).select(*df.columns)
+    return complete_rows(named)
 
 
 def fill_forward(df: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:

@@ -66,7 +66,8 @@ class Frame:
     @property
     def parts(self) -> list[tuple[Frame, int]]:
         """All the `tiles` that the frame is merged from."""
-        return self.tiles(self.statistic) + (self.tiles("mean") if self.statistic == "squares" else [])
+        means = self.tiles("mean") if self.statistic == "squares" else []
+        return self.tiles(self.statistic) + means
 
 
 def sample_deviation(squares: Frame) -> str:
@@ -86,7 +87,7 @@ def add_frames(df: DataFrame, timeline: Timeline, frames: Iterable[Frame]) -> Da
         for frame in level:
             lags |= {_lagged(tile, back, over): None for tile, back in frame.parts if back}
             merged.append(f"{_merge(frame)} as {frame}")
-        rows = rows.selectExpr("*", *filter(None, lags)).selectExpr(*map(quoted, rows.columns), *merged)
+        rows = rows.selectExpr("*", *lags).selectExpr(*map(quoted, rows.columns), *merged)
     return rows.selectExpr(*map(quoted, df.columns), *map(str, wanted))
 
 
@@ -98,7 +99,7 @@ def _with_tiles(frames: list[Frame]) -> list[Frame]:
     return sorted(found, key=lambda frame: frame.length)
 
 
-def _lagged(tile: Frame, back: int, over: str) -> str | None:
+def _lagged(tile: Frame, back: int, over: str) -> str:
     if tile.length > 1:
         return f"lag({tile}, {back}) {over} as {tile.ending(back)}"
     name = quoted(f"_row_{tile.column}_{back}")

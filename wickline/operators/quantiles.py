@@ -47,7 +47,7 @@ def clip_to_quantiles(
     lower: float = 0.01,
     upper: float = 0.99,
 ) -> DataFrame:
-    """Add `clipped` columns (new name to source), limited to their series' quantiles. Null stays."""
+    """Add `clipped` columns (new name to source), limited to their series' quantiles."""
     columns = list(dict.fromkeys(clipped.values()))
     df = timeline.pinned(df)
     bounds = exact_quantiles(df, timeline, columns, [lower, upper])

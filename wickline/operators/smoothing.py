@@ -75,4 +75,5 @@ def _smooth(prices: np.ndarray, state: np.ndarray, spans: Spans) -> np.ndarray:
 def _decay(spans: Spans) -> np.ndarray:
     """What one bar with a price of zero does to the state."""
     fast, slow, signal = (1 - 2 / (span + 1) for span in spans)
-    return np.array([[fast, 0, 0], [0, slow, 0], [(1 - signal) * fast, (signal - 1) * slow, signal]])
+    into_signal = [(1 - signal) * fast, -(1 - signal) * slow, signal]
+    return np.array([[fast, 0, 0], [0, slow, 0], into_signal])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wickline.functions.values import quoted
 from wickline.operators.cuts import BLOCK, IS_CUT, MAX_BLOCKS, Cuts
 from wickline.operators.running import Running, running_sum
-from wickline.session import BLOCK_ROWS, fits_broadcast, materialize, setting
+from wickline.session import BLOCK_ROWS, BROADCAST_ROWS, materialize, setting
 
 TIME_ORDER = ("start_time", "row_id")
 
@@ -204,6 +204,6 @@ def look_up(df: DataFrame, per_series: DataFrame, keys: Sequence[str], how: str)
     It is broadcast if a count shows it to be small, and otherwise joined block by block.
     """
     known = materialize(per_series)
-    if fits_broadcast(known):
+    if known.count() <= setting(df.sparkSession, BROADCAST_ROWS):
         return Timeline(tuple(keys)).attach(df, F.broadcast(known), how)
-    return Timeline.of(df, keys).attach(df, known, how)
+    return Timeline.of(df, keys).attach(df.drop(IS_CUT, BLOCK), known, how)

@@ -49,7 +49,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_faults(spark: SparkSession, data_dir: str, jump: float = 0.25) -> DataFrame:
-    """Count, per series, the candles that cleaning drops and the doubtful ones that it lets pass."""
+    """Count, per series, the candles that cleaning drops and the doubtful ones that it keeps."""
     candles = read_time_series(spark, data_dir, "candles").select(*CANDLE_ID, *OHLCV)
     return count_faults(candles, Timeline.of(candles, SERIES), jump)
 
@@ -80,7 +80,7 @@ def clean_open_interest(
 
 
 def numeric_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which open-interest columns of each symbol can become numbers, and what blocks others."""
+    """Show which open-interest columns of each symbol can become numbers, and why not."""
     raw = read_time_series(spark, data_dir, "open_interest")
     return cleaning.audit_numeric_text(raw, SYMBOL, OHLC)
 

@@ -28,7 +28,7 @@ LEDGER_COLUMNS = ("position", "price_return", "strategy_return", "equity", "draw
 
 
 def fixed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn forecasts into long, short or flat signals with one threshold, and rate their strength."""
+    """Turn forecasts into long, short or flat signals with one threshold, and rate them."""
     signals = add_fixed_signals(priced_forecasts(read_table(spark, data_dir, "forecast_runs")))
     return signals.select(*FORECAST_ID, "edge", "signal", "signal_strength")
 
@@ -178,7 +178,8 @@ def trade_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_episodes(spark: SparkSession, data_dir: str, least_depth: float = 0.01) -> DataFrame:
     """List when the fixed strategy fell at least `least_depth` below a peak, and for how long."""
     positions, timeline = fixed_positions(spark, data_dir)
-    return list_drawdowns(build_ledger(timeline.blocked(positions), timeline), timeline, least_depth)
+    ledger = build_ledger(timeline.blocked(positions), timeline)
+    return list_drawdowns(ledger, timeline, least_depth)
 
 
 def store_backtest(
@@ -196,6 +197,6 @@ def _fixed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def _once_for_each(
     bars: DataFrame, timeline: Timeline, name: str, values: Sequence[int]
 ) -> tuple[DataFrame, Timeline]:
-    """Repeat every series for each value of a setting. Rows are shuffled first and repeated after."""
+    """Repeat every series for each value of a setting, after the shuffle rather than before."""
     shuffled = timeline.blocked(bars).repartition(*timeline.block_keys)
     return shuffled.withColumn(name, F.explode(F.lit(sorted(set(values))))), timeline.within(name)

@@ -14,7 +14,7 @@ from wickline.operators.timeline import Timeline
 from wickline.sources.tables import candle_bars, run_bars, with_open_interest_flag
 
 # A recurrent network spends so long on each row that smaller blocks pay off.
-NETWORK_ROW_WEIGHT = 6
+NETWORK_ROW_WEIGHT = 4
 
 
 def model_bars(

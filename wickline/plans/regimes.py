@@ -143,7 +143,10 @@ def regime_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regime_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarize each regime of each run, and type it bull, bear or choppy. Writes `regime_summary`."""
+    """Summarize each regime of each run, and type it as bull, bear or choppy.
+
+    Writes `regime_summary`.
+    """
     summary = regimes.summarize_regimes(*run_bars(spark, data_dir))
     return Outputs(spark, output_dir, "regime_stats").write("regime_summary", summary)
 

@@ -1,4 +1,4 @@
--- The candle formulas, on stand-ins for the columns that stayed text; their features are then blanked.
+-- The candle formulas, on stand-ins for columns that stayed text. Their features are then blanked.
 WITH cleaned AS {{clean_open_interest}},
 candles AS (
     SELECT row_id, '' AS provider, symbol, '' AS bar_interval, start_time, 1e0 AS volume,

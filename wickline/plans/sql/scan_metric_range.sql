@@ -5,7 +5,8 @@ FROM (
     UNION ALL
     SELECT 'utxo_median', row_id, symbol, start_time, median_usd FROM utxo_values
     UNION ALL
-    SELECT 'open_interest', row_id, symbol, start_time, if(is_number, TRY_CAST(text AS DOUBLE), NULL)
+    SELECT 'open_interest', row_id, symbol, start_time,
+        if(is_number, TRY_CAST(text AS DOUBLE), NULL)
     FROM {{open_interest_texts}}
     WHERE column_name = 'close'
 )

@@ -18,7 +18,8 @@ scored AS (
     HAVING n_bars >= 30 AND min(x) < max(x) AND min(target) < max(target)
 )
 SELECT provider, symbol, bar_interval, feature,
-    row_number() OVER (PARTITION BY provider, symbol, bar_interval ORDER BY abs(r) DESC, feature)::INT
+    row_number() OVER (
+        PARTITION BY provider, symbol, bar_interval ORDER BY abs(r) DESC, feature)::INT
         AS place,
     n_bars, r AS correlation,
     if(r * r = 1, 'infinity'::DOUBLE, (n_bars - 2) * r * r / (1 - r * r)) AS f_score

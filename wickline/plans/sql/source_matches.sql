@@ -22,4 +22,5 @@ FROM wanted
 ASOF LEFT JOIN times AS past
     ON wanted.source = past.source AND wanted.symbol = past.symbol AND start_time >= past.moment
 ASOF LEFT JOIN times AS future
-    ON wanted.source = future.source AND wanted.symbol = future.symbol AND start_time < future.moment
+    ON wanted.source = future.source AND wanted.symbol = future.symbol
+    AND start_time < future.moment

@@ -1,7 +1,8 @@
 SELECT 'candles' AS source, count(*) AS n_rows,
     (SELECT count(*) FROM (DESCRIBE candles))::INT AS n_columns,
     (SELECT count(*) FROM {{candle_bars}}
-        WHERE trim(provider, ' ') <> '' AND trim(symbol, ' ') <> '' AND trim(bar_interval, ' ') <> ''
+        WHERE trim(provider, ' ') <> '' AND trim(symbol, ' ') <> ''
+            AND trim(bar_interval, ' ') <> ''
     ) AS complete_rows,
     count(DISTINCT symbol) AS n_symbols, min(start_time) AS first_time, max(start_time) AS last_time
 FROM candles

@@ -1,4 +1,5 @@
-SELECT source, symbol, count(*) AS n_rows, min(start_time) AS first_time, max(start_time) AS last_time
+SELECT source, symbol,
+    count(*) AS n_rows, min(start_time) AS first_time, max(start_time) AS last_time
 FROM (
     SELECT 'perp' AS source, symbol, start_time FROM candles WHERE provider LIKE '%-linear'
     UNION ALL

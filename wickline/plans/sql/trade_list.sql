@@ -2,7 +2,8 @@ WITH positions AS {{fixed_positions}},
 islands AS (
     SELECT *, lead(start_time) OVER w AS next_time,
         row_number() OVER w
-            - row_number() OVER (PARTITION BY run_id, position ORDER BY start_time, row_id) AS island,
+            - row_number() OVER (PARTITION BY run_id, position ORDER BY start_time, row_id)
+            AS island,
         row_number() OVER w AS bar_no
     FROM {{ledger_of_positions}}
     WINDOW w AS (PARTITION BY run_id ORDER BY start_time, row_id)

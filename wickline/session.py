@@ -19,7 +19,7 @@ BLOCK_ROWS = "spark.wickline.blockRows"
 PERIOD_DAYS = "spark.wickline.periodDays"
 BROADCAST_ROWS = "spark.wickline.broadcastRows"
 
-_DEFAULTS = {BLOCK_ROWS: 200_000, PERIOD_DAYS: 30, BROADCAST_ROWS: 500_000}
+_DEFAULTS = {BLOCK_ROWS: 100_000, PERIOD_DAYS: 30, BROADCAST_ROWS: 500_000}
 
 _SQL_DEFAULTS = {
     # The JVM never compiles a longer method, so a wide projection fused into one runs interpreted.
@@ -92,11 +92,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows has at most `spark.wickline.broadcastRows` of them."""
-    return rows.count() <= setting(rows.sparkSession, BROADCAST_ROWS)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a model's parameters, in one partition."""
     fields = StructType.fromDDL(schema)

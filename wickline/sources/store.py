@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wickline.functions.times import DAY
 from wickline.functions.values import quoted
 from wickline.operators.cleaning import first_per_key, last_per_key
-from wickline.session import PERIOD_DAYS, concurrently, fits_broadcast, fresh_folder, setting
+from wickline.session import BROADCAST_ROWS, PERIOD_DAYS, concurrently, fresh_folder, setting
 from wickline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ class StoredTable:
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that `rows` fall into."""
-        return [row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()]
+        return list(self._count_by_part(rows))
 
     def create_like(self, rows: DataFrame) -> StoredTable:
         """Start an empty table with the columns of `rows`, unless the table exists."""
@@ -107,7 +107,7 @@ class StoredTable:
         fragmented = [part for part, names in self.folders.items() if len(names) >= _MOST_APPENDS]
         self.rewrite(fragmented, rows.unionByName(self.read(fragmented)) if fragmented else rows)
 
-    def rewrite(self, parts: Sequence[int], rows: DataFrame, notes: Notes | None = None) -> None:
+    def rewrite(self, parts: Container[int], rows: DataFrame, notes: Notes | None = None) -> None:
         """Drop the stored rows of `parts` and add `rows`, in one step."""
         folders = {part: names for part, names in self.folders.items() if part not in parts}
         for part, names in self._write(rows).items():
@@ -128,7 +128,7 @@ class StoredTable:
         return parts
 
     def merge_first(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[int]:
-        """Keep, of each key's stored and new row, the first in `order`. Returns the parts of `rows`.
+        """Keep the first in `order` of a key's stored and new row. Returns the parts of `rows`.
 
         As long as rows arrive in that order this only appends.
         """
@@ -151,15 +151,19 @@ class StoredTable:
         The outcome depends neither on the order of merges nor on one being repeated. If `rows` are
         few, only the stored rows that they compete with are ranked.
         """
-        parts = self.create_like(rows).parts_of(rows)
+        parts = self.create_like(rows)._count_by_part(rows)
         contested, untouched = self.read(parts), self.read([])
-        if self.folders.keys() & set(parts) and fits_broadcast(rows):
+        if sum(parts.values()) <= setting(self.spark, BROADCAST_ROWS):
             arriving = F.broadcast(rows.select(*keys))
             untouched = contested.join(arriving, list(keys), "left_anti")
             contested = contested.join(arriving, list(keys), "left_semi")
         winners = last_per_key(rows.unionByName(contested), keys, order)
         self.rewrite(parts, winners.unionByName(untouched), notes)
 
+    def _count_by_part(self, rows: DataFrame) -> dict[int, int]:
+        parts = rows.selectExpr(f"{self.partitioning} as {_PART}")
+        return dict(parts.groupBy(_PART).count().collect())
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[int, list[str]]:
         folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{folder}"

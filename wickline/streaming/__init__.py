@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Each follows a raw table as files land and keeps a stored table current.
+"""Structured Streaming jobs, which follow a raw table and keep a stored table current.
 
 Points can arrive days late and must still count, so no watermark may drop them, and a state store
 without one would grow for ever. The stored tables are the state instead: a batch reads only the

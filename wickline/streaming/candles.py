@@ -103,7 +103,7 @@ def stream_bars_with_inflow(
 ) -> DataFrame:
     """Join live candles with the previous hour's exchange inflow in `bars_with_inflow`.
 
-    Inflow arrives with long delays, so a bar is written at once and completed when its inflow comes.
+    Inflow arrives with long delays, so a bar is written at once and completed later.
     """
     outputs, hour = Outputs(spark, output_dir, "stream_bars_with_inflow"), ["symbol", "inflow_time"]
     bars, inflows, joined = (

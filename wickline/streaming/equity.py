@@ -1,6 +1,6 @@
 """The stream over delivered forecasts: every run's position, equity and drawdown.
 
-Besides the bars, each run's ledger is kept as one summary row per period. A batch replays a run only
+Besides the bars, each run's ledger is kept as one summary row per period. A batch replays a run
 from just before the period of its earliest new bar, starting from the equity recorded there.
 """
 
@@ -65,7 +65,8 @@ def _replay_starts(arrived: DataFrame, periods: StoredTable) -> DataFrame:
         return changed.selectExpr(*RUN, "first_changed as replay_from", *unknown)
     opening = F.lag("last_bar").over(Window.partitionBy(*RUN).orderBy("period"))
     earlier = periods.read().join(changed, "run_id").where("period < first_changed")
-    previous = last_per_key(earlier.select(*RUN, "period", opening.alias("opening")), RUN, ["period"])
+    openings = earlier.select(*RUN, "period", opening.alias("opening"))
+    previous = last_per_key(openings, RUN, ["period"])
     return changed.join(previous, "run_id", "left").selectExpr(
         *RUN,
         "nvl(period, first_changed) as replay_from",
