@@ -9,7 +9,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from tests.runs import Runs
-from wickline.session import BLOCK_ROWS, PERIOD_DAYS, build_session
+from wickline.session import BLOCK_ROWS, BROADCAST_ROWS, PERIOD_HOURS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cutting_spark(spark):
-    """A session with blocks shorter than the longest frames, short periods and a foreign zone."""
+    """A session with blocks shorter than a frame, few broadcasts, short periods and an odd zone."""
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS, "240")
-    session.conf.set(PERIOD_DAYS, "4")
+    session.conf.set(BROADCAST_ROWS, "20")
+    session.conf.set(PERIOD_HOURS, "96")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, stated
 from tests.stops import stopping_before
 from wickline.catalog import jobs
-from wickline.session import PERIOD_DAYS
+from wickline.session import PERIOD_HOURS
 from wickline.sources.store import StoredTable
 from wickline.streaming.runner import Pace
 
@@ -51,7 +51,7 @@ def resumed(spark, odd_dir, tmp_path_factory):
     inbox, outputs = tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("streams")
     shutil.copyfile(odd_dir / "candles.parquet", inbox / "candles.parquet")
     session = spark.newSession()
-    session.conf.set(PERIOD_DAYS, "4")
+    session.conf.set(PERIOD_HOURS, "96")
 
     def run_all():
         with ThreadPoolExecutor(len(RESULT_TABLES)) as pool:

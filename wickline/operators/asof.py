@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
 from wickline.operators.cleaning import require_columns
+from wickline.operators.lookup import look_up
 from wickline.operators.running import next_value, previous_value
 from wickline.operators.timeline import TIME_ORDER, Timeline
 
@@ -74,8 +75,7 @@ def flag_coverage(
 
     This needs no sort. Time is divided into slots as long as the tolerance. A right row covers all
     of its own slot, a start of the next and an end of the one before, so each slot reduces to two
-    bounds and an equi-join does the rest. Adaptive execution splits a slot that is crowded on the
-    left.
+    bounds and an equi-join does the rest.
     """
     width = max(tolerance_ms, 1)
     slot = f"(start_time - pmod(start_time, {width})) div {width}"
@@ -87,7 +87,7 @@ def flag_coverage(
             F.expr(f"min(if(_step < 0, start_time - {tolerance_ms}, null)) as _from"),
         )
     )
-    joined = left.withColumn("_slot", F.expr(slot)).join(covered, [*by, "_slot"], "left")
+    joined = look_up(left.withColumn("_slot", F.expr(slot)), covered, [*by, "_slot"], "left")
     flag = F.expr("if(start_time <= _until or start_time >= _from, 1, 0)")
     return joined.select(*left.columns, flag.alias(name))
 

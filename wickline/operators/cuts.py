@@ -20,6 +20,8 @@ IS_CUT, BLOCK = "_is_cut", "_block"
 
 # Blocks grow with the table rather than exceed this count, which bounds the broadcast of the cuts.
 MAX_BLOCKS = 1 << 20
+# A series is cut only if that gives it this many blocks.
+LEAST_BLOCKS = 4
 
 _MARKS_PER_BLOCK = 32
 _SEARCH_STEPS = (16, 8, 4, 2, 1)
@@ -48,15 +50,20 @@ class Cuts:
         block_rows: int,
         longest: int,
     ) -> Cuts:
-        """Cut each series about every `block_rows` rows, sorting only a thin set of marked rows."""
+        """Cut series about every `block_rows` rows, sorting only a thin set of marked rows.
+
+        Series of a few blocks stay whole, as linking blocks has a cost too.
+        """
         spacing = max(1, block_rows // _MARKS_PER_BLOCK)
         marks_per_block = block_rows // spacing
         depth = math.ceil(math.log(1.25 * longest / block_rows + 2, _FAN_OUT))
-        in_order = Window.partitionBy(*keys).orderBy("_place")
+        series = Window.partitionBy(*keys)
         cuts = (
             df.where(F.xxhash64(*keys, *order) % spacing == 0)
             .select(*keys, F.struct(*order).alias("_place"))
-            .withColumn("_mark", F.row_number().over(in_order) - 1)
+            .withColumn("_mark", F.row_number().over(series.orderBy("_place")) - 1)
+            .withColumn("_marks", F.count("*").over(series))
+            .where(f"_marks > {(LEAST_BLOCKS - 1) * marks_per_block}")
             .where(f"_mark > 0 and _mark % {marks_per_block} = 0")
             .withColumn("_cut", F.expr(f"_mark div {marks_per_block}"))
             .where(f"_cut < {_FAN_OUT**depth}")

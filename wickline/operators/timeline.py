@@ -16,18 +16,15 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
-from wickline.operators.cuts import BLOCK, IS_CUT, MAX_BLOCKS, Cuts
+from wickline.operators.cuts import BLOCK, IS_CUT, LEAST_BLOCKS, MAX_BLOCKS, Cuts
 from wickline.operators.running import Running, running_sum
-from wickline.session import BLOCK_ROWS, BROADCAST_ROWS, materialize, setting
+from wickline.session import BLOCK_ROWS, materialize, setting
 
 TIME_ORDER = ("start_time", "row_id")
 
 # True on a block's own rows and false on the rows it borrows, while `rolling` computes.
 OWN = "_own"
 
-# Cutting costs a few small jobs, so it is only worth doing into blocks well below the limit.
-_BLOCKS_PER_LIMIT = 4
-
 _LEAST_TASK_ROWS = 4_096
 _MOST_TASK_ROWS = 1 << 20
 
@@ -63,7 +60,7 @@ class Timeline:
         limit = setting(df.sparkSession, BLOCK_ROWS) // row_weight
         if longest <= limit:
             return cls(keys, order, n_rows)
-        block_rows = max(limit // _BLOCKS_PER_LIMIT, math.ceil(n_rows / MAX_BLOCKS))
+        block_rows = max(limit // LEAST_BLOCKS, math.ceil(n_rows / MAX_BLOCKS))
         return cls(keys, order, n_rows, Cuts.choose(df, keys, order, block_rows, longest))
 
     @property
@@ -196,14 +193,3 @@ class Timeline:
         )
         routed = edges.join(routes, list(self.block_keys))
         return materialize(routed.withColumn(BLOCK, F.explode("_borrowers")).drop("_borrowers"))
-
-
-def look_up(df: DataFrame, per_series: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a table with one row per series where no timeline is at hand.
-
-    It is broadcast if a count shows it to be small, and otherwise joined block by block.
-    """
-    known = materialize(per_series)
-    if known.count() <= setting(df.sparkSession, BROADCAST_ROWS):
-        return Timeline(tuple(keys)).attach(df, F.broadcast(known), how)
-    return Timeline.of(df, keys).attach(df.drop(IS_CUT, BLOCK), known, how)

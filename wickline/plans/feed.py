@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.cleaning import complete_rows, last_per_key
+from wickline.operators.lookup import look_up
 from wickline.operators.quantiles import sketched_quantiles
-from wickline.operators.timeline import look_up
 from wickline.session import materialize
 from wickline.sources import feed
 from wickline.sources.feed import DELIVERY_ORDER, READING

@@ -218,7 +218,7 @@ def score_stored_network(
 ) -> DataFrame:
     """Forecast every bar's close with a stored network. Writes `<name>_forecasts`."""
     network = stored_network(spark, data_dir, name)
-    score = partial(add_forecasts, inputs=INPUTS, model=network)
+    score = partial(add_forecasts, inputs=INPUTS, model=network, drop=INPUTS)
     scored, _ = model_bars(spark, data_dir, row_weight=NETWORK_ROW_WEIGHT, on_windows=score)
     forecasts = scored.select(*CANDLE_ID, "forecast")
     return Outputs(spark, output_dir, "network_scores").write(f"{name}_forecasts", forecasts)

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 BLOCK_ROWS = "spark.wickline.blockRows"
-PERIOD_DAYS = "spark.wickline.periodDays"
+PERIOD_HOURS = "spark.wickline.periodHours"
 BROADCAST_ROWS = "spark.wickline.broadcastRows"
 
-_DEFAULTS = {BLOCK_ROWS: 100_000, PERIOD_DAYS: 30, BROADCAST_ROWS: 500_000}
+_DEFAULTS = {BLOCK_ROWS: 100_000, PERIOD_HOURS: 30 * 24, BROADCAST_ROWS: 500_000}
 
 _SQL_DEFAULTS = {
     # The JVM never compiles a longer method, so a wide projection fused into one runs interpreted.

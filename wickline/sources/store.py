@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.times import DAY
+from wickline.functions.times import HOUR
 from wickline.functions.values import quoted
 from wickline.operators.cleaning import first_per_key, last_per_key
-from wickline.session import BROADCAST_ROWS, PERIOD_DAYS, concurrently, fresh_folder, setting
+from wickline.session import BROADCAST_ROWS, PERIOD_HOURS, concurrently, fresh_folder, setting
 from wickline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,8 @@ _MOST_APPENDS = 16
 
 
 def by_period(spark: SparkSession, time: str = "start_time") -> str:
-    """Partition a table into periods of `spark.wickline.periodDays` of an epoch-ms column."""
-    return f"nvl({quoted(time)}, 0) div {setting(spark, PERIOD_DAYS) * DAY}L"
+    """Partition a table into periods of `spark.wickline.periodHours` of an epoch-ms column."""
+    return f"nvl({quoted(time)}, 0) div {setting(spark, PERIOD_HOURS) * HOUR}L"
 
 
 class StoredTable:
