@@ -7,7 +7,11 @@ import pytest
 from tests import brute_force
 from tests.brute_force import INPUTS, SERIES, bars_with_inputs, each_series, windows_of
 from tests.comparison import query, stated
+from wickline.models.forecasting import add_forecasts
+from wickline.models.linear import LinearForecaster
+from wickline.models.recipes import RECIPES
 from wickline.plans import forecasting
+from wickline.plans.inputs import model_bars
 
 pytestmark = pytest.mark.jobs(
     "lstm_training",
@@ -37,6 +41,21 @@ def test_stored_network_scores_every_complete_window(runs, name):
     np.testing.assert_allclose(found, expected, rtol=1e-11)
 
 
+def test_a_forecast_of_the_next_close_is_the_one_that_the_next_bar_gets(cutting_spark, odd_dir):
+    bars, timeline = model_bars(cutting_spark, odd_dir)
+    model = LinearForecaster(0.5, np.linspace(-1, 1, 72))
+    own, ahead = (
+        add_forecasts(bars, timeline, INPUTS, model, next_close=choice)
+        .toPandas()
+        .sort_values(["start_time", "row_id"], ignore_index=True)
+        for choice in (False, True)
+    )
+    has_next = own.duplicated(SERIES, keep="last")
+    expected = own.groupby(SERIES).forecast.shift(-1)
+    np.testing.assert_allclose(ahead.forecast[has_next], expected[has_next], rtol=1e-12)
+    assert ahead.forecast[~has_next].notna().any()
+
+
 def test_linear_forecaster_is_least_squares_on_the_early_samples(runs):
     samples, design, closes = linear_samples(runs.data_dir)
     series = samples.groupby(SERIES).close
@@ -97,7 +116,7 @@ def test_training_keeps_the_best_epoch_in_the_stored_layout(runs, name):
     epochs = runs.frame("lstm_training", ["network", "epoch"]).loc[name]
     (kept,) = epochs.index[epochs.kept]
     assert kept == epochs.validation_loss.idxmin()
-    assert len(epochs) <= kept + forecasting.RECIPES[name].patience
+    assert len(epochs) <= kept + RECIPES[name].patience
 
     splits = stated(runs.data_dir, "chronological_split").to_pandas()
     late = set(splits.row_id[splits.split == "validation"])

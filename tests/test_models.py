@@ -16,9 +16,9 @@ from wickline.models.layers import Mode, dropout
 from wickline.models.linear import Products
 from wickline.models.markov import GaussianHmm, walk_back
 from wickline.models.network import Layer, load_network
+from wickline.models.recipes import LayerPlan
 from wickline.models.regime_model import RegimeModel, load_regime_model
 from wickline.models.shards import deal
-from wickline.models.training import LayerPlan
 from wickline.sources.tables import read_table
 
 
@@ -85,6 +85,12 @@ def test_flat_inputs_and_unvisited_states_leave_a_valid_model():
         np.testing.assert_allclose(getattr(updated, name)[1], getattr(hmm, name)[1])
 
 
+@pytest.mark.parametrize("n_rows", [1, 2, 4])
+def test_fewer_rows_than_parameters_still_give_a_model(n_rows):
+    hmm, history = BaumWelch().fit_block(np.random.default_rng(0).normal(size=(n_rows, 3)))
+    assert hmm.covariances.shape == (3, 3, 3) and np.isfinite([*hmm.vector, *history]).all()
+
+
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(5)
     plans = [LayerPlan("lstm", 4), LayerPlan("norm", dropout=0.3), LayerPlan("lstm", 3)]

@@ -38,6 +38,11 @@ def test_outputs_default_to_the_folder_that_the_session_names(spark):
     assert fresh_folder(spark, "job") != fresh_folder(spark, "job")
 
 
+def test_a_stream_does_not_mistake_a_missing_table_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="feed_messages"):
+        jobs()["stream_bars"](spark, tmp_path)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("data_dir", help="the folder with the raw tables")
         _add_job_options(command, job)
         general = command.add_argument_group("general options")

@@ -110,8 +110,7 @@ def carry_across_blocks(
     schema = f"{name} array<double>"
     of_blocks = None if context is None else context.where(IS_CUT)
     of_series = None if context is None else of_blocks.where(f"{BLOCK} = 0")
-    cut = timeline.blocked(df).where(IS_CUT)
-    summaries = reduce_blocks(cut, timeline, summary, schema, of_blocks)
+    summaries = reduce_blocks(timeline.cut_rows(df), timeline, summary, schema, of_blocks)
     carries = extend_blocks(summaries, across_blocks(timeline), carry, schema, of_series)
     if context is not None:
         carries = context.join(carries, list(timeline.block_keys), "full")

@@ -39,7 +39,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
 
     Spark applies the limit before the shuffle, so any number of copies shrinks to one per task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Keys run from coarse to fine, and sorting is fastest when the first one tells rows apart.
+    rank = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
@@ -24,6 +25,7 @@ MAX_BLOCKS = 1 << 20
 LEAST_BLOCKS = 4
 
 _MARKS_PER_BLOCK = 32
+_MOST_NAMED_NODES = 1_000
 _SEARCH_STEPS = (16, 8, 4, 2, 1)
 _FAN_OUT = 1 + sum(_SEARCH_STEPS)
 
@@ -93,6 +95,20 @@ class Cuts:
             rows = rows.selectExpr(*own, f"_cuts is not null as {IS_CUT}", child)
         return rows
 
+    @cached_property
+    def condition(self) -> Column:
+        """Whether a placed row belongs to a cut series.
+
+        If these are few it also names their keys, which Spark can push through windows and into
+        the file scan, so that passes over the cut series skip all others.
+        """
+        condition = F.col(IS_CUT)
+        series = self.nodes.select(*self.keys).limit(_MOST_NAMED_NODES + 1).collect()
+        if len(series) <= _MOST_NAMED_NODES:
+            for key in self.keys:
+                condition &= F.col(key).isin(sorted({row[key] for row in series}))
+        return condition
+
     def copy_to_blocks(self, per_series: DataFrame) -> DataFrame:
         """Repeat each row of a per-series table once for every block of its series."""
         last_blocks = (

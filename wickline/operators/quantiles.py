@@ -37,7 +37,7 @@ def exact_quantiles(
     if not timeline.cuts:
         return rows.groupBy(*timeline.keys).agg(*in_memory)
     whole = rows.where(f"not {IS_CUT}").groupBy(*timeline.keys).agg(*in_memory)
-    return whole.unionByName(_by_ranking(rows.where(IS_CUT), timeline.keys, columns, levels))
+    return whole.unionByName(_by_ranking(timeline.cut_rows(rows), timeline.keys, columns, levels))
 
 
 def clip_to_quantiles(

@@ -73,10 +73,10 @@ class Timeline:
         """The ordered window over one block."""
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
-    def over(self, frame: str = "") -> str:
-        """`window` as an SQL clause, with an optional frame."""
+    def over(self) -> str:
+        """`window` as an SQL clause."""
         keys, order = (", ".join(map(quoted, names)) for names in (self.block_keys, self.order))
-        return f"over (partition by {keys} order by {order} {frame})"
+        return f"over (partition by {keys} order by {order})"
 
     def within(self, *keys: str) -> Timeline:
         """The timeline whose series are divided further by `keys`, with the same cuts."""
@@ -94,6 +94,10 @@ class Timeline:
         """Drop the block columns again, unless `like` has them."""
         return df.drop(IS_CUT, BLOCK) if self.cuts and BLOCK not in like.columns else df
 
+    def cut_rows(self, df: DataFrame) -> DataFrame:
+        """The `blocked` rows of the series that are cut."""
+        return self.blocked(df).where(self.cuts.condition if self.cuts else "false")
+
     def pinned(self, df: DataFrame) -> DataFrame:
         """Materialize a costly input if series are cut, because it is then read more than once."""
         return materialize(df) if self.cuts else df
@@ -143,7 +147,7 @@ class Timeline:
         carried = {f"_carried_{name}": value for name, value in values.items()}
         place, blocks = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(BLOCK)
         carries = (
-            rows.where(IS_CUT)
+            self.cut_rows(rows)
             .groupBy(*self.block_keys)
             .agg(*(value.summary(place).alias(name) for name, value in carried.items()))
             .withColumns({name: value.carried(name, blocks) for name, value in carried.items()})
@@ -178,7 +182,7 @@ class Timeline:
         """
         inwards, onwards = (F.desc, F.asc) if forwards else (F.asc, F.desc)
         from_edge = Window.partitionBy(*self.block_keys).orderBy(*map(inwards, self.order))
-        ranked = rows.where(IS_CUT).withColumn("_depth", F.row_number().over(from_edge))
+        ranked = self.cut_rows(rows).withColumn("_depth", F.row_number().over(from_edge))
         edges = materialize(ranked.where(f"_depth <= {n_rows}").drop("_depth"))
 
         series = Window.partitionBy(*self.keys)

@@ -13,7 +13,8 @@ from wickline.functions.times import period_start
 from wickline.models import linear
 from wickline.models.forecasting import TRAIN, VALIDATION, add_forecasts
 from wickline.models.network import WEIGHTS_SCHEMA, Network, load_network
-from wickline.models.training import BASIC, COMPACT, ENHANCED, Epoch, training_set
+from wickline.models.recipes import recipe_named
+from wickline.models.training import Epoch, training_set
 from wickline.operators import sequences
 from wickline.operators.features import MODEL_INPUT_NAMES as INPUTS
 from wickline.operators.indicators import add_indicators, lookback, output_names
@@ -30,8 +31,6 @@ from wickline.sources.tables import CANDLE_ID, RUN, candle_bars, read_table, run
 
 log = logging.getLogger(__name__)
 
-RECIPES = {"basic": BASIC, "enhanced": ENHANCED, "compact": COMPACT}
-
 _LOSSES = "network string, epoch int, training_loss double, validation_loss double, kept boolean"
 _LINEAR_MODEL = "inputs array<string>, window_bars int, intercept double, weights array<double>"
 _LINEAR_ERRORS = "split string, n_samples long, mse double, naive_mse double"
@@ -148,7 +147,7 @@ def forecaster_fit_score(
     bars = samples.select(*bars.columns, "split").unionByName(others, allowMissingColumns=True)
     bars = materialize(bars)
     with training_set(bars.where("oi_available = 1"), timeline, INPUTS) as data:
-        trained = {recipe: data.train(RECIPES[recipe], seed)}
+        trained = {recipe: data.train(recipe_named(recipe), seed)}
     weights, _ = store_networks(Outputs(spark, output_dir, "forecaster_fit_score"), trained, INPUTS)
     network = load_network(weights, recipe, len(INPUTS))
     return add_forecasts(bars, timeline, INPUTS, network, "oi_available = 1").selectExpr(
@@ -170,7 +169,7 @@ def lstm_training(
     """
     bars, timeline = _available_bars(spark, data_dir)
     with training_set(timeline.pinned(_split_samples(bars, timeline)), timeline, INPUTS) as data:
-        trained = {name: data.train(RECIPES[name], seed) for name in recipes}
+        trained = {name: data.train(recipe_named(name), seed) for name in recipes}
     _, losses = store_networks(Outputs(spark, output_dir, "lstm_training"), trained, INPUTS)
     return losses
 

@@ -16,6 +16,10 @@ class Folder:
         self._root = self._path_type(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._fs.exists(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._path_type(self._root, name))

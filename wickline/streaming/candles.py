@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.times import HOUR, length_ms, period_start
 from wickline.operators.candles import resample
 from wickline.operators.cleaning import first_per_key
-from wickline.session import materialize
+from wickline.session import concurrently, materialize
 from wickline.sources import feed
 from wickline.sources.feature_table import FeatureTable
 from wickline.sources.feed import DELIVERY_ORDER
@@ -30,10 +30,15 @@ def stream_bars(
     bars = outputs.table("live_bars", by_period(spark))
     rejected = outputs.table("rejected_live_deliveries", by_period(spark, "local_timestamp_ms"))
 
-    def apply(messages: DataFrame) -> None:
+    def keep(messages: DataFrame) -> None:
+        bars.merge_first(materialize(feed.first_deliveries(messages)), BAR, DELIVERY_ORDER)
+
+    def reject(messages: DataFrame) -> None:
         faults = materialize(feed.rejected_deliveries(messages, need_all_values=True))
         rejected.insert_new(faults, DELIVERY_ORDER)
-        bars.merge_first(materialize(feed.first_deliveries(messages)), BAR, DELIVERY_ORDER)
+
+    def apply(messages: DataFrame) -> None:
+        concurrently(spark, lambda step: step(messages), [keep, reject])
 
     return FEED.follow(data_dir, pace, apply, bars).drop("point_no")
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wickline.session import small_table, with_defaults
+from wickline.sources.files import Folder
 from wickline.sources.store import StoredTable
 from wickline.sources.tables import table_path
 
@@ -40,12 +41,15 @@ class Stream:
         Progress is checkpointed inside the table's folder. After a stop, Spark repeats the
         unfinished batch.
         """
+        path = table_path(data_dir, self.table)
+        if not Folder(result.spark, path).exists():
+            raise FileNotFoundError(f"There is no table at {path}")
         reader = with_defaults(result.spark).readStream.schema(self.schema)
         if pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         query = (
-            reader.parquet(_as_pattern(table_path(data_dir, self.table)))
+            reader.parquet(_as_pattern(path))
             .writeStream.foreachBatch(lambda batch, batch_id: apply(batch))
             .option("checkpointLocation", f"{result.path}/_progress")
             .trigger(**trigger)
