@@ -1,5 +1,7 @@
 """The forecasting jobs against least squares and networks computed on all windows at once."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,8 @@ from tests.comparison import query, stated
 from wickline.models.forecasting import add_forecasts
 from wickline.models.linear import LinearForecaster
 from wickline.models.recipes import RECIPES
+from wickline.models.training import training_set
+from wickline.operators.sequences import split_in_time
 from wickline.plans import forecasting
 from wickline.plans.inputs import model_bars
 
@@ -129,6 +133,17 @@ def test_training_keeps_the_best_epoch_in_the_stored_layout(runs, name):
     assert loss == pytest.approx(epochs.validation_loss[kept], rel=1e-4)
 
 
+def test_losing_the_cached_samples_does_not_change_the_weights(spark, odd_dir):
+    bars, timeline = model_bars(spark, odd_dir)
+    brief = replace(RECIPES["basic"], epochs=2)
+    with training_set(split_in_time(bars, timeline), timeline, INPUTS) as data:
+        first, _ = data.train(brief, seed=1)
+        data.shards.rows.unpersist(blocking=True)
+        (again, _), (reseeded, _) = data.train(brief, seed=1), data.train(brief, seed=2)
+    assert np.array_equal(first.weights, again.weights)
+    assert not np.array_equal(first.weights, reseeded.weights)
+
+
 def test_forecaster_calls_moves_it_has_not_seen_and_is_repeatable(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     other = spark.newSession()

@@ -10,6 +10,7 @@ from wickline.plans.ingestion import source_snapshots
 from wickline.plans.maintenance import candle_upsert, response_backfill
 from wickline.sources import store
 from wickline.sources.feature_table import FeatureTable
+from wickline.sources.files import Folder
 from wickline.sources.scans import SOURCES
 from wickline.sources.store import Outputs, StoredTable
 from wickline.sources.tables import BAR, OHLCV
@@ -70,6 +71,14 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert contents(table) == [(n, n) for n in range(7)]
 
 
+@pytest.mark.parametrize(("gigabytes", "hours"), [(0, 720), (100, 720), (1_000, 72), (100_000, 1)])
+def test_periods_shrink_as_the_raw_table_grows(spark, monkeypatch, gigabytes, hours):
+    real_size = Folder.size
+    # The size of the missing table is made up for the test; real tables keep theirs.
+    monkeypatch.setattr(Folder, "size", lambda at: real_size(at) or gigabytes * 10**9)
+    assert store.choose_period(spark, "/no/such/table") == hours * HOUR
+
+
 def test_snapshots_are_reused_only_as_a_complete_set(spark, odd_dir, tmp_path):
     def versions():
         return {StoredTable(spark, tmp_path / "snapshots" / name).version for name in SOURCES}
@@ -124,7 +133,7 @@ def test_a_late_bar_refreshes_only_the_periods_within_its_reach(cutting_spark, t
     places = ["id as row_id", f"id * {HOUR} as start_time"]
     bars = cutting_spark.range(960).selectExpr(*places, *names, *prices)
     outputs, late = Outputs(cutting_spark, tmp_path, "test"), 14 * DAY // HOUR
-    refreshed, rebuilt = FeatureTable(outputs, "refreshed"), FeatureTable(outputs, "rebuilt")
+    refreshed, rebuilt = (FeatureTable(outputs, name, 4 * DAY) for name in ("refreshed", "rebuilt"))
     rebuilt.refresh(bars)
     refreshed.refresh(bars.where(f"row_id != {late}"))
     before = refreshed.stored.folders

@@ -15,6 +15,8 @@ from wickline.session import materialize
 
 # A sketch misplaces a quantile of n values by at most n / SKETCH_ACCURACY ranks.
 SKETCH_ACCURACY = 4_000
+# How far, as a share of the ranks, a sketched bracket reaches to either side of an exact quantile.
+_BRACKET = 10 / SKETCH_ACCURACY
 
 
 def sketched_quantiles(column: str, **levels: float) -> list[Column]:
@@ -63,14 +65,12 @@ def clip_to_quantiles(
 def _by_ranking(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Sequence[float]
 ) -> DataFrame:
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
-    counts = materialize(
-        rows.select(*keys, values.alias("_column", "_value"))
-        .where("_value is not null")
-        .groupBy(*keys, "_column", "_value")
-        .agg(F.expr("count(*) as _count"))
-    )
-    by_value = Timeline.of(counts, (*keys, "_column"), order=["_value"])
+    each = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
+    values = rows.select(*keys, each.alias("_column", "_value")).where("_value is not null")
+    group = (*keys, "_column")
+    distinct = _pooled_between_levels(values, group, levels).groupBy(*group, "_value")
+    counts = materialize(distinct.agg(F.expr("count(*) as _count")))
+    by_value = Timeline.of(counts, group, order=["_value"])
     ranked = by_value.running(counts, _reached=running_sum("_count"), _n=series_sum("_count"))
 
     def quantile(column: int, level: float) -> str:
@@ -87,3 +87,24 @@ def _by_ranking(
         for n, name in enumerate(columns)
     ]
     return ranked.groupBy(*keys).agg(*arrays)
+
+
+def _pooled_between_levels(
+    values: DataFrame, group: Sequence[str], levels: Sequence[float]
+) -> DataFrame:
+    """Move each value that lies near none of the levels onto the edge of a bracket around one.
+
+    This keeps the order, and so the quantiles, but leaves few distinct values to shuffle. Groups
+    too small for a bracket to span several ranks stay as they are.
+    """
+    ends = [min(max(level + side, 0.0), 1.0) for level in levels for side in (-_BRACKET, _BRACKET)]
+    sketches = values.groupBy(*group).agg(
+        F.count("*").alias("_n"), F.percentile_approx("_value", ends, SKETCH_ACCURACY).alias("_at")
+    )
+    # Only cut series come here, and there are fewer of those than MAX_BLOCKS.
+    brackets = F.broadcast(materialize(sketches.where(f"_n >= {SKETCH_ACCURACY}").drop("_n")))
+    lower_ends = range(0, len(ends), 2)
+    inside = " or ".join(f"_value between _at[{n}] and _at[{n + 1}]" for n in lower_ends)
+    edges_below = ", ".join(f"if(_at[{n}] < _value, _at[{n}], null)" for n in range(len(ends)))
+    pooled = f"if(_at is null or {inside}, _value, greatest(array_min(_at), {edges_below}))"
+    return values.join(brackets, list(group), "left").withColumn("_value", F.expr(pooled))

@@ -20,6 +20,10 @@ class Folder:
         """Whether anything lies at the folder's path."""
         return self._fs.exists(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._root).getLength() if self.exists() else 0
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._path_type(self._root, name))

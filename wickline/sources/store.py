@@ -30,11 +30,22 @@ Notes = Mapping[str, Any]
 
 _PART = "part"
 _MOST_APPENDS = 16
+_FULL_PERIOD_BYTES = 100 * 10**9
 
 
-def by_period(spark: SparkSession, time: str = "start_time") -> str:
-    """Partition a table into periods of `spark.wickline.periodHours` of an epoch-ms column."""
-    return f"nvl({quoted(time)}, 0) div {setting(spark, PERIOD_HOURS) * HOUR}L"
+def choose_period(spark: SparkSession, raw_path: str) -> int:
+    """The length in milliseconds of the periods of a table that is kept from a raw table.
+
+    A merge rewrites whole periods. To keep those small, `spark.wickline.periodHours` shrinks in
+    proportion once the raw table exceeds 100 GB, down to one hour.
+    """
+    shrinkage = max(1.0, Folder(spark, raw_path).size() / _FULL_PERIOD_BYTES)
+    return max(1, int(setting(spark, PERIOD_HOURS) / shrinkage)) * HOUR
+
+
+def by_period(period_ms: int, time: str = "start_time") -> str:
+    """The partitioning into periods of a column of epoch milliseconds."""
+    return f"nvl({quoted(time)}, 0) div {period_ms}L"
 
 
 class StoredTable:

@@ -12,8 +12,15 @@ from wickline.session import concurrently, materialize
 from wickline.sources import feed
 from wickline.sources.feature_table import FeatureTable
 from wickline.sources.feed import DELIVERY_ORDER
-from wickline.sources.store import Outputs, by_period
-from wickline.sources.tables import BAR, OHLCV, SERIES, current_candles, read_time_series
+from wickline.sources.store import Outputs, by_period, choose_period
+from wickline.sources.tables import (
+    BAR,
+    OHLCV,
+    SERIES,
+    current_candles,
+    read_time_series,
+    table_path,
+)
 from wickline.streaming.runner import Pace, Stream
 
 FEED = Stream("feed_messages", feed.MESSAGE_SCHEMA)
@@ -27,8 +34,9 @@ def stream_bars(
     Appends to `live_bars`, and sets aside `rejected_live_deliveries`.
     """
     outputs = Outputs(spark, output_dir, "stream_bars")
-    bars = outputs.table("live_bars", by_period(spark))
-    rejected = outputs.table("rejected_live_deliveries", by_period(spark, "local_timestamp_ms"))
+    period = FEED.period(spark, data_dir)
+    bars = outputs.table("live_bars", by_period(period))
+    rejected = outputs.table("rejected_live_deliveries", by_period(period, "local_timestamp_ms"))
 
     def keep(messages: DataFrame) -> None:
         bars.merge_first(materialize(feed.first_deliveries(messages)), BAR, DELIVERY_ORDER)
@@ -52,8 +60,9 @@ def stream_indicators(
     of the bars after it.
     """
     outputs = Outputs(spark, output_dir, "stream_indicators")
-    bars = outputs.table("live_features_bars", by_period(spark))
-    features = FeatureTable(outputs, "live_features", order=["start_time"])
+    period = FEED.period(spark, data_dir)
+    bars = outputs.table("live_features_bars", by_period(period))
+    features = FeatureTable(outputs, "live_features", period, order=["start_time"])
 
     def apply(messages: DataFrame) -> None:
         heard = materialize(feed.first_deliveries(messages))
@@ -68,8 +77,9 @@ def stream_hourly_bars(
 ) -> DataFrame:
     """Build `hourly_bars` from the feed's minute candles. An hour is `complete` once all are in."""
     outputs, hour = Outputs(spark, output_dir, "stream_hourly_bars"), [*SERIES, "hour_start"]
-    minutes = outputs.table("hourly_bars_minutes", by_period(spark, "hour_start"))
-    hours = outputs.table("hourly_bars", by_period(spark, "hour_start"))
+    period = FEED.period(spark, data_dir)
+    minutes = outputs.table("hourly_bars_minutes", by_period(period, "hour_start"))
+    hours = outputs.table("hourly_bars", by_period(period, "hour_start"))
 
     def apply(messages: DataFrame) -> None:
         heard = feed.first_deliveries(messages).where(length_ms("bar_interval") < HOUR)
@@ -90,7 +100,8 @@ def stream_candle_upsert(
     The latest complete delivery of a bar wins, and any delivery beats the fetched history.
     """
     outputs = Outputs(spark, output_dir, "stream_candle_upsert")
-    table = outputs.table("live_history", by_period(spark))
+    period = choose_period(spark, table_path(data_dir, "candles"))
+    table = outputs.table("live_history", by_period(period))
     if not table.exists:
         history = current_candles(read_time_series(spark, data_dir, "candles"))
         undelivered = ("bigint(null) as message_id", "int(null) as point_no")
@@ -111,22 +122,21 @@ def stream_bars_with_inflow(
     Inflow arrives with long delays, so a bar is written at once and completed later.
     """
     outputs, hour = Outputs(spark, output_dir, "stream_bars_with_inflow"), ["symbol", "inflow_time"]
+    period = FEED.period(spark, data_dir)
     bars, inflows, joined = (
-        outputs.table(f"bars_with_inflow{suffix}", by_period(spark, "inflow_time"))
+        outputs.table(f"bars_with_inflow{suffix}", by_period(period, "inflow_time"))
         for suffix in ("_bars", "_readings", "")
     )
 
     def apply(messages: DataFrame) -> None:
         new_bars, new_inflows = materialize(_closes(messages)), materialize(_inflows(messages))
-        periods = {
-            *bars.merge_first(new_bars, BAR, DELIVERY_ORDER),
-            *inflows.merge_first(new_inflows, hour, DELIVERY_ORDER),
-        }
-        touched = new_bars.select(*hour).union(new_inflows.select(*hour)).distinct()
+        bars.merge_first(new_bars, BAR, DELIVERY_ORDER)
+        inflows.merge_first(new_inflows, hour, DELIVERY_ORDER)
+        touched = new_bars.select(*hour).union(new_inflows.select(*hour))
         changed = (
-            bars.read(periods)
-            .join(touched, hour, "left_semi")
-            .join(inflows.read(periods), hour, "left")
+            bars.read(bars.parts_of(touched))
+            .join(touched.distinct(), hour, "left_semi")
+            .join(inflows.read(inflows.parts_of(touched)), hour, "left")
             .select(*BAR, "close", "inflow_time", "inflow")
         )
         joined.upsert(materialize(changed), BAR)

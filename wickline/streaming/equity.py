@@ -35,7 +35,8 @@ def stream_equity(
 ) -> DataFrame:
     """Track the fixed strategy of every run in `run_status`, and when it first broke the limit."""
     outputs = Outputs(spark, output_dir, "stream_equity")
-    bars = outputs.table("run_status_bars", by_period(spark))
+    period = FORECASTS.period(spark, data_dir)
+    bars = outputs.table("run_status_bars", by_period(period))
     periods = outputs.table("run_status_periods")
     status = outputs.table("run_status")
 

@@ -6,11 +6,11 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.session import small_table, with_defaults
 from wickline.sources.files import Folder
-from wickline.sources.store import StoredTable
+from wickline.sources.store import StoredTable, choose_period
 from wickline.sources.tables import table_path
 
 
@@ -33,6 +33,10 @@ class Stream:
     table: str
     schema: str
 
+    def period(self, spark: SparkSession, data_dir: str) -> int:
+        """The length of the periods of the tables that are kept from this one."""
+        return choose_period(spark, table_path(data_dir, self.table))
+
     def follow(
         self, data_dir: str, pace: Pace, apply: Callable[[DataFrame], None], result: StoredTable
     ) -> DataFrame:

@@ -24,8 +24,9 @@ def stream_sentiment(
     A post counts once, in the hour that it was posted, however late or often it is collected.
     """
     outputs = Outputs(spark, output_dir, "stream_sentiment")
-    posts = outputs.table("hourly_sentiment_posts", by_period(spark, "hour_start"))
-    hours = outputs.table("hourly_sentiment", by_period(spark, "hour_start"))
+    period = POSTS.period(spark, data_dir)
+    posts = outputs.table("hourly_sentiment_posts", by_period(period, "hour_start"))
+    hours = outputs.table("hourly_sentiment", by_period(period, "hour_start"))
 
     def apply(batch: DataFrame) -> None:
         collected = materialize(distinct_posts(batch))
