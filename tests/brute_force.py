@@ -63,9 +63,13 @@ class Hmm:
         with np.errstate(divide="ignore"):
             return np.log(self.start), np.log(self.transitions), np.transpose(densities)
 
-    def forward(self, raw: np.ndarray) -> np.ndarray:
-        """The joint log-probability of each row's state and the rows up to it."""
+    def forward(self, raw: np.ndarray, scaled: bool = False) -> np.ndarray:
+        """The joint log-probability of each row's state and the rows up to it.
+
+        `scaled` drops a constant per row, so that extreme rows cost later ones no precision.
+        """
         start, moves, emitted = self.logs(raw)
+        emitted -= emitted.max(axis=1, keepdims=True) if scaled else 0
         alpha = [start + emitted[0]]
         for row in emitted[1:]:
             alpha.append(np.logaddexp.reduce(alpha[-1][:, None] + moves, axis=0) + row)

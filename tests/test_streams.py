@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -41,8 +42,10 @@ def land(odd_dir, inbox, numbers):
         for number in numbers:
             start, end = (int(share * rows.num_rows) for share in SLICES[number])
             path = inbox / f"{name}.parquet" / f"{number}.parquet"
-            pq.write_table(rows[start:end], path)
-            os.utime(path, (1e9 + number, 1e9 + number))
+            hidden = path.with_name(f"_{path.name}")
+            pq.write_table(rows[start:end], hidden)
+            os.utime(hidden, (1e9 + number, 1e9 + number))
+            hidden.rename(path)
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +87,29 @@ def test_each_bad_delivery_is_set_aside_once(resumed, spark):
     assert not rejected.duplicated(["message_id", "point_no"]).any()
     assert set(rejected.reason) == {"unreadable_topic", "no_start_time", "incomplete"}
     assert 5 not in set(rejected.message_id), "a receipt is no fault"
+
+
+def test_a_stream_with_an_interval_takes_files_that_land_while_it_runs(spark, odd_dir, tmp_path):
+    session, path = spark.newSession(), tmp_path / "out" / "hourly_sentiment"
+    expected = stated(str(odd_dir), "stream_sentiment")
+
+    def wait_for_posts(n_posts):
+        deadline = time.monotonic() + 180
+        while time.monotonic() < deadline and not run.done():
+            table = StoredTable(session, path)
+            if table.exists and sum(row.n_posts for row in table.read().collect()) >= n_posts:
+                return
+            time.sleep(0.5)
+
+    land(odd_dir, tmp_path, [0])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        run = pool.submit(jobs()["stream_sentiment"], session, tmp_path, path.parent, pace)
+        try:
+            wait_for_posts(1)
+            land(odd_dir, tmp_path, [1, 2, 3])
+            wait_for_posts(sum(expected["n_posts"].to_pylist()))
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_rows(run.result().toArrow(), expected)

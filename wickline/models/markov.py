@@ -62,7 +62,7 @@ class GaussianHmm:
     def transfer(self, rows: np.ndarray) -> np.ndarray:
         """A block's density by entering and following state: K*K values, then their log scale."""
         emissions, shift = self._log_emissions(rows)
-        chain = Chain(np.exp(emissions)[:, None] * self._moves[..., None], sum_product)
+        chain = self._chain(np.exp(emissions))
         return np.append(chain.total, shift + sum(np.log(scale).sum() for scale in chain.scales))
 
     def link(self, transfers: np.ndarray) -> tuple[np.ndarray, float]:
@@ -76,6 +76,13 @@ class GaussianHmm:
         densities = np.log(np.einsum("in,ijn->n", past, steps)) + transfers[:, -1]
         return np.vstack([place == 0, place == place[-1], past, future]).T, float(densities.sum())
 
+    def filtered(self, rows: np.ndarray, edges: np.ndarray | None = None) -> np.ndarray:
+        """The probabilities (K, n) of each row's state, given only the series up to that row."""
+        first = self._opening if edges is None else edges[2 : 2 + self.n_states]
+        emissions = np.exp(self._log_emissions(rows)[0])
+        joint = self._chain(emissions).before(first) * emissions
+        return joint / joint.sum(axis=0)
+
     def expected_counts(self, rows: np.ndarray, edges: np.ndarray | None = None) -> np.ndarray:
         """The Baum-Welch statistics of a block, or without `edges` of a whole series.
 
@@ -86,7 +93,7 @@ class GaussianHmm:
         edges = np.r_[1, 1, self._opening, np.ones(k)] if edges is None else np.asarray(edges)
         emissions, shift = self._log_emissions(rows)
         emissions = np.exp(emissions)
-        chain = Chain(emissions[:, None] * self._moves[..., None], sum_product)
+        chain = self._chain(emissions)
         past, future = chain.before(edges[2:-k]) * emissions, chain.after(edges[-k:])
         log_likelihood = shift + np.log(past.sum(axis=0)).sum()
 
@@ -147,6 +154,9 @@ class GaussianHmm:
         best = densities.max(axis=0)
         return densities - best, best.sum()
 
+    def _chain(self, emissions: np.ndarray) -> Chain:
+        return Chain(emissions[:, None] * self._moves[..., None], sum_product)
+
     def _best_chain(self, log_emissions: np.ndarray) -> Chain:
         return Chain(log_emissions[:, None] + np.log(self._moves)[..., None], max_sum)
 

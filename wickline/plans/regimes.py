@@ -21,7 +21,7 @@ from wickline.models.regime_model import (
     load_regime_models,
 )
 from wickline.models.regime_per_series import fit_regime_models
-from wickline.models.regime_scoring import decode_regimes, log_likelihoods
+from wickline.models.regime_scoring import decode_regimes, filter_regimes, log_likelihoods
 from wickline.operators import regimes
 from wickline.operators.features import MODEL_INPUT_NAMES as INPUTS
 from wickline.operators.scaling import NoUsableRows, fit_scaler, standardize
@@ -124,6 +124,17 @@ def regime_decode(spark: SparkSession, data_dir: str, model_name: str = "three_s
     return labelled.select(*CANDLE_ID, "regime", "regime_pred", "regime_stability")
 
 
+def regime_filter(spark: SparkSession, data_dir: str, model_name: str = "three_state") -> DataFrame:
+    """Label every usable bar with the regime that seemed most likely when it closed.
+
+    Unlike `regime_decode` this uses no later bars, so a trader could have known it.
+    """
+    model = stored_regime_model(spark, data_dir, model_name)
+    bars, timeline = model_bars(spark, data_dir)
+    labelled = filter_regimes(bars.drop("close"), timeline, INPUTS, model)
+    return labelled.select(*CANDLE_ID, "regime", "probability")
+
+
 def regime_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored regime model on every series, and mark the one that explains it best.
 
