@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.values import quoted
 from wickline.operators.timeline import TIME_ORDER
 from wickline.session import BLOCK_ROWS, BROADCAST_ROWS, materialize, setting
 
@@ -15,22 +16,33 @@ _MARKS_PER_SALT = 16
 _MOST_HOT_KEYS = 100_000
 
 
-def look_up(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def look_up(
+    df: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = TIME_ORDER,
+    row_weight: str = "1",
+) -> DataFrame:
     """An inner, left, semi or anti join that keeps the columns of `df` in front.
 
-    `per_key` is broadcast if it has at most `spark.wickline.broadcastRows` rows. Otherwise the rows
-    of each hot key are spread over several tasks, and its row in `per_key` is copied to them.
+    `per_key` is broadcast if it has at most `spark.wickline.broadcastRows` rows, a wide row
+    counting as many as the expression `row_weight` says. Otherwise the rows of each hot key are
+    dealt to several tasks by their `spread_by` columns, and its row in `per_key` is copied to them.
     """
     known, keys = materialize(per_key), list(keys)
-    if known.count() <= setting(df.sparkSession, BROADCAST_ROWS):
+    weight = known.selectExpr(f"nvl(sum({row_weight}), 0)").first()[0]
+    if weight <= setting(df.sparkSession, BROADCAST_ROWS):
         joined = df.join(F.broadcast(known), keys, how)
     else:
-        joined = _salted_join(df, known, keys, how)
-    return joined.select(*dict.fromkeys([*df.columns, *joined.columns]))
+        joined = _salted_join(df, known, keys, how, spread_by)
+    return joined.select(*map(quoted, dict.fromkeys([*df.columns, *joined.columns])))
 
 
-def _salted_join(df: DataFrame, known: DataFrame, keys: list[str], how: str) -> DataFrame:
-    identity = [*keys, *(name for name in TIME_ORDER if name in df.columns)]
+def _salted_join(
+    df: DataFrame, known: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    identity = [*keys, *(name for name in spread_by if name in df.columns)]
     spacing = max(1, setting(df.sparkSession, BLOCK_ROWS) // _MARKS_PER_SALT)
     hot_keys = materialize(
         df.where(F.xxhash64(*identity) % spacing == 0)

@@ -50,3 +50,7 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path_type(self._root, name)):
             raise FileExistsError(f"Another writer created {name} in {self._root.toString()}")
+
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for a folder that the caller has just made."""
+        self._fs.delete(self._root, True)
