@@ -135,10 +135,14 @@ class _Search:
         block = F.expr("pmod(xxhash64(doc_id), n_blocks)")
         return self.scratch.keep(members.join(sizes, "pivot").withColumn("block", block))
 
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        """Members grow with the corpus, so they are never broadcast. Hashing them saves a sort."""
+        return members.hint("shuffle_hash").join(self.texts, "doc_id")
+
     def _links(self, tiles: DataFrame) -> DataFrame:
         similarity = self.similarity
         return map_groups(
-            tiles.join(self.texts, "doc_id"),
+            self._with_texts(tiles),
             ["pivot", "tile"],
             lambda _, documents: spanning_links(documents, similarity),
             "node long, root long",
@@ -156,7 +160,7 @@ class _Search:
             "array<long>",
         )
         private = (
-            members.join(self.texts, "doc_id")
+            self._with_texts(members)
             .select("pivot", "doc_id", F.explode(hashed("text")).alias("shingle"))
             .groupBy("pivot", "shingle")
             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
