@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.lookup import look_up
 from wickline.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn links (`node`, `root`) with root < node into one link per node, to the least it reaches.
 
-    The least node of a component gets no row. A round takes minima and joins them back, so a node
-    of any degree is pre-aggregated, and the number of rounds is about the logarithm of the longest
-    path.
+    The least node of a component gets no row. A round takes minima and looks them up again, so a
+    node of any degree is pre-aggregated and salted. The number of rounds is about the logarithm of
+    the longest path.
     """
     links = scratch.keep(links.distinct())
     while not _are_stars(links):
@@ -34,10 +35,10 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").selectExpr("node", "nvl(least, root) as root")
+    joined = look_up(links, above, ["root"], "left", spread_by=["node"])
+    return joined.selectExpr("node", "nvl(least, root) as root")
 
 
 def _unite_roots(links: DataFrame) -> DataFrame:
-    return links.join(_least_roots(links), "node").selectExpr(
-        "if(root = least, node, root) as node", "least as root"
-    )
+    joined = look_up(links, _least_roots(links), ["node"], "inner", spread_by=["root"])
+    return joined.selectExpr("if(root = least, node, root) as node", "least as root")

@@ -25,6 +25,7 @@ from wickline.llm.components import connected_components
 from wickline.llm.sketching import Banding
 from wickline.llm.tasks import Rows, map_groups, row_function, text_bytes
 from wickline.llm.words import shingle_hashes, shingles, spaced_words
+from wickline.operators.lookup import look_up
 from wickline.session import materialize
 from wickline.sources.scratch import Scratch
 
@@ -67,17 +68,12 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         sketches = scratch.keep(_sketched(texts, similarity))
-        linkable = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-        representatives = linkable.agg(
-            F.min("doc_id").alias("doc_id"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("bands").alias("bands"),
-        )
+        representatives = scratch.keep(_representatives(sketches))
         roots = _Search(texts, similarity, scratch).components(representatives)
+        grouped = _with_roots(representatives, roots).where("n_copies > 1 or root != doc_id")
         return materialize(
-            sketches.join(linkable.agg(F.min("doc_id").alias("node")), "digest", "left")
-            .join(roots, "node", "left")
-            .selectExpr("doc_id", "n_shingles", "coalesce(root, node, doc_id) as component_id")
+            _attached(sketches, grouped.select("digest", "root"), "digest", "left")
+            .selectExpr("doc_id", "n_shingles", "nvl(root, doc_id) as component_id")
             .withColumn("kept", F.expr("doc_id <=> component_id"))
         )
 
@@ -106,6 +102,26 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", described("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
+def _representatives(sketches: DataFrame) -> DataFrame:
+    same = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
+    return (
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), *same)
+        .where("doc_id is not null")
+    )
+
+
+def _attached(docs: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join on a key that any share of the documents may have."""
+    return look_up(docs, per_key, [key], how, spread_by=["doc_id"])
+
+
+def _with_roots(docs: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = docs.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.withColumn("root", F.nvl("root", "doc_id"))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The Spark steps from the sketches of distinct documents to their components."""
@@ -120,8 +136,8 @@ class _Search:
         tiles = members.selectExpr("pivot", "doc_id", f"explode({blocks}) as tile")
         roots = connected_components(self._links(tiles), self.scratch)
 
-        unsettled = self.scratch.keep(_unsettled(members.where("n_blocks > 1"), roots))
-        if unsettled.isEmpty():
+        split = members.where("n_blocks > 1")
+        if split.isEmpty() or (unsettled := self.scratch.keep(_unsettled(split, roots))).isEmpty():
             return roots
         links = self.scratch.keep(self._links(self._outsider_tiles(self._viable(unsettled))))
         return roots if links.isEmpty() else connected_components(roots.union(links), self.scratch)
@@ -133,7 +149,7 @@ class _Search:
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("pivot").agg(self._n_blocks().alias("n_blocks"))
         block = F.expr("pmod(xxhash64(doc_id), n_blocks)")
-        return self.scratch.keep(members.join(sizes, "pivot").withColumn("block", block))
+        return _attached(members, sizes, "pivot").withColumn("block", block)
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
         """Members grow with the corpus, so they are never broadcast. Hashing them saves a sort."""
@@ -182,7 +198,7 @@ class _Search:
             ),
         )
         return self.scratch.keep(
-            bounded.join(partners, "pivot")
+            _attached(bounded, partners, "pivot")
             .withColumn("best", F.expr("if(outside, anyone, outsider)"))
             .where("reach >= best.size and best.reach >= n_shingles")
             .select(*members.columns)
@@ -201,7 +217,7 @@ class _Search:
         others = "sequence(0, n_outer + if(outside, n_inner, 0) - 1)"
         tile = "least(block, other) * (n_outer + n_inner) + greatest(block, other)"
         return (
-            members.join(sizes.where("n_outer > 0"), "pivot")
+            _attached(members, sizes.where("n_outer > 0"), "pivot")
             .selectExpr("*", f"{block} as block", f"explode({others}) as other")
             .where("block != other or n_outer + n_inner = 1")
             .selectExpr("pivot", "doc_id", f"{tile} as tile")
@@ -216,14 +232,12 @@ def _neighbourhoods(representatives: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
         .where("n_members > 1")
     )
-    return entries.join(pivots, "band").select("pivot", "doc_id", "n_shingles").distinct()
+    return _attached(entries, pivots, "band").select("pivot", "doc_id", "n_shingles").distinct()
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The neighbourhoods with several components, marking the members `outside` the largest."""
-    placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "pivot", "doc_id", "n_shingles", "nvl(root, doc_id) as root"
-    )
+    placed = _with_roots(members, roots)
     largest = (
         placed.groupBy("pivot", "root")
         .agg(F.count("*").alias("n"))
@@ -231,7 +245,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(n, root)).root as largest"), F.count("*").alias("n_components"))
         .where("n_components > 1")
     )
-    return placed.join(largest, "pivot").selectExpr(
+    return _attached(placed, largest, "pivot").selectExpr(
         "pivot", "doc_id", "n_shingles", "root != largest as outside"
     )
 
