@@ -18,6 +18,8 @@ UNDETERMINED = "und"
 _MOST_MODEL_BYTES = 2**28
 # Zstandard stores a block that hardly shrinks as it is, which would make all short texts tie.
 _PADDING = bytes(64)
+# Within a long text the encoder soon learns from the text itself, and only the opening would count.
+_PIECE = 2048
 _GUESS = "lang_pred string, score double, margin long, lang_accepted string"
 
 
@@ -76,8 +78,9 @@ def identify_language(
         def guess(text: str | None) -> tuple:
             if not languages or not any(map(str.isalpha, text or "")):
                 return UNDETERMINED, 0.0, 0, UNDETERMINED
-            data = _normalized(text) + _PADDING
-            sizes = [len(encoder.compress(data)) for encoder in encoders]
+            data = _normalized(text)
+            pieces = [data[i : i + _PIECE] + _PADDING for i in range(0, len(data), _PIECE)]
+            sizes = [sum(map(len, map(encoder.compress, pieces))) for encoder in encoders]
             best, *others = sorted(sizes)
             # Chance alone moves the size of an encoding by about a fifth of its square root.
             score = 1 / sum(math.exp(5 * (best - size) / math.sqrt(best)) for size in sizes)
