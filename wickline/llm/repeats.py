@@ -46,6 +46,8 @@ _RESULT = (
     " kept binary"
 )
 _CUT_AT_ONCE = 2**18
+# Small blocks have short pointers, more of which fit into a sort key, so they take fewer rounds.
+_SORTED_AT_ONCE = 2**13
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**18) -> DataFrame:
@@ -74,7 +76,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**18)
         blocks = _in_bounded_groups(segments, cutter, block_bytes, scratch)
         sorted_out = map_rows(
             blocks.repartition("core").sortWithinPartitions("core"),
-            partial(_single_windows, length=length, block_bytes=block_bytes),
+            partial(_single_windows, length=length),
             _RANGES,
         )
         ranges = lone.selectExpr(*_ROW, "inline(singles)").union(sorted_out)
@@ -203,14 +205,14 @@ def _cut_again(rows: Rows, cutter: _Cutter) -> Iterator[tuple]:
             yield core, data, n * copies, *row, offset + start
 
 
-def _single_windows(segments: Rows, length: int, block_bytes: int) -> Iterator[tuple]:
+def _single_windows(segments: Rows, length: int) -> Iterator[tuple]:
     """Sort whole cores together, a block at a time, and report the ranges of single windows."""
     block, size = [], 0
     for _, of_core in groupby(segments, itemgetter(0)):
         for segment in of_core:
             block.append(segment)
             size += len(segment[1])
-        if size >= block_bytes:
+        if size >= _SORTED_AT_ONCE:
             yield from _singles_of_block(block, length)
             block, size = [], 0
     if block:

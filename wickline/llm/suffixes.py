@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-# Two bucket pointers and a position, or a q-gram and a position, fit into one 64-bit sort key.
-_BITS = 21
-_Q = 5
-MOST_BYTES = 2**_BITS - 1
+# A sort key has 63 bits, for a position and at least two bucket pointers.
+_KEY_BITS = 63
+MOST_BYTES = 2 ** (_KEY_BITS // 3) - 1
 
 
 def grams(data: bytes, size: int) -> np.ndarray:
@@ -21,31 +20,34 @@ def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
     A bucket is a stretch of the array whose suffixes are not yet told apart, and a suffix's pointer
     is where its bucket ends. The first buckets are those of the q-grams. Refining sorts each bucket
-    by the pointers found at a later offset and updates the pointers. The next refinement reuses
-    these updates, so its offset may be as large as the depth already sorted. A suffix alone in its
+    by the pointers found at later offsets and updates the pointers. The next refinement reuses
+    these updates, so its offsets may lie as far apart as the depth already sorted. A suffix alone in its
     bucket is done. In the end, two suffixes of `depth` bytes or more have the same pointer exactly
     if their first `depth` bytes are equal.
     """
     if len(data) > MOST_BYTES:
         raise ValueError(f"A block holds at most {MOST_BYTES} bytes, not {len(data)}")
-    array = np.arange(len(data))
+    bits, array = len(data).bit_length() or 1, np.arange(len(data))
     pointers = np.zeros(len(data) + depth, np.int64)
 
     def split(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Order these slots of the array by key; return those that still share a bucket."""
-        packed = np.sort((keys << _BITS) | array[slots])
-        array[slots] = suffixes = packed & MOST_BYTES
-        lasts = np.flatnonzero(np.diff(packed >> _BITS, append=-1))
+        packed = np.sort((keys << bits) | array[slots])
+        array[slots] = suffixes = packed & (2**bits - 1)
+        lasts = np.flatnonzero(np.diff(packed >> bits, append=-1))
         sizes = np.diff(lasts, prepend=-1)
         pointers[suffixes] = np.repeat(slots[lasts] + 1, sizes)
         return slots[np.repeat(sizes > 1, sizes)]
 
     def refine(slots: np.ndarray, known: int) -> None:
         if len(slots) and known < depth:
-            offset, suffixes = min(known, depth - known), array[slots]
-            keys = (pointers[suffixes] << _BITS) | pointers[suffixes + offset]
-            refine(split(slots, keys), known + offset)
-
-    q = min(_Q, depth)
+            suffixes, reached = array[slots], known
+            keys = pointers[suffixes]
+            for _ in range(_KEY_BITS // bits - 2):
+                reached = min(reached + known, depth)
+                keys = (keys << bits) | pointers[reached - known :][suffixes]
+            refine(split(slots, keys), reached)
+
+    q = min((_KEY_BITS - bits) // 8, depth)
     refine(split(np.arange(len(data)), grams(data, q).view(np.int64)), q)
     return array, pointers[: len(data)]
