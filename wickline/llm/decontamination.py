@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.ranges import Range, merged, uncovered
+from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.tasks import row_function, text_bytes
 from wickline.llm.words import bare_words, window_hashes, word_hashes
 from wickline.session import materialize
@@ -56,15 +57,14 @@ def find_overlap(
     an empty benchmark nothing is hit. Every document keeps its row, repeated or not, and a column
     that is already called `overlap` is replaced.
     """
-    judged = _judged(docs, benchmark, rule)
-    return judged.select(F.col("row").withField("overlap", F.col("overlap")).alias("row")).select("row.*")
+    return unwrapped(_judged(docs, benchmark, rule), overlap=F.col("overlap"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """The documents that `find_overlap` does not call contaminated, unchanged."""
-    return _judged(docs, benchmark, rule).where("not overlap.contaminated").select("row.*")
+    return unwrapped(_judged(docs, benchmark, rule).where("not overlap.contaminated"))
 
 
 def cut_overlap(
@@ -82,14 +82,14 @@ def cut_overlap(
         spans = ((words[start][0], words[end - 1][1]) for start, end in zip(starts, ends))
         return "".join(text[start:end] for start, end in uncovered(spans, len(text)))
 
-    text = row_function(lambda: cut, "string")("row.text", "overlap.spans.start", "overlap.spans.end")
-    judged = _judged(docs, benchmark, rule)
-    return judged.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    edges = ("overlap.spans.start", "overlap.spans.end")
+    text = row_function(lambda: cut, "string")("row.text", *edges)
+    return unwrapped(_judged(docs, benchmark, rule), text=text)
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     """Each document as the struct `row`, beside its `overlap`."""
-    rows = docs.select(F.struct("*").alias("row"), text_bytes().alias("text"))
+    rows = wrapped(docs, text_bytes().alias("text"))
     *earlier, last = _slices(benchmark, rule.broadcast_bytes)
     if earlier:
         keyed = rows.withColumn("key", F.expr("struct(row.doc_id, xxhash64(text) as version)"))
@@ -183,14 +183,16 @@ class Windows:
                 edges = np.cumsum([len(text), *(len(word) + 1 for word in words)])
                 owners = np.full(len(edges) - size, len(item_ids))
                 hashes.append(window_hashes(word_hashes(words), size))
-                places.append(np.stack([owners, edges[:-size], edges[size:] - 1], 1, dtype=np.int32))
+                columns = [owners, edges[:-size], edges[size:] - 1]
+                places.append(np.stack(columns, 1, dtype=np.int32))
                 item_ids.append(item_id)
                 text += b" ".join(words) + b" "
         every = np.concatenate(hashes)
         order, bits = np.argsort(every), max(22, (4 * len(every)).bit_length())
         present = np.zeros(2**bits, bool)
         present[every >> (64 - bits)] = True
-        return cls(sorted(sizes), every[order], np.concatenate(places)[order], present, bytes(text), item_ids)
+        placed = np.concatenate(places)[order]
+        return cls(sorted(sizes), every[order], placed, present, bytes(text), item_ids)
 
     def occurrences(self, words: list[bytes]) -> tuple[list[Range], set[str | None]]:
         """Where windows occur among the words, and the items that they belong to."""
@@ -201,7 +203,8 @@ class Windows:
             starts = np.flatnonzero(self.present[(hashes >> shift).view(np.int64)])
             if not len(starts):
                 continue
-            firsts, lasts = (self.hashes.searchsorted(hashes[starts], side) for side in ("left", "right"))
+            firsts = self.hashes.searchsorted(hashes[starts], "left")
+            lasts = self.hashes.searchsorted(hashes[starts], "right")
             for start, first, last in np.stack([starts, firsts, lasts], 1)[firsts < lasts].tolist():
                 window = b" ".join(words[start : start + size])
                 if window not in confirmed:

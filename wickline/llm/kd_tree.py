@@ -71,7 +71,8 @@ class KDTree:
                 continue
             if node.halves:
                 corners = np.stack([half.corners for half in node.halves])
-                for half, bounds in zip(node.halves, inner_products(corners, signed[asking], largest)):
+                of_halves = inner_products(corners, signed[asking], largest)
+                for half, bounds in zip(node.halves, of_halves):
                     n_seen += 1
                     heapq.heappush(waiting, (-int(bounds.max()), n_seen, half, asking, bounds))
                 continue

@@ -1,4 +1,4 @@
-"""Language identification by compression: a text is shortest under its own language's dictionary."""
+"""Language identification by compression: a text is shortest under its language's dictionary."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def learn_dictionaries(
     null `lang`, or without a letter in their text, are ignored. Raises ValueError if there are so
     many languages that the dictionaries could not be sent to the executors.
     """
-    known = docs.selectExpr("string(lang) as lang", "string(text) as text").where("lang is not null")
+    known = docs.selectExpr("string(lang) as lang", "string(text) as text").dropna(subset="lang")
     most_languages = _MOST_MODEL_BYTES // (n_excerpts * excerpt_chars)
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in counts.limit(most_languages + 1).collect()]
@@ -63,8 +63,8 @@ def identify_language(
 
     `lang_pred` is the language whose dictionary gives the shortest encoding, the first of them in a
     tie, and `margin` is the number of bytes by which it wins. `score` turns the sizes into a share
-    from 0 to 1. A narrow win, with a score below `least_score`, is rejected: `lang_accepted` is then
-    `und`, and otherwise the prediction.
+    from 0 to 1. A narrow win, with a score below `least_score`, is rejected: `lang_accepted` is
+    then `und`, and otherwise the prediction.
 
     A null text or one without a letter is `und` with score 0, as is every text if there is no
     dictionary. Every row keeps its place, repeated or not, and columns that already have these
@@ -110,6 +110,7 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
         min_match=4,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(_PADDING + content + _PADDING, zstandard.DICT_TYPE_RAWCONTENT)
+    padded = _PADDING + content + _PADDING
+    dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

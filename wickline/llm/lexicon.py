@@ -61,7 +61,8 @@ def _as_latin(match: re.Match[str]) -> str:
 def _as_letters(run: re.Match[bytes]) -> bytes:
     """Substitutes count next to a letter. Numbers stay, and so do the marks around a word."""
     text, (start, end) = run.string, run.span()
-    after_letter, before_letter = text[max(start - 1, 0) : start].isalpha(), text[end : end + 1].isalpha()
+    after_letter = text[max(start - 1, 0) : start].isalpha()
+    before_letter = text[end : end + 1].isalpha()
     if after_letter and before_letter:
         return run[0].translate(SUBSTITUTES)
     if after_letter:

@@ -33,7 +33,7 @@ ENDED_BY = {
 }
 # Words in a class, id or role that name something other than the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
     " comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr"
     " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
     " promo recommended related replies reply respond share sharing sidebar signup social sponsor"
@@ -96,7 +96,7 @@ class _Reader:
         self.open, self.n_open = self.parts[:], Counter()
         self.pieces: list[str] = []
         self.n_linked, self.in_link = 0, False
-        self.muted_by, self.muted_depth = "", 0
+        self.muted_by, self.muted_depth, self.muted_in = "", 0, self.parts[0]
 
     def add_text(self, raw: str) -> None:
         if not self.muted_depth:
@@ -115,8 +115,6 @@ class _Reader:
             ended = ("p", *ENDED_BY.get(tag, ()), *(HEADINGS if tag in HEADINGS else ()))
             while self.open[-1].tag in ended:
                 self.n_open[self.open.pop().tag] -= 1
-            if tag == "header" and self.n_open["article"]:
-                name = "of article"
             self.open.append(self._add(tag, f"<{tag} {name}", is_furniture))
             self.n_open[tag] += 1
         elif attributes.endswith("/") and tag != "a":

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.llm.rows import unwrapped, wrapped
 from wickline.operators.lookup import look_up
 from wickline.session import BLOCK_ROWS, materialize, setting
 
@@ -112,15 +113,11 @@ def mix_to_targets(
     raking = _Raking.of(materialize(cells), margins, token_share)
     probabilities = raking.probabilities(tolerance, most_sweeps)
 
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", *named)
+    rows = wrapped(docs, "doc_id", *named)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
     probability = F.nvl("probability", F.lit(0.0))
-    decided = F.col("row").withField("probability", probability)
-    return (
-        look_up(rows, probabilities, list(levels), "left", spread_by=["doc_id"])
-        .select(decided.withField("selected", draw < probability).alias("row"))
-        .select("row.*")
-    )
+    weighted = look_up(rows, probabilities, list(levels), "left", spread_by=["doc_id"])
+    return unwrapped(weighted, probability=probability, selected=draw < probability)
 
 
 @dataclass(frozen=True)
@@ -153,7 +150,7 @@ class _Raking:
         return cells.selectExpr(*levels, "least(weight, 1) as probability")
 
     def _with_targets(self) -> DataFrame:
-        """Add each level's `target_i`: its tokens or a multiple of its weight, whichever is less."""
+        """Add each level's `target_i`: the lesser of its tokens and a multiple of its weight."""
         cells = self.cells.coalesce(1) if self.is_small else self.cells
         for i, margin in enumerate(self.margins):
             cells = self._with_total(cells, i, "tokens", f"stock_{i}")
@@ -166,7 +163,7 @@ class _Raking:
         while scales != earlier:
             raised = cells.select(*(self._scale(*pair) for pair in enumerate(scales))).first()
             earlier = scales
-            scales = [new if (new or 0) > old * (1 + 1e-9) else old for new, old in zip(raised, scales)]
+            scales = [a if (a or 0) > b * (1 + 1e-9) else b for a, b in zip(raised, earlier)]
         return cells.withColumns(
             {
                 f"target_{i}": F.least(F.col(f"stock_{i}"), F.col(f"wish_{i}") * scale)
@@ -201,7 +198,8 @@ class _Raking:
         if self.is_small:
             return cells.withColumn(name, total.over(Window.partitionBy(level)))
         totals = cells.groupBy(level).agg(total.alias(name))
-        return look_up(cells, totals, [level], "inner", spread_by=cells.columns[: len(self.margins)])
+        levels = [f"level_{n}" for n in range(len(self.margins))]
+        return look_up(cells, totals, [level], "inner", spread_by=levels)
 
     def _kept(self, cells: DataFrame) -> DataFrame:
         return materialize(cells).coalesce(1) if self.is_small else materialize(cells)

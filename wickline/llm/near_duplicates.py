@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
+from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.sketching import Banding
 from wickline.llm.tasks import Rows, map_groups, row_function, text_bytes
 from wickline.llm.words import shingle_hashes, shingles, spaced_words
@@ -84,9 +85,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat an id, the one with the least text stays. Rows without an id all stay.
     """
     kept = near_duplicate_components(docs, similarity).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
+    rows = wrapped(docs, "doc_id").join(kept, "doc_id", "semi")
     copy = F.expr("row_number() over (partition by doc_id order by row.text)")
-    firsts = rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    firsts = unwrapped(rows.withColumn("copy", copy).where("copy = 1"))
     return firsts.union(docs.where("doc_id is null"))
 
 
@@ -144,7 +145,8 @@ class _Search:
 
     def _n_blocks(self, among: str = "true") -> Column:
         weight = f"sum(if({among}, n_shingles + {_DOCUMENT_WEIGHT}, 0))"
-        return F.expr(f"least(ceil({weight} / {self.similarity.block_shingles}), count_if({among}))")
+        n_blocks = f"ceil({weight} / {self.similarity.block_shingles})"
+        return F.expr(f"least({n_blocks}, count_if({among}))")
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("pivot").agg(self._n_blocks().alias("n_blocks"))

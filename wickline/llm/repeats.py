@@ -91,7 +91,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**18)
 
 @dataclass(frozen=True)
 class _Cutter:
-    """Cuts bytes into segments. A core starts at the least of a window's first `n_choices` grams."""
+    """Cuts bytes into segments. A core starts at the least of the first `n_choices` grams."""
 
     length: int
     n_choices: int
@@ -185,7 +185,8 @@ def _in_bounded_groups(
     parts = []
     while True:
         place = (F.min(name).alias(name) for name in (*_ROW, "start"))
-        distinct = scratch.keep(segments.groupBy("core", "bytes").agg(F.sum("n").alias("n"), *place))
+        copies = F.sum("n").alias("n")
+        distinct = scratch.keep(segments.groupBy("core", "bytes").agg(copies, *place))
         sizes = distinct.groupBy("core").agg(F.sum(F.length("bytes")).alias("size"))
         crowded = scratch.keep(sizes.where(F.col("size") > block_bytes).select("core"))
         if cutter.n_choices == 1 or crowded.isEmpty():
@@ -230,7 +231,7 @@ def _singles_of_block(block: Sequence[tuple], length: int) -> Iterator[tuple]:
     single = (occurrences == 1) & (np.bincount(buckets, occurrences)[buckets] == 1)
     goes_on = np.concatenate([[False], single[:-1] & single[1:] & (offsets[1:] > 0), [False]])
     firsts, lasts = np.flatnonzero(single & ~goes_on[:-1]), np.flatnonzero(single & ~goes_on[1:])
-    for i, first, last in zip(*(x.tolist() for x in (owners[firsts], offsets[firsts], offsets[lasts]))):
+    for i, first, last in np.stack([owners[firsts], offsets[firsts], offsets[lasts]], 1).tolist():
         yield ids[i], versions[i], origins[i] + first, origins[i] + last + 1
 
 

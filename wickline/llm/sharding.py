@@ -14,6 +14,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.tasks import Rows, map_groups, text_bytes
 from wickline.session import BLOCK_ROWS, materialize, setting
 from wickline.sources.scratch import Scratch
@@ -36,7 +37,8 @@ def largest_differencing(sizes: Sequence[int], n_parts: int) -> list[list[int]]:
         n_paired = max(0, len(one) + len(other) - n_parts)
         keep_one, keep_other = len(one) - n_paired, len(other) - n_paired
         paired = map(_united, one[keep_one:], reversed(other[keep_other:]))
-        parts = sorted([*one[:keep_one], *other[:keep_other], *paired], key=itemgetter(0), reverse=True)
+        parts = [*one[:keep_one], *other[:keep_other], *paired]
+        parts.sort(key=itemgetter(0), reverse=True)
         spread = parts[0][0] - (parts[-1][0] if len(parts) == n_parts else 0)
         heapq.heappush(waiting, (-spread, number, parts))
     return [members for _, members in waiting[0][2]] if waiting else []
@@ -66,8 +68,8 @@ def assign_shards(
         raise ValueError(f"n_shards must be positive, not {n_shards}")
     key = text_bytes() if group is None else F.nvl(group.cast("string"), F.lit(""))
     n_salts = _LEAST_SALTS + docs.count() // (10 * setting(docs.sparkSession, BLOCK_ROWS))
-    rows = docs.select(
-        F.struct("*").alias("row"),
+    rows = wrapped(
+        docs,
         F.unhex(F.sha2(key, 256)).alias("item"),
         F.pmod(F.xxhash64("doc_id"), n_salts).alias("salt"),
         F.xxhash64("doc_id", text_bytes()).alias("order"),
@@ -75,19 +77,18 @@ def assign_shards(
     )
     with Scratch(docs.sparkSession, "shards") as scratch:
         totals = F.sum("size").alias("size"), F.sum("n_rows").alias("n_rows")
-        pieces = scratch.keep(rows.withColumn("n_rows", F.lit(1)).groupBy("item", "salt").agg(*totals))
+        counted = rows.withColumn("n_rows", F.lit(1))
+        pieces = scratch.keep(counted.groupBy("item", "salt").agg(*totals))
         groups = scratch.keep(pieces.groupBy("item").agg(*totals))
         places = _placed(groups, n_shards, max(chunk_items, 8 * n_shards), scratch)
         earlier = F.sum("n_rows").over(Window.partitionBy("item").orderBy("salt")) - F.col("n_rows")
         first_slot = (F.col("first_slot") + earlier).alias("first_slot")
-        starts = materialize(pieces.join(places, "item").select("item", "salt", "shard", first_slot))
+        placed = pieces.join(places, "item")
+        starts = materialize(placed.select("item", "salt", "shard", first_slot))
 
     rank = F.row_number().over(Window.partitionBy("item", "salt").orderBy("order"))
     slotted = rows.join(starts, ["item", "salt"]).withColumn("slot", F.col("first_slot") + rank - 1)
-    row = F.col("row")
-    for name in ("size", "shard", "slot"):
-        row = row.withField(name, F.col(name))
-    return slotted.select(row.alias("row")).select("row.*")
+    return unwrapped(slotted, size=F.col("size"), shard=F.col("shard"), slot=F.col("slot"))
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

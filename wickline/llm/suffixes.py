@@ -21,9 +21,9 @@ def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
     A bucket is a stretch of the array whose suffixes are not yet told apart, and a suffix's pointer
     is where its bucket ends. The first buckets are those of the q-grams. Refining sorts each bucket
     by the pointers found at later offsets and updates the pointers. The next refinement reuses
-    these updates, so its offsets may lie as far apart as the depth already sorted. A suffix alone in its
-    bucket is done. In the end, two suffixes of `depth` bytes or more have the same pointer exactly
-    if their first `depth` bytes are equal.
+    these updates, so its offsets may lie as far apart as the depth already sorted. A suffix alone
+    in its bucket is done. In the end, two suffixes of `depth` bytes or more have the same pointer
+    exactly if their first `depth` bytes are equal.
     """
     if len(data) > MOST_BYTES:
         raise ValueError(f"A block holds at most {MOST_BYTES} bytes, not {len(data)}")

@@ -17,19 +17,21 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.markup import CONTAINERS, HEADINGS, Part, parse
+from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.tasks import Rows, map_groups, map_rows, row_function
 from wickline.operators.lookup import look_up
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE = 0
 _LEAST_PAGES_FOR_WORDING = 4
-# The share of a slot's prose that makes a slot within it the article, with and without a telling tag.
+# The share of a slot's prose that makes a slot within it the article, if its tag says so or not.
 _TAGGED_SHARE, _UNTAGGED_SHARE = 0.25, 0.8
 
 
@@ -60,7 +62,7 @@ def extract_main_text(pages: DataFrame, least_support: float = 0.3) -> DataFrame
     """
     host = F.lower(F.regexp_extract(F.nvl(F.col("url").cast("string"), F.lit("")), _HOST, 1))
     html = F.col("html").cast("string").alias("html")
-    rows = pages.select(F.struct("*").alias("row"), "page_id", host.alias("host"), html)
+    rows = wrapped(pages, "page_id", host.alias("host"), html)
     templates = host_templates(rows.where("host != ''").drop("row"), least_support)
 
     def extract(html: str | None, article: int | None, wording: list[list[int]] | None) -> str:
@@ -68,11 +70,8 @@ def extract_main_text(pages: DataFrame, least_support: float = 0.3) -> DataFrame
 
     text = row_function(lambda: extract, "string")("html", "article", "wording")
     weight = "1 + size(flatten(wording)) div 8"
-    return (
-        look_up(rows, templates, ["host"], "left", spread_by=["page_id"], row_weight=weight)
-        .select(F.col("row").withField("text", text).alias("row"))
-        .select("row.*")
-    )
+    known = look_up(rows, templates, ["host"], "left", spread_by=["page_id"], row_weight=weight)
+    return unwrapped(known, text=text)
 
 
 def host_templates(pages: DataFrame, least_support: float) -> DataFrame:
@@ -153,7 +152,7 @@ class Template:
     def main_text(self, parts: Sequence[Part]) -> str:
         """The text of a page in the article's slot."""
         tokens = [part.token for part in parts]
-        article = self.article if self.article in tokens else Template.of(page_tokens(parts)).article
+        article = (self if self.article in tokens else Template.of(page_tokens(parts))).article
         printed = {token for one in self.wording if _is_ordered(one, tokens) for token in one}
         inside, blocks = set(), []
         for part in parts:
@@ -186,7 +185,7 @@ def _nested_classes(known: dict[int, Token]) -> Iterable[list[Token]]:
             slots = {**slots, token.vector: token.parent}
         classes[token.vector, slots[token.vector]].append(token)
         waiting.extend((child, slots) for child in children[token.token])
-    return (sorted(one, key=lambda token: (token.position, token.token)) for one in classes.values())
+    return (sorted(one, key=attrgetter("position", "token")) for one in classes.values())
 
 
 def _prints_text(members: Sequence[Token], known: dict[int, Token]) -> bool:
@@ -199,9 +198,9 @@ def _prints_text(members: Sequence[Token], known: dict[int, Token]) -> bool:
     if not texts or texts[0].n_pages < _LEAST_PAGES_FOR_WORDING:
         return False
     is_framed = all(
-        any(ancestor.vector == text.vector for ancestor in _ancestors(text, known)) for text in texts
+        any(above.vector == text.vector for above in _ancestors(text, known)) for text in texts
     )
-    is_headed = any(known[text.parent].tag == "h1" and _is_in_article(text, known) for text in texts)
+    is_headed = any(known[one.parent].tag == "h1" and _is_in_article(one, known) for one in texts)
     per_page = sum(text.prose for text in texts) / texts[0].n_pages
     return is_framed and not is_headed and 2 * per_page < page.prose / page.n_pages
 

@@ -76,7 +76,8 @@ def learn_lexicon(
         odds = n_toxic / n_clean
         weights = _chosen_terms(sample, _candidates(words, odds), odds)
         exceptions = (*base.exceptions, *_harmless_words(words, list(weights), odds))
-        return _calibrated(replace(base, weights={**base.weights, **weights}, exceptions=exceptions), sample)
+        extended = replace(base, weights={**base.weights, **weights}, exceptions=exceptions)
+        return _calibrated(extended, sample)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -186,7 +187,8 @@ def _harmless_words(words: DataFrame, terms: Sequence[str], odds: float) -> list
     harmless = words.where(f"clean > 1 and toxic < {_LEAST_LIFT / 2 * odds} * clean").where(
         F.exists(stems, lambda stem: F.col("term").startswith(stem))
     )
-    return [row.term for row in harmless.orderBy(F.desc("clean"), "term").limit(_CANDIDATES).collect()]
+    commonest = harmless.orderBy(F.desc("clean"), "term").limit(_CANDIDATES)
+    return [row.term for row in commonest.collect()]
 
 
 def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
