@@ -73,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage's result is written to a folder of its name and read back from there. The folders lie
     in `output_dir`, or else in a new folder under `spark.checkpoint.dir`.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or fresh_folder(spark, "corpus")
+    docs = read_table(spark, sf_dir, "documents")
+    folder = output_dir or fresh_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
