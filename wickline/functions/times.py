@@ -25,6 +25,9 @@ INTERVAL_MS = {name: int(name[:-1]) * _UNITS[name[-1]] for name in INTERVALS}
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _FIRST_MONDAY = 4 * DAY
 
+# The order of the rows of a series.
+TIME_ORDER = ("start_time", "row_id")
+
 Moment = datetime | str
 
 

@@ -16,21 +16,37 @@ from wickline.operators.timeline import Timeline
 BARS_PER_YEAR = 252 * 24
 
 
-def add_returns(bars: DataFrame, timeline: Timeline, cost: str | float = 0) -> DataFrame:
-    """Add `price_return`, `turnover` and `strategy_return` to bars with a close and a position.
+def add_returns(
+    bars: DataFrame, timeline: Timeline, cost: str | float = 0, price: str = "close"
+) -> DataFrame:
+    """Add `price_return`, `turnover` and `strategy_return` to bars with a `price` and a position.
+
+    A position earns the move from its bar's price to the next. `turnover` is the size of the change
+    from the previous bar's position.
 
-    A position earns the move from its bar's close to the next. `turnover` is the size of the change
-    from the previous bar's position, and each unit of it costs the share `cost` (a number or SQL).
+    Opening and closing a unit each cost the share `cost` (a number or SQL). The first bar that
+    holds the unit pays the one fee and the last bar the other, so a flat bar never loses. A series
+    starts flat and ends flat: its last bar has no return, so nothing is held beyond it.
     """
-    rows = timeline.running(bars, _next=next_value("close"), _held=previous_value("position"))
-    moves = rows.selectExpr(
-        *map(quoted, bars.columns),
-        "try_divide(_next, close) - 1 as price_return",
-        "abs(position - nvl(_held, position)) as turnover",
+    looks = {"_next": next_value(price), "_held": previous_value("position")}
+    rows = timeline.running(timeline.blocked(bars), **looks).withColumns(
+        {
+            "price_return": F.expr(f"try_divide(_next, {quoted(price)}) - 1"),
+            "turnover": F.expr("abs(position - nvl(_held, position))"),
+        }
     )
+    fees = "0"
+    if cost != 0:
+        rows = rows.withColumn("_open", F.expr("if(price_return is null, 0, position)"))
+        rows = timeline.running(rows, _before=previous_value("_open"), _after=next_value("_open"))
+        traded = (
+            f"greatest(abs(_open) - greatest(sign(_open) * nvl({other}, 0), 0), 0)"
+            for other in ("_before", "_after")
+        )
+        fees = f"({' + '.join(traded)}) * double({cost})"
     # Adding 0 turns the -0.0 of a flat bar in a falling market into 0.0.
-    earned = F.expr(f"position * price_return - turnover * double({cost}) + 0")
-    return moves.withColumn("strategy_return", earned)
+    earned = rows.withColumn("strategy_return", F.expr(f"position * price_return - {fees} + 0"))
+    return timeline.unblocked(earned.drop(*looks, "_open", "_before", "_after"), bars)
 
 
 def build_ledger(
@@ -39,13 +55,14 @@ def build_ledger(
     cost: str | float = 0,
     opening_equity: str = "1",
     opening_peak: str = "null",
+    price: str = "close",
 ) -> DataFrame:
     """Add returns (see `add_returns`), `equity`, its `peak` so far and the `drawdown` from it.
 
     Equity compounds from 1, and the peak starts at the first bar's equity. To continue an earlier
     ledger, pass SQL for where it stopped.
     """
-    rows = add_returns(timeline.blocked(bars), timeline, cost)
+    rows = add_returns(timeline.blocked(bars), timeline, cost, price)
     growth = running_product(F.expr("1 + nvl(strategy_return, 0)"))
     rows = timeline.running(rows, equity=growth)
     rows = rows.withColumn("equity", F.expr(f"{opening_equity} * equity"))

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.times import utc_date
+from wickline.functions.times import TIME_ORDER, utc_date
 from wickline.functions.trading import forecast_edge, gated_position
 from wickline.operators.backtest import add_returns, build_ledger, strategy_metrics
 from wickline.operators.regimes import summarize_regimes
 from wickline.operators.sequences import split_in_time
 from wickline.operators.signals import add_adaptive_signals, add_fixed_signals, add_positions
-from wickline.operators.timeline import TIME_ORDER, Timeline
+from wickline.operators.timeline import Timeline
 from wickline.operators.trades import list_drawdowns, list_trades
 from wickline.plans.inputs import fixed_positions
 from wickline.session import materialize
@@ -25,6 +25,7 @@ from wickline.sources.store import Outputs
 from wickline.sources.tables import FORECAST_ID, RUN, priced_forecasts, read_table, run_bars
 
 LEDGER_COLUMNS = ("position", "price_return", "strategy_return", "equity", "drawdown")
+THRESHOLDS_BP = (0, 40, 50, 70, 80, 100, 150, 200)
 
 
 def fixed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def holdout_strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
-    thresholds_bp: Sequence[int] = (0, 40, 50, 70, 80, 100, 150, 200),
+    thresholds_bp: Sequence[int] = THRESHOLDS_BP,
 ) -> DataFrame:
     """Evaluate every run under several thresholds, in basis points, to see how much they matter."""
     bars, timeline = run_bars(spark, data_dir)
@@ -106,7 +107,8 @@ def trading_cost_sweep(
 ) -> DataFrame:
     """Evaluate the fixed strategy under several trading costs, to see which runs survive fees.
 
-    A cost is in basis points per unit of position change, so a reversal pays it twice.
+    A cost is in basis points. A trade pays it on its first bar and again on its last, so wins and
+    losses are still counted only among the bars in a position.
     """
     trials, by_trial = _once_for_each(*fixed_positions(spark, data_dir), "cost_bp", costs_bp)
     return strategy_metrics(build_ledger(trials, by_trial, cost="cost_bp / 10000"), by_trial.keys)
