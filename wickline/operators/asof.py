@@ -14,11 +14,12 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.times import TIME_ORDER
 from wickline.functions.values import quoted
 from wickline.operators.cleaning import require_columns
 from wickline.operators.lookup import look_up
 from wickline.operators.running import next_value, previous_value
-from wickline.operators.timeline import TIME_ORDER, Timeline
+from wickline.operators.timeline import Timeline
 
 Direction = Literal["nearest", "backward", "forward"]
 

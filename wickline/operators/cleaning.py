@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.times import TIME_ORDER
 from wickline.functions.values import all_present, is_blank, is_decimal
 from wickline.operators.lookup import look_up
 from wickline.operators.running import previous_value
-from wickline.operators.timeline import TIME_ORDER, Timeline
+from wickline.operators.timeline import Timeline
 
 
 def require_columns(df: DataFrame, *names: str, what: str = "The table") -> DataFrame:

@@ -7,6 +7,7 @@ repeats of one timestamp. They are chosen by hashing, so equal data gives equal
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
+from wickline.operators.lookup import look_up
 from wickline.session import materialize
 
 # Whether a row's series is cut, and the number of its block within the series, from 0.
 IS_CUT, BLOCK = "_is_cut", "_block"
 
-# Blocks grow with the table rather than exceed this count, which bounds the broadcast of the cuts.
-MAX_BLOCKS = 1 << 20
+# The cuts of a table with more blocks than this are joined by shuffle, and not broadcast.
+MOST_BROADCAST_BLOCKS = 1 << 20
 # A series is cut only if that gives it this many blocks.
 LEAST_BLOCKS = 4
 
@@ -42,6 +44,7 @@ class Cuts:
     order: tuple[str, ...]
     nodes: DataFrame
     depth: int
+    are_few: bool
 
     @classmethod
     def choose(
@@ -51,6 +54,7 @@ class Cuts:
         order: tuple[str, ...],
         block_rows: int,
         longest: int,
+        n_rows: int,
     ) -> Cuts:
         """Cut series about every `block_rows` rows, sorting only a thin set of marked rows.
 
@@ -78,7 +82,16 @@ class Cuts:
             .groupBy(*keys, "_stride", node.alias(BLOCK))
             .agg(F.expr(f"sort_array(collect_list(if({in_node}, _place, null))) as _cuts"))
         )
-        return cls(keys, order, materialize(nodes), depth)
+        are_few = n_rows <= MOST_BROADCAST_BLOCKS * block_rows
+        return cls(keys, order, materialize(nodes), depth, are_few)
+
+    def join(
+        self, df: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Left-join a table that has about as many values as there are cuts, or fewer."""
+        if self.are_few:
+            return df.join(F.broadcast(per_key), list(keys), "left")
+        return look_up(df, per_key, keys, "left", spread_by or self.order, row_weight=str(_FAN_OUT))
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add the columns `IS_CUT` and `BLOCK`, by a binary search in one node per level."""
@@ -86,7 +99,7 @@ class Cuts:
         rows = df.selectExpr("*", f"0 as {BLOCK}")
         for level in reversed(range(self.depth)):
             nodes = self.nodes.where(f"_stride = {_FAN_OUT**level}").drop("_stride")
-            rows = rows.drop(IS_CUT).join(F.broadcast(nodes), [*self.keys, BLOCK], "left")
+            rows = self.join(rows.drop(IS_CUT), nodes, [*self.keys, BLOCK])
             rows = rows.selectExpr("*", f"{place} as _place", "0 as _passed")
             for step in _SEARCH_STEPS:
                 passed = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"
@@ -116,7 +129,7 @@ class Cuts:
             .groupBy(*self.keys)
             .agg(F.expr(f"max({BLOCK} * {_FAN_OUT} + size(_cuts)) as _last"))
         )
-        return per_series.join(F.broadcast(last_blocks), list(self.keys), "left").selectExpr(
+        return self.join(per_series, last_blocks, self.keys).selectExpr(
             *map(quoted, per_series.columns),
             f"_last is not null as {IS_CUT}",
             f"explode(sequence(0, nvl(_last, 0))) as {BLOCK}",

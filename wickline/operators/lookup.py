@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.times import TIME_ORDER
 from wickline.functions.values import quoted
-from wickline.operators.timeline import TIME_ORDER
 from wickline.session import BLOCK_ROWS, BROADCAST_ROWS, materialize, setting
 
 _MARKS_PER_SALT = 16

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.values import quoted
 from wickline.operators.cuts import IS_CUT
+from wickline.operators.lookup import look_up
 from wickline.operators.running import running_sum, series_sum
 from wickline.operators.timeline import Timeline
 from wickline.session import materialize
@@ -101,10 +102,10 @@ def _pooled_between_levels(
     sketches = values.groupBy(*group).agg(
         F.count("*").alias("_n"), F.percentile_approx("_value", ends, SKETCH_ACCURACY).alias("_at")
     )
-    # Only cut series come here, and there are fewer of those than MAX_BLOCKS.
-    brackets = F.broadcast(materialize(sketches.where(f"_n >= {SKETCH_ACCURACY}").drop("_n")))
+    brackets = sketches.where(f"_n >= {SKETCH_ACCURACY}").drop("_n")
     lower_ends = range(0, len(ends), 2)
     inside = " or ".join(f"_value between _at[{n}] and _at[{n + 1}]" for n in lower_ends)
     edges_below = ", ".join(f"if(_at[{n}] < _value, _at[{n}], null)" for n in range(len(ends)))
     pooled = f"if(_at is null or {inside}, _value, greatest(array_min(_at), {edges_below}))"
-    return values.join(brackets, list(group), "left").withColumn("_value", F.expr(pooled))
+    bracketed = look_up(values, brackets, group, "left", spread_by=["_value"])
+    return bracketed.withColumn("_value", F.expr(pooled))

@@ -8,20 +8,18 @@ When no series is long, each of these is an ordinary window or join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.functions.times import TIME_ORDER
 from wickline.functions.values import quoted
-from wickline.operators.cuts import BLOCK, IS_CUT, LEAST_BLOCKS, MAX_BLOCKS, Cuts
+from wickline.operators.cuts import BLOCK, IS_CUT, LEAST_BLOCKS, Cuts
 from wickline.operators.running import Running, running_sum
 from wickline.session import BLOCK_ROWS, materialize, setting
 
-TIME_ORDER = ("start_time", "row_id")
-
 # True on a block's own rows and false on the rows it borrows, while `rolling` computes.
 OWN = "_own"
 
@@ -52,7 +50,8 @@ class Timeline:
     ) -> Timeline:
         """Count the rows per series, and choose cuts if one exceeds `spark.wickline.blockRows`.
 
-        `row_weight` divides that limit, for rows that are unusually wide or costly.
+        `row_weight` divides that limit, for rows that are unusually wide or costly. It holds for
+        a table of any size.
         """
         keys, order = tuple(keys), tuple(order)
         sizes = df.groupBy(*keys).agg(F.expr("count(*) as _rows"))
@@ -60,8 +59,8 @@ class Timeline:
         limit = setting(df.sparkSession, BLOCK_ROWS) // row_weight
         if longest <= limit:
             return cls(keys, order, n_rows)
-        block_rows = max(limit // LEAST_BLOCKS, math.ceil(n_rows / MAX_BLOCKS))
-        return cls(keys, order, n_rows, Cuts.choose(df, keys, order, block_rows, longest))
+        block_rows = max(limit // LEAST_BLOCKS, 1)
+        return cls(keys, order, n_rows, Cuts.choose(df, keys, order, block_rows, longest, n_rows))
 
     @property
     def block_keys(self) -> tuple[str, ...]:
