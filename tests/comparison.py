@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from wickline.statements import statement
 
@@ -37,6 +38,11 @@ def as_runs(bars: pd.DataFrame, folder: Path) -> pd.DataFrame:
     return runs
 
 
+def rows_by_file(folder: Path) -> dict[Path, int]:
+    """How many rows each Parquet file below a folder holds, whether in use or not."""
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows in any order. Doubles may differ by `tolerance`."""
     actual, expected = _plain(actual), _plain(expected)

@@ -1,9 +1,10 @@
 """Stored tables, and the jobs that maintain them, survive stops, restarts and repeats."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, stated
+from tests.comparison import assert_same_rows, rows_by_file, stated
 from tests.stops import Stopped, stopping_before
 from wickline.functions.times import DAY, HOUR
 from wickline.plans.ingestion import source_snapshots
@@ -46,7 +47,7 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert contents(first) == [(0, 0)]
 
 
-def test_merges_rewrite_only_the_parts_that_they_touch(spark, tmp_path):
+def test_merges_change_only_the_parts_that_they_touch(spark, tmp_path):
     StoredTable(spark, tmp_path, "id div 10").replace(numbers(spark, range(25)))
     table = StoredTable(spark, tmp_path)
     before = table.folders
@@ -71,6 +72,24 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert contents(table) == [(n, n) for n in range(7)]
 
 
+def test_merges_write_little_more_than_they_change_and_clear_up_after_themselves(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "_MOST_APPENDS", 4)
+    monkeypatch.setattr(store, "_GRACE_COMMITS", 1)
+    StoredTable(spark, tmp_path, "id div 10000").replace(numbers(spark, range(20_000)))
+    table, of_earlier_run, written = StoredTable(spark, tmp_path), rows_by_file(tmp_path), {}
+    expected = dict.fromkeys(range(20_000), 0)
+    for batch in range(1, 10):
+        ids = range(9_970 + 5 * batch, 9_980 + 5 * batch)
+        table.merge_latest(numbers(spark, ids, batch), ["id"], ["value"])
+        expected |= dict.fromkeys(ids, batch)
+        written |= rows_by_file(tmp_path)
+    assert contents(table) == list(expected.items())
+    assert sum(written.values()) - 20_000 <= 3 * 90
+    assert of_earlier_run.keys() < rows_by_file(tmp_path).keys() < written.keys()
+
+
 @pytest.mark.parametrize(("gigabytes", "hours"), [(0, 720), (100, 720), (1_000, 72), (100_000, 1)])
 def test_periods_shrink_as_the_raw_table_grows(spark, monkeypatch, gigabytes, hours):
     real_size = Folder.size
@@ -112,6 +131,14 @@ def test_a_restarted_upsert_finishes_the_remaining_loads(cutting_spark, odd_dir,
     assert_same_rows(run().toArrow(), stated(str(odd_dir), "candle_upsert"))
 
 
+def test_an_upsert_takes_rows_that_land_long_after_their_fetch(spark, odd_dir, tmp_path):
+    candles = pq.read_table(odd_dir / "candles.parquet")
+    pq.write_table(candles[::2], tmp_path / "candles.parquet")
+    candle_upsert(spark, tmp_path, tmp_path / "out")
+    rerun = candle_upsert(spark, odd_dir, tmp_path / "out")
+    assert_same_rows(rerun.toArrow(), stated(str(odd_dir), "candle_upsert"))
+
+
 def test_a_backfill_changes_the_history_once(spark, odd_dir, tmp_path):
     path = tmp_path / "candle_history"
     with stopping_before((path, 2)), pytest.raises(Stopped):
@@ -127,7 +154,7 @@ def test_a_backfill_changes_the_history_once(spark, odd_dir, tmp_path):
     assert_same_rows(history.toArrow(), expected.toArrow())
 
 
-def test_a_late_bar_refreshes_only_the_periods_within_its_reach(cutting_spark, tmp_path):
+def test_a_late_bar_refreshes_only_the_bars_within_its_reach(cutting_spark, tmp_path):
     prices = [f"100 + sin(id * {n}) as {name}" for n, name in enumerate(OHLCV, 1)]
     names = ["'a' as provider", "'b' as symbol", "'1h' as bar_interval"]
     places = ["id as row_id", f"id * {HOUR} as start_time"]
@@ -141,6 +168,7 @@ def test_a_late_bar_refreshes_only_the_periods_within_its_reach(cutting_spark, t
     refreshed.refresh(bars)
     after = refreshed.stored.folders
     assert sorted(period for period in after if after[period] != before[period]) == [3, 4, 5]
+    assert sum(rows_by_file(tmp_path / "refreshed").values()) == 959 + 168
     assert_same_rows(refreshed.stored.read().toArrow(), rebuilt.stored.read().toArrow(), 0)
     refreshed.refresh(bars)
     assert refreshed.stored.folders == after

@@ -41,7 +41,11 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Write a new file that appears whole or not at all."""
+        """Write a new file that appears whole or not at all, and fail if it exists.
+
+        Only a file system whose rename refuses to overwrite, such as HDFS, also stops a second
+        writer that comes at the very same moment. An object store does not.
+        """
         draft = self._path_type(self._root, f"draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:

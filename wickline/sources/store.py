@@ -2,42 +2,59 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
 to a new subfolder, and a small commit file then names the subfolders that make up the table. Until
-that file appears, readers see the earlier table. Nothing is ever deleted, and a table has one
-writer at a time.
+that file appears, readers see the earlier table. A table has one writer at a time.
+
+A merge writes only the rows that it adds or changes. A changed row hides its earlier copies when
+the table is read, until its part has enough subfolders to be compacted.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import operator
 import uuid
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.times import HOUR
 from wickline.functions.values import quoted
-from wickline.operators.cleaning import first_per_key, last_per_key
-from wickline.session import BROADCAST_ROWS, PERIOD_HOURS, concurrently, fresh_folder, setting
+from wickline.operators.cleaning import last_per_key
+from wickline.session import (
+    BROADCAST_ROWS,
+    PERIOD_HOURS,
+    concurrently,
+    fresh_folder,
+    materialize,
+    setting,
+)
 from wickline.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
 
-_PART = "part"
+_PART, _REVISION = "part", "_revision"
+# Ends the name of a subfolder whose rows may hide earlier ones.
+_REVISES = "-revises"
 _MOST_APPENDS = 16
+# For how many commits a reader can still count on a subfolder that has been compacted away.
+_GRACE_COMMITS = 32
 _FULL_PERIOD_BYTES = 100 * 10**9
 
 
 def choose_period(spark: SparkSession, raw_path: str) -> int:
     """The length in milliseconds of the periods of a table that is kept from a raw table.
 
-    A merge rewrites whole periods. To keep those small, `spark.wickline.periodHours` shrinks in
-    proportion once the raw table exceeds 100 GB, down to one hour.
+    A merge looks its rows up in their periods, and compacts by period. To keep those small,
+    `spark.wickline.periodHours` shrinks in proportion once the raw table exceeds 100 GB, down to
+    one hour.
     """
     shrinkage = max(1.0, Folder(spark, raw_path).size() / _FULL_PERIOD_BYTES)
     return max(1, int(setting(spark, PERIOD_HOURS) / shrinkage)) * HOUR
@@ -51,8 +68,12 @@ def by_period(period_ms: int, time: str = "start_time") -> str:
 class StoredTable:
     """A table under `path`.
 
-    `partitioning` is an SQL expression with few integer values. Merges read and rewrite only the
-    parts that they touch. An existing table keeps the partitioning it was written with.
+    `partitioning` is an SQL expression with few integer values. Merges read only the parts that
+    they touch, so rows with the same keys must fall into the same part. An existing table keeps the
+    partitioning it was written with.
+
+    The object removes subfolders that it wrote and later compacted itself, some commits afterwards,
+    so a running stream does not fill the disk. It never removes those of an earlier run.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None) -> None:
@@ -61,6 +82,8 @@ class StoredTable:
         self._commits = Folder(spark, f"{self.path}/_commits")
         self.version = self._latest_version()
         self._state = {"partitioning": partitioning, "folders": {}, "notes": {}}
+        self._written: set[str] = set()
+        self._retired: list[tuple[int, str]] = []
         if self.exists:
             self._state = json.loads(self._commits.read(_commit_name(self.version)))
 
@@ -84,22 +107,38 @@ class StoredTable:
         """The subfolders in use, by part. All others may be removed once no reader needs them."""
         return {int(part): names for part, names in self._state["folders"].items()}
 
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, or those of some parts. Later writes do not change the result."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema, folders = StructType.fromJson(self._state["schema"]), self.folders
-        wanted = folders.keys() if parts is None else folders.keys() & set(parts)
-        paths = [f"{self.path}/{name}" for part in sorted(wanted) for name in folders[part]]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change the result."""
+        names = self._names(self.folders)
+        return self._unhidden(self._scan(names), names)
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows whose `keys` occur in `rows`, which also say in which parts to look.
 
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """The parts that `rows` fall into."""
-        return list(self._count_by_part(rows))
+        The scan skips the files that lie outside the range of the keys. If `rows` are few they are
+        broadcast, and no other stored row is shuffled.
+        """
+        if not self.folders:
+            return self.read()
+        ranged = [name for name, kind in rows.select(*keys).dtypes if kind == "bigint"]
+        ranges = (F.array(F.min(key), F.max(key), F.count_if(F.isnull(key))) for key in ranged)
+        by_part = rows.groupBy(F.expr(self.partitioning).alias(_PART))
+        parts = by_part.agg(F.count("*").alias("n"), F.array(*ranges).alias("ranges")).collect()
+
+        names = self._names(row[_PART] for row in parts)
+        stored = self._scan(names)
+        for key, of_parts in zip(ranged, zip(*(row.ranges for row in parts))):
+            lows, highs, n_nulls = zip(*of_parts)
+            if not any(n_nulls):
+                stored = stored.where(F.col(key).between(min(lows), max(highs)))
+        if sum(row.n for row in parts) <= setting(self.spark, BROADCAST_ROWS):
+            rows = F.broadcast(rows)
+        return self._unhidden(_joined_on_keys(stored, rows, keys, "left_semi"), names)
+
+    def written_since(self, version: int) -> DataFrame:
+        """Rows among which are all that were added or changed after this version."""
+        names = [name for name in self._names(self.folders) if _version_of(name) > version]
+        return self._scan(names).drop(_REVISION)
 
     def create_like(self, rows: DataFrame) -> StoredTable:
         """Start an empty table with the columns of `rows`, unless the table exists."""
@@ -113,79 +152,125 @@ class StoredTable:
         """Replace all rows and notes. `partition_by` lays out a table that has no partitioning."""
         self._commit(rows.schema, self._write(rows, partition_by), notes or {})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Parts that many appends have fragmented are rewritten along the way."""
-        fragmented = [part for part, names in self.folders.items() if len(names) >= _MOST_APPENDS]
-        self.rewrite(fragmented, rows.unionByName(self.read(fragmented)) if fragmented else rows)
-
-    def rewrite(self, parts: Container[int], rows: DataFrame, notes: Notes | None = None) -> None:
-        """Drop the stored rows of `parts` and add `rows`, in one step."""
-        folders = {part: names for part, names in self.folders.items() if part not in parts}
-        for part, names in self._write(rows).items():
-            folders[part] = folders.get(part, []) + names
-        self._commit(rows.schema, folders, {**self.notes, **(notes or {})})
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, replacing stored rows with the same keys."""
-        parts = self.create_like(rows).parts_of(rows)
-        if parts:
-            self.rewrite(parts, without_keys(self.read(parts), rows, keys).unionByName(rows))
-
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-        """Append the rows whose keys are not stored yet. Returns the parts of `rows`."""
-        parts = self.create_like(rows).parts_of(rows)
-        if parts:
-            self.append(without_keys(rows, self.read(parts), keys))
-        return parts
-
-    def merge_first(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[int]:
-        """Keep the first in `order` of a key's stored and new row. Returns the parts of `rows`.
-
-        As long as rows arrive in that order this only appends.
-        """
-        parts = self.create_like(rows).parts_of(rows)
-        stored = self.read(parts)
-        places = stored.select(*keys, F.struct(*order).alias("_stored"))
-        compared = rows.join(places, list(keys), "left")
-        overtaking = compared.where(F.struct(*order) < F.col("_stored"))
-        if self.folders.keys() & set(parts) and not overtaking.isEmpty():
-            self.rewrite(parts, first_per_key(stored.unionByName(rows), keys, order))
-        elif parts:
-            self.append(compared.where("_stored is null").select(*rows.columns))
-        return parts
-
-    def merge_latest(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], notes: Notes | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
+        """Add `rows`, which have distinct keys, in place of any stored rows with the same keys."""
+        self._append(rows, keys, notes)
+
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys are not stored yet."""
+        stored = self.create_like(rows).matching(rows, keys)
+        self._append(without_keys(rows, stored, keys))
+
+    def merge_first(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Keep the first in `order` of a key's stored row and its one row in `rows`."""
+        self._merge(rows, keys, order, operator.lt)
+
+    def merge_latest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Keep, of each key's stored and new rows, the last in `order`.
 
-        The outcome depends neither on the order of merges nor on one being repeated. If `rows` are
-        few, only the stored rows that they compete with are ranked.
+        The outcome depends neither on the order of merges nor on one being repeated.
+        """
+        self._merge(last_per_key(rows, keys, order), keys, order, operator.gt)
+
+    def _merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        beats: Callable[[Column, Column], Column],
+    ) -> None:
+        if not self.create_like(rows).folders:
+            self._append(rows)
+            return
+        rivals = self.matching(rows, keys).select(*keys, F.struct(*order).alias("_rival"))
+        wins = F.isnull("_rival") | beats(F.struct(*order), F.col("_rival"))
+        winners = materialize(rows.join(rivals, list(keys), "left").where(wins))
+        revises = not winners.where("_rival is not null").isEmpty()
+        self._append(winners.select(*rows.columns), keys if revises else ())
+
+    def _append(
+        self, rows: DataFrame, keys: Sequence[str] = (), notes: Notes | None = None
+    ) -> None:
+        """Commit further rows, if there are any. They hide earlier rows with the same `keys`."""
+        self._compact()
+        revises, folders = bool(keys and self.folders), self.folders
+        added = self._write(rows, revises=revises)
+        if added or notes or not self.exists:
+            folders |= {part: folders.get(part, []) + names for part, names in added.items()}
+            self._state |= {"keys": list(keys)} if revises else {}
+            self._commit(rows.schema, folders, {**self.notes, **(notes or {})})
+
+    def _compact(self) -> None:
+        """Unite the newest subfolders of each part that has too many.
+
+        An older subfolder joins in only if it is no larger than the newer ones together, so a row
+        is rewritten about once each time that its part doubles.
         """
-        parts = self.create_like(rows)._count_by_part(rows)
-        contested, untouched = self.read(parts), self.read([])
-        if sum(parts.values()) <= setting(self.spark, BROADCAST_ROWS):
-            arriving = F.broadcast(rows.select(*keys))
-            untouched = contested.join(arriving, list(keys), "left_anti")
-            contested = contested.join(arriving, list(keys), "left_semi")
-        winners = last_per_key(rows.unionByName(contested), keys, order)
-        self.rewrite(parts, winners.unionByName(untouched), notes)
-
-    def _count_by_part(self, rows: DataFrame) -> dict[int, int]:
-        parts = rows.selectExpr(f"{self.partitioning} as {_PART}")
-        return dict(parts.groupBy(_PART).count().collect())
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[int, list[str]]:
-        folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folders, united = self.folders, defaultdict(list)
+        for part, names in folders.items():
+            if len(names) >= _MOST_APPENDS:
+                sizes = [Folder(self.spark, f"{self.path}/{name}").size() for name in names]
+                first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+                folders[part], newest = names[:first], names[first:]
+                united[first != 0 and any(_REVISES in name for name in newest)] += newest
+        for revises, names in united.items():
+            rows = self._unhidden(self._scan(names), names)
+            for part, written in self._write(rows, revises=revises).items():
+                folders[part] += written
+        if united:
+            self._commit(self._schema, folders, self.notes)
+            own = self._written.intersection(chain(*united.values()))
+            self._retired += [(self.version, name) for name in own]
+        while self._retired and self._retired[0][0] + _GRACE_COMMITS <= self.version:
+            _, name = self._retired.pop(0)
+            self._written.remove(name)
+            Folder(self.spark, f"{self.path}/{name}").remove()
+
+    @property
+    def _schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return StructType.fromJson(self._state["schema"])
+
+    def _names(self, parts: Iterable[int]) -> list[str]:
+        folders = self.folders
+        return [name for part in sorted(parts) for name in folders.get(part, ())]
+
+    def _unhidden(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The scanned `rows` that no later row of these subfolders hides."""
+        if revising := [name for name in names if _REVISES in name]:
+            later, keys = self._scan(revising), self._state["keys"]
+            rows = _joined_on_keys(rows, later, keys, "left_anti", revised=True)
+        return rows.drop(_REVISION)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        schema = self._schema.add(_REVISION, "integer")
+        if not names:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), revises: bool = False
+    ) -> dict[int, list[str]]:
+        folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}{_REVISES if revises else ''}"
         target = f"{self.path}/{folder}"
+        if revises:
+            rows = rows.withColumn(_REVISION, F.lit(self.version + 1))
         if not self._state["partitioning"]:
             _writer(rows).parquet(target, partitionBy=list(partition_by))
-            return {0: [folder]}
-        # Rebalancing keeps the files few, and lets Spark split a part that is too big for one task.
-        placed = rows.withColumn(_PART, F.expr(self.partitioning)).hint("rebalance", _PART)
-        _writer(placed).parquet(target, partitionBy=_PART)
-        names = [name for name in Folder(self.spark, target).names() if name.startswith(_PART)]
-        return {int(name.split("=")[1]): [f"{folder}/{name}"] for name in names}
+            written = {0: folder}
+        else:
+            # Rebalancing keeps the files few, and lets Spark split a part too big for one task.
+            placed = rows.withColumn(_PART, F.expr(self.partitioning)).hint("rebalance", _PART)
+            _writer(placed).parquet(target, partitionBy=_PART)
+            names = [name for name in Folder(self.spark, target).names() if name.startswith(_PART)]
+            written = {int(name.split("=")[1]): f"{folder}/{name}" for name in names}
+        if not written:
+            Folder(self.spark, target).remove()
+        self._written.update(written.values())
+        return {part: [name] for part, name in written.items()}
 
     def _commit(self, schema: StructType, folders: Mapping[int, list[str]], notes: Notes) -> None:
         state = {**self._state, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
@@ -235,9 +320,18 @@ class Outputs:
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in `others`. A null key equals a null key."""
-    taken = others.selectExpr(*(f"{quoted(key)} as _key_{n}" for n, key in enumerate(keys)))
-    same = " and ".join(f"{quoted(key)} <=> _key_{n}" for n, key in enumerate(keys))
-    return rows.join(taken, F.expr(same), "left_anti")
+    return _joined_on_keys(rows, others, keys, "left_anti")
+
+
+def _joined_on_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, revised: bool = False
+) -> DataFrame:
+    """A semi or anti join in which null keys are equal. With `revised`, only later rows match."""
+    names = [*keys, _REVISION] if revised else keys
+    taken = others.selectExpr(*(f"{quoted(name)} as _key_{n}" for n, name in enumerate(names)))
+    same = [f"{quoted(key)} <=> _key_{n}" for n, key in enumerate(keys)]
+    later = [f"nvl({_REVISION}, 0) < _key_{len(keys)}"] if revised else []
+    return rows.join(taken, F.expr(" and ".join(same + later)), how)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -248,3 +342,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 def _commit_name(version: int) -> str:
     return f"{version:09d}.json"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder[1:].partition("-")[0])

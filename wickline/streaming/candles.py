@@ -66,8 +66,8 @@ def stream_indicators(
 
     def apply(messages: DataFrame) -> None:
         heard = materialize(feed.first_deliveries(messages))
-        stored = bars.read(bars.merge_first(heard, BAR, DELIVERY_ORDER))
-        features.refresh(stored.join(heard, list(BAR), "left_semi").select(*BAR, *OHLCV))
+        bars.merge_first(heard, BAR, DELIVERY_ORDER)
+        features.refresh(materialize(bars.matching(heard, BAR).select(*BAR, *OHLCV)))
 
     return FEED.follow(data_dir, pace, apply, features.stored)
 
@@ -84,10 +84,10 @@ def stream_hourly_bars(
     def apply(messages: DataFrame) -> None:
         heard = feed.first_deliveries(messages).where(length_ms("bar_interval") < HOUR)
         heard = materialize(heard.withColumn("hour_start", period_start("start_time", "1h")))
-        stored = minutes.read(minutes.merge_first(heard, BAR, DELIVERY_ORDER))
-        changed = resample(stored.join(heard, hour, "left_semi"), hour, ["1h"])
+        minutes.merge_first(heard, BAR, DELIVERY_ORDER)
+        changed = resample(minutes.matching(heard, hour), hour, ["1h"])
         complete = (F.col("n_bars") * length_ms("bar_interval") == HOUR).alias("complete")
-        hours.upsert(materialize(changed.select(*hour, *OHLCV, "n_bars", complete)), hour)
+        hours.upsert(changed.select(*hour, *OHLCV, "n_bars", complete), hour)
 
     return FEED.follow(data_dir, pace, apply, hours)
 
@@ -133,13 +133,8 @@ def stream_bars_with_inflow(
         bars.merge_first(new_bars, BAR, DELIVERY_ORDER)
         inflows.merge_first(new_inflows, hour, DELIVERY_ORDER)
         touched = new_bars.select(*hour).union(new_inflows.select(*hour))
-        changed = (
-            bars.read(bars.parts_of(touched))
-            .join(touched.distinct(), hour, "left_semi")
-            .join(inflows.read(inflows.parts_of(touched)), hour, "left")
-            .select(*BAR, "close", "inflow_time", "inflow")
-        )
-        joined.upsert(materialize(changed), BAR)
+        changed = bars.matching(touched, hour).join(inflows.matching(touched, hour), hour, "left")
+        joined.upsert(changed.select(*BAR, "close", "inflow_time", "inflow"), BAR)
 
     return FEED.follow(data_dir, pace, apply, joined)
 

@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.times import TIME_ORDER
 from wickline.functions.trading import Criteria
 from wickline.operators.backtest import build_ledger
 from wickline.operators.cleaning import last_per_key
 from wickline.operators.signals import add_fixed_signals, add_positions
-from wickline.operators.timeline import TIME_ORDER, Timeline
+from wickline.operators.timeline import Timeline
 from wickline.session import materialize
 from wickline.sources.store import Outputs, StoredTable, by_period
 from wickline.sources.tables import FORECAST_ID, RUN, priced_forecasts
 from wickline.streaming.runner import Pace, Stream
 
+_CELL = (*RUN, "period")
+
 FORECASTS = Stream(
     "forecast_runs",
     """row_id bigint, run_id bigint, symbol string, start_time bigint, close double,
@@ -47,10 +50,10 @@ def stream_equity(
         )
         bars.insert_new(arrived, ["row_id"])
         starts = materialize(_replay_starts(arrived, periods))
-        replayed = _summarize_periods(_replay(bars, starts), drawdown_limit)
-        periods.upsert(materialize(replayed), [*RUN, "period"])
-        changed = _summarize_runs(periods.read().join(starts, "run_id", "left_semi"))
-        status.upsert(materialize(changed), RUN)
+        cells = materialize(_cells_to_replay(arrived, periods, starts))
+        ledger = _replay(bars.matching(cells, _CELL), starts)
+        periods.upsert(_summarize_periods(ledger, drawdown_limit), _CELL)
+        status.upsert(_summarize_runs(periods.matching(starts, RUN)), RUN)
 
     return FORECASTS.follow(data_dir, pace, apply, status)
 
@@ -76,9 +79,16 @@ def _replay_starts(arrived: DataFrame, periods: StoredTable) -> DataFrame:
     )
 
 
-def _replay(bars: StoredTable, starts: DataFrame) -> DataFrame:
-    earliest = starts.agg(F.min("replay_from")).collect()[0][0]
-    recent = bars.read(part for part in bars.folders if earliest is not None and part >= earliest)
+def _cells_to_replay(arrived: DataFrame, periods: StoredTable, starts: DataFrame) -> DataFrame:
+    """The periods of each run that a replay reads, each with a `start_time` that lies in it."""
+    cells = arrived.groupBy(*_CELL).agg(F.min("start_time").alias("start_time"))
+    if not periods.exists:
+        return cells
+    later = periods.read().join(starts, "run_id").where("period >= replay_from")
+    return cells.unionByName(later.select(*_CELL, "last_bar.start_time"))
+
+
+def _replay(recent: DataFrame, starts: DataFrame) -> DataFrame:
     timeline = Timeline.of(recent, RUN)
     rows = timeline.attach(timeline.blocked(recent), starts, "inner").where("period >= replay_from")
     return build_ledger(

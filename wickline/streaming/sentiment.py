@@ -30,9 +30,7 @@ def stream_sentiment(
 
     def apply(batch: DataFrame) -> None:
         collected = materialize(distinct_posts(batch))
-        stored = posts.read(posts.insert_new(collected, collected.columns))
-        touched = collected.select(*SYMBOL_HOUR).distinct()
-        changed = hourly_sentiment(stored).join(touched, list(SYMBOL_HOUR))
-        hours.upsert(materialize(changed), SYMBOL_HOUR)
+        posts.insert_new(collected, collected.columns)
+        hours.upsert(hourly_sentiment(posts.matching(collected, SYMBOL_HOUR)), SYMBOL_HOUR)
 
     return POSTS.follow(data_dir, pace, apply, hours)
