@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -28,12 +28,14 @@ def each_series(data_dir: str, usable_only: bool = False) -> Iterator[tuple[tupl
     return iter((bars[bars.usable] if usable_only else bars).groupby(SERIES))
 
 
-def windows_of(bars: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, float]]:
-    """The row_id, window and previous close of each bar whose 24 predecessors have all inputs."""
-    inputs, closes = bars[INPUTS].to_numpy(), bars.close.to_numpy()
-    for end in range(24, len(bars)):
-        if not np.isnan(inputs[end - 24 : end]).any():
-            yield bars.index[end], inputs[end - 24 : end], closes[end - 1]
+def windows_of(
+    bars: pd.DataFrame, names: Sequence[str] = INPUTS, length: int = 24
+) -> Iterator[tuple[int, np.ndarray, float]]:
+    """The row_id, window and previous close of each bar whose predecessors have all inputs."""
+    inputs, closes = bars[list(names)].to_numpy(float), bars.close.to_numpy()
+    for end in range(length, len(bars)):
+        if not np.isnan(inputs[end - length : end]).any():
+            yield bars.index[end], inputs[end - length : end], closes[end - 1]
 
 
 class Hmm:
@@ -94,6 +96,15 @@ class Hmm:
             path.append(pointer[path[-1]])
         return path[::-1]
 
+    def path_ends(self, raw: np.ndarray) -> list[int]:
+        """For each row, the last state of the Viterbi path of the rows up to it."""
+        start, moves, emitted = self.logs(raw)
+        ends, entering = [], start
+        for row in emitted - emitted.max(axis=1, keepdims=True):
+            ends.append((entering + row).argmax())
+            entering = ((entering + row)[:, None] + moves).max(axis=0)
+        return ends
+
     def reestimate(self, sequences: list[np.ndarray]) -> None:
         """One plain Baum-Welch step."""
         firsts, pairs, weights = [], 0, []
@@ -152,10 +163,20 @@ def network_outputs(layers: list[tuple[str, dict]], windows: np.ndarray) -> np.n
 
 def network_forecasts(data_dir: str, layers: list[tuple[str, dict]]) -> pd.Series:
     """The forecast of every bar by row_id, NaN without a complete window."""
-    samples = [sample for _, bars in each_series(data_dir) for sample in windows_of(bars)]
+    return forecasts_of(bars_with_inputs(data_dir), layers)
+
+
+def forecasts_of(
+    bars: pd.DataFrame,
+    layers: list[tuple[str, dict]],
+    names: Sequence[str] = INPUTS,
+    length: int = 24,
+) -> pd.Series:
+    """The same for any bars in time order, indexed by row_id."""
+    samples = [one for _, own in bars.groupby(SERIES) for one in windows_of(own, names, length)]
     ids, windows, closes = map(np.array, zip(*samples))
     forecasts = pd.Series(closes * (1 + network_outputs(layers, windows) / 100), ids)
-    return forecasts.reindex(bars_with_inputs(data_dir).index).sort_index()
+    return forecasts.reindex(bars.index).sort_index()
 
 
 def _lstm(t: dict, x: np.ndarray) -> np.ndarray:

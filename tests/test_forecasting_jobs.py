@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import INPUTS, SERIES, bars_with_inputs, each_series, windows_of
@@ -16,6 +17,7 @@ from wickline.models.training import training_set
 from wickline.operators.sequences import split_in_time
 from wickline.plans import forecasting
 from wickline.plans.inputs import model_bars
+from wickline.session import materialize
 
 pytestmark = pytest.mark.jobs(
     "lstm_training",
@@ -99,7 +101,7 @@ def test_written_forecaster_reproduces_the_forecasts(runs):
     found = runs.frame("forecaster_fit_score", "row_id")
     weights = runs.stored("forecaster_fit_score", "network_weights")
     assert weights.notes["inputs"] == INPUTS
-    layers = brute_force.network_layers(weights.read().toArrow().to_pylist(), "compact")
+    layers = brute_force.network_layers(weights.read().toArrow().to_pylist(), "enhanced")
     available = bars_with_inputs(runs.data_dir).oi_available == 1
     expected = brute_force.network_forecasts(runs.data_dir, layers).where(available)
     np.testing.assert_allclose(found.forecast, expected, rtol=1e-10)
@@ -120,7 +122,7 @@ def test_training_keeps_the_best_epoch_in_the_stored_layout(runs, name):
     epochs = runs.frame("lstm_training", ["network", "epoch"]).loc[name]
     (kept,) = epochs.index[epochs.kept]
     assert kept == epochs.validation_loss.idxmin()
-    assert len(epochs) <= kept + RECIPES[name].patience
+    assert len(epochs) == min(kept + RECIPES[name].patience, RECIPES[name].epochs)
 
     splits = stated(runs.data_dir, "chronological_split").to_pandas()
     late = set(splits.row_id[splits.split == "validation"])
@@ -144,21 +146,58 @@ def test_losing_the_cached_samples_does_not_change_the_weights(spark, odd_dir):
     assert not np.array_equal(first.weights, reseeded.weights)
 
 
+def test_every_epoch_and_the_scaler_use_all_training_samples(spark, odd_dir):
+    bars, timeline = model_bars(spark, odd_dir)
+    samples, design, _ = linear_samples(str(odd_dir))
+    frozen = replace(RECIPES["compact"], epochs=2, learning_rate=0, batch_size=32, local_steps=8)
+    bars = bars.withColumn("split", F.lit("train"))
+    with training_set(bars, timeline, INPUTS, n_shards=3) as data:
+        network, epochs = data.train(frozen)
+    assert len(samples) > 2 * 3 * frozen.batch_size * frozen.local_steps
+    assert [epoch.n_samples for epoch in epochs] == [len(samples)] * 2
+
+    places = design[:, 1:].reshape(-1, len(INPUTS))
+    mean, scale = places.mean(axis=0), places.std(axis=0)
+    for _ in range(3):
+        clipped = places.clip(mean - 4 * scale, mean + 4 * scale)
+        mean, scale = clipped.mean(axis=0), clipped.std(axis=0)
+    np.testing.assert_allclose(list(data.scaling.tensors.values()), [mean, scale], rtol=1e-9)
+
+    layers = brute_force.network_layers(network.to_rows("frozen"), "frozen")
+    outputs = brute_force.network_outputs(layers, places.reshape(len(samples), 24, -1))
+    scored_loss = np.mean((outputs - samples.close_pct_change) ** 2)
+    assert epochs[0].training_loss == pytest.approx(scored_loss, rel=1e-6)
+
+
+def assert_calls_unseen_moves(scored, data_dir):
+    previous = bars_with_inputs(data_dir).groupby(SERIES).close.shift()
+    bars = scored.set_index("row_id").assign(previous=previous)
+    late = bars[bars.forecast.notna()].query("split == 'validation' and bar_interval == '1h'")
+    moved = late[late.close != late.previous]
+    assert len(moved) >= 2000
+    right = np.sign(moved.forecast - moved.previous) == np.sign(moved.close - moved.previous)
+    assert right.mean() > 0.53
+    error, naive = ((moved[name] / moved.close - 1).abs() for name in ("forecast", "previous"))
+    assert error.median() <= 1.05 * naive.median()
+
+
 def test_forecaster_calls_moves_it_has_not_seen_and_is_repeatable(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
     first, second = (
-        forecasting.forecaster_fit_score(session, data_dir).toPandas().set_index("row_id")
+        forecasting.forecaster_fit_score(session, data_dir).orderBy("row_id").toPandas()
         for session in (spark, other)
     )
-    assert first.forecast.sort_index().equals(second.forecast.sort_index())
+    assert first.forecast.equals(second.forecast)
+    assert_calls_unseen_moves(first, data_dir)
 
-    bars = first.assign(previous=bars_with_inputs(data_dir).groupby(SERIES).close.shift())
-    late = bars.query("split == 'validation' and scored and bar_interval == '1h'")
-    moved = late[late.close != late.previous]
-    assert len(moved) >= 2000
-    right = np.sign(moved.forecast - moved.previous) == np.sign(moved.close - moved.previous)
-    assert right.mean() > 0.53
-    error, naive = ((moved[name] / moved.close - 1).abs() for name in ("forecast", "previous"))
-    assert error.median() <= 1.05 * naive.median()
+
+@pytest.mark.parametrize("n_shards", [1, 12])
+def test_the_number_of_shards_does_not_decide_the_quality(spark, data_root, n_shards):
+    data_dir = str(data_root / "sf0.01")
+    bars, timeline = model_bars(spark, data_dir)
+    bars = materialize(split_in_time(bars, timeline))
+    with training_set(bars, timeline, INPUTS, n_shards=n_shards) as data:
+        network, _ = data.train(RECIPES["compact"])
+    assert_calls_unseen_moves(add_forecasts(bars, timeline, INPUTS, network).toPandas(), data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Hmm
 from wickline.models import training
-from wickline.models.baum_welch import BaumWelch
+from wickline.models.baum_welch import BaumWelch, Progress
 from wickline.models.layers import Mode, dropout
 from wickline.models.linear import Products
 from wickline.models.markov import GaussianHmm, walk_back
@@ -39,7 +39,7 @@ def test_likelihood_and_best_path_agree_with_trying_every_path(seed, k, n):
     scores = start[paths[:, 0]] + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     scores += emitted[np.arange(n), paths].sum(axis=1)
 
-    assert walk_back(hmm.best_choices(rows), k)[:-1] == paths[scores.argmax()].tolist()
+    assert walk_back(hmm.best_choices(rows), k)[:-1].tolist() == paths[scores.argmax()].tolist()
     assert hmm.expected_counts(rows)[0] == pytest.approx(np.logaddexp.reduce(scores), rel=1e-10)
 
 
@@ -55,11 +55,33 @@ def test_counts_of_linked_blocks_add_up_to_those_of_the_whole(seed, cuts):
     assert log_likelihood == pytest.approx(whole[0], rel=1e-12)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 7, 64, 101])
+def test_composed_choices_give_the_paths_of_a_row_by_row_walk(n_rows):
+    choices = np.random.default_rng(n_rows).integers(0, 3, (n_rows, 4))
+    expected = [np.arange(4)]
+    for options in choices[::-1]:
+        expected.insert(0, options[expected[0]])
+    assert np.array_equal(walk_back(choices, np.arange(4)), expected)
+
+
+def test_a_fit_on_blocks_that_stores_its_progress_equals_the_fit_on_the_whole():
+    rows = np.random.default_rng(0).standard_t(3, (600, 2))
+    blocks, fitting = np.split(rows, [7, 200, 450]), BaumWelch(max_iterations=15, tolerance=0)
+    progress, n_counted = fitting.begin(2), 0
+    while not progress.done:
+        n_counted += not progress.is_clustering
+        edges, _ = progress.asked.link(np.array(list(map(progress.asked.transfer, blocks))))
+        stored = fitting.advance(progress, sum(map(progress.statistics, blocks, edges))).to_vector()
+        progress = Progress.from_vector(stored, 3, 2)
+    assert n_counted == 1 + 15
+    np.testing.assert_allclose(progress.asked.vector, fitting.fit_block(rows).hmm.vector, atol=1e-8)
+
+
 def test_lower_states_win_among_equally_likely_paths():
     twins = GaussianHmm(np.full(2, 0.5), np.full((2, 2), 0.5), np.zeros((2, 1)), np.ones((2, 1, 1)))
     restless = replace(twins, transitions=np.array([[0.25, 0.75], [0.75, 0.25]]))
-    assert walk_back(twins.best_choices(np.ones((4, 1))), 2)[:-1] == [0, 0, 0, 0]
-    assert walk_back(restless.best_choices(np.ones((4, 1))), 2)[:-1] == [1, 0, 1, 0]
+    assert walk_back(twins.best_choices(np.ones((4, 1))), 2)[:-1].tolist() == [0, 0, 0, 0]
+    assert walk_back(restless.best_choices(np.ones((4, 1))), 2)[:-1].tolist() == [1, 0, 1, 0]
 
 
 def test_planted_regimes_are_recovered_and_numbered_by_their_mean():

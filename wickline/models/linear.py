@@ -16,10 +16,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wickline.models.forecasting import SPLIT_FOLD, Samples, gather_windows, pack_samples
-from wickline.models.shards import deal, shard_count
+from wickline.models.shards import total_in_place
 from wickline.operators.sequences import WINDOW_BARS
 from wickline.operators.timeline import Timeline
 
+# Sixty years of weeks. Each fold sends the driver one matrix.
+_MOST_FOLDS = 3_200
+
 
 @dataclass(frozen=True)
 class LinearForecaster:
@@ -82,8 +85,7 @@ def products_by_fold(
         return sums
 
     strips = pack_samples(df, timeline, inputs, fold, length=length)
-    n_shards = shard_count(timeline.n_rows, least_rows=40_000, usual_rows=4_000_000)
-    totals = deal(strips, timeline.block_keys, n_shards, "strip").total(multiply)
+    totals = total_in_place(strips, multiply, _MOST_FOLDS)
     return {label: Products(sums.reshape(isqrt(len(sums)), -1)) for label, sums in totals.items()}
 
 

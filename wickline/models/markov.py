@@ -50,15 +50,6 @@ class GaussianHmm:
         moves = self.transitions[np.ix_(order, order)]
         return GaussianHmm(self.start[order], moves, self.means[order], self.covariances[order])
 
-    def forgetful(self) -> GaussianHmm:
-        """The model with no start or move ruled out, as a starting point on more data.
-
-        Baum-Welch never revives a probability that a smaller sample has driven to zero.
-        """
-        evenly = np.full(self.n_states, 1 / self.n_states)
-        moves = 0.999 * self.transitions + 0.001 * evenly
-        return GaussianHmm(evenly, moves, self.means, self.covariances)
-
     def transfer(self, rows: np.ndarray) -> np.ndarray:
         """A block's density by entering and following state: K*K values, then their log scale."""
         emissions, shift = self._log_emissions(rows)
@@ -118,19 +109,27 @@ class GaussianHmm:
             return np.where(np.eye(self.n_states), 0.0, -np.inf).ravel()
         return self._best_chain(self._log_emissions(rows)[0]).total.ravel()
 
-    def best_entries(self, transfers: np.ndarray) -> np.ndarray:
+    def best_entries(self, transfers: np.ndarray, entry: np.ndarray | None = None) -> np.ndarray:
         """From the `best_transfer` of all blocks of a series: the scores on entering each."""
-        return Chain(self._as_chain(transfers), max_sum).before(np.log(self._opening)).T
+        first = np.log(self._opening) if entry is None else entry
+        return Chain(self._as_chain(transfers), max_sum).before(first).T
 
-    def best_choices(self, rows: np.ndarray, entry: np.ndarray | None = None) -> list[list[int]]:
-        """Each row's best state given the state that follows it, or given K if none does."""
+    def best_scores(self, rows: np.ndarray, entry: np.ndarray | None = None) -> np.ndarray:
+        """The scores (K, n) of the best paths that end in each state at each row."""
         if not len(rows):
-            return []
+            return np.empty((self.n_states, 0))
         emissions, _ = self._log_emissions(rows)
         first = np.log(self._opening) if entry is None else entry
-        scores = self._best_chain(emissions).before(first) + emissions
+        return self._best_chain(emissions).before(first) + emissions
+
+    def entry_after(self, scores: np.ndarray) -> np.ndarray:
+        """The scores on entering the row that follows one with these `best_scores`."""
+        return (np.asarray(scores)[:, None] + np.log(self._moves)).max(axis=0)
+
+    def best_choices(self, rows: np.ndarray, entry: np.ndarray | None = None) -> np.ndarray:
+        """Each row's best state given the state that follows it, or given K if none does."""
         onward = np.column_stack([np.log(self._moves), np.zeros(self.n_states)])
-        return (scores[:, :, None] + onward[:, None]).argmax(axis=0).tolist()
+        return (self.best_scores(rows, entry)[:, :, None] + onward[:, None]).argmax(axis=0)
 
     @cached_property
     def _opening(self) -> np.ndarray:
@@ -164,9 +163,20 @@ class GaussianHmm:
         return matrices.T.reshape(self.n_states, self.n_states, -1)
 
 
-def walk_back(choices: list[list[int]], following: int) -> list[int]:
-    """Follow `choices` from the end. Returns each row's state and, last, `following` itself."""
-    path = [following]
-    for options in reversed(choices):
-        path.append(options[path[-1]])
-    return path[::-1]
+def walk_back(choices: np.ndarray, following: int | np.ndarray) -> np.ndarray:
+    """Follow `choices` from the end. Returns each row's state and, last, `following` itself.
+
+    Several following states give one path per column. The choices of two rows compose into one, so
+    the walk halves its rows again and again rather than visiting each.
+    """
+    n, following = len(choices), np.asarray(following)
+    path = np.empty((n + 1, following.size), np.int64)
+    path[n] = following
+    if n % 2:
+        n -= 1
+        path[n] = choices[n, path[n + 1]]
+    if n:
+        earlier, later = choices[:n:2], choices[1:n:2]
+        path[: n + 1 : 2] = walk_back(np.take_along_axis(earlier, later, 1), path[n])
+        path[1:n:2] = np.take_along_axis(later, path[2 : n + 1 : 2], 1)
+    return path.reshape(-1, *following.shape)

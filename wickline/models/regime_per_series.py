@@ -1,32 +1,32 @@
 """Fitting a separate regime model to every series.
 
-A series that is a single block is fitted inside one task, without any further Spark job. The series
-that are cut are fitted together, one job per iteration, with their models held in a DataFrame.
+A series that is a single block makes all its passes inside one task. The series that are cut make
+the same passes together, one job each, with their progress held in a DataFrame. A series gets the
+same model either way, up to rounding.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.models.baum_welch import BaumWelch
+from wickline.models.baum_welch import BaumWelch, Progress
 from wickline.models.markov import GaussianHmm
 from wickline.models.regime_fitting import pack_blocks, unpack
 from wickline.models.regime_model import HMM_SCHEMA, hmm_row
 from wickline.operators.blockwise import Block, across_blocks, extend_blocks, reduce_blocks
-from wickline.operators.cleaning import first_per_key
 from wickline.operators.cuts import BLOCK, IS_CUT
 from wickline.operators.timeline import Timeline
 from wickline.session import materialize
 
 _FIT = f"{HMM_SCHEMA}, log_likelihood double, iterations int"
-_PROGRESS = "parameters array<double>, log_likelihood double, iterations int, done boolean"
-_COUNTED = f"{_PROGRESS}, n_rows int, counts array<double>, transfer array<double>"
-_UPDATED = f"{_PROGRESS}, edges array<double>"
+_STATE = "progress binary, needs_edges boolean, done boolean"
 
 
 def fit_regime_models(
@@ -52,96 +52,90 @@ def fit_regime_models(
 
 
 def _fit_cut_series(packed: DataFrame, timeline: Timeline, steps: _Steps) -> DataFrame:
-    """Start from a fit to each series' largest block, then iterate over all its blocks.
+    """Make passes until every series is done. A finished series takes no part in later ones."""
+    keys, blocks = list(timeline.block_keys), across_blocks(timeline)
+    packed = packed.repartition(*keys).persist()
 
-    A block's counts use the edges found in the previous iteration, so that one pass gives both the
-    counts and the next edges. The fixed point, and the log-likelihood, are those of the exact fit.
-    """
-    keys, series, blocks = timeline.keys, Timeline(timeline.keys, ()), across_blocks(timeline)
-    each_block = Timeline(timeline.block_keys, (), timeline.n_rows)
-    largest = first_per_key(packed, keys, [F.desc("n_rows"), BLOCK])
-    progress = timeline.per_block(reduce_blocks(largest, series, steps.start, _PROGRESS))
-    packed = packed.repartition(*timeline.block_keys).persist()
+    def per_block(state: DataFrame, function: Callable[..., np.ndarray]) -> DataFrame:
+        known = [name for name in ("progress", "edges") if name in state.columns]
+        value = _row_by_row(function)(F.struct("observations", *known)).alias("value")
+        return packed.join(state.hint("shuffle_hash"), keys).select(*keys, "progress", value)
+
+    first = steps.state(steps.settings.begin(steps.n_inputs), 1)
+    state = packed.select(*keys, *(F.lit(value).alias(name) for name, (value,) in first.items()))
     try:
-        while True:
-            counts = reduce_blocks(packed, each_block, steps.count, _COUNTED, progress)
-            updated = extend_blocks(counts, blocks, steps.update, _UPDATED)
-            progress = materialize(updated.drop("n_rows", "counts", "transfer"))
-            if progress.where("not done").isEmpty():
+        finished = [(state := materialize(state)).where("done")]
+        while kinds := set(map(tuple, state.select("done", "needs_edges").distinct().collect())):
+            if (True, False) in kinds:
+                finished.append(state.where("done"))
+            if kinds == {(True, False)}:
                 break
+            state = state.where("not done")
+            if (False, True) in kinds:
+                transfers = per_block(state, steps.transfer)
+                state = extend_blocks(transfers, blocks, steps.link, "edges array<double>")
+            totals = per_block(state.drop("value"), steps.count)
+            advanced = extend_blocks(totals, blocks, steps.advance, _STATE, drop=["value"])
+            state = materialize(advanced)
     finally:
         packed.unpersist()
-    return reduce_blocks(first_per_key(progress, keys, [BLOCK]), series, steps.finish, _FIT)
+    return reduce_blocks(reduce(DataFrame.unionByName, finished), blocks, steps.finish, _FIT)
+
+
+def _row_by_row(function: Callable[..., np.ndarray]) -> Callable:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([function(**row.as_py()) for row in batch], pa.list_(pa.float64()))
+
+    return F.arrow_udf(apply, "array<double>")
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What the tasks do. Each step takes a block of packed rows or of per-block results."""
+    """What the tasks do, with one packed block or with the per-block results of one series."""
 
     settings: BaumWelch
     n_inputs: int
 
     def fit_whole(self, packed: Block) -> dict[str, list]:
         """The whole fit of a series that is one block."""
-        hmm, history = self.settings.fit_block(self._rows(packed))
-        return _result(hmm, history[-1], len(history) - 1)
-
-    def start(self, packed: Block) -> dict[str, list]:
-        """A first model for a cut series, which uses up to half of the iterations."""
-        brief = replace(self.settings, max_iterations=self.settings.max_iterations // 2)
-        hmm, history = brief.fit_block(self._rows(packed))
-        return _progress(hmm.forgetful(), -np.inf, len(history) - 1, done=False)
-
-    def count(self, packed: Block) -> dict[str, list]:
-        """One block's transfer matrix and, once it knows its edges, its expected counts."""
-        known, rows = packed.context, self._rows(packed)
-        hmm, busy = self._hmm(known["parameters"]), not known["done"]
-        counts = hmm.expected_counts(rows, known["edges"]) if busy and "edges" in known else []
-        return {
-            **_progress(hmm, known["log_likelihood"], known["iterations"], known["done"]),
-            "n_rows": [len(rows)],
-            "counts": [counts],
-            "transfer": [hmm.transfer(rows) if busy else []],
-        }
+        return _result(*self.settings.fit_block(unpack(packed["observations"][0], self.n_inputs)))
 
-    def update(self, blocks: Block) -> dict[str, list]:
-        """One series' next model and its blocks' next edges, unless the fit has ended."""
-        known, n_blocks = blocks.rows.slice(0, 1).to_pylist()[0], blocks.rows.num_rows
-        hmm, iterations = self._hmm(known["parameters"]), known["iterations"]
-        edges, score, done = [None] * n_blocks, known["log_likelihood"], known["done"]
-        if not done:
-            linked, reached = hmm.link(blocks.matrix("transfer"))
-            edges = linked.tolist()
-            if known["counts"]:
-                gain, score = reached - score, reached
-                done = self.settings.is_done(iterations, gain, blocks["n_rows"].sum())
-            if known["counts"] and not done:
-                hmm = self.settings.reestimate(hmm, blocks.matrix("counts").sum(axis=0))
-                iterations += 1
-        shared = _progress(hmm, score, iterations, done)
-        return {name: values * n_blocks for name, values in shared.items()} | {"edges": edges}
-
-    def finish(self, progress: Block) -> dict[str, list]:
-        """The result of a cut series' fit."""
-        known = progress.rows.to_pylist()[0]
-        return _result(self._hmm(known["parameters"]), known["log_likelihood"], known["iterations"])
+    def transfer(self, observations: bytes, progress: bytes) -> np.ndarray:
+        """What the other blocks need to know about this one."""
+        return self._progress(progress).asked.transfer(unpack(observations, self.n_inputs))
+
+    def link(self, blocks: Block) -> dict[str, list]:
+        """The edges of all blocks of a series."""
+        hmm = self._progress(blocks["progress"][0]).asked
+        return {"edges": hmm.link(blocks.matrix("value"))[0].tolist()}
+
+    def count(self, observations: bytes, progress: bytes, edges: list | None = None) -> np.ndarray:
+        """One block's share of a pass."""
+        return self._progress(progress).statistics(unpack(observations, self.n_inputs), edges)
 
-    def _rows(self, packed: Block) -> np.ndarray:
-        return unpack(packed["observations"][0], self.n_inputs)
+    def advance(self, blocks: Block) -> dict[str, list]:
+        """A series' progress after a pass, once for each of its blocks."""
+        progress, totals = self._progress(blocks["progress"][0]), blocks.matrix("value").sum(axis=0)
+        return self.state(self.settings.advance(progress, totals), blocks.rows.num_rows)
 
-    def _hmm(self, parameters: Sequence[float]) -> GaussianHmm:
-        return GaussianHmm.from_vector(parameters, self.settings.n_states, self.n_inputs)
+    def finish(self, blocks: Block) -> dict[str, list]:
+        """The result of a cut series' fit."""
+        progress = self._progress(blocks["progress"][0])
+        return _result(progress.asked, progress.history)
 
+    def state(self, progress: Progress, n_blocks: int) -> dict[str, list]:
+        """The columns of `_STATE` for so many blocks."""
+        return {
+            "progress": [progress.to_vector().tobytes()] * n_blocks,
+            "needs_edges": [not (progress.is_clustering or progress.done)] * n_blocks,
+            "done": [progress.done] * n_blocks,
+        }
 
-def _progress(hmm: GaussianHmm, score: float, iterations: int, done: bool) -> dict[str, list]:
-    return {
-        "parameters": [hmm.vector],
-        "log_likelihood": [score],
-        "iterations": [iterations],
-        "done": [bool(done)],
-    }
+    def _progress(self, stored: bytes) -> Progress:
+        return Progress.from_vector(np.frombuffer(stored), self.settings.n_states, self.n_inputs)
 
 
-def _result(hmm: GaussianHmm, score: float, iterations: int) -> dict[str, list]:
-    row = hmm_row(hmm.ranked_by(0)) | {"log_likelihood": score, "iterations": iterations}
-    return {name: [value] for name, value in row.items()}
+def _result(hmm: GaussianHmm, history: Sequence[float]) -> dict[str, list]:
+    fitted = {"log_likelihood": history[-1], "iterations": len(history) - 1}
+    return {name: [value] for name, value in (hmm_row(hmm.ranked_by(0)) | fitted).items()}

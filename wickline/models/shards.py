@@ -10,11 +10,13 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -44,24 +46,31 @@ class Shards:
         """The same shards with only the rows that meet an SQL condition."""
         return Shards(self.rows.where(condition), self.count)
 
+    def part(self, number: int, n_parts: int) -> Shards:
+        """One of `n_parts` disjoint ranges of `draw`. Each is a stretch of every sorted shard."""
+        low, high = (2**64 * edge // n_parts - 2**63 for edge in (number, number + 1))
+        return Shards(self.rows.where(F.col("draw").between(low, high - 1)), self.count)
+
+    def with_column(self, name: str, values: DataFrame) -> Shards:
+        """Add a small column that `values` holds by `shard` and `draw`. Only the values move."""
+        by_draw = F.map_from_entries(F.collect_list(F.struct("draw", name))).alias(name)
+        per_shard = values.repartitionById(self.count, "shard").groupBy("shard").agg(by_draw)
+        joined = self.rows.join(per_shard.hint("shuffle_hash"), "shard", "left")
+        rows = joined.withColumn(name, F.try_element_at(name, "draw"))
+        return Shards(rows.sortWithinPartitions("shard", "draw"), self.count)
+
     def total(self, function: ShardFunction) -> dict[int, np.ndarray]:
         """Run `function` on every shard and add up its vectors by key, in a tree."""
 
         def run(batches):
             rows = (row for batch in batches for row in batch.to_pylist())
-            first = next(rows, None)
-            if first is not None:
-                for key, vector in function(first["shard"], chain([first], rows)).items():
-                    yield _partial(key, first["shard"], vector).to_batches()[0]
-
-        def add(table):
-            rows = table.to_pylist()
-            return _partial(rows[0]["key"], rows[0]["group"], _ordered_sum(rows))
+            for shard, own in groupby(rows, itemgetter("shard")):
+                for key, vector in function(shard, own).items():
+                    yield _partial(key, shard, vector).to_batches()[0]
 
         partials, remaining = self.rows.mapInArrow(run, _PARTIAL), self.count
         while remaining > _MOST_COLLECTED:
-            grouped = partials.withColumn("group", F.expr(f"int(shard div {_FAN_IN})"))
-            partials = grouped.groupBy("key", "group").applyInArrow(add, _PARTIAL)
+            partials = _added(partials, f"int(shard div {_FAN_IN})")
             remaining = math.ceil(remaining / _FAN_IN)
         by_key: dict[int, list[Row]] = {}
         for row in partials.collect():
@@ -69,6 +78,36 @@ class Shards:
         return {key: _ordered_sum(rows) for key, rows in sorted(by_key.items())}
 
 
+def total_in_place(df: DataFrame, function: ShardFunction, most_keys: int) -> dict[int, np.ndarray]:
+    """Like `Shards.total` for a single pass, with the partitions as they are for shards.
+
+    One vector per key reaches the driver. Raises ValueError if there are more than `most_keys`.
+    """
+
+    def run(batches):
+        shard = TaskContext.get().partitionId()
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for key, vector in function(shard, rows).items():
+            yield _partial(key, shard, vector).to_batches()[0]
+
+    partials = _added(df.mapInArrow(run, _PARTIAL), f"int(shard div {_FAN_IN**2 // 4})")
+    totals = _added(partials, "0").limit(most_keys + 1).collect()
+    if len(totals) > most_keys:
+        raise ValueError(f"Cannot collect the sums of more than {most_keys} keys")
+    return {row["key"]: np.frombuffer(row["vector"]) for row in totals}
+
+
+def _added(partials: DataFrame, group: str) -> DataFrame:
+    """Sum the vectors of each key within groups of shards, which become the new shards."""
+
+    def add(table):
+        rows = table.to_pylist()
+        return _partial(rows[0]["key"], rows[0]["group"], _ordered_sum(rows))
+
+    grouped = partials.withColumn("group", F.expr(group)).groupBy("key", "group")
+    return grouped.applyInArrow(add, _PARTIAL)
+
+
 def deal(df: DataFrame, keys: Sequence[str], count: int, number: str | None = None) -> Shards:
     """Deal rows out to `count` shards, and give each a pseudo-random `draw` to be sorted by.
 
@@ -92,13 +131,6 @@ def cached(shards: Shards) -> Iterator[Shards]:
         shards.rows.unpersist()
 
 
-def draw_rows(df: DataFrame, wanted: int, among: int) -> list[Row]:
-    """Up to `wanted` rows with the lowest `draw`, out of about `among`, to start a fit from."""
-    share = min(1.0, 4 * wanted / max(among, 1))
-    likely = df.where(f"draw <= {int((2 * share - 1) * (2**63 - 1024))}L")
-    return likely.orderBy("draw").limit(wanted).collect()
-
-
 def _partial(key: int, shard: int, vector: np.ndarray) -> pa.Table:
     return pa.table(
         {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,14 @@ class Block:
 BlockFunction = Callable[[Block], Mapping[str, Sequence]]
 
 
+class Extension(NamedTuple):
+    """Columns that are yet to be added to the blocks, as the arguments of `extend_blocks`."""
+
+    function: BlockFunction
+    schema: str
+    context: DataFrame | None
+
+
 def extend_blocks(
     df: DataFrame,
     timeline: Timeline,

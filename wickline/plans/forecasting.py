@@ -31,7 +31,11 @@ from wickline.sources.tables import CANDLE_ID, RUN, candle_bars, read_table, run
 
 log = logging.getLogger(__name__)
 
-_LOSSES = "network string, epoch int, training_loss double, validation_loss double, kept boolean"
+# Volatility is a multiple of the band width, so it would only tie with that.
+CANDIDATES = tuple(name for name in output_names(CANDLE_FEATURES) if "_volatility_" not in name)
+
+_LOSSES = """network string, epoch int, n_samples long, training_loss double,
+    validation_loss double, kept boolean"""
 _LINEAR_MODEL = "inputs array<string>, window_bars int, intercept double, weights array<double>"
 _LINEAR_ERRORS = "split string, n_samples long, mse double, naive_mse double"
 _WEEKS = "week_start long, n_train long, n_test long, mse double, naive_mse double"
@@ -77,9 +81,7 @@ def select_k_best(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         return add_indicators(led, blocks, CANDLE_FEATURES)
 
     features = timeline.rolling(bars, with_target, before=lookback(CANDLE_FEATURES), after=1)
-    # Volatility is a multiple of the band width, so it would only tie with that.
-    candidates = [name for name in output_names(CANDLE_FEATURES) if "_volatility_" not in name]
-    return best_features(features, timeline, candidates, "target", k)
+    return best_features(features, timeline.keys, CANDIDATES, "target", k)
 
 
 def forecaster_linear(
@@ -133,24 +135,29 @@ def forecaster_fit_score(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = 0,
-    recipe: str = "compact",
+    recipe: str = "enhanced",
+    epochs: int = 0,
+    window_bars: int = WINDOW_BARS,
 ) -> DataFrame:
     """Train a recurrent forecaster with early stopping, and score the bars with open interest.
 
     Writes `network_weights`, whose first layer is the scaler and whose notes list the inputs, and
     the losses per epoch to `training_log`. The forecasts come from the weights as written.
+    `epochs` overrides the recipe's limit.
     """
     bars, timeline = model_bars(spark, data_dir, flag_open_interest=True)
     bars = materialize(bars)
-    samples = _split_samples(bars.where("oi_available = 1"), timeline)
+    samples = _split_samples(bars.where("oi_available = 1"), timeline, window_bars)
     others = bars.where("oi_available = 0")
     bars = samples.select(*bars.columns, "split").unionByName(others, allowMissingColumns=True)
     bars = materialize(bars)
-    with training_set(bars.where("oi_available = 1"), timeline, INPUTS) as data:
-        trained = {recipe: data.train(recipe_named(recipe), seed)}
-    weights, _ = store_networks(Outputs(spark, output_dir, "forecaster_fit_score"), trained, INPUTS)
+    with training_set(bars.where("oi_available = 1"), timeline, INPUTS, length=window_bars) as data:
+        trained = {recipe: data.train(recipe_named(recipe, epochs), seed)}
+    outputs = Outputs(spark, output_dir, "forecaster_fit_score")
+    weights, _ = store_networks(outputs, trained, INPUTS, window_bars)
     network = load_network(weights, recipe, len(INPUTS))
-    return add_forecasts(bars, timeline, INPUTS, network, "oi_available = 1").selectExpr(
+    scored = add_forecasts(bars, timeline, INPUTS, network, "oi_available = 1", length=window_bars)
+    return scored.selectExpr(
         *CANDLE_ID, "close", "split", "forecast is not null as scored", "forecast"
     )
 
@@ -161,16 +168,20 @@ def lstm_training(
     output_dir: str | None = None,
     seed: int = 0,
     recipes: Sequence[str] = ("basic", "enhanced"),
+    epochs: int = 0,
+    window_bars: int = WINDOW_BARS,
 ) -> DataFrame:
     """Train the basic and the stacked network on the samples of all series, and list their losses.
 
     Writes `network_weights`, in the layout that the scoring jobs read, and `training_log`, in
-    which `kept` marks the epoch that the weights come from.
+    which `kept` marks the epoch that the weights come from. `epochs` overrides the recipes' limits.
     """
     bars, timeline = _available_bars(spark, data_dir)
-    with training_set(timeline.pinned(_split_samples(bars, timeline)), timeline, INPUTS) as data:
-        trained = {name: data.train(recipe_named(name), seed) for name in recipes}
-    _, losses = store_networks(Outputs(spark, output_dir, "lstm_training"), trained, INPUTS)
+    samples = materialize(_split_samples(bars, timeline, window_bars))
+    with training_set(samples, timeline, INPUTS, length=window_bars) as data:
+        trained = {name: data.train(recipe_named(name, epochs), seed) for name in recipes}
+    outputs = Outputs(spark, output_dir, "lstm_training")
+    _, losses = store_networks(outputs, trained, INPUTS, window_bars)
     return losses
 
 
@@ -224,14 +235,18 @@ def score_stored_network(
 
 
 def store_networks(
-    outputs: Outputs, trained: Mapping[str, tuple[Network, list[Epoch]]], inputs: Sequence[str]
+    outputs: Outputs,
+    trained: Mapping[str, tuple[Network, list[Epoch]]],
+    inputs: Sequence[str],
+    window_bars: int = WINDOW_BARS,
+    target: str = "close",
 ) -> tuple[DataFrame, DataFrame]:
     """Write trained networks to `network_weights` and their losses to `training_log`."""
     tensors, epochs = [], []
     for name, (network, history) in trained.items():
         tensors += network.to_rows(name)
         epochs += [{"network": name, **epoch._asdict()} for epoch in history]
-    notes = {"inputs": list(inputs), "window_bars": WINDOW_BARS}
+    notes = {"inputs": list(inputs), "window_bars": window_bars, "target": target}
     weights = small_table(outputs.spark, tensors, WEIGHTS_SCHEMA)
     losses = small_table(outputs.spark, epochs, _LOSSES)
     return outputs.write("network_weights", weights, notes), outputs.write("training_log", losses)
@@ -243,8 +258,8 @@ def _available_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Time
     return timeline.pinned(bars.where("oi_available = 1")), timeline
 
 
-def _split_samples(bars: DataFrame, timeline: Timeline) -> DataFrame:
-    marked = sequences.mark_windows(bars, timeline, INPUTS)
+def _split_samples(bars: DataFrame, timeline: Timeline, length: int = WINDOW_BARS) -> DataFrame:
+    marked = sequences.mark_windows(bars, timeline, INPUTS, length)
     return sequences.split_in_time(marked, timeline, "has_window")
 
 

@@ -52,8 +52,9 @@ def regime_table(
     output_dir: str | None = None,
     seed: int = 0,
     least_bars: int = 100,
+    n_states: int = 3,
 ) -> DataFrame:
-    """Learn three regimes for each series, and label its bars with regime, duration and type.
+    """Learn the regimes of each series, and label its bars with regime, duration and type.
 
     Series with fewer than `least_bars` usable bars get no model. Writes `series_models` (scaler
     and parameters), `regime_summary` and `regime_bars`.
@@ -64,7 +65,7 @@ def regime_table(
     scalers = materialize(fit_scaler(bars, SERIES, INPUTS))
     if scalers.isEmpty():
         raise NoUsableRows(INPUTS)
-    settings = BaumWelch(seed=seed, tolerance_per_row=1e-5)
+    settings = BaumWelch(n_states=n_states, seed=seed)
     long_enough = scalers.where(F.col("n_rows") >= least_bars)
     models = fit_regime_models(bars, timeline, INPUTS, long_enough, settings)
     models = outputs.write("series_models", models)
@@ -184,15 +185,18 @@ def stored_regime_model(spark: SparkSession, data_dir: str, name: str) -> Regime
 
 
 def store_regime_model(
-    outputs: Outputs, name: str, model: RegimeModel, history: Sequence[float]
+    outputs: Outputs,
+    name: str,
+    model: RegimeModel,
+    history: Sequence[float],
+    inputs: Sequence[str] = INPUTS,
 ) -> DataFrame:
-    """Write a model to `regime_models` and its log-likelihoods to `regime_fit_log`."""
+    """Write a model to `regime_models`, noting its inputs, and its progress to `regime_fit_log`."""
     progress = [{"iteration": n, "log_likelihood": value} for n, value in enumerate(history)]
-    stored, _ = outputs.write_all(
-        regime_models=small_table(outputs.spark, [model.to_row(name)], MODEL_SCHEMA),
-        regime_fit_log=small_table(outputs.spark, progress, "iteration int, log_likelihood double"),
-    )
-    return stored
+    log = small_table(outputs.spark, progress, "iteration int, log_likelihood double")
+    outputs.write("regime_fit_log", log)
+    stored = small_table(outputs.spark, [model.to_row(name)], MODEL_SCHEMA)
+    return outputs.write("regime_models", stored, {"inputs": list(inputs)})
 
 
 def _list_parameters(model: DataFrame) -> DataFrame:
