@@ -40,6 +40,11 @@ FULL_STRENGTH_EDGE = 5.0
 RISING_STATE, FALLING_STATE = 1, 2
 
 
+def falling_state(n_states: int) -> int:
+    """The state with the lowest mean return in a fitted model of so many states."""
+    return FALLING_STATE if n_states > FALLING_STATE else 0
+
+
 def regime_type() -> Column:
     """Bull or bear if `mean_return` outweighs `volatility` in that direction, else choppy."""
     return F.expr(
@@ -82,9 +87,9 @@ def gated_position(
     threshold: float | str = 0.0,
     regime: str = "regime_pred",
     long_state: int = RISING_STATE,
-    short_state: int = FALLING_STATE,
+    short_state: int | str = FALLING_STATE,
 ) -> Column:
-    """1 or -1 where `value` exceeds `threshold` (a number or a column) and the regime agrees."""
+    """1 or -1 where `value` exceeds `threshold` and the regime agrees. A string names a column."""
     value, regime = quoted(value), quoted(regime)
     limit = quoted(threshold) if isinstance(threshold, str) else f"({threshold}d)"
     return F.expr(

@@ -23,14 +23,17 @@ def add_adaptive_signals(
     summary: DataFrame,
     by_type: Mapping[str, Thresholds] = REGIME_THRESHOLDS,
     fallback: Thresholds = FIXED_THRESHOLDS,
+    target: str = "close",
 ) -> DataFrame:
     """Add `regime_type`, `edge`, `signal` and `signal_strength`.
 
     The thresholds follow the type that the regime `summary` gives the bar's `regime_pred`. A state
-    without a type stays flat, and a series without any typed state uses `fallback`.
+    without a type stays flat, and a series without any typed state uses `fallback`. `target` is the
+    column that was forecast.
     """
     typed = add_regime_type(bars, timeline, summary, regime="regime_pred")
-    return _add_signals(typed, trading.adaptive_signal(by_type, fallback)).drop("has_regimes")
+    signal = trading.adaptive_signal(by_type, fallback)
+    return _add_signals(typed, signal, target).drop("has_regimes")
 
 
 def add_positions(signals: DataFrame) -> DataFrame:
@@ -38,6 +41,6 @@ def add_positions(signals: DataFrame) -> DataFrame:
     return signals.withColumn("position", trading.gated_position())
 
 
-def _add_signals(bars: DataFrame, signal: Column) -> DataFrame:
-    with_edge = bars.withColumn("edge", trading.forecast_edge())
+def _add_signals(bars: DataFrame, signal: Column, target: str = "close") -> DataFrame:
+    with_edge = bars.withColumn("edge", trading.forecast_edge(price=target))
     return with_edge.withColumns({"signal": signal, "signal_strength": trading.signal_strength()})
