@@ -10,6 +10,8 @@ from wickline.__main__ import main
 from wickline.catalog import jobs
 from wickline.operators.scaling import NoUsableRows
 from wickline.session import fresh_folder, shared_folder
+from wickline.sources.files import Folder
+from wickline.sources.scratch import Scratch
 
 
 def with_candles(odd_dir, folder, change):
@@ -38,6 +40,15 @@ def test_outputs_default_to_the_folder_that_the_session_names(spark):
     assert fresh_folder(spark, "job") != fresh_folder(spark, "job")
 
 
+def test_scratch_tables_and_their_setting_end_with_their_block(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with Scratch(session, "test") as scratch:
+        kept = scratch.keep(session.range(5).distinct())
+        files = [Folder(session, path) for path in kept.inputFiles()]
+        assert kept.count() == 5 and session.conf.get(setting, None) is None
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_stream_does_not_mistake_a_missing_table_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="feed_messages"):
         jobs()["stream_bars"](spark, tmp_path)
@@ -61,7 +72,8 @@ def test_a_source_without_start_time_is_named(spark, odd_dir, tmp_path, name):
 
 @pytest.mark.parametrize(
     "name",
-    "standardize_inputs regime_table regime_model_fit forecaster_linear lstm_training".split(),
+    "standardize_inputs regime_table regime_model_fit forecaster_linear lstm_training"
+    " strategy_research_run sentiment_forecast strategy_tuning".split(),
 )
 def test_fitting_to_series_that_never_warm_up_fails_clearly(spark, odd_dir, tmp_path, name):
     with pytest.raises(NoUsableRows):

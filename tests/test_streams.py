@@ -4,12 +4,15 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_same_rows, stated
+from tests.brute_force import INPUTS, SERIES, Hmm, each_series, network_forecasts, network_layers
+from tests.comparison import assert_same_rows, query, rows_by_file, stated
 from tests.stops import stopping_before
 from wickline.catalog import jobs
 from wickline.session import PERIOD_HOURS
@@ -81,6 +84,51 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(resumed, odd_dir, name)
     assert_same_rows(results[name].result().toArrow(), stated(str(odd_dir), name))
 
 
+def test_live_signals_are_those_of_the_bars_in_time_order(cutting_spark, odd, tmp_path):
+    inbox, outputs, heard = (tmp_path / name for name in ("inbox", "outputs", "heard"))
+    streamed = shutil.ignore_patterns(*(f"{name}.*" for name in ARRIVAL))
+    shutil.copytree(odd.data_dir, inbox, ignore=streamed)
+    land(Path(odd.data_dir), inbox, [0, 1])
+    jobs()["stream_signals"](cutting_spark, inbox, outputs)
+    land(Path(odd.data_dir), inbox, [2, 3])
+    with stopping_before((outputs / "live_signals", 2)), pytest.raises(StreamingQueryException):
+        jobs()["stream_signals"](cutting_spark, inbox, outputs)
+    found = jobs()["stream_signals"](cutting_spark, inbox, outputs).toPandas()
+
+    live = stated(odd.data_dir, "stream_bars").to_pandas().rename_axis("row_id").reset_index()
+    shutil.copytree(inbox, heard, ignore=shutil.ignore_patterns("candles.*"))
+    live.to_parquet(heard / "candles.parquet")
+    assert len(found) == len(live)
+    found = live[["row_id", *SERIES, "start_time"]].merge(found).set_index("row_id")
+    layers = network_layers(query(heard, "SELECT * FROM network_weights").to_pylist(), "basic")
+    np.testing.assert_allclose(found.forecast, network_forecasts(heard, layers), rtol=1e-10)
+    model = Hmm.stored(heard)["three_state"]
+    for _, bars in each_series(heard):
+        own = found.loc[bars.index]
+        assert own.regime_pred.tolist() == model.path_ends(bars[INPUTS].fillna(0).to_numpy())
+        assert own.is_current.tolist() == [False] * (len(bars) - 1) + [True]
+
+    types = odd.frame("ensemble_signals")[[*SERIES, "regime_pred", "regime_type"]].drop_duplicates()
+    typed = found.merge(types, on=[*SERIES, "regime_pred"], suffixes=("", "_of_history"))
+    assert typed.regime_type.count() and typed.regime_type.equals(typed.regime_type_of_history)
+    edge = 100 * (typed.forecast / typed.close - 1)
+    long = typed.regime_type.map({"bull": 0.5, "bear": 1.0, "choppy": 0.8})
+    short = typed.regime_type.map({"bull": -0.7, "bear": -0.4, "choppy": -0.8})
+    assert typed.signal.tolist() == ((edge > long).astype(int) - (edge < short)).tolist()
+    assert found.position.equals(found.signal.where(found.regime_pred == found.signal % 3, 0))
+
+
+def test_a_stream_of_many_batches_writes_only_what_it_merges(spark, odd_dir, tmp_path):
+    shutil.copyfile(odd_dir / "candles.parquet", tmp_path / "candles.parquet")
+    messages = spark.read.parquet(f"{odd_dir}/feed_messages.parquet")
+    messages.repartitionByRange(8, "message_id").write.parquet(f"{tmp_path}/feed_messages.parquet")
+    result = jobs()["stream_candle_upsert"](spark, tmp_path, tmp_path / "out", Pace(1)).toArrow()
+    assert_same_rows(result, stated(str(odd_dir), "stream_candle_upsert"))
+    n_history = stated(str(odd_dir), "candle_upsert").num_rows
+    n_merged = result["origin"].to_pylist().count("feed")
+    assert sum(rows_by_file(tmp_path / "out").values()) - n_history <= 2 * n_merged
+
+
 def test_each_bad_delivery_is_set_aside_once(resumed, spark):
     _, outputs = resumed
     rejected = StoredTable(spark, outputs / "rejected_live_deliveries").read().toPandas()

@@ -138,7 +138,13 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar the sentiment of its symbol's nearest hour with posts."""
     bars = complete_candles(read_time_series(spark, data_dir, "candles")).select(*CANDLE_ID)
-    hours = hourly_sentiment(distinct_posts(read_table(spark, data_dir, "sentiment_posts")))
+    return with_nearest_sentiment(bars, data_dir)
+
+
+def with_nearest_sentiment(bars: DataFrame, data_dir: str) -> DataFrame:
+    """Add the `hourly_sentiment` of the symbol's nearest hour with posts, and its time."""
+    posts = read_table(bars.sparkSession, data_dir, "sentiment_posts")
+    hours = hourly_sentiment(distinct_posts(posts))
     timed = hours.withColumnRenamed("hour_start", "start_time").withColumn("row_id", F.lit(0))
     joined = asof_join(bars, {"hour": materialize(timed)}, SYMBOL)
     return joined.withColumnRenamed("start_time_hour", "sentiment_time").drop("row_id_hour")
