@@ -48,3 +48,13 @@ def test_signals_need_no_shuffle_and_read_only_their_columns(spark, odd_dir, cap
     plan = plan_of(spark, odd_dir, "fixed_signals", capsys)
     assert count("Exchange", plan) == 0
     assert "regime" not in plan
+
+
+def test_selecting_features_needs_no_python(spark, odd_dir, capsys):
+    plan = plan_of(spark, odd_dir, "select_k_best", capsys)
+    assert count("Exchange", plan) == 1 and not re.search("Python|InArrow|InPandas", plan)
+
+
+def test_the_preview_reads_only_its_symbols_from_the_other_sources(spark, odd_dir, capsys):
+    pushed = re.findall(r"PushedFilters: .*", plan_of(spark, odd_dir, "merged_preview", capsys))
+    assert len(pushed) == 4 and all(re.search(r"(In|EqualTo)\(symbol", one) for one in pushed)
