@@ -31,8 +31,9 @@ from wickline.operators.lookup import look_up
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE = 0
 _LEAST_PAGES_FOR_WORDING = 4
-# The share of a slot's prose that makes a slot within it the article, if its tag says so or not.
-_TAGGED_SHARE, _UNTAGGED_SHARE = 0.25, 0.8
+# The share of a slot's prose that makes a slot within it the article: with a telling tag or a
+# headline, and with neither.
+_MARKED_SHARE, _UNMARKED_SHARE = 0.3, 0.65
 
 
 class Token(NamedTuple):
@@ -216,16 +217,22 @@ def _article_slot(known: dict[int, Token], prose: Counter[int]) -> int:
     chosen = known[_PAGE]
     for tag in ("main", "article"):
         for slot in (slot for slot in slots if slot.tag == tag and slot.prose):
-            if slot.n_headlines or prose[slot.token] >= _TAGGED_SHARE * prose[chosen.token]:
+            if slot.n_headlines or prose[slot.token] >= _MARKED_SHARE * prose[chosen.token]:
                 chosen = slot
                 break
-    heaviest_child = {slot.parent: slot for slot in reversed(slots)}
-    while chosen.tag != "article" and (inner := heaviest_child.get(chosen.token)):
-        has_most = prose[inner.token] >= _UNTAGGED_SHARE * prose[chosen.token] > 0
-        loses_headline = 2 * inner.n_headlines < chosen.n_headlines and chosen.token != _PAGE
-        if not has_most or loses_headline:
-            break
-        chosen = inner
+    children = defaultdict(list)
+    for slot in slots:
+        children[slot.parent].append(slot)
+
+    def holds_article(inner: Token) -> bool:
+        share = prose[inner.token] / max(prose[chosen.token], 1)
+        if 2 * inner.n_headlines > inner.n_pages:
+            return share >= _MARKED_SHARE
+        loses_headline = 2 * chosen.n_headlines > chosen.n_pages and chosen.token != _PAGE
+        return share >= _UNMARKED_SHARE and not loses_headline
+
+    while chosen.tag != "article" and any(map(holds_article, children[chosen.token])):
+        chosen = next(filter(holds_article, children[chosen.token]))
     return chosen.token
 
 
