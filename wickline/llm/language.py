@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.tasks import row_function
@@ -15,7 +15,9 @@ from wickline.llm.words import bare_words
 
 UNDETERMINED = "und"
 
-_MOST_MODEL_BYTES = 2**28
+_MOST_SAMPLE_CHARS = 2**28
+# So many times the wanted documents are drawn, as some are copies or have no letter.
+_SPARE = 3
 # Zstandard stores a block that hardly shrinks as it is, which would make all short texts tie.
 _PADDING = bytes(64)
 # Within a long text the encoder soon learns from the text itself, and only the opening would count.
@@ -29,31 +31,32 @@ def learn_dictionaries(
     """One raw-content dictionary for each value of `lang`, the most frequent language first.
 
     A dictionary is a bounded sample: one excerpt of `excerpt_chars`, from a hashed offset, of each
-    of `n_excerpts` documents, drawn by a hash of the excerpt so that copies count once. Rows with a
+    of `n_excerpts` documents, drawn by a hash of the text so that copies count once. Rows with a
     null `lang`, or without a letter in their text, are ignored. Raises ValueError if there are so
     many languages that the dictionaries could not be sent to the executors.
     """
     known = docs.selectExpr("string(lang) as lang", "string(text) as text").dropna(subset="lang")
-    most_languages = _MOST_MODEL_BYTES // (n_excerpts * excerpt_chars)
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in counts.limit(most_languages + 1).collect()]
-    if len(languages) > most_languages:
+    most_languages = _MOST_SAMPLE_CHARS // (_SPARE * n_excerpts * excerpt_chars)
+    by_frequency = known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    counts = dict(by_frequency.limit(most_languages + 1).collect())
+    if len(counts) > most_languages:
         raise ValueError(f"More than {most_languages} languages; take fewer or shorter excerpts")
+    if not counts:
+        return {}
 
     n_offsets = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.hash("text"), n_offsets) + 1, excerpt_chars)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
+    n_documents = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
     drawn = (
-        known.where(F.col("text").rlike(r"\p{L}"))
-        .select("lang", excerpt.alias("excerpt"))
+        known.withColumn("draw", F.pmod(F.xxhash64("text"), n_documents[F.col("lang")]))
+        .where((F.col("draw") < _SPARE * n_excerpts) & F.col("text").rlike(r"\p{L}"))
+        .select("draw", excerpt, "lang")
         .distinct()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= n_excerpts)
     )
     excerpts = defaultdict(list)
-    for row in sorted(drawn.collect(), key=lambda row: row.rank):
-        excerpts[row.lang].append(_normalized(row.excerpt))
-    return {lang: b"".join(excerpts[lang]) for lang in languages if lang in excerpts}
+    for _, text, lang in sorted(drawn.collect()):
+        excerpts[lang].append(_normalized(text))
+    return {lang: b"".join(excerpts[lang][:n_excerpts]) for lang in counts if lang in excerpts}
 
 
 def identify_language(
