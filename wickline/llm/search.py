@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.kd_tree import NO_SCORE, KDTree
 from wickline.session import materialize
+from wickline.sources.scratch import Scratch
 
 _MATCHES = "query_id long, vec_id long, score long"
 
@@ -33,13 +37,15 @@ def top_inner_products(
     k: int,
     shard_values: int = 2**20,
     block_queries: int = 8192,
+    blocks_at_once: int = 2,
 ) -> DataFrame:
     """Each query's `k` best matches (all, if fewer): `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables hold `vec_id` and an integer array `vector`. A query does not match its own id, and
     ties go to the smaller `vec_id`. Vectors are dealt by id into shards of about `shard_values`
     components, and queries into blocks. A block first searches one shard. Its k-th scores there
-    travel with it to the other shards, which skip every box that cannot reach them.
+    travel with it to the other shards, which skip every box that cannot reach them. The shards are
+    shuffled once per block, so `blocks_at_once` bounds the disk in use.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros, and a score beyond 64 bits saturates. A repeated candidate row takes one rank per copy; a
@@ -56,26 +62,43 @@ def top_inner_products(
 
     vectors = vectors.withColumn("shard", _dealt(n_shards))
     queries = queries.withColumn("block", _dealt(n_blocks))
+    with Scratch(vectors.sparkSession, "search") as scratch:
+        waves = batched(range(n_blocks), blocks_at_once)
+        found = [_wave(vectors, queries, blocks, n_shards, k, scratch) for blocks in waves]
+        return materialize(reduce(DataFrame.union, found))
+
+
+def _wave(
+    vectors: DataFrame,
+    queries: DataFrame,
+    blocks: Sequence[int],
+    n_shards: int,
+    k: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The ranked matches of the queries in these blocks."""
+    queries = queries.where(F.col("block").isin(*blocks))
+    tiled = vectors.withColumn("block", F.explode(F.lit(list(blocks))))
     home = F.col("block") % n_shards
     is_home = F.col("shard") == home
-    tiled = vectors.withColumn("block", _each(n_blocks))
 
     at_home = queries.withColumns({"shard": home, "floor": F.lit(NO_SCORE)})
     matches = _searched(tiled.where(is_home), at_home, k)
     if n_shards > 1:
-        matches = materialize(matches)
+        matches = scratch.keep(matches)
         floors = matches.groupBy(F.col("query_id").alias("vec_id")).agg(
             F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
         away = (
             queries.join(floors, "vec_id", "left")
             .withColumn("floor", F.nvl("floor", F.lit(NO_SCORE)))
-            .withColumn("shard", _each(n_shards))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         )
         matches = matches.union(_searched(tiled.where(~is_home), away.where(~is_home), k))
 
     rank = "row_number() over (partition by query_id order by score desc, vec_id) as rank"
-    return matches.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.selectExpr("query_id", rank, "vec_id", "score")
+    return scratch.keep(ranked.where(F.col("rank") <= k))
 
 
 def _complete(rows: DataFrame) -> DataFrame:
@@ -87,10 +110,6 @@ def _dealt(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
 
 
-def _each(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
-
-
 def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty(0, np.int64)] * 3
