@@ -77,7 +77,13 @@ def learn_lexicon(
         weights = _chosen_terms(sample, _candidates(words, odds), odds)
         exceptions = (*base.exceptions, *_harmless_words(words, list(weights), odds))
         extended = replace(base, weights={**base.weights, **weights}, exceptions=exceptions)
-        return _calibrated(extended, sample)
+        return _calibrated(extended, sample, _drawn_shares(labels, per_label))
+
+
+def _drawn_shares(labels: DataFrame, per_label: int) -> np.ndarray:
+    """The shares of the clean and of the toxic documents that the sample has room for."""
+    counts = labels.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    return per_label / np.maximum(list(counts), per_label)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -191,11 +197,15 @@ def _harmless_words(words: DataFrame, terms: Sequence[str], odds: float) -> list
     return [row.term for row in commonest.collect()]
 
 
-def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
-    """Fit the curve by logistic regression, pulled towards its present shape where data is thin."""
+def _calibrated(lexicon: Lexicon, sample: DataFrame, drawn_shares: np.ndarray) -> Lexicon:
+    """Fit the curve by logistic regression, pulled towards its present shape where data is thin.
+
+    The labels are weighted back to their true proportion, which the bound on the sample shifts.
+    """
     weighed = row_function(lexicon.weigher, "evidence double, n_hits long")("folded")
     points = Counter(map(tuple, sample.select(weighed["evidence"], "toxic").collect()))
     evidence, toxic, counts = np.array([(*point, n) for point, n in sorted(points.items())]).T
+    counts *= (drawn_shares.max() / drawn_shares)[toxic.astype(int)]
     inputs = np.column_stack([np.ones_like(evidence), evidence])
     prior, firmness = np.array([lexicon.bias, lexicon.slope]), np.array([1 / 2.0**2, 1 / 30.0**2])
 
