@@ -47,14 +47,16 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str] = TIME_ORDER,
         row_weight: int = 1,
+        sizes: DataFrame | None = None,
     ) -> Timeline:
         """Count the rows per series, and choose cuts if one exceeds `spark.wickline.blockRows`.
 
         `row_weight` divides that limit, for rows that are unusually wide or costly. It holds for
-        a table of any size.
+        a table of any size. A caller that has counted each series passes those `sizes`, as `_rows`.
         """
         keys, order = tuple(keys), tuple(order)
-        sizes = df.groupBy(*keys).agg(F.expr("count(*) as _rows"))
+        if sizes is None:
+            sizes = df.groupBy(*keys).agg(F.expr("count(*) as _rows"))
         n_rows, longest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").collect()[0]
         limit = setting(df.sparkSession, BLOCK_ROWS) // row_weight
         if longest <= limit:
