@@ -181,13 +181,19 @@ def assert_calls_unseen_moves(scored, data_dir):
     assert error.median() <= 1.05 * naive.median()
 
 
-def test_forecaster_calls_moves_it_has_not_seen_and_is_repeatable(spark, data_root):
+def test_the_default_forecaster_calls_moves_it_has_not_seen(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    scored = forecasting.forecaster_fit_score(spark, data_dir)
+    assert_calls_unseen_moves(scored.toPandas(), data_dir)
+
+
+def test_the_compact_forecaster_does_so_too_and_is_repeatable(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
     first, second = (
-        forecasting.forecaster_fit_score(session, data_dir).orderBy("row_id").toPandas()
-        for session in (spark, other)
+        forecasting.forecaster_fit_score(one, data_dir, recipe="compact").sort("row_id").toPandas()
+        for one in (spark, other)
     )
     assert first.forecast.equals(second.forecast)
     assert_calls_unseen_moves(first, data_dir)
