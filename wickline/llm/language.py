@@ -105,11 +105,11 @@ def _normalized(text: str) -> bytes:
 
 def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=20,
         hash_log=17,
         chain_log=17,
-        search_log=3,
+        search_log=4,
         min_match=4,
         write_content_size=False,
     )
