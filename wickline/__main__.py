@@ -9,17 +9,22 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from wickline.catalog import Job, jobs
 from wickline.session import build_session
 from wickline.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    known: Mapping[str, Job] | None = None,
+    program: str = "python -m wickline",
+) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, master, n_shown = jobs()[options.pop("job")], options.pop("master"), options.pop("show")
+    known = known or jobs()
+    options = vars(_parser(known, program).parse_args(arguments))
+    job, master, n_shown = known[options.pop("job")], options.pop("master"), options.pop("show")
     result_dir = options.pop("result_dir")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "files_per_batch" in options:
@@ -35,10 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(n_shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m wickline", description=__doc__.splitlines()[0])
+def _parser(known: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in known.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

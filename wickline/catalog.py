@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,16 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if getattr(member, "__module__", None) == entry.name and _is_job(member):
-                    found[name] = member
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    found = {name: member for name, member in vars(module).items() if _is_job(member)}
+    return {name: job for name, job in found.items() if job.__module__ == module.__name__}
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

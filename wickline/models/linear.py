@@ -20,7 +20,7 @@ from wickline.models.shards import total_in_place
 from wickline.operators.sequences import WINDOW_BARS
 from wickline.operators.timeline import Timeline
 
-# Sixty years of weeks. Each fold sends the driver one matrix.
+# Sixty years of weeks. One matrix is collected for each fold.
 _MOST_FOLDS = 3_200
 
 

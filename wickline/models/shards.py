@@ -81,7 +81,7 @@ class Shards:
 def total_in_place(df: DataFrame, function: ShardFunction, most_keys: int) -> dict[int, np.ndarray]:
     """Like `Shards.total` for a single pass, with the partitions as they are for shards.
 
-    One vector per key reaches the driver. Raises ValueError if there are more than `most_keys`.
+    One vector per key is collected. Raises ValueError if there are more than `most_keys`.
     """
 
     def run(batches):

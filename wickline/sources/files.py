@@ -20,6 +20,10 @@ class Folder:
         """Whether anything lies at the folder's path."""
         return self._fs.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path is that of a single file."""
+        return self._fs.getFileStatus(self._root).isFile()
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._root).getLength() if self.exists() else 0

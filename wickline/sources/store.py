@@ -108,7 +108,10 @@ class StoredTable:
         return {int(part): names for part, names in self._state["folders"].items()}
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the result."""
+        """The current rows. Later writes do not change the result.
+
+        While a stream keeps writing the table, the result stays readable for 32 more commits.
+        """
         names = self._names(self.folders)
         return self._unhidden(self._scan(names), names)
 

@@ -9,6 +9,7 @@ from wickline.operators.asof import flag_coverage
 from wickline.operators.cleaning import complete_rows, last_per_key, require_columns
 from wickline.operators.timeline import Timeline
 from wickline.session import with_defaults
+from wickline.sources.files import Folder
 
 OHLC = ("open", "high", "low", "close")
 OHLCV = (*OHLC, "volume")
@@ -24,6 +25,8 @@ FORECAST_ID = ("row_id", "run_id", "start_time")
 # Of two copies of a bar, the later in this order is the current one.
 FETCH_ORDER = ("fetched_at", "row_id")
 
+_ROW_GROUP_MEGABYTES = 128
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies: a Parquet file, or a folder of them."""
@@ -35,6 +38,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_defaults(spark).read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, for work that costs far more than reading it.
+
+    One task reads a whole row group, so a table that is one small file is dealt to all cores first.
+    """
+    rows, place = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name))
+    megabytes = place.size() >> 20 if place.exists() and place.is_file() else 0
+    n_tasks = min(megabytes, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks) if 1 < megabytes <= _ROW_GROUP_MEGABYTES else rows
+
+
 def read_time_series(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table that must have a `start_time`."""
     return require_columns(read_table(spark, data_dir, name), "start_time", what=f"Table {name}")
