@@ -18,7 +18,7 @@ from wickline.llm.near_duplicates import Similarity, drop_near_duplicates
 from wickline.llm.sharding import assign_shards, write_shards
 from wickline.llm.toxicity import drop_toxic
 from wickline.session import build_session, fresh_folder
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_spread, read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage's result is written to a folder of its name and read back from there. The folders lie
     in `output_dir`, or else in a new folder under `spark.checkpoint.dir`.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     folder = output_dir or fresh_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
