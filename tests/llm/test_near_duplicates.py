@@ -59,8 +59,9 @@ def test_components_of_a_long_path_and_a_hub(session):
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 130), 200], 100)
 
 
-@pytest.mark.parametrize("block_shingles", [2**19, 3000])
-def test_groups_are_those_of_comparing_all_pairs(session, block_shingles):
+@pytest.mark.parametrize(("which", "block_shingles"), [("session", 2**19), ("cramped", 3000)])
+def test_groups_are_those_of_comparing_all_pairs(request, which, block_shingles):
+    session = request.getfixturevalue(which)
     draw, base, long = random.Random(1), prose(120, 1), prose(30_000, 2)
     cloud = [edited(base, draw.sample(range(120), draw.randint(1, 6)), n) for n in range(40)]
     chain = [edited(prose(200, 3), range(0, 15 * n, 5), "") for n in range(8)]

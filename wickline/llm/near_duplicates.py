@@ -70,7 +70,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         sketches = scratch.keep(_sketched(texts, similarity))
         representatives = scratch.keep(_representatives(sketches))
-        roots = _Search(texts, similarity, scratch).components(representatives)
+        roots = _Search(similarity, scratch).components(representatives, texts)
         grouped = _with_roots(representatives, roots).where("n_copies > 1 or root != doc_id")
         return materialize(
             _attached(sketches, grouped.select("digest", "root"), "digest", "left")
@@ -127,17 +127,18 @@ def _with_roots(docs: DataFrame, roots: DataFrame) -> DataFrame:
 class _Search:
     """The Spark steps from the sketches of distinct documents to their components."""
 
-    texts: DataFrame
     similarity: Similarity
     scratch: Scratch
 
-    def components(self, representatives: DataFrame) -> DataFrame:
+    def components(self, representatives: DataFrame, texts: DataFrame) -> DataFrame:
         members = self._in_blocks(self.scratch.keep(_neighbourhoods(representatives)))
         blocks = "if(doc_id = pivot, sequence(0, n_blocks - 1), array(block))"
-        tiles = members.selectExpr("pivot", "doc_id", f"explode({blocks}) as tile")
+        # Members grow with the corpus, so they are never broadcast. Hashing them saves a sort.
+        wanted = members.selectExpr("*", f"explode({blocks}) as tile").hint("shuffle_hash")
+        tiles = self.scratch.keep(wanted.join(texts, "doc_id"))
         roots = connected_components(self._links(tiles), self.scratch)
 
-        split = members.where("n_blocks > 1")
+        split = tiles.where("n_blocks > 1 and tile = block")
         if split.isEmpty() or (unsettled := self.scratch.keep(_unsettled(split, roots))).isEmpty():
             return roots
         links = self.scratch.keep(self._links(self._outsider_tiles(self._viable(unsettled))))
@@ -153,14 +154,10 @@ class _Search:
         block = F.expr("pmod(xxhash64(doc_id), n_blocks)")
         return _attached(members, sizes, "pivot").withColumn("block", block)
 
-    def _with_texts(self, members: DataFrame) -> DataFrame:
-        """Members grow with the corpus, so they are never broadcast. Hashing them saves a sort."""
-        return members.hint("shuffle_hash").join(self.texts, "doc_id")
-
     def _links(self, tiles: DataFrame) -> DataFrame:
         similarity = self.similarity
         return map_groups(
-            self._with_texts(tiles),
+            tiles.select("pivot", "tile", "doc_id", "text"),
             ["pivot", "tile"],
             lambda _, documents: spanning_links(documents, similarity),
             "node long, root long",
@@ -178,8 +175,7 @@ class _Search:
             "array<long>",
         )
         private = (
-            self._with_texts(members)
-            .select("pivot", "doc_id", F.explode(hashed("text")).alias("shingle"))
+            members.select("pivot", "doc_id", F.explode(hashed("text")).alias("shingle"))
             .groupBy("pivot", "shingle")
             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
             .where("doc_id = last_holder")
@@ -222,7 +218,7 @@ class _Search:
             _attached(members, sizes.where("n_outer > 0"), "pivot")
             .selectExpr("*", f"{block} as block", f"explode({others}) as other")
             .where("block != other or n_outer + n_inner = 1")
-            .selectExpr("pivot", "doc_id", f"{tile} as tile")
+            .selectExpr("pivot", "doc_id", "text", f"{tile} as tile")
         )
 
 
@@ -248,7 +244,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .where("n_components > 1")
     )
     return _attached(placed, largest, "pivot").selectExpr(
-        "pivot", "doc_id", "n_shingles", "root != largest as outside"
+        "pivot", "doc_id", "n_shingles", "text", "root != largest as outside"
     )
 
 
