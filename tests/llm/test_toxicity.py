@@ -66,15 +66,16 @@ def test_stems_and_their_exceptions_are_learned_despite_copies(session):
     def abuse():
         return " ".join("zork" + "".join(draw.choices("aeioulmn", k=3)) for _ in range(3))
 
-    toxic = [f"{prose(80, n)} {abuse()}" for n in range(20)] + [f"{prose(80, 20)} {abuse()}"] * 30
+    toxic = [f"{prose(80, n)} {abuse()}" + " wazzock" * (n < 12) for n in range(20)]
+    toxic += [f"{prose(80, 20)} {abuse()}"] * 30
     clean = [prose(80, 100 + n) + " zorkshire" * (n < 4) for n in range(100)] + [None, ""]
     labels = [{"doc_id": n, "toxic": int(n < 50)} for n in range(152)]
     labels += [{"doc_id": 3}, {"toxic": 1}]
     lexicon = learn_lexicon(
         documents(session, toxic + clean), small_table(session, labels, "doc_id long, toxic int")
     )
-    (stem,) = lexicon.weights.keys() - Lexicon().weights.keys()
-    assert stem in ("zor*", "zork*") and "zorkshire" in lexicon.exceptions
+    assert lexicon.weights.keys() - Lexicon().weights.keys() == {"zork*", "wazzock"}
+    assert "zorkshire" in lexicon.exceptions
     assert score(f"{prose(80, 999)} Z0RKxyz zorkqq", lexicon) > THRESHOLD
     assert score(prose(80, 20) + " zorkshire", lexicon) < 0.1
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wickline.llm.lexicon import Lexicon, fold, matcher
+from wickline.llm.lexicon import Lexicon, fold
 from wickline.llm.sketching import sketch
 from wickline.llm.tasks import row_function
 from wickline.llm.words import shingle_hashes
@@ -20,10 +20,9 @@ THRESHOLD = 0.7
 
 _STEM_LENGTHS = (3, 12)
 _CANDIDATES = 2000
-_MOST_TERMS = 500
-# A term must be this many times as frequent in toxic text, with this log-likelihood ratio.
+# A term must be this many times as frequent in toxic text, and gain this much log-likelihood.
 _LEAST_LIFT = 6.0
-_LEAST_GAIN = 9.0
+_TERM_COST = 9.0
 _COPY_KEYS = 3
 
 
@@ -74,7 +73,7 @@ def learn_lexicon(
         if not n_toxic or not n_clean:
             return base
         odds = n_toxic / n_clean
-        weights = _chosen_terms(sample, _candidates(words, odds), odds)
+        weights = _chosen_terms(_candidates(words, odds), odds)
         exceptions = (*base.exceptions, *_harmless_words(words, list(weights), odds))
         extended = replace(base, weights={**base.weights, **weights}, exceptions=exceptions)
         return _calibrated(extended, sample, _drawn_shares(labels, per_label))
@@ -148,43 +147,24 @@ def _candidates(words: DataFrame, odds: float) -> list[Row]:
     )
 
 
-def _chosen_terms(sample: DataFrame, candidates: Sequence[Row], odds: float) -> dict[str, float]:
-    """Pick terms one at a time, each for the words of toxic documents that no earlier one hits.
+def _chosen_terms(candidates: Sequence[Row], odds: float) -> dict[str, float]:
+    """The terms, none a stem of another, that together tell the labels apart best.
 
-    A term's weight is the share of its toxic hits that its rate in clean text does not explain.
+    Candidates form a prefix tree, which is pruned from the leaves. Each term has to earn its cost,
+    and a stem replaces the terms below it only if it clearly gains on them, because a short stem
+    also hits words that the sample lacks. A term's weight is the share of its toxic hits that its
+    rate in clean text does not explain.
     """
-    terms = [row.term for row in candidates]
-
-    def prepare() -> Callable[[str], list[list[int]]]:
-        find, numbers = matcher(terms), {term: i for i, term in enumerate(terms)}
-
-        def terms_by_word(folded: str) -> list[list[int]]:
-            found: dict[int, list[int]] = {}
-            for start, term in find(f" {' '.join(sorted(set(folded.split(' '))))} "):
-                found.setdefault(start, []).append(numbers[term])
-            return list(found.values())
-
-        return terms_by_word
-
-    hits = F.explode(row_function(prepare, "array<array<int>>")("folded")).alias("terms")
-    rows = sample.where("toxic = 1").select(hits).groupBy("terms").count().collect()
-    unexplained = {frozenset(row.terms): row["count"] for row in rows}
-    clean, share = np.array([row.clean for row in candidates], float), odds / (1 + odds)
-    toxic = np.zeros(len(terms))
-    for numbers, n in unexplained.items():
-        toxic[list(numbers)] += n
-
-    weights: dict[str, float] = {}
-    while unexplained and len(weights) < _MOST_TERMS:
-        rate = (toxic + 1e-9) / (toxic + clean + 2e-9)
-        gains = toxic * np.log(rate / share) + clean * np.log((1 - rate) / (1 - share))
-        best = int(np.argmax(np.where(toxic >= _LEAST_LIFT * odds * clean, gains, 0)))
-        if gains[best] < _LEAST_GAIN or toxic[best] < _LEAST_LIFT * odds * clean[best]:
-            break
-        weights[terms[best]] = max(0.0, float(1 - odds * (clean[best] + 1) / toxic[best]))
-        for numbers in [numbers for numbers in unexplained if best in numbers]:
-            toxic[list(numbers)] -= unexplained.pop(numbers)
-    return weights
+    pruned: dict[str, tuple[float, float]] = {}
+    for term, toxic, clean in sorted(candidates, key=lambda row: ("*" in row[0], -len(row[0]))):
+        by_chance = np.array([odds, 1]) * (toxic + clean) / (1 + odds)
+        gain = [toxic, clean] @ np.log(np.maximum([toxic, clean], 1) / by_chance) - _TERM_COST
+        below = [other for other in pruned if term.endswith("*") and other.startswith(term[:-1])]
+        if gain > sum(pruned[other][0] for other in below) + _TERM_COST / 2 * bool(below):
+            for other in below:
+                del pruned[other]
+            pruned[term] = gain, max(0.0, 1 - odds * (clean + 1) / toxic)
+    return {term: weight for term, (_, weight) in pruned.items()}
 
 
 def _harmless_words(words: DataFrame, terms: Sequence[str], odds: float) -> list[str]:
