@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.session import small_table
 
@@ -45,6 +46,11 @@ def documents(
     return small_table(spark, rows, schema).repartition(2)
 
 
+def corrupted(rows: DataFrame, column: str = "text") -> DataFrame:
+    """The rows with a byte that is not UTF-8 for every '~', to imitate a damaged crawl."""
+    return rows.withColumn(column, F.expr(f"replace({column}, '~', string(x'FF'))"))
+
+
 def same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> bool:
     """Whether both have the same rows equally often."""
     return Counter(map(tuple, found)) == Counter(map(tuple, expected))

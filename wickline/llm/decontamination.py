@@ -22,7 +22,7 @@ from wickline.llm.words import bare_words, window_hashes, word_hashes
 from wickline.session import materialize
 from wickline.sources.scratch import Scratch
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _SPANS = "array<struct<start: int, end: int>>"
 _OVERLAP = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
 _PARCELS = 4096
@@ -73,18 +73,19 @@ def cut_overlap(
     """All documents, with each run of hit words cut out of `text`. Other columns stay as they are.
 
     Runs are judged on the input; the words that a cut brings together are not looked at again.
+    Every other byte stays, valid UTF-8 or not, and a null text stays null.
     """
 
-    def cut(text: str | None, starts: list[int], ends: list[int]) -> str | None:
+    def cut(text: bytes | None, starts: list[int], ends: list[int]) -> bytes | None:
         if not starts:
             return text
         words = [word.span() for word in _WORD.finditer(text)]
         spans = ((words[start][0], words[end - 1][1]) for start, end in zip(starts, ends))
-        return "".join(text[start:end] for start, end in uncovered(spans, len(text)))
+        return b"".join(text[start:end] for start, end in uncovered(spans, len(text)))
 
     edges = ("overlap.spans.start", "overlap.spans.end")
-    text = row_function(lambda: cut, "string")("row.text", *edges)
-    return unwrapped(_judged(docs, benchmark, rule), text=text)
+    kept = row_function(lambda: cut, "binary")(F.col("row.text").cast("binary"), *edges)
+    return unwrapped(_judged(docs, benchmark, rule), text=kept.cast("string"))
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:

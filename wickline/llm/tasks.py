@@ -23,6 +23,11 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text that Python can decode: bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def row_function(prepare: Callable[[], Callable[..., Any]], kind: str) -> Callable[..., Column]:
     """A column function. Each task calls `prepare` once, and its result on each row's values."""
     spark_type = DataType.fromDDL(kind)
