@@ -10,13 +10,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.tasks import row_function
+from wickline.llm.tasks import row_function, valid_text
 from wickline.llm.words import bare_words
 
 UNDETERMINED = "und"
 
-_MOST_SAMPLE_CHARS = 2**28
-# So many times the wanted documents are drawn, as some are copies or have no letter.
+_MOST_SAMPLE_CHARS = 2**27
+# So many times the wanted texts are drawn, as their number is an estimate and the draw is random.
 _SPARE = 3
 # Zstandard stores a block that hardly shrinks as it is, which would make all short texts tie.
 _PADDING = bytes(64)
@@ -31,14 +31,19 @@ def learn_dictionaries(
     """One raw-content dictionary for each value of `lang`, the most frequent language first.
 
     A dictionary is a bounded sample: one excerpt of `excerpt_chars`, from a hashed offset, of each
-    of `n_excerpts` documents, drawn by a hash of the text so that copies count once. Rows with a
-    null `lang`, or without a letter in their text, are ignored. Raises ValueError if there are so
-    many languages that the dictionaries could not be sent to the executors.
+    of at most `n_excerpts` distinct texts. Copies of a text, however many, do not change it. Rows
+    with a null `lang`, or without a letter in their text, are ignored. Raises ValueError if there
+    are so many languages that the dictionaries could not be sent to the executors.
     """
-    known = docs.selectExpr("string(lang) as lang", "string(text) as text").dropna(subset="lang")
-    most_languages = _MOST_SAMPLE_CHARS // (_SPARE * n_excerpts * excerpt_chars)
-    by_frequency = known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = dict(by_frequency.limit(most_languages + 1).collect())
+    known = docs.select(valid_text("lang").alias("lang"), valid_text().alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    sizes = known.groupBy("lang").agg(
+        F.count("*").alias("n_rows"), F.approx_count_distinct("text").alias("n_texts")
+    )
+    most_languages = _MOST_SAMPLE_CHARS // (n_excerpts * excerpt_chars)
+    by_frequency = sizes.orderBy(F.desc("n_rows"), "lang").limit(most_languages + 1)
+    counts = {row.lang: row.n_texts for row in by_frequency.collect()}
     if len(counts) > most_languages:
         raise ValueError(f"More than {most_languages} languages; take fewer or shorter excerpts")
     if not counts:
@@ -46,17 +51,19 @@ def learn_dictionaries(
 
     n_offsets = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.hash("text"), n_offsets) + 1, excerpt_chars)
-    n_documents = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    n_texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
     drawn = (
-        known.withColumn("draw", F.pmod(F.xxhash64("text"), n_documents[F.col("lang")]))
-        .where((F.col("draw") < _SPARE * n_excerpts) & F.col("text").rlike(r"\p{L}"))
-        .select("draw", excerpt, "lang")
+        known.withColumn("draw", F.pmod(F.xxhash64("text"), n_texts[F.col("lang")]))
+        .where(F.col("draw") < _SPARE * n_excerpts)
+        .select("draw", excerpt.alias("excerpt"), "lang")
         .distinct()
+        .withColumn("place", F.expr("row_number() over (partition by lang order by draw, excerpt)"))
+        .where(F.col("place") <= n_excerpts)
     )
     excerpts = defaultdict(list)
-    for _, text, lang in sorted(drawn.collect()):
-        excerpts[lang].append(_normalized(text))
-    return {lang: b"".join(excerpts[lang][:n_excerpts]) for lang in counts if lang in excerpts}
+    for row in sorted(drawn.collect()):
+        excerpts[row.lang].append(_normalized(row.excerpt))
+    return {lang: b"".join(excerpts[lang]) for lang in counts if lang in excerpts}
 
 
 def identify_language(
@@ -70,8 +77,8 @@ def identify_language(
     then `und`, and otherwise the prediction.
 
     A null text or one without a letter is `und` with score 0, as is every text if there is no
-    dictionary. Every row keeps its place, repeated or not, and columns that already have these
-    names are replaced.
+    dictionary. Bytes that are not UTF-8 count as no letters. Every row keeps its place, repeated or
+    not, and columns that already have these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
@@ -93,7 +100,7 @@ def identify_language(
 
         return guess
 
-    guessed = row_function(prepare, _GUESS)(F.col("text").cast("string"))
+    guessed = row_function(prepare, _GUESS)(valid_text())
     names = ("lang_pred", "score", "margin", "lang_accepted")
     return docs.withColumns({name: guessed[name] for name in names})
 
