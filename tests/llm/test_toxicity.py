@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, prose
-from wickline.llm.lexicon import Lexicon, fold, matcher
+from tests.llm.corpora import corrupted, documents, prose
+from wickline.llm.lexicon import Lexicon, fold, matcher, readings
 from wickline.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
 from wickline.session import small_table
 
@@ -18,17 +18,24 @@ PHRASES = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).ma
 
 
 def score(text, lexicon=Lexicon()):
-    return lexicon.score(lexicon.weigher()(fold(text))[0])
+    return lexicon.score(lexicon.weigher()(*readings(text))[0])
 
 
 @pytest.mark.parametrize(
     "disguise",
-    ["IDIOT!!", "1d10t", "id!o7", "іdіоt", "id​iot", "ｉdiot", "ΙDΙΟΤ"],
+    ["IDIOT!!", "1d10t", "id!o7", "іdіоt", "id\N{ZERO WIDTH SPACE}iot", "ıdıot", "ｉdiot", "ΙDΙΟΤ"],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert fold(f"You, {disguise}.") == " you idiot "
 
 
+def test_the_digit_one_is_read_as_i_and_as_l():
+    weigh = Lexicon().weigher()
+    plain = weigh(*readings("idiot loser imbecile moron"))
+    assert weigh(*readings("1d10t 105er imbeci1e moron")) == plain and plain[1] == 4
+    assert score("105er") == score("loser") and len(readings("page 1 of 11")) == 1
+
+
 def test_numbers_and_accents_are_left_alone():
     assert fold("455 cafés, 10:30") == " 455 cafés 10 30 "
 
@@ -94,3 +101,20 @@ def test_without_examples_the_base_lexicon_stays(session):
     empty = documents(session, [])
     assert learn_lexicon(empty, small_table(session, [], "doc_id long, toxic int")) == Lexicon()
     assert score_toxicity(empty).isEmpty()
+
+
+def test_a_repeated_id_is_one_example(session):
+    def learned(ids):
+        texts = [prose(80, n) + " wazzock" * (n < 12) for n in ids]
+        labels = [{"doc_id": n, "toxic": int(n < 12)} for n in ids]
+        table = small_table(session, labels, "doc_id long, toxic int")
+        return learn_lexicon(documents(session, texts, ids), table, per_label=100)
+
+    lexicon = learned(range(100))
+    assert "wazzock" in lexicon.weights
+    assert learned([*range(100), *[0, 50] * 300]) == lexicon
+
+
+def test_bytes_that_are_not_utf8_do_not_hide_other_words(session):
+    docs = corrupted(documents(session, ["~ you moron ~", "fine ~"]))
+    assert [row.doc_id for row in drop_toxic(docs).select("doc_id").collect()] == [1]

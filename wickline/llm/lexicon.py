@@ -7,20 +7,28 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 import ahocorasick
 
 from wickline.llm.words import bare_words
 
-# Cyrillic and Greek letters that pass for Latin ones, and invisible characters that split a word.
+# Characters that split a word without being seen.
+INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+    "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
+)
+# Cyrillic, Greek and phonetic letters that pass for plain Latin ones.
 HOMOGLYPHS = {
     **dict(zip("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw")),
     **dict(zip("αβεηικνορτυχω", "abenikvoptuxw")),
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
-    **dict.fromkeys("­​‌‍⁠﻿", ""),
+    **dict(zip("ɑɡı", "agi")),
+    **dict.fromkeys(INVISIBLE, ""),
 }
-# Digits and signs that are written for letters.
+# Digits and signs that are written for letters. The digit 1 can also stand for an l.
 SUBSTITUTES = bytes.maketrans(b"0134578@$!", b"oieastbasi")
+SUBSTITUTES_WITH_L = bytes.maketrans(b"0134578@$!", b"oleastbasi")
 
 # Common English abuse, for use before any labels exist. A star stands for any ending.
 INSULTS = {
@@ -43,32 +51,40 @@ EXCEPTIONS = (
 # Added to a text's length, so that one hit does not make a very short text extreme.
 _PRIOR_WORDS = 50
 
-_HOMOGLYPH = re.compile("[­Α-ԯ​-‍⁠﻿]")
+_HOMOGLYPH = re.compile(f"[ɑɡıΑ-ԯ{INVISIBLE}]")
 _SUBSTITUTED = re.compile(rb"[0134578@$!]+")
+_ONE_IN_A_WORD = re.compile(r"1(?:(?<=[^\W\d]1)|(?=[0-9@$!]{0,3}[^\W\d]))")
 
 
-def fold(text: str | None) -> str:
+def fold(text: str | None, substitutes: bytes = SUBSTITUTES) -> str:
     """The text's words in lower case and undisguised, each with one space before and after it."""
     plain = unicodedata.normalize("NFKC", text or "")
     latin = _HOMOGLYPH.sub(_as_latin, plain).lower().encode()
-    return b" ".join([b"", *bare_words(_SUBSTITUTED.sub(_as_letters, latin)), b""]).decode()
+    letters = _SUBSTITUTED.sub(partial(_as_letters, substitutes), latin)
+    return b" ".join([b"", *bare_words(letters), b""]).decode()
+
+
+def readings(text: str | None) -> list[str]:
+    """The folded text and, if a word holds the digit 1, the same with an l for it."""
+    is_ambiguous = _ONE_IN_A_WORD.search(text or "")
+    return [fold(text), fold(text, SUBSTITUTES_WITH_L)] if is_ambiguous else [fold(text)]
 
 
 def _as_latin(match: re.Match[str]) -> str:
     return HOMOGLYPHS.get(match[0], HOMOGLYPHS.get(match[0].lower(), match[0]))
 
 
-def _as_letters(run: re.Match[bytes]) -> bytes:
+def _as_letters(substitutes: bytes, run: re.Match[bytes]) -> bytes:
     """Substitutes count next to a letter. Numbers stay, and so do the marks around a word."""
     text, (start, end) = run.string, run.span()
     after_letter = text[max(start - 1, 0) : start].isalpha()
     before_letter = text[end : end + 1].isalpha()
     if after_letter and before_letter:
-        return run[0].translate(SUBSTITUTES)
+        return run[0].translate(substitutes)
     if after_letter:
-        return run[0].rstrip(b"!@").translate(SUBSTITUTES) + b" "
+        return run[0].rstrip(b"!@").translate(substitutes) + b" "
     if before_letter:
-        return b" " + run[0].lstrip(b"!").translate(SUBSTITUTES)
+        return b" " + run[0].lstrip(b"!").translate(substitutes)
     return run[0]
 
 
@@ -114,14 +130,18 @@ class Lexicon:
     bias: float = -5.0
     slope: float = 70.0
 
-    def weigher(self) -> Callable[[str], tuple[float, int]]:
-        """A function from folded text to evidence and hits. A word counts for its longest term."""
+    def weigher(self) -> Callable[..., tuple[float, int]]:
+        """A function from the `readings` of a text to its evidence and its number of hits.
+
+        A word counts once, for its longest term in any reading.
+        """
         find = matcher(self.weights, self.exceptions)
 
-        def weigh(folded: str) -> tuple[float, int]:
-            terms = dict(find(folded)).values()
+        def weigh(*folded: str) -> tuple[float, int]:
+            hits = (hit for reading in folded for hit in find(reading))
+            terms = dict(sorted(hits, key=lambda hit: (hit[0], len(hit[1].rstrip("*"))))).values()
             weight = sum(self.weights[term] for term in terms)
-            return math.sqrt(weight / (folded.count(" ") - 1 + _PRIOR_WORDS)), len(terms)
+            return math.sqrt(weight / (folded[0].count(" ") - 1 + _PRIOR_WORDS)), len(terms)
 
         return weigh
 

@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wickline.llm.lexicon import Lexicon, fold
+from wickline.llm.lexicon import Lexicon, fold, readings
 from wickline.llm.sketching import sketch
-from wickline.llm.tasks import row_function
+from wickline.llm.tasks import row_function, valid_text
 from wickline.llm.words import shingle_hashes
 from wickline.sources.scratch import Scratch
 
@@ -29,8 +29,9 @@ _COPY_KEYS = 3
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add `score`, from 0 to 1, and `n_hits`. Nothing but the whole `text` decides them.
 
-    A null or empty text has no hits and the lowest score. Every row keeps its place, repeated or
-    not, and columns that already have these names are replaced.
+    A null or empty text has no hits and the lowest score, and bytes that are not UTF-8 are read as
+    replacement characters. Every row keeps its place, repeated or not, and columns that already
+    have these names are replaced.
     """
     judged = _judged(lexicon)
     return docs.withColumns({"score": judged["score"], "n_hits": judged["n_hits"]})
@@ -48,12 +49,12 @@ def _judged(lexicon: Lexicon) -> Column:
         weigh = lexicon.weigher()
 
         def judge(text: str | None) -> tuple[float, int]:
-            evidence, n_hits = weigh(fold(text))
+            evidence, n_hits = weigh(*readings(text))
             return lexicon.score(evidence), n_hits
 
         return judge
 
-    return row_function(prepare, "score double, n_hits long")(F.col("text").cast("string"))
+    return row_function(prepare, "score double, n_hits long")(valid_text())
 
 
 def learn_lexicon(
@@ -65,8 +66,11 @@ def learn_lexicon(
     documents of each label are used, drawn by a hash of their id, and near copies among them count
     once. Harmless words that begin with a learned stem become exceptions. Without an example of
     each label, `base` is returned as it is.
+
+    An id that repeats is one example: its least text, toxic if any of its labels says so.
     """
     with Scratch(docs.sparkSession, "lexicon") as scratch:
+        labels = scratch.keep(_one_label_each(labels))
         sample = scratch.keep(_without_copies(scratch.keep(_sample(docs, labels, per_label))))
         words = scratch.keep(_word_counts(sample))
         n_toxic, n_clean = words.selectExpr("sum(toxic)", "sum(clean)").first()
@@ -79,6 +83,11 @@ def learn_lexicon(
         return _calibrated(extended, sample, _drawn_shares(labels, per_label))
 
 
+def _one_label_each(labels: DataFrame) -> DataFrame:
+    usable = labels.where("doc_id is not null and toxic in (0, 1)")
+    return usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def _drawn_shares(labels: DataFrame, per_label: int) -> np.ndarray:
     """The shares of the clean and of the toxic documents that the sample has room for."""
     counts = labels.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
@@ -87,7 +96,7 @@ def _drawn_shares(labels: DataFrame, per_label: int) -> np.ndarray:
 
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     def drawn(label: int) -> DataFrame:
-        ids = labels.where((F.col("toxic") == label) & F.col("doc_id").isNotNull()).select("doc_id")
+        ids = labels.where(F.col("toxic") == label).select("doc_id")
         first = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         return first.withColumn("toxic", F.lit(label))
 
@@ -97,10 +106,12 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
         return folded, sketch(elements, _COPY_KEYS).view(np.int64) if len(elements) else []
 
     described = row_function(lambda: describe, "folded string, keys array<long>")
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select("doc_id", "text")
     return (
         texts.join(F.broadcast(drawn(0).union(drawn(1))), "doc_id")
-        .select("doc_id", "toxic", described("text").alias("text"))
+        .select("doc_id", "toxic", described(valid_text()).alias("text"))
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
         .select("doc_id", "toxic", "text.*")
     )
 
