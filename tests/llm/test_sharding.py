@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents
 from wickline.llm.sharding import assign_shards, largest_differencing, write_shards
+from wickline.session import small_table
 
 
 def sums(sizes, n_parts):
@@ -63,3 +64,11 @@ def test_other_groups_and_no_documents(session):
     rows = assign_shards(docs, 4, group=F.col("source")).orderBy("doc_id").collect()
     assert rows[0].shard == rows[1].shard != rows[2].shard == rows[3].shard
     assert assign_shards(documents(session, []), 3).isEmpty()
+
+
+def test_a_column_named_part_is_written_unchanged(session, tmp_path):
+    rows = [{"shard": 0, "slot": n, "part": name} for n, name in enumerate(["preface", "index"])]
+    assigned = small_table(session, rows, "shard int, slot long, part string")
+    write_shards(assigned, f"{tmp_path}/shards", rows_per_file=1)
+    written = session.read.parquet(f"{tmp_path}/shards")
+    assert dict(written.select("part_", "part").collect()) == {0: "preface", 1: "index"}

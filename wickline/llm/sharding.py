@@ -94,11 +94,15 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write assigned documents to the new folder `path`, as Parquet in `shard=N/part=M`.
 
-    Part M holds the slots from M * `rows_per_file` in order, so many tasks write one shard.
+    Part M holds the slots from M * `rows_per_file` in order, so many tasks write one shard. If the
+    documents have a column `part` of their own, it stays, and the folders are named `part_=M`.
     """
-    parts = assigned.withColumn("part", F.expr(f"slot div {int(rows_per_file)}"))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    part, taken = "part", {name.lower() for name in assigned.columns}
+    while part in taken:
+        part += "_"
+    parts = assigned.withColumn(part, F.expr(f"slot div {int(rows_per_file)}"))
+    ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    ordered.write.partitionBy("shard", part).parquet(path)
 
 
 def _placed(items: DataFrame, n_shards: int, chunk_items: int, scratch: Scratch) -> DataFrame:
