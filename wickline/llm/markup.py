@@ -50,6 +50,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that describe a state or a subject, as in 'has-sidebar' or 'tag-cookies'.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category|author)[-_]\S*")
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNPARSED}
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+# Furniture frames a page if it has this much prose, and so many times that of the rest.
+_FRAMED_PROSE, _FRAMED_RATIO = 200, 4
 
 
 @dataclass(eq=False, slots=True)
@@ -100,7 +104,8 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if not self.muted_depth:
-            self.pieces.append(text := unescape(raw))
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+            self.pieces.append(text)
             self.n_linked += len(text.strip()) * self.in_link
 
     def start(self, tag: str, attributes: str) -> None:
@@ -156,12 +161,15 @@ class _Reader:
 
     def _clear_wrappers(self) -> None:
         """What encloses the main element, or the article with the headline, is not furniture."""
+        cleared: set[Part] = set()
         for part in self.parts:
-            if wrapper := part if part.tag == "main" else part.tag == "h1" and _heads_article(part):
-                while wrapper:
-                    wrapper.is_furniture, wrapper = False, wrapper.parent
-                if part.tag == "h1":
-                    return
+            if part.tag == "main":
+                _clear_upwards(part, cleared)
+            elif part.tag == "h1" and (article := _heads_article(part)):
+                _clear_upwards(article, cleared)
+                break
+        if not cleared:
+            _clear_upwards(_frame(self.parts), cleared)
 
     def _end_block(self) -> None:
         if self.pieces:
@@ -177,6 +185,31 @@ class _Reader:
         return self.parts[-1]
 
 
+def _clear_upwards(part: Part | None, cleared: set[Part]) -> None:
+    while part and part not in cleared:
+        cleared.add(part)
+        part.is_furniture, part = False, part.parent
+
+
+def _frame(parts: list[Part]) -> Part | None:
+    """The container that is marked as furniture but holds the page's headline and its prose.
+
+    Such are a form around the whole page, or a layout with a class like 'sidebar-left'.
+    """
+    prose, headed = {part: part.prose for part in parts}, {p for p in parts if p.tag == "h1"}
+    for part in reversed(parts[1:]):
+        if not part.is_furniture:
+            prose[part.parent] += prose[part]
+            if part in headed:
+                headed.add(part.parent)
+    if parts[0] in headed:
+        return None
+    least = max(_FRAMED_PROSE, _FRAMED_RATIO * prose[parts[0]])
+    marked = (part for part in parts if part.is_furniture and part.tag in CONTAINERS)
+    frames = (part for part in marked if part in headed and prose[part] >= least)
+    return max(frames, key=prose.get, default=None)
+
+
 def _heads_article(headline: Part) -> Part | None:
     """The article that a headline belongs to, directly or through a header."""
     holder = headline.parent

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.markup import CONTAINERS, HEADINGS, Part, parse
 from wickline.llm.rows import unwrapped, wrapped
-from wickline.llm.tasks import Rows, map_groups, map_rows, row_function
+from wickline.llm.tasks import Rows, map_groups, map_rows, row_function, valid_text
 from wickline.operators.lookup import look_up
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -58,12 +58,12 @@ def extract_main_text(pages: DataFrame, least_support: float = 0.3) -> DataFrame
     at least, have it. A page without its host's article slot, such as the only page of a host or
     one without a URL, is its own template. Paragraphs that some pages share stay in the text.
 
-    Null or empty html gives the empty text. Long and cut-off pages are read to their end. Every row
-    keeps its place, repeated or not, and a column that is already called `text` is replaced.
+    Null or empty html gives the empty text. Long and cut-off pages are read to their end, and bytes
+    that are not UTF-8 become replacement characters. Every row keeps its place, repeated or not,
+    and a column that is already called `text` is replaced.
     """
-    host = F.lower(F.regexp_extract(F.nvl(F.col("url").cast("string"), F.lit("")), _HOST, 1))
-    html = F.col("html").cast("string").alias("html")
-    rows = wrapped(pages, "page_id", host.alias("host"), html)
+    host = F.lower(F.regexp_extract(F.nvl(valid_text("url"), F.lit("")), _HOST, 1))
+    rows = wrapped(pages, "page_id", host.alias("host"), valid_text("html").alias("html"))
     templates = host_templates(rows.where("host != ''").drop("row"), least_support)
 
     def extract(html: str | None, article: int | None, wording: list[list[int]] | None) -> str:
