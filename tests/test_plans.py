@@ -58,3 +58,9 @@ def test_selecting_features_needs_no_python(spark, odd_dir, capsys):
 def test_the_preview_reads_only_its_symbols_from_the_other_sources(spark, odd_dir, capsys):
     pushed = re.findall(r"PushedFilters: .*", plan_of(spark, odd_dir, "merged_preview", capsys))
     assert len(pushed) == 4 and all(re.search(r"(In|EqualTo)\(symbol", one) for one in pushed)
+
+
+def test_weekly_models_are_solved_within_the_plan(spark, odd_dir, capsys):
+    plan = plan_of(spark, odd_dir, "walk_forward_forecast", capsys)
+    assert count("Scan parquet", plan) == 1 and "hashpartitioning(fold" in plan
+    assert not re.search("LocalTableScan|SinglePartition", plan)

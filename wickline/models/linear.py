@@ -8,11 +8,12 @@ further pass.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickline.models.forecasting import SPLIT_FOLD, Samples, gather_windows, pack_samples
@@ -20,8 +21,8 @@ from wickline.models.shards import total_in_place
 from wickline.operators.sequences import WINDOW_BARS
 from wickline.operators.timeline import Timeline
 
-# Sixty years of weeks. One matrix is collected for each fold.
-_MOST_FOLDS = 3_200
+_LINES = "fold long, line int, own binary, past binary"
+_TESTS = "fold long, n_train long, n_test long, mse double, naive_mse double"
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,11 @@ class Products:
 
     matrix: np.ndarray
 
-    def __add__(self, other: Products) -> Products:
-        return Products(self.matrix + other.matrix)
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Products:
+        """Read a square matrix of doubles, line by line."""
+        values = np.frombuffer(data)
+        return cls(values.reshape(isqrt(len(values)), -1))
 
     @property
     def n_samples(self) -> int:
@@ -66,14 +70,57 @@ class Products:
         return max(float(residual @ self.matrix @ residual), 0.0) / self.n_samples
 
 
-def products_by_fold(
-    df: DataFrame,
-    timeline: Timeline,
-    inputs: Sequence[str],
-    fold: str = SPLIT_FOLD,
-    length: int = WINDOW_BARS,
+def products_by_split(
+    df: DataFrame, timeline: Timeline, inputs: Sequence[str], length: int = WINDOW_BARS
 ) -> dict[int, Products]:
-    """Reduce the samples of each fold (see `pack_samples`). Folds must be few, like weeks."""
+    """Reduce the training and the validation samples of a table with a `split` column."""
+    sums = _sums_by_fold(df, timeline, inputs, SPLIT_FOLD, length)
+    return {fold: Products.from_bytes(vector) for fold, vector in sums.collect()}
+
+
+def walk_forward(
+    df: DataFrame, timeline: Timeline, inputs: Sequence[str], fold: str, length: int = WINDOW_BARS
+) -> DataFrame:
+    """Test on each value of the expression `fold` a model fitted to all smaller ones.
+
+    Gives `fold`, `n_train`, `n_test`, `mse` and `naive_mse`. The first fold has no past, and its
+    model predicts no change. Each line of the matrices is accumulated over the folds by one task,
+    and each fold is solved by one task, so no matrix is collected.
+    """
+    width = length * len(inputs) + 2
+    line = f"substring(vector, 1 + i * {8 * width}, {8 * width})"
+    lines = _sums_by_fold(df, timeline, inputs, fold, length).selectExpr(
+        "key as fold",
+        f"posexplode(transform(sequence(0, {width - 1}), i -> {line})) as (line, own)",
+    )
+    accumulated = lines.groupBy("line").applyInArrow(_with_past, _LINES)
+    return accumulated.groupBy("fold").applyInArrow(_tested, _TESTS)
+
+
+def _with_past(lines: pa.Table) -> pa.Table:
+    lines = lines.sort_by("fold")
+    own = [np.frombuffer(line) for line in lines["own"].to_pylist()]
+    past = np.cumsum([np.zeros_like(own[0]), *own[:-1]], axis=0)
+    return lines.append_column("past", pa.array([line.tobytes() for line in past]))
+
+
+def _tested(lines: pa.Table) -> pa.Table:
+    columns = lines.sort_by("line").to_pydict()
+    own, past = (Products.from_bytes(b"".join(columns[name])) for name in ("own", "past"))
+    test = {
+        "fold": columns["fold"][0],
+        "n_train": past.n_samples,
+        "n_test": own.n_samples,
+        "mse": own.mean_squared_error(past.best_model()),
+        "naive_mse": own.mean_squared_error(),
+    }
+    return pa.Table.from_pylist([test])
+
+
+def _sums_by_fold(
+    df: DataFrame, timeline: Timeline, inputs: Sequence[str], fold: str, length: int
+) -> DataFrame:
+    """The `Products` of each fold's samples (see `pack_samples`), as `key` and `vector`."""
 
     def multiply(shard, strips):
         sums = defaultdict(float)
@@ -85,16 +132,4 @@ def products_by_fold(
         return sums
 
     strips = pack_samples(df, timeline, inputs, fold, length=length)
-    totals = total_in_place(strips, multiply, _MOST_FOLDS)
-    return {label: Products(sums.reshape(isqrt(len(sums)), -1)) for label, sums in totals.items()}
-
-
-def walk_forward(
-    folds: Mapping[int, Products], least_samples: int
-) -> Iterator[tuple[int, Products, Products]]:
-    """Each fold that has enough samples before it: its label, all earlier samples, and its own."""
-    past = None
-    for label, products in sorted(folds.items()):
-        if past and past.n_samples >= least_samples:
-            yield label, past, products
-        past = past + products if past else products
+    return total_in_place(strips, multiply)

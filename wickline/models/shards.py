@@ -78,10 +78,10 @@ class Shards:
         return {key: _ordered_sum(rows) for key, rows in sorted(by_key.items())}
 
 
-def total_in_place(df: DataFrame, function: ShardFunction, most_keys: int) -> dict[int, np.ndarray]:
+def total_in_place(df: DataFrame, function: ShardFunction) -> DataFrame:
     """Like `Shards.total` for a single pass, with the partitions as they are for shards.
 
-    One vector per key is collected. Raises ValueError if there are more than `most_keys`.
+    The sums stay on the executors, as one row per `key` with the bytes of its `vector`.
     """
 
     def run(batches):
@@ -91,10 +91,7 @@ def total_in_place(df: DataFrame, function: ShardFunction, most_keys: int) -> di
             yield _partial(key, shard, vector).to_batches()[0]
 
     partials = _added(df.mapInArrow(run, _PARTIAL), f"int(shard div {_FAN_IN**2 // 4})")
-    totals = _added(partials, "0").limit(most_keys + 1).collect()
-    if len(totals) > most_keys:
-        raise ValueError(f"Cannot collect the sums of more than {most_keys} keys")
-    return {row["key"]: np.frombuffer(row["vector"]) for row in totals}
+    return _added(partials, "0").select("key", "vector")
 
 
 def _added(partials: DataFrame, group: str) -> DataFrame:

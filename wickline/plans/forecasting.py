@@ -38,7 +38,6 @@ _LOSSES = """network string, epoch int, n_samples long, training_loss double,
     validation_loss double, kept boolean"""
 _LINEAR_MODEL = "inputs array<string>, window_bars int, intercept double, weights array<double>"
 _LINEAR_ERRORS = "split string, n_samples long, mse double, naive_mse double"
-_WEEKS = "week_start long, n_train long, n_test long, mse double, naive_mse double"
 
 
 def sequence_windows(
@@ -95,7 +94,7 @@ def forecaster_linear(
     bars, timeline = model_bars(spark, data_dir, on_windows=mark)
     is_sample = "has_window and close_pct_change is not null"
     bars = materialize(sequences.split_in_time(bars, timeline, is_sample))
-    folds = linear.products_by_fold(bars, timeline, INPUTS)
+    folds = linear.products_by_split(bars, timeline, INPUTS)
     if TRAIN not in folds:
         raise NoUsableRows(INPUTS)
     model = folds[TRAIN].best_model()
@@ -121,13 +120,9 @@ def walk_forward_forecast(
     """Test the linear forecaster out of sample, refitting it for every week on all earlier ones."""
     bars, timeline = model_bars(spark, data_dir)
     weekly = bars.withColumn("week_start", period_start("start_time", "1w"))
-    folds = linear.products_by_fold(weekly, timeline, INPUTS, fold="week_start")
-    weeks = [
-        {"week_start": start, "n_train": past.n_samples, "n_test": week.n_samples}
-        | _errors(week, past.best_model())
-        for start, past, week in linear.walk_forward(folds, least_samples)
-    ]
-    return small_table(spark, weeks, _WEEKS)
+    weeks = linear.walk_forward(weekly, timeline, INPUTS, fold="week_start")
+    trained = weeks.where(F.col("n_train") >= max(least_samples, 1))
+    return trained.withColumnRenamed("fold", "week_start")
 
 
 def forecaster_fit_score(
