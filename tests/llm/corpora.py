@@ -51,6 +51,11 @@ def corrupted(rows: DataFrame, column: str = "text") -> DataFrame:
     return rows.withColumn(column, F.expr(f"replace({column}, '~', string(x'FF'))"))
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that share their keys."""
+    return rows.groupBy(*keys).count().selectExpr("nvl(max(count), 0)").first()[0]
+
+
 def same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> bool:
     """Whether both have the same rows equally often."""
     return Counter(map(tuple, found)) == Counter(map(tuple, expected))

@@ -6,10 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import documents, edited, prose, same_rows
+from tests.llm.corpora import documents, edited, largest_group, prose, same_rows
+from wickline.llm import near_duplicates
 from wickline.llm.components import connected_components
 from wickline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_components
 from wickline.llm.sketching import Banding, sketch
+from wickline.llm.tasks import map_groups
 from wickline.llm.words import mix
 from wickline.session import small_table
 from wickline.sources.scratch import Scratch
@@ -74,6 +76,33 @@ def test_groups_are_those_of_comparing_all_pairs(request, which, block_shingles)
     assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, 3, 85)
 
 
+def test_a_second_text_under_an_id_hides_no_link_of_the_first(session):
+    chain = [edited(prose(200, 3), range(0, 15 * n, 5), "") for n in range(10)]
+    docs = documents(session, [*chain, *(prose(300, 10 + n) for n in range(10))], [*range(10)] * 2)
+    found = near_duplicate_components(docs, Similarity(3, 85, block_shingles=500))
+    assert {row.component_id for row in found.collect()} == {0}
+
+
+def test_an_id_joins_the_groups_of_all_its_texts(session):
+    text, other = prose(100, 1), prose(100, 2)
+    docs = documents(session, [text, text, other, other + " x", prose(100, 3)], [2, 5, 5, 7, 8])
+    found = near_duplicate_components(docs).select("doc_id", "component_id")
+    assert same_rows(found.collect(), [(2, 2), (5, 2), (5, 2), (7, 2), (8, 8)])
+
+
+def test_the_rows_of_a_hot_id_do_not_meet_in_one_comparison(session, monkeypatch):
+    def measured(df, keys, *rest):
+        sizes.append(largest_group(df, keys))
+        return map_groups(df, keys, *rest)
+
+    sizes, originals = [], [prose(100, n) for n in range(40)]
+    monkeypatch.setattr(near_duplicates, "map_groups", measured)
+    texts = [*originals, *[originals[0]] * 200, *(text + " x" for text in originals)]
+    found = near_duplicate_components(documents(session, texts, [0] * 240 + [*range(1, 41)]))
+    assert [row.component_id for row in found.collect()] == [0] * 280
+    assert sizes == [2]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(session):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(5, text), (3, text + " x"), (7, other), (7, other), (None, text), (8, None), (9, None)]

@@ -9,6 +9,9 @@ No step lists the pairs of a bucket:
    links. A large neighbourhood is dealt into blocks, each with a copy of the pivot.
 4. Usually that connects a large neighbourhood. If not, a bound on their overlap clears most of the
    members left outside, and the others are compared with the whole neighbourhood, block by block.
+
+Neighbourhoods and blocks know a document by its `version`, the hash of its text, so they stay small
+however many rows share an id.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from wickline.sources.scratch import Scratch
 # What a document weighs in a block besides its shingles, which bounds the documents per block.
 _DOCUMENT_WEIGHT = 512
 _MATRIX_CELLS = 2**22
+_DOCUMENT = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -62,15 +66,22 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     than a shingle is one shingle; a null or blank text has none and stands alone. Long texts are
     read whole, other columns are ignored, and an empty table gives no rows.
 
-    Repeated rows each get the same result, and an id with several texts may join their groups. A
-    row without an id links nothing: it follows a document with the same words, or else is kept with
-    a null component.
+    Repeated rows each get the same result, and an id with several texts joins their groups. A row
+    without an id links nothing: it follows a document with the same words, or else is kept with a
+    null component.
     """
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        texts = texts.withColumn("version", F.xxhash64("text"))
         sketches = scratch.keep(_sketched(texts, similarity))
         representatives = scratch.keep(_representatives(sketches))
-        roots = _Search(similarity, scratch).components(representatives, texts)
+        search, repeated = _Search(similarity, scratch), _repeated_ids(sketches)
+        if repeated.isEmpty():
+            roots = search.components(representatives, texts)
+        else:
+            roots = search.components(representatives, texts.dropDuplicates(_DOCUMENT))
+            copies = _copy_links(_attached(sketches, repeated, "doc_id", "semi"), representatives)
+            roots = connected_components(roots.union(copies), scratch)
         grouped = _with_roots(representatives, roots).where("n_copies > 1 or root != doc_id")
         return materialize(
             _attached(sketches, grouped.select("digest", "root"), "digest", "left")
@@ -84,11 +95,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat an id, the one with the least text stays. Rows without an id all stay.
     """
-    kept = near_duplicate_components(docs, similarity).where("kept").select("doc_id")
-    rows = wrapped(docs, "doc_id").join(kept, "doc_id", "semi")
+    kept = near_duplicate_components(docs, similarity).where("kept").select("doc_id").distinct()
+    # Ranking comes before the join, as Spark then sends only each task's first row of an id.
     copy = F.expr("row_number() over (partition by doc_id order by row.text)")
-    firsts = unwrapped(rows.withColumn("copy", copy).where("copy = 1"))
-    return firsts.union(docs.where("doc_id is null"))
+    firsts = wrapped(docs, "doc_id").withColumn("copy", copy).where("copy = 1")
+    return unwrapped(firsts.join(kept, "doc_id")).union(docs.where("doc_id is null"))
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -100,26 +111,42 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return hashlib.sha256(b" ".join(words)).digest(), len(elements), banding.keys(elements)
 
     described = row_function(lambda: describe, "digest binary, n_shingles long, bands array<long>")
-    return texts.select("doc_id", described("text").alias("sketch")).select("doc_id", "sketch.*")
+    # Once it is stored, the number lets a salted join spread even identical rows.
+    number = F.monotonically_increasing_id().alias("number")
+    sketches = texts.select(*_DOCUMENT, described("text").alias("sketch"))
+    return sketches.select(*_DOCUMENT, number, "sketch.*")
 
 
 def _representatives(sketches: DataFrame) -> DataFrame:
     same = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
+    least = F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")
     return (
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), *same)
+        .agg(*least, F.count("*").alias("n_copies"), *same)
         .where("doc_id is not null")
     )
 
 
+def _repeated_ids(sketches: DataFrame) -> DataFrame:
+    counts = sketches.where("doc_id is not null").groupBy("doc_id").count()
+    return counts.where("count > 1").select("doc_id")
+
+
+def _copy_links(sketches: DataFrame, representatives: DataFrame) -> DataFrame:
+    """A link from each of these rows to the lesser id that stands for its words, if any does."""
+    firsts = representatives.where("n_copies > 1").selectExpr("digest", "doc_id as root")
+    copies = _attached(sketches, firsts, "digest").where("root < doc_id")
+    return copies.selectExpr("doc_id as node", "root")
+
+
 def _attached(docs: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A join on a key that any share of the documents may have."""
-    return look_up(docs, per_key, [key], how, spread_by=["doc_id"])
+    return look_up(docs, per_key, [key], how, spread_by=[*_DOCUMENT, "number"])
 
 
 def _with_roots(docs: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = docs.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    joined = _attached(docs, roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("root", F.nvl("root", "doc_id"))
 
 
@@ -132,10 +159,10 @@ class _Search:
 
     def components(self, representatives: DataFrame, texts: DataFrame) -> DataFrame:
         members = self._in_blocks(self.scratch.keep(_neighbourhoods(representatives)))
-        blocks = "if(doc_id = pivot, sequence(0, n_blocks - 1), array(block))"
+        blocks = "if(version = pivot, sequence(0, n_blocks - 1), array(block))"
         # Members grow with the corpus, so they are never broadcast. Hashing them saves a sort.
         wanted = members.selectExpr("*", f"explode({blocks}) as tile").hint("shuffle_hash")
-        tiles = self.scratch.keep(wanted.join(texts, "doc_id"))
+        tiles = self.scratch.keep(wanted.join(texts, _DOCUMENT))
         roots = connected_components(self._links(tiles), self.scratch)
 
         split = tiles.where("n_blocks > 1 and tile = block")
@@ -151,7 +178,7 @@ class _Search:
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("pivot").agg(self._n_blocks().alias("n_blocks"))
-        block = F.expr("pmod(xxhash64(doc_id), n_blocks)")
+        block = F.expr("pmod(version, n_blocks)")
         return _attached(members, sizes, "pivot").withColumn("block", block)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
@@ -175,16 +202,16 @@ class _Search:
             "array<long>",
         )
         private = (
-            members.select("pivot", "doc_id", F.explode(hashed("text")).alias("shingle"))
+            members.select("pivot", "version", F.explode(hashed("text")).alias("shingle"))
             .groupBy("pivot", "shingle")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
-            .where("doc_id = last_holder")
-            .groupBy("pivot", "doc_id")
+            .agg(F.min("version").alias("version"), F.max("version").alias("last_holder"))
+            .where("version = last_holder")
+            .groupBy("pivot", "version")
             .agg(F.count("*").alias("n_private"))
         )
         reach = f"(n_shingles - nvl(n_private, 0)) * {100 + percent} div {percent} - n_shingles"
         bounded = self.scratch.keep(
-            members.join(private, ["pivot", "doc_id"], "left")
+            members.join(private, ["pivot", "version"], "left")
             .withColumn("reach", F.expr(reach))
             .where(f"100 * reach >= {percent} * n_shingles")
         )
@@ -211,7 +238,7 @@ class _Search:
             self._n_blocks("outside").alias("n_outer"),
             self._n_blocks("not outside").alias("n_inner"),
         )
-        block = "if(outside, 0, n_outer) + pmod(xxhash64(doc_id), if(outside, n_outer, n_inner))"
+        block = "if(outside, 0, n_outer) + pmod(version, if(outside, n_outer, n_inner))"
         others = "sequence(0, n_outer + if(outside, n_inner, 0) - 1)"
         tile = "least(block, other) * (n_outer + n_inner) + greatest(block, other)"
         return (
@@ -224,13 +251,13 @@ class _Search:
 
 def _neighbourhoods(representatives: DataFrame) -> DataFrame:
     """Each document once for every pivot with which it shares a bucket, the pivots included."""
-    entries = representatives.selectExpr("doc_id", "n_shingles", "explode(bands) as band")
+    entries = representatives.selectExpr(*_DOCUMENT, "n_shingles", "explode(bands) as band")
     pivots = (
         entries.groupBy("band")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
+        .agg(F.min_by("version", "doc_id").alias("pivot"), F.count("*").alias("n_members"))
         .where("n_members > 1")
     )
-    return _attached(entries, pivots, "band").select("pivot", "doc_id", "n_shingles").distinct()
+    return _attached(entries, pivots, "band").select("pivot", *_DOCUMENT, "n_shingles").distinct()
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -244,7 +271,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .where("n_components > 1")
     )
     return _attached(placed, largest, "pivot").selectExpr(
-        "pivot", "doc_id", "n_shingles", "text", "root != largest as outside"
+        "pivot", *_DOCUMENT, "n_shingles", "text", "root != largest as outside"
     )
 
 
