@@ -6,6 +6,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.corpora import largest_group
+from wickline.llm import search
 from wickline.llm.kd_tree import NO_SCORE, KDTree
 from wickline.llm.search import quantized, top_inner_products
 from wickline.session import small_table
@@ -51,6 +53,20 @@ def test_shards_and_blocks_do_not_change_the_result(session):
     assert sorted(map(tuple, found.collect())) == list(best_matches(rows, rows[::7], 5))
 
 
+def test_the_rows_of_a_hot_id_do_not_fill_one_shard(session, monkeypatch):
+    def measured(shards, *rest):
+        sizes.append(largest_group(shards, ["shard", "block"]))
+        return searched(shards, *rest)
+
+    sizes, searched = [], search._searched
+    monkeypatch.setattr(search, "_searched", measured)
+    values = np.random.default_rng(2).integers(-9, 10, (200, 4)).tolist()
+    rows = [*enumerate(values[:100]), *((7, value) for value in values[100:] + [[9] * 4] * 100)]
+    found = top_inner_products(vectors(session, rows), vectors(session, rows[:20]), 5, 100)
+    assert sorted(map(tuple, found.collect())) == list(best_matches(rows, rows[:20], 5))
+    assert max(sizes) < 50
+
+
 def test_odd_vectors(session):
     usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, [])]
     table = vectors(session, [*usable, (None, [9, 9]), (4, None), (5, [9, None])])

@@ -42,7 +42,7 @@ def top_inner_products(
     """Each query's `k` best matches (all, if fewer): `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables hold `vec_id` and an integer array `vector`. A query does not match its own id, and
-    ties go to the smaller `vec_id`. Vectors are dealt by id into shards of about `shard_values`
+    ties go to the smaller `vec_id`. Vectors are dealt by hash into shards of about `shard_values`
     components, and queries into blocks. A block first searches one shard. Its k-th scores there
     travel with it to the other shards, which skip every box that cannot reach them. The shards are
     shuffled once per block, so `blocks_at_once` bounds the disk in use.
@@ -54,15 +54,15 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    vectors = _complete(vectors)
     queries = materialize(_complete(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    n_values = vectors.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
-    n_shards = max(1, math.ceil(n_values / shard_values))
     n_blocks = max(1, math.ceil(queries.count() / block_queries))
-
-    vectors = vectors.withColumn("shard", _dealt(n_shards))
     queries = queries.withColumn("block", _dealt(n_blocks))
+
     with Scratch(vectors.sparkSession, "search") as scratch:
+        vectors = scratch.keep(_rankable_copies(_complete(vectors), k))
+        n_values = vectors.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
+        n_shards = max(1, math.ceil(n_values / shard_values))
+        vectors = vectors.withColumn("shard", _dealt(n_shards))
         waves = batched(range(n_blocks), blocks_at_once)
         found = [_wave(vectors, queries, blocks, n_shards, k, scratch) for blocks in waves]
         return materialize(reduce(DataFrame.union, found))
@@ -106,8 +106,15 @@ def _complete(rows: DataFrame) -> DataFrame:
     return typed.where("vec_id is not null and forall(vector, x -> x is not null)")
 
 
+def _rankable_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Each row at most `k` times, since no further copy of it could take a rank."""
+    counted = vectors.groupBy("vec_id", "vector").count()
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    return counted.select("vec_id", F.explode(copies).alias("vector"))
+
+
 def _dealt(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "vector"), n_parts).cast("int")
 
 
 def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
