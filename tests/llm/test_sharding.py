@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, largest_group
+from wickline.llm import sharding
 from wickline.llm.sharding import assign_shards, largest_differencing, write_shards
 from wickline.session import small_table
 
@@ -47,6 +48,20 @@ def test_levels_of_bundles_balance_the_shards_around_a_hot_group(session):
     assert list(totals.index) == list(range(5)) and totals.max() < 1.001 * totals.min()
 
 
+def test_rows_that_nothing_tells_apart_are_numbered_in_small_pieces(cramped, monkeypatch):
+    def measured(rows):
+        sizes.append(largest_group(rows, ["item", "salt"]))
+        return pieces(rows)
+
+    sizes, pieces = [], sharding._pieces
+    monkeypatch.setattr(sharding, "_pieces", measured)
+    texts, ids = [None] * 200 + ["copy"] * 200 + ["a", "b"], [None] * 200 + [7] * 200 + [7, 8]
+    rows = assign_shards(documents(cramped, texts, ids), 3).toPandas()
+    assert sorted(rows.groupby("shard").size()) == [2, 200, 200]
+    assert_gapless(rows)
+    assert sizes[-1] <= 20
+
+
 def test_odd_rows_take_one_slot_each_and_are_written_in_order(session, tmp_path):
     docs = documents(session, [None, "", "a", "a", "b", "long " * 50_000], [None, 1, 2, 2, 2, 3])
     assigned = assign_shards(docs, 6)

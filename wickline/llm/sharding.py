@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.tasks import Rows, map_groups, text_bytes
+from wickline.operators.lookup import look_up
 from wickline.session import BLOCK_ROWS, materialize, setting
 from wickline.sources.scratch import Scratch
 
@@ -57,8 +58,8 @@ def assign_shards(
 
     A document's size is the UTF-8 bytes of its `text` plus 16. Documents with equal values of
     `group`, by default those with equal texts, share a shard and take neighbouring slots in the
-    order of a hash of their id. So a group or a long text larger than the even share fills a shard
-    alone, and the other shards balance the rest. `chunk_items` sizes a task's work.
+    order of a hash of their id and text. So a group or a long text larger than the even share fills
+    a shard alone, and the other shards balance the rest. `chunk_items` sizes a task's work.
 
     A null text or group counts as the empty one. Repeated rows and rows without an id take one slot
     each. With fewer groups than shards the last shards stay empty, and an empty table stays empty.
@@ -67,19 +68,20 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
     key = text_bytes() if group is None else F.nvl(group.cast("string"), F.lit(""))
-    n_salts = _LEAST_SALTS + docs.count() // (10 * setting(docs.sparkSession, BLOCK_ROWS))
+    piece_rows = 10 * setting(docs.sparkSession, BLOCK_ROWS)
+    n_salts = _LEAST_SALTS + docs.count() // piece_rows
     rows = wrapped(
         docs,
         F.unhex(F.sha2(key, 256)).alias("item"),
-        F.pmod(F.xxhash64("doc_id"), n_salts).alias("salt"),
         F.xxhash64("doc_id", text_bytes()).alias("order"),
         (F.length(text_bytes()).cast("long") + RECORD_OVERHEAD).alias("size"),
-    )
+    ).withColumn("salt", F.pmod("order", F.lit(n_salts)))
     with Scratch(docs.sparkSession, "shards") as scratch:
-        totals = F.sum("size").alias("size"), F.sum("n_rows").alias("n_rows")
-        counted = rows.withColumn("n_rows", F.lit(1))
-        pieces = scratch.keep(counted.groupBy("item", "salt").agg(*totals))
-        groups = scratch.keep(pieces.groupBy("item").agg(*totals))
+        pieces = scratch.keep(_pieces(rows))
+        if not pieces.where(F.col("n_rows") > 2 * piece_rows).isEmpty():
+            rows = _with_repeats_dealt(rows, piece_rows, n_salts)
+            pieces = scratch.keep(_pieces(rows))
+        groups = scratch.keep(_totals(pieces, "item"))
         places = _placed(groups, n_shards, max(chunk_items, 8 * n_shards), scratch)
         earlier = F.sum("n_rows").over(Window.partitionBy("item").orderBy("salt")) - F.col("n_rows")
         first_slot = (F.col("first_slot") + earlier).alias("first_slot")
@@ -105,6 +107,30 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     ordered.write.partitionBy("shard", part).parquet(path)
 
 
+def _pieces(rows: DataFrame) -> DataFrame:
+    """The parts of the groups that one task each will number."""
+    totals = F.sum("size").alias("size"), F.count("*").alias("n_rows")
+    return rows.groupBy("item", "salt").agg(*totals)
+
+
+def _totals(parts: DataFrame, whole: str) -> DataFrame:
+    """One `item` for each value of `whole`, with the `size` and `n_rows` of its parts."""
+    totals = (F.sum(name).alias(name) for name in ("size", "n_rows"))
+    return parts.groupBy(F.col(whole).alias("item")).agg(*totals)
+
+
+def _with_repeats_dealt(rows: DataFrame, piece_rows: int, n_salts: int) -> DataFrame:
+    """Let the rows that repeat one id and text too often for a piece take all salts in turn.
+
+    No hash tells them apart. They are stored, as a retried task might meet them in another order.
+    """
+    often = rows.groupBy("order").count().where(F.col("count") > piece_rows)
+    marked = look_up(rows, often, ["order"], "left")
+    turn = F.monotonically_increasing_id() % n_salts
+    dealt = materialize(marked.where("count is not null").withColumn("salt", turn))
+    return marked.where("count is null").union(dealt).drop("count")
+
+
 def _placed(items: DataFrame, n_shards: int, chunk_items: int, scratch: Scratch) -> DataFrame:
     """The `shard` and `first_slot` of each `item`, given its `size` and `n_rows`.
 
@@ -130,10 +156,7 @@ def _placed(items: DataFrame, n_shards: int, chunk_items: int, scratch: Scratch)
     bundled = scratch.keep(map_groups(items.withColumn("chunk", chunk), ["chunk"], bundle, schema))
     if n_chunks == 1:
         return bundled.select("item", "shard", "first_slot")
-    bundles = bundled.groupBy(F.col("bundle").alias("item")).agg(
-        F.sum("size").alias("size"), F.sum("n_rows").alias("n_rows")
-    )
-    above = _placed(scratch.keep(bundles), n_shards, chunk_items, scratch)
+    above = _placed(scratch.keep(_totals(bundled, "bundle")), n_shards, chunk_items, scratch)
     return (
         bundled.select("item", "bundle", F.col("first_slot").alias("offset"))
         .join(above.withColumnRenamed("item", "bundle"), "bundle")
