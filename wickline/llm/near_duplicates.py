@@ -95,11 +95,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat an id, the one with the least text stays. Rows without an id all stay.
     """
-    kept = near_duplicate_components(docs, similarity).where("kept").select("doc_id").distinct()
-    # Ranking comes before the join, as Spark then sends only each task's first row of an id.
-    copy = F.expr("row_number() over (partition by doc_id order by row.text)")
-    firsts = wrapped(docs, "doc_id").withColumn("copy", copy).where("copy = 1")
-    return unwrapped(firsts.join(kept, "doc_id")).union(docs.where("doc_id is null"))
+    components, rows = near_duplicate_components(docs, similarity), wrapped(docs, "doc_id")
+    if not _repeated_ids(components).isEmpty():
+        # Ranking comes before the join, as Spark then sends only each task's first row of an id.
+        copy = F.expr("row_number() over (partition by doc_id order by row.text)")
+        rows = rows.withColumn("copy", copy).where("copy = 1")
+    kept = components.where("kept").select("doc_id").distinct()
+    return unwrapped(rows.join(kept, "doc_id")).union(docs.where("doc_id is null"))
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,8 +130,8 @@ def _representatives(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_ids(sketches: DataFrame) -> DataFrame:
-    counts = sketches.where("doc_id is not null").groupBy("doc_id").count()
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    counts = rows.where("doc_id is not null").groupBy("doc_id").count()
     return counts.where("count > 1").select("doc_id")
 
 
