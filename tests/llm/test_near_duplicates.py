@@ -112,5 +112,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(session):
     assert same_rows((row[:2] for row in kept.collect()), [*rows[1:3], *rows[4:]])
 
 
+def test_documents_with_unique_ids_are_dropped_without_ranking_them(session, capsys):
+    kept = drop_near_duplicates(documents(session, [prose(100, 1), prose(101, 1), None]))
+    kept.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_an_empty_table_has_no_groups(session):
     assert near_duplicate_components(documents(session, [])).isEmpty()
