@@ -27,25 +27,29 @@ def look_up(
     """An inner, left, semi or anti join that keeps the columns of `df` in front.
 
     `per_key` is broadcast if it has at most `spark.wickline.broadcastRows` rows, a wide row
-    counting as many as the expression `row_weight` says. Otherwise the rows of each hot key are
-    dealt to several tasks by their `spread_by` columns, and its row in `per_key` is copied to them.
+    counting as many as the expression `row_weight` says. Otherwise this is a `salted_join`.
     """
     known, keys = materialize(per_key), list(keys)
     weight = known.selectExpr(f"nvl(sum({row_weight}), 0)").first()[0]
     if weight <= setting(df.sparkSession, BROADCAST_ROWS):
         joined = df.join(F.broadcast(known), keys, how)
     else:
-        joined = _salted_join(df, known, keys, how, spread_by)
+        joined = salted_join(df, known, keys, how, spread_by)
     return joined.select(*map(quoted, dict.fromkeys([*df.columns, *joined.columns])))
 
 
-def _salted_join(
-    df: DataFrame, known: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+def salted_join(
+    df: DataFrame, known: DataFrame, keys: list[str], how: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    identity = [*keys, *(name for name in spread_by if name in df.columns)]
+    """A shuffled join in which no key fills a task. `df` is read twice.
+
+    The rows of each hot key are dealt to several tasks, and its row in `known` is copied to them.
+    They are dealt by their `spread_by` columns and by the partition that they come from. That also
+    parts identical rows, and a task that is run again deals them as it did before.
+    """
     spacing = max(1, setting(df.sparkSession, BLOCK_ROWS) // _MARKS_PER_SALT)
     hot_keys = materialize(
-        df.where(F.xxhash64(*identity) % spacing == 0)
+        df.sample(1 / spacing, seed=0)
         .groupBy(*keys)
         .agg(F.expr(f"int(1 + count(*) div {_MARKS_PER_SALT}) as _salts"))
         .where("_salts > 1")
@@ -57,7 +61,7 @@ def _salted_join(
         marked = side.join(F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    n_salts = F.expr("nvl(_salts, 1)")
-    rows = salted(df, F.pmod(F.hash(*identity), n_salts))
+    n_salts, spread = F.expr("nvl(_salts, 1)"), [name for name in spread_by if name in df.columns]
+    rows = salted(df, F.pmod(F.hash(F.spark_partition_id(), *spread), n_salts))
     copies = salted(known, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.join(copies, [*keys, "_salt"], how).drop("_salt")
