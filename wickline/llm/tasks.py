@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -16,6 +18,7 @@ Rows = Iterator[tuple]
 
 _UNPACKED_ROWS = 256
 _PACKED_ROWS = 2048
+_ROW_OVERHEAD = 16
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -62,6 +65,35 @@ def map_rows(df: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema:
     return df.mapInArrow(per_partition, fields)
 
 
+def map_blocks(
+    df: DataFrame,
+    function: Callable[[list[tuple]], Iterable[pa.RecordBatch]],
+    schema: str,
+    block_bytes: int,
+) -> DataFrame:
+    """Call `function` on lists of whole rows, whose first columns hold about `block_bytes`."""
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for row in (row for batch in batches for row in _unpack(batch.columns)):
+            block.append(row)
+            size += len(row[0]) + _ROW_OVERHEAD
+            if size >= block_bytes:
+                yield from function(block)
+                block, size = [], 0
+        if block:
+            yield from function(block)
+
+    return df.mapInArrow(per_partition, schema)
+
+
+def bounded_slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
+    """Cut an array of texts into one or more slices that hold about `n_bytes`, or a longer text."""
+    numbers = pc.binary_length(texts).to_numpy().cumsum() // n_bytes
+    edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(texts)]
+    return (texts[start:end] for start, end in pairwise(edges))
+
+
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],
