@@ -6,8 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickline.sources.files import Folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 BLOCK_ROWS = "spark.wickline.blockRows"
 PERIOD_HOURS = "spark.wickline.periodHours"
@@ -30,6 +34,8 @@ _SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_passing: ContextVar[list[Folder] | None] = ContextVar("passing_checkpoints", default=None)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -96,7 +102,27 @@ def materialize(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    kept = df.checkpoint()
+    if (made := _passing.get()) is not None:
+        path = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        made.append(Folder(df.sparkSession, path))
+    return kept
+
+
+@contextmanager
+def passing_checkpoints() -> Iterator[None]:
+    """Remove, when the block ends, what `materialize` has written within it.
+
+    Spark itself does so only after a garbage collection, and only on a session that asks for it.
+    """
+    made: list[Folder] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -111,5 +137,8 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the rest."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in started]

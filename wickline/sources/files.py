@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark writes to (local, HDFS or an object store)."""
+"""Small files on whichever file system Spark writes to (local, HDFS or an object store)."""
 
 from __future__ import annotations
 
@@ -38,13 +38,17 @@ class Folder:
 
     def read(self, name: str) -> str:
         """The text of a file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a file."""
         stream = self._fs.open(self._path_type(self._root, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Write a new file that appears whole or not at all, and fail if it exists.
 
         Only a file system whose rename refuses to overwrite, such as HDFS, also stops a second
@@ -53,12 +57,18 @@ class Folder:
         draft = self._path_type(self._root, f"draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path_type(self._root, name)):
             raise FileExistsError(f"Another writer created {name} in {self._root.toString()}")
 
+    def publish_as(self, path: str) -> None:
+        """Give a folder that the caller has just written its final, still unused, path."""
+        target = self._path_type(path)
+        if self._fs.exists(target) or not self._fs.rename(self._root, target):
+            raise FileExistsError(f"Cannot move {self._root.toString()} to {path}")
+
     def remove(self) -> None:
         """Delete the folder with all it holds. Only for a folder that the caller has just made."""
         self._fs.delete(self._root, True)
