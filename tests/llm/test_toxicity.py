@@ -3,13 +3,16 @@
 The insults here are made up for the tests, and deliberately misspelled.
 """
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import corrupted, documents, prose
+from wickline.llm import toxicity
 from wickline.llm.lexicon import Lexicon, fold, matcher, readings
 from wickline.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
 from wickline.session import small_table
@@ -40,6 +43,14 @@ def test_numbers_and_accents_are_left_alone():
     assert fold("455 cafés, 10:30") == " 455 cafés 10 30 "
 
 
+def test_accents_do_not_disguise_a_term_nor_make_it_count_twice():
+    weigh = Lexicon(exceptions=("idiot savànt",)).weigher()
+    assert weigh(*readings("you ídiot, q\u0301 m\u0336o\u0336ron and jerk")) == weigh(
+        *readings("you idiot, q moron and jerk")
+    )
+    assert weigh(*readings("an idiot savànt"))[1] == 0
+
+
 def test_exceptions_excuse_only_the_hits_within_them():
     assert score("Pond scum is a knee-jerk worry.") == score("") < 0.01
     assert Lexicon().weigher()(fold("pond scum, you scum, an oxymoron, morons"))[1] == 2
@@ -87,6 +98,51 @@ def test_stems_and_their_exceptions_are_learned_despite_copies(session):
     assert score(prose(80, 20) + " zorkshire", lexicon) < 0.1
 
 
+def plainly_learned(toxic, clean):
+    """Prune the whole prefix tree by recursion."""
+    counts = [Counter(word for text in side for word in set(text.split())) for side in (toxic, clean)]
+    odds = counts[0].total() / counts[1].total()
+
+    def better(term, words, rivals):
+        t, c = (sum(side[word] for word in words) for side in counts)
+        if t < 2 or t < 6 * odds * c:
+            return rivals
+        chance = (t + c) / (1 + odds)
+        gain = t * math.log(t / odds / chance) + c * math.log(max(c, 1) / chance) - 9
+        wins = gain > sum(one[0] for one in rivals.values()) + 4.5 * bool(rivals)
+        return {term: (gain, max(0, 1 - odds * (c + 1) / t))} if wins else rivals
+
+    def under(stem, words):
+        longer, found = [word for word in words if word != stem], better(stem, [stem], {})
+        for start in {word[: len(stem) + 1] for word in longer}:
+            found |= under(start, [word for word in longer if word.startswith(start)])
+        return better(f"{stem}*", longer, found) if 3 <= len(stem) <= 12 else found
+
+    return {term: weight for term, (_, weight) in under("", {*counts[0], *counts[1]}).items()}
+
+
+def test_600_toxic_words_are_learned_and_scored_as_by_the_plain_version(session, monkeypatch):
+    draw, insults = random.Random(1), [f"{word}x{word}" for word in prose(600, -1).split()]
+    toxic = [f"{prose(30, n)} {' '.join(draw.sample(insults, 30))}" for n in range(300)]
+    texts = toxic + [prose(100, n) for n in range(300, 900)]
+    docs, rows = documents(session, texts), [{"doc_id": n, "toxic": int(n < 300)} for n in range(900)]
+    labels = small_table(session, rows, "doc_id long, toxic int")
+    lexicon = learn_lexicon(docs, labels, Lexicon({}, ()))
+    assert lexicon.weights == pytest.approx(plainly_learned(toxic, texts[300:]))
+    assert lexicon.weigher()(fold(" ".join(insults)))[1] > 590
+
+    for row in score_toxicity(docs, lexicon).collect():
+        words = [word for word in row.text.split() if word not in lexicon.exceptions]
+        terms = [term for word in words for term in (word, *{f"{word[:n]}*" for n in range(13)})]
+        weight = sum(lexicon.weights.get(term, 0) for term in terms)
+        logit = lexicon.bias + lexicon.slope * math.sqrt(weight / (len(row.text.split()) + 50))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
+        assert (row.score >= THRESHOLD) == (row.doc_id < 300)
+    monkeypatch.setattr(toxicity, "MOST_ENTRIES", 500)
+    with pytest.raises(ValueError, match="too large"):
+        learn_lexicon(docs, labels)
+
+
 def test_odd_rows_are_scored_and_kept_as_they_are(session):
     texts = [None, "", "you moron", "you moron", prose(30_000, 0) + " idiot" * 600, "fine"]
     docs = documents(session, texts, [None, 1, 2, 2, 3, 4])

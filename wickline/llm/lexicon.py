@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -52,6 +52,7 @@ EXCEPTIONS = (
 _PRIOR_WORDS = 50
 
 _HOMOGLYPH = re.compile(f"[ɑɡıΑ-ԯ{INVISIBLE}]")
+_ACCENTS = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff]+")
 _SUBSTITUTED = re.compile(rb"[0134578@$!]+")
 _ONE_IN_A_WORD = re.compile(r"1(?:(?<=[^\W\d]1)|(?=[0-9@$!]{0,3}[^\W\d]))")
 
@@ -65,9 +66,17 @@ def fold(text: str | None, substitutes: bytes = SUBSTITUTES) -> str:
 
 
 def readings(text: str | None) -> list[str]:
-    """The folded text and, if a word holds the digit 1, the same with an l for it."""
-    is_ambiguous = _ONE_IN_A_WORD.search(text or "")
-    return [fold(text), fold(text, SUBSTITUTES_WITH_L)] if is_ambiguous else [fold(text)]
+    """The folded text and, where that differs, the same without accents and with an l for a 1."""
+    spellings = dict.fromkeys([text or "", unaccented(text or "")])
+    found = list(map(fold, spellings))
+    if _ONE_IN_A_WORD.search(text or ""):
+        found += [fold(spelling, SUBSTITUTES_WITH_L) for spelling in spellings]
+    return found
+
+
+def unaccented(text: str) -> str:
+    """The text without the accents and other marks that are set on letters."""
+    return text if text.isascii() else _ACCENTS.sub("", unicodedata.normalize("NFD", text))
 
 
 def _as_latin(match: re.Match[str]) -> str:
@@ -116,6 +125,14 @@ def matcher(terms: Iterable[str], exceptions: Iterable[str] = ()) -> Callable[[s
     return hits
 
 
+def _by_word(folded: str, hits: Iterable[tuple]) -> Iterator[tuple[int, str]]:
+    """The hits with the number of their word, which is the same in all readings, as their place."""
+    n_words = counted = 0
+    for start, term in sorted(hits):
+        n_words, counted = n_words + folded.count(" ", counted, start), start
+        yield n_words, term
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted terms, the phrases that excuse them, and the curve from evidence to a score.
@@ -135,10 +152,10 @@ class Lexicon:
 
         A word counts once, for its longest term in any reading.
         """
-        find = matcher(self.weights, self.exceptions)
+        find = matcher(self.weights, [*self.exceptions, *map(unaccented, self.exceptions)])
 
         def weigh(*folded: str) -> tuple[float, int]:
-            hits = (hit for reading in folded for hit in find(reading))
+            hits = (hit for reading in folded for hit in _by_word(reading, find(reading)))
             terms = dict(sorted(hits, key=lambda hit: (hit[0], len(hit[1].rstrip("*"))))).values()
             weight = sum(self.weights[term] for term in terms)
             return math.sqrt(weight / (folded[0].count(" ") - 1 + _PRIOR_WORDS)), len(terms)

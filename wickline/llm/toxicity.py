@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.lexicon import Lexicon, fold, readings
+from wickline.llm.lexicon import Lexicon, readings
 from wickline.llm.sketching import sketch
-from wickline.llm.tasks import row_function, valid_text
+from wickline.llm.tasks import map_groups, row_function, valid_text
 from wickline.llm.words import shingle_hashes
 from wickline.sources.scratch import Scratch
 
 THRESHOLD = 0.7
+# Every task builds an automaton of the whole lexicon.
+MOST_ENTRIES = 1_000_000
 
 _STEM_LENGTHS = (3, 12)
-_CANDIDATES = 2000
 # A term must be this many times as frequent in toxic text, and gain this much log-likelihood.
 _LEAST_LIFT = 6.0
 _TERM_COST = 9.0
@@ -30,8 +31,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add `score`, from 0 to 1, and `n_hits`. Nothing but the whole `text` decides them.
 
     A null or empty text has no hits and the lowest score, and bytes that are not UTF-8 are read as
-    replacement characters. Every row keeps its place, repeated or not, and columns that already
-    have these names are replaced.
+    replacement characters. Every row keeps its place, repeated or not, an empty table stays empty,
+    and columns that already have these names are replaced.
     """
     judged = _judged(lexicon)
     return docs.withColumns({"score": judged["score"], "n_hits": judged["n_hits"]})
@@ -65,7 +66,8 @@ def learn_lexicon(
     `labels` holds `doc_id` and `toxic` (0 or 1; other rows are ignored). At most `per_label`
     documents of each label are used, drawn by a hash of their id, and near copies among them count
     once. Harmless words that begin with a learned stem become exceptions. Without an example of
-    each label, `base` is returned as it is.
+    each label, `base` is returned as it is. Every term that earns its place is kept; more than
+    `MOST_ENTRIES` terms or exceptions raise ValueError.
 
     An id that repeats is one example: its least text, toxic if any of its labels says so.
     """
@@ -77,8 +79,9 @@ def learn_lexicon(
         if not n_toxic or not n_clean:
             return base
         odds = n_toxic / n_clean
-        weights = _chosen_terms(_candidates(words, odds), odds)
-        exceptions = (*base.exceptions, *_harmless_words(words, list(weights), odds))
+        terms = scratch.keep(_telling_terms(words, odds))
+        weights, harmless = dict(_entries(terms)), _entries(_harmless_words(words, terms, odds))
+        exceptions = (*base.exceptions, *(word for (word,) in harmless))
         extended = replace(base, weights={**base.weights, **weights}, exceptions=exceptions)
         return _calibrated(extended, sample, _drawn_shares(labels, per_label))
 
@@ -101,11 +104,11 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
         return first.withColumn("toxic", F.lit(label))
 
     def describe(text: str | None) -> tuple:
-        folded = fold(text)
-        elements = shingle_hashes(folded.encode().split(), 3)
+        folded = readings(text)
+        elements = shingle_hashes(folded[0].encode().split(), 3)
         return folded, sketch(elements, _COPY_KEYS).view(np.int64) if len(elements) else []
 
-    described = row_function(lambda: describe, "folded string, keys array<long>")
+    described = row_function(lambda: describe, "folded array<string>, keys array<long>")
     texts = docs.select("doc_id", "text")
     return (
         texts.join(F.broadcast(drawn(0).union(drawn(1))), "doc_id")
@@ -133,32 +136,38 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """In how many `toxic` and `clean` documents each word occurs."""
+    """In how many `toxic` and `clean` documents each word occurs, in any of their readings."""
+    words = "flatten(transform(folded, reading -> split(trim(reading), ' ')))"
     return (
-        sample.selectExpr("toxic", "explode(array_distinct(split(trim(folded), ' '))) as term")
+        sample.selectExpr("toxic", f"explode(array_distinct({words})) as term")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.expr("count_if(toxic = 0) as clean"))
     )
 
 
-def _candidates(words: DataFrame, odds: float) -> list[Row]:
-    """The words and stems whose counts speak most for the toxic side."""
+def _stems() -> Column:
+    """The stems of the word `term`, each with its star."""
     shortest, longest = _STEM_LENGTHS
     lengths = f"filter(sequence({shortest}, {longest}), n -> n < length(term))"
-    terms = f"array_append(transform({lengths}, n -> left(term, n) || '*'), term)"
+    return F.expr(f"transform({lengths}, n -> left(term, n) || '*')")
+
+
+def _telling_terms(words: DataFrame, odds: float) -> DataFrame:
+    """The chosen words and stems with their `weight`. One task prunes each shortest stem's tree."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    return (
-        words.selectExpr(f"explode({terms}) as term", "toxic", "clean")
+    candidates = (
+        words.withColumn("term", F.explode(F.array_append(_stems(), F.col("term"))))
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > 1) & (toxic >= _LEAST_LIFT * odds * clean))
-        .orderBy(F.desc(toxic * F.log(toxic / (odds * (clean + 1)))), "term")
-        .limit(_CANDIDATES)
-        .collect()
+        .withColumn("root", F.substring("term", 1, _STEM_LENGTHS[0]))
+    )
+    return map_groups(
+        candidates, ["root"], lambda _, rows: _pruned(rows, odds), "term string, weight double"
     )
 
 
-def _chosen_terms(candidates: Sequence[Row], odds: float) -> dict[str, float]:
+def _pruned(candidates: Iterable[tuple], odds: float) -> list[tuple[str, float]]:
     """The terms, none a stem of another, that together tell the labels apart best.
 
     Candidates form a prefix tree, which is pruned from the leaves. Each term has to earn its cost,
@@ -166,26 +175,33 @@ def _chosen_terms(candidates: Sequence[Row], odds: float) -> dict[str, float]:
     also hits words that the sample lacks. A term's weight is the share of its toxic hits that its
     rate in clean text does not explain.
     """
-    pruned: dict[str, tuple[float, float]] = {}
-    for term, toxic, clean in sorted(candidates, key=lambda row: ("*" in row[0], -len(row[0]))):
+    # A star sorts before all letters, so in falling order a stem directly follows those below it.
+    chosen: list[tuple[str, float, float]] = []
+    for term, toxic, clean in sorted(candidates, reverse=True):
         by_chance = np.array([odds, 1]) * (toxic + clean) / (1 + odds)
         gain = [toxic, clean] @ np.log(np.maximum([toxic, clean], 1) / by_chance) - _TERM_COST
-        below = [other for other in pruned if term.endswith("*") and other.startswith(term[:-1])]
-        if gain > sum(pruned[other][0] for other in below) + _TERM_COST / 2 * bool(below):
-            for other in below:
-                del pruned[other]
-            pruned[term] = gain, max(0.0, 1 - odds * (clean + 1) / toxic)
-    return {term: weight for term, (_, weight) in pruned.items()}
+        first = len(chosen)
+        while first and term.endswith("*") and chosen[first - 1][0].startswith(term[:-1]):
+            first -= 1
+        below = [their_gain for _, _, their_gain in chosen[first:]]
+        if gain > sum(below) + _TERM_COST / 2 * bool(below):
+            chosen[first:] = [(term, max(0.0, 1 - odds * (clean + 1) / toxic), gain)]
+    return [(term, weight) for term, weight, _ in chosen]
 
 
-def _harmless_words(words: DataFrame, terms: Sequence[str], odds: float) -> list[str]:
+def _harmless_words(words: DataFrame, terms: DataFrame, odds: float) -> DataFrame:
     """The words under a learned stem that clean text uses about as often as toxic text."""
-    stems = F.lit([term[:-1] for term in terms if term.endswith("*")]).cast("array<string>")
-    harmless = words.where(f"clean > 1 and toxic < {_LEAST_LIFT / 2 * odds} * clean").where(
-        F.exists(stems, lambda stem: F.col("term").startswith(stem))
-    )
-    commonest = harmless.orderBy(F.desc("clean"), "term").limit(_CANDIDATES)
-    return [row.term for row in commonest.collect()]
+    harmless = words.where(f"clean > 1 and toxic < {_LEAST_LIFT / 2 * odds} * clean")
+    stems = F.array_append(_stems(), F.concat("term", F.lit("*")))
+    stemmed = harmless.select(F.col("term").alias("word"), F.explode(stems).alias("term"))
+    return stemmed.join(terms, "term", "semi").select("word")
+
+
+def _entries(rows: DataFrame) -> list[tuple]:
+    entries = sorted(map(tuple, rows.limit(MOST_ENTRIES + 1).collect()))
+    if len(entries) > MOST_ENTRIES:
+        raise ValueError(f"A lexicon of over {MOST_ENTRIES} entries is too large; lower per_label")
+    return entries
 
 
 def _calibrated(lexicon: Lexicon, sample: DataFrame, drawn_shares: np.ndarray) -> Lexicon:
@@ -193,7 +209,12 @@ def _calibrated(lexicon: Lexicon, sample: DataFrame, drawn_shares: np.ndarray) -
 
     The labels are weighted back to their true proportion, which the bound on the sample shifts.
     """
-    weighed = row_function(lexicon.weigher, "evidence double, n_hits long")("folded")
+
+    def prepare() -> Callable[[list[str]], tuple[float, int]]:
+        weigh = lexicon.weigher()
+        return lambda folded: weigh(*folded)
+
+    weighed = row_function(prepare, "evidence double, n_hits long")("folded")
     points = Counter(map(tuple, sample.select(weighed["evidence"], "toxic").collect()))
     evidence, toxic, counts = np.array([(*point, n) for point, n in sorted(points.items())]).T
     counts *= (drawn_shares.max() / drawn_shares)[toxic.astype(int)]
