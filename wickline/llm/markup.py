@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -39,6 +40,15 @@ FURNITURE_WORDS = frozenset(
     " promo recommended related replies reply respond share sharing sidebar signup social sponsor"
     " sponsored subscribe toolbar topbar widget".split()
 )
+# Words that only say where such a thing stands, or which part of it is meant.
+QUALIFIERS = frozenset(
+    "area article articles bar block body bottom box btn button buttons container content entry form"
+    " global icons inline inner item left link links list main media mobile outer page panel post"
+    " posts primary reader right secondary section site slot sticky stories text thread tools top"
+    " unit user wrap wrapper".split()
+)
+# Within these, a class says how to draw content, as in a header row or a comment in code.
+_VERBATIM, _TABLE_HEADS = ("code", "pre"), ("th", "thead", "tr")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
@@ -56,18 +66,29 @@ _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _FRAMED_PROSE, _FRAMED_RATIO = 200, 4
 
 
+class Marking(IntEnum):
+    """How clearly the markup calls a part furniture.
+
+    A hint is one word within a longer name, which 'market-share' has as well as 'acme-share'.
+    """
+
+    NONE = 0
+    HINTED = 1
+    NAMED = 2
+
+
 @dataclass(eq=False, slots=True)
 class Part:
     """An element or, with the empty `tag`, a block of text.
 
     Equal parts at the same path of two pages have the same `token`. `prose` counts the characters
-    at or below the part that are neither links nor furniture.
+    at or below the part that are neither links nor marked as furniture.
     """
 
     parent: Part | None
     tag: str
     token: int
-    is_furniture: bool = False
+    marking: Marking = Marking.NONE
     text: str = ""
     prose: int = 0
     has_headline: bool = False
@@ -99,7 +120,7 @@ class _Reader:
         self.parts = [Part(None, "body", 0)]
         self.open, self.n_open = self.parts[:], Counter()
         self.pieces: list[str] = []
-        self.n_linked, self.in_link = 0, False
+        self.n_linked, self.in_link, self.in_code = 0, False, False
         self.muted_by, self.muted_depth, self.muted_in = "", 0, self.parts[0]
 
     def add_text(self, raw: str) -> None:
@@ -113,25 +134,28 @@ class _Reader:
             self._end_block()
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        name, is_furniture = _described(tag, attributes)
+        self.in_code |= tag == "code"
+        is_drawn = self.in_code or self.n_open["pre"] or tag in (*_VERBATIM, *_TABLE_HEADS)
+        name, marking = _described(tag, attributes, names_count=not is_drawn)
         if tag in BLOCKS:
             self._end_block()
-            is_furniture |= self.muted_depth > 0
+            marking = Marking.NAMED if self.muted_depth else marking
             ended = ("p", *ENDED_BY.get(tag, ()), *(HEADINGS if tag in HEADINGS else ()))
             while self.open[-1].tag in ended:
                 self.n_open[self.open.pop().tag] -= 1
-            self.open.append(self._add(tag, f"<{tag} {name}", is_furniture))
+            self.open.append(self._add(tag, f"<{tag} {name}", marking))
             self.n_open[tag] += 1
         elif attributes.endswith("/") and tag != "a":
             return
         elif self.muted_depth:
             self.muted_depth += tag == self.muted_by
-        elif is_furniture:
+        elif marking == Marking.NAMED:
             self.muted_by, self.muted_depth, self.muted_in = tag, 1, self.open[-1]
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
+        self.in_code &= tag != "code" and not self.n_open[tag]
         if self.n_open[tag]:
             self._end_block()
             while True:
@@ -151,10 +175,10 @@ class _Reader:
         self._end_block()
         self._clear_wrappers()
         for part in self.parts[1:]:
-            if part.parent.is_furniture and not (part.tag == "h1" and _heads_article(part)):
-                part.is_furniture, part.prose = True, 0
+            if part.parent.marking and not (part.tag == "h1" and _heads_article(part)):
+                part.marking, part.prose = max(part.marking, part.parent.marking), 0
         for part in reversed(self.parts[1:]):
-            part.has_headline |= part.tag == "h1" and not part.is_furniture
+            part.has_headline |= part.tag == "h1" and not part.marking
             part.parent.prose += part.prose
             part.parent.has_headline |= part.has_headline
         return self.parts
@@ -174,21 +198,21 @@ class _Reader:
     def _end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                block = self._add("", text, False)
+                block = self._add("", text, Marking.NONE)
                 block.text, block.prose = text, max(0, len(text) - self.n_linked)
             self.pieces, self.n_linked = [], 0
 
-    def _add(self, tag: str, identity: str, is_furniture: bool) -> Part:
+    def _add(self, tag: str, identity: str, marking: Marking) -> Part:
         parent = self.open[-1]
         token = xxh3_64_intdigest(identity.encode(errors="replace"), parent.token) >> 1
-        self.parts.append(Part(parent, tag, token, is_furniture))
+        self.parts.append(Part(parent, tag, token, marking))
         return self.parts[-1]
 
 
 def _clear_upwards(part: Part | None, cleared: set[Part]) -> None:
     while part and part not in cleared:
         cleared.add(part)
-        part.is_furniture, part = False, part.parent
+        part.marking, part = Marking.NONE, part.parent
 
 
 def _frame(parts: list[Part]) -> Part | None:
@@ -198,14 +222,14 @@ def _frame(parts: list[Part]) -> Part | None:
     """
     prose, headed = {part: part.prose for part in parts}, {p for p in parts if p.tag == "h1"}
     for part in reversed(parts[1:]):
-        if not part.is_furniture:
+        if not part.marking:
             prose[part.parent] += prose[part]
             if part in headed:
                 headed.add(part.parent)
     if parts[0] in headed:
         return None
     least = max(_FRAMED_PROSE, _FRAMED_RATIO * prose[parts[0]])
-    marked = (part for part in parts if part.is_furniture and part.tag in CONTAINERS)
+    marked = (part for part in parts if part.marking and part.tag in CONTAINERS)
     frames = (part for part in marked if part in headed and prose[part] >= least)
     return max(frames, key=prose.get, default=None)
 
@@ -220,17 +244,25 @@ def _heads_article(headline: Part) -> Part | None:
     return holder if holder.tag == "article" else None
 
 
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """The first class or id of an element, without digits, and whether it is furniture."""
+def _described(tag: str, attributes: str, names_count: bool) -> tuple[str, Marking]:
+    """The first class or id of an element, without digits, and its marking."""
+    marking = Marking.NAMED if tag in FURNITURE else Marking.NONE
     if not attributes:
-        return "", tag in FURNITURE
+        return "", marking
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    # A heading's id is usually its own text.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in keys)).split()
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    is_furniture = (
-        tag in FURNITURE
-        or is_hidden
-        or _INVISIBLE.search(values.get("style", "")) is not None
-        or not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
-    )
-    return re.sub("[0-9]+", "", "".join(names.split()[:1])), is_furniture
+    if is_hidden or _INVISIBLE.search(values.get("style", "")):
+        marking = Marking.NAMED
+    elif names_count:
+        marking = max([marking, *map(_marking_of, names)])
+    return re.sub("[0-9]+", "", "".join(names[:1])), marking
+
+
+def _marking_of(name: str) -> Marking:
+    words = set(re.findall("[a-z]+", name))
+    if FURNITURE_WORDS.isdisjoint(words):
+        return Marking.NONE
+    return Marking.HINTED if words - FURNITURE_WORDS - QUALIFIERS else Marking.NAMED

@@ -9,7 +9,7 @@ have the same vector, so they form an equivalence class:
 2. The frequent tokens are grouped by vector. A class is valid where it nests in a single slot of
    the classes around it. Text in a valid class is the template's own wording.
 3. The slot with most of the remaining prose is the article. Each page gives the text in that slot,
-   without the template's wording and the elements that its markup calls furniture.
+   without the template's wording and the elements that a tag or a whole name calls furniture.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.markup import CONTAINERS, HEADINGS, Part, parse
+from wickline.llm.markup import CONTAINERS, HEADINGS, Marking, Part, parse
 from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.tasks import Rows, map_groups, map_rows, row_function, valid_text
 from wickline.operators.lookup import look_up
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE = 0
+_ARTICLES = ("main", "article")
 _LEAST_PAGES_FOR_WORDING = 4
 # The share of a slot's prose that makes a slot within it the article: with a telling tag or a
 # headline, and with neither.
@@ -56,11 +57,12 @@ def extract_main_text(pages: DataFrame, least_support: float = 0.3) -> DataFrame
     `pages` holds `page_id`, `url` and `html`. Character references are decoded, and white space in
     a block becomes one space. A token is frequent if `least_support` of its host's pages, and two
     at least, have it. A page without its host's article slot, such as the only page of a host or
-    one without a URL, is its own template. Paragraphs that some pages share stay in the text.
+    one without a URL, is its own template. Paragraphs that some pages share stay in the text, and so
+    do lists of links that vary from page to page. Of slots with equal prose, the earlier counts.
 
     Null or empty html gives the empty text. Long and cut-off pages are read to their end, and bytes
-    that are not UTF-8 become replacement characters. Every row keeps its place, repeated or not,
-    and a column that is already called `text` is replaced.
+    that are not UTF-8 become replacement characters. Every row keeps its place, repeated or not, an
+    empty table stays empty, and a column that is already called `text` is replaced.
     """
     host = F.lower(F.regexp_extract(F.nvl(valid_text("url"), F.lit("")), _HOST, 1))
     rows = wrapped(pages, "page_id", host.alias("host"), valid_text("html").alias("html"))
@@ -78,14 +80,21 @@ def extract_main_text(pages: DataFrame, least_support: float = 0.3) -> DataFrame
 def host_templates(pages: DataFrame, least_support: float) -> DataFrame:
     """The `article` and `wording` of each `host` with two pages or more, from all of its pages."""
 
-    def list_tokens(rows: Rows) -> Iterator[tuple]:
-        for host, page, html in rows:
-            yield host, page, page_tokens(parse(html))
-
     def deduce(key: tuple, rows: Rows) -> Iterator[tuple]:
         template = Template.of([Token(*row) for row in rows])
         yield *key, template.article, template.wording
 
+    schema = "host string, article long, wording array<array<long>>"
+    return map_groups(frequent_tokens(pages, least_support), ["host"], deduce, schema)
+
+
+def frequent_tokens(pages: DataFrame, least_support: float) -> DataFrame:
+    """The `host` and the fields of a `Token`, for the tokens that enough of its pages have."""
+
+    def list_tokens(rows: Rows) -> Iterator[tuple]:
+        for host, page, html in rows:
+            yield host, page, page_tokens(parse(html))
+
     fields = ", ".join(f"{name}: {'string' if name == 'tag' else 'long'}" for name in Token._fields)
     sums = (F.sum(name).alias(name) for name in Token._fields[4:])
     tokens = (
@@ -103,15 +112,14 @@ def host_templates(pages: DataFrame, least_support: float) -> DataFrame:
     frequent = look_up(tokens, sizes, ["host"], "inner", spread_by=["token"]).where(
         F.col("n_pages") >= least_support * F.col("n_host_pages")
     )
-    schema = "host string, article long, wording array<array<long>>"
-    return map_groups(frequent.select("host", *Token._fields), ["host"], deduce, schema)
+    return frequent.select("host", *Token._fields)
 
 
 def page_tokens(parts: Sequence[Part]) -> list[Token]:
-    """The tokens of one page. Text within furniture can never be extracted, and is left out."""
+    """The tokens of one page. Text in named furniture is never extracted, and is left out."""
     occurrences = defaultdict(list)
     for part in parts:
-        if part.tag or not part.is_furniture:
+        if part.tag or part.marking != Marking.NAMED:
             occurrences[part.token].append(part)
     return [
         Token(
@@ -143,7 +151,7 @@ class Template:
     def of(cls, tokens: Sequence[Token]) -> Template:
         """Deduce the template from the frequent tokens of a host, or all tokens of one page."""
         known = {token.token: token for token in tokens}
-        classes = [one for one in _nested_classes(known) if _prints_text(one, known)]
+        classes = [one for one in nested_classes(known) if _prints_text(one, known)]
         prose = Counter({token.token: token.prose for token in tokens})
         for text in (token for one in classes for token in one if not token.tag):
             prose.subtract(dict.fromkeys((a.token for a in _ancestors(text, known)), text.prose))
@@ -151,17 +159,24 @@ class Template:
         return cls(_article_slot(known, prose), sorted(wording))
 
     def main_text(self, parts: Sequence[Part]) -> str:
-        """The text of a page in the article's slot."""
+        """The text of a page in the article's slot.
+
+        Hints and links count against a part only where there is nothing better to go by: if no slot
+        is narrower than the page, or if a page without its host's template has no article element.
+        """
         tokens = [part.token for part in parts]
-        article = (self if self.article in tokens else Template.of(page_tokens(parts))).article
+        is_deduced = self.article in tokens
+        article = (self if is_deduced else Template.of(page_tokens(parts))).article
+        is_trusted = article != _PAGE and (is_deduced or parts[tokens.index(article)].tag in _ARTICLES)
+        dropped = Marking.NAMED if is_trusted else Marking.HINTED
         printed = {token for one in self.wording if _is_ordered(one, tokens) for token in one}
         inside, blocks = set(), []
         for part in parts:
             if part.token == article or part.parent in inside:
                 inside.add(part)
-                if part.text and not part.is_furniture and part.token not in printed:
+                if part.text and part.marking < dropped and part.token not in printed:
                     blocks.append(part)
-        menus = _link_lists(blocks)
+        menus = set() if is_trusted else _link_lists(blocks)
         return "\n".join(block.text for block in blocks if block.parent.token not in menus)
 
 
@@ -170,7 +185,7 @@ def _ancestors(token: Token, known: dict[int, Token]) -> Iterator[Token]:
         yield token
 
 
-def _nested_classes(known: dict[int, Token]) -> Iterable[list[Token]]:
+def nested_classes(known: dict[int, Token]) -> Iterable[list[Token]]:
     """The equivalence classes, in page order, each split so that it lies in one slot.
 
     A token belongs with its outermost ancestor of the same vector. Tokens whose vectors agree by
@@ -207,7 +222,7 @@ def _prints_text(members: Sequence[Token], known: dict[int, Token]) -> bool:
 
 
 def _is_in_article(token: Token, known: dict[int, Token]) -> bool:
-    return any(ancestor.tag in ("article", "main") for ancestor in _ancestors(token, known))
+    return any(ancestor.tag in _ARTICLES for ancestor in _ancestors(token, known))
 
 
 def _article_slot(known: dict[int, Token], prose: Counter[int]) -> int:
@@ -215,7 +230,7 @@ def _article_slot(known: dict[int, Token], prose: Counter[int]) -> int:
     slots = [t for t in known.values() if t.tag in CONTAINERS and t.n_occurrences == t.n_pages]
     slots.sort(key=lambda slot: (-prose[slot.token], slot.position, slot.token))
     chosen = known[_PAGE]
-    for tag in ("main", "article"):
+    for tag in _ARTICLES:
         for slot in (slot for slot in slots if slot.tag == tag and slot.prose):
             if slot.n_headlines or prose[slot.token] >= _MARKED_SHARE * prose[chosen.token]:
                 chosen = slot
