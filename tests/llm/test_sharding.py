@@ -1,6 +1,7 @@
 """Differencing on worked examples, and the laws that a manifest of shards must keep."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -36,6 +37,24 @@ def test_every_item_is_placed_once_and_the_spread_is_at_most_one_item(sizes, n_p
     assert max(sums(sizes, n_parts)) - min(sums(sizes, n_parts)) <= max(sizes)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(1, 1000), min_size=1, max_size=7), st.integers(2, 3))
+def test_small_inputs_match_plain_differencing_and_come_near_the_best_partition(sizes, n_parts):
+    partial = [[size] + [0] * (n_parts - 1) for size in sizes]
+    while len(partial) > 1:
+        first, second = sorted(range(len(partial)), key=lambda i: partial[i][-1] - partial[i][0])[:2]
+        partial[first] = sorted(map(sum, zip(partial[first], partial[second][::-1])), reverse=True)
+        del partial[second]
+    assert sums(sizes, n_parts) == [total for total in partial[0] if total]
+
+    best = min(
+        max(sum(size for size, at in zip(sizes, places) if at == part) for part in range(n_parts))
+        for places in product(range(n_parts), repeat=len(sizes))
+    )
+    allowed = 1 if len(sizes) <= n_parts + 2 else 4 / 3 - 1 / (3 * n_parts)
+    assert best <= partial[0][0] <= allowed * best + 1e-9
+
+
 def test_levels_of_bundles_balance_the_shards_around_a_hot_group(session):
     draw = random.Random(0)
     texts = [f"{n} {'é' * draw.randint(0, 300)}" for n in range(2000)] + ["copy" * 20] * 1000

@@ -78,7 +78,7 @@ def identify_language(
 
     A null text or one without a letter is `und` with score 0, as is every text if there is no
     dictionary. Bytes that are not UTF-8 count as no letters. Every row keeps its place, repeated or
-    not, and columns that already have these names are replaced.
+    not, an empty table stays empty, and columns that already have these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 

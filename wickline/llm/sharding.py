@@ -8,6 +8,7 @@ items, makes the shards. Each level divides the number of items by about a hundr
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
@@ -18,6 +19,7 @@ from wickline.llm.rows import unwrapped, wrapped
 from wickline.llm.tasks import Rows, map_groups, text_bytes
 from wickline.operators.lookup import look_up
 from wickline.session import BLOCK_ROWS, materialize, setting
+from wickline.sources.files import Folder
 from wickline.sources.scratch import Scratch
 
 RECORD_OVERHEAD = 16
@@ -63,6 +65,7 @@ def assign_shards(
 
     A null text or group counts as the empty one. Repeated rows and rows without an id take one slot
     each. With fewer groups than shards the last shards stay empty, and an empty table stays empty.
+    Groups of equal size are taken in the order of their hashes, so every run gives the same shards.
     Columns named like the three results are replaced, and all others pass through.
     """
     if n_shards < 1:
@@ -98,13 +101,18 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 
     Part M holds the slots from M * `rows_per_file` in order, so many tasks write one shard. If the
     documents have a column `part` of their own, it stays, and the folders are named `part_=M`.
+    The folder gets its name once it is complete, so a stopped write can simply be repeated.
     """
+    if Folder(assigned.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already")
     part, taken = "part", {name.lower() for name in assigned.columns}
     while part in taken:
         part += "_"
     parts = assigned.withColumn(part, F.expr(f"slot div {int(rows_per_file)}"))
     ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
-    ordered.write.partitionBy("shard", part).parquet(path)
+    draft = f"{path.rstrip('/')}-draft-{uuid.uuid4().hex[:8]}"
+    ordered.write.partitionBy("shard", part).parquet(draft)
+    Folder(assigned.sparkSession, draft).publish_as(path)
 
 
 def _pieces(rows: DataFrame) -> DataFrame:
