@@ -131,7 +131,7 @@ def _hits_of_slices(keyed: DataFrame, slices: list[DataFrame], rule: Contaminati
 
     def hits(items: DataFrame) -> DataFrame:
         found = keyed.select("key", _scanner(items, rule)("text").alias("overlap"))
-        return scratch.keep(found).where("overlap.n_hit > 0")
+        return scratch.keep(found.where("overlap.n_hit > 0"))
 
     with Scratch(keyed.sparkSession, "overlap") as scratch:
         lists = ("spans", "item_ids")
