@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All stages pass extra columns through, and turn an empty table into an empty table.
+tables. All stages pass extra columns through, whatever their names, and turn an empty table into an
+empty table. A stopped run is resumed by starting it again with the same folders.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -17,19 +18,25 @@ from wickline.llm.jobs import N_SHARDS, corpus_lexicon, mix_documents
 from wickline.llm.near_duplicates import Similarity, drop_near_duplicates
 from wickline.llm.sharding import assign_shards, write_shards
 from wickline.llm.toxicity import drop_toxic
-from wickline.session import build_session, fresh_folder
-from wickline.sources.tables import read_spread, read_table
+from wickline.session import build_session
+from wickline.sources.files import Folder
+from wickline.sources.store import Outputs
+from wickline.sources.tables import read_spread, read_table, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learned from `labels` calls toxic. Null and empty texts stay."""
+    """Drop what a lexicon learned from `labels` calls toxic, a score right at the threshold too.
+
+    Null and empty texts stay, long ones are scored whole, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, corpus_lexicon(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked at 80% of five-word shingles, and one row per id.
 
-    Documents without words or without an id all stay.
+    Long texts are compared whole, and exactly 80% is a link. Documents without words or without an
+    id all stay.
     """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
@@ -37,7 +44,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5% or more of their words in 13-word windows of `benchmark`.
 
-    The others stay unchanged, those without words included.
+    The others stay unchanged, those without words included. Long texts are scanned whole, exactly
+    5% goes, and repeated rows stay or go together.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -45,7 +53,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample 60% of the tokens, raked to target shares of source, language and topic.
 
-    A null source or language is a level of its own, and repeated rows stay or go together.
+    A null source or language is a level of its own, and repeated rows stay or go together. A long
+    text counts with all its tokens, and one without any stays or goes with the chance of its cell.
     """
     return mix_documents(docs).where("selected").select("document.*")
 
@@ -53,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `size`, `shard` and `slot` for 40 shards of near-equal bytes, replacing such columns.
 
-    A null text counts as empty, and every row gets a slot of its own.
+    A null text counts as empty, and every row gets a slot of its own. A text beyond the even share
+    fills a shard alone, and texts of equal size are placed in the order of their hashes.
     """
     return assign_shards(docs, N_SHARDS)
 
@@ -70,14 +80,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return what the last one gives.
 
-    Each stage's result is written to a folder of its name and read back from there. The folders lie
-    in `output_dir`, or else in a new folder under `spark.checkpoint.dir`.
+    Each stage's result is written as a stored Parquet table of its name, and read back from there.
+    The tables lie in `output_dir`, or else in a new folder under `spark.checkpoint.dir`. A stage
+    whose table is complete is not run again. Raises ValueError if it was made from another folder.
     """
-    docs = read_spread(spark, sf_dir, "documents")
-    folder = output_dir or fresh_folder(spark, "corpus")
+    docs, outputs = read_spread(spark, sf_dir, "documents"), Outputs(spark, output_dir, "corpus")
+    origin = {"documents": table_path(sf_dir, "documents")}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = outputs.table(name)
+        if not table.exists:
+            table.replace(stage(spark, docs, sf_dir), origin)
+        elif table.notes != origin:
+            raise ValueError(f"{table.path} was made from {table.notes}; use a new output folder")
+        docs = table.read()
     return docs
 
 
@@ -85,10 +100,12 @@ def main() -> None:
     """Run the pipeline and write its shards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output_dir", help="a new folder for the stages' results and the shards")
+    parser.add_argument("output_dir", help="the folder for the stages' results and the shards")
     options = parser.parse_args()
-    assigned = run(build_session(), options.data_dir, options.output_dir)
-    write_shards(assigned, f"{options.output_dir}/shards")
+    spark, shards = build_session(), f"{options.output_dir}/shards"
+    assigned = run(spark, options.data_dir, options.output_dir)
+    if not Folder(spark, shards).exists():
+        write_shards(assigned, shards)
 
 
 if __name__ == "__main__":
