@@ -63,14 +63,33 @@ def build_ledger(
     ledger, pass SQL for where it stopped.
     """
     rows = add_returns(timeline.blocked(bars), timeline, cost, price)
-    growth = running_product(F.expr("1 + nvl(strategy_return, 0)"))
-    rows = timeline.running(rows, equity=growth)
+    return timeline.unblocked(add_equity(rows, timeline, opening_equity, opening_peak), bars)
+
+
+def add_equity(
+    bars: DataFrame,
+    timeline: Timeline,
+    opening_equity: str = "1",
+    opening_peak: str = "null",
+    returns: str = "strategy_return",
+) -> DataFrame:
+    """Add the `equity`, `peak` and `drawdown` of `build_ledger` to bars that have their `returns`."""
+    growth = running_product(F.expr(f"1 + nvl({quoted(returns)}, 0)"))
+    rows = timeline.running(timeline.blocked(bars), equity=growth)
     rows = rows.withColumn("equity", F.expr(f"{opening_equity} * equity"))
     rows = timeline.running(rows, peak=running_max(F.expr(f"greatest(equity, {opening_peak})")))
     ledger = rows.withColumn("drawdown", F.expr("try_divide(equity - peak, peak)"))
     return timeline.unblocked(ledger, bars)
 
 
+def sharpe_ratio(
+    returns: str, risk_free_return: float = 0.0, bars_per_year: int = BARS_PER_YEAR
+) -> Column:
+    """The annualized mean excess return per deviation, as an aggregate; 0 without any deviation."""
+    spread, excess = deviation(returns, sample=False), F.avg(returns) - risk_free_return
+    return F.when(spread == 0, 0.0).otherwise(F.try_divide(excess, spread) * bars_per_year**0.5)
+
+
 def strategy_metrics(
     ledger: DataFrame,
     keys: Sequence[str],
@@ -86,8 +105,7 @@ def strategy_metrics(
     """
     totals = ledger.groupBy(*keys).agg(
         F.expr("count(*) as bars"),
-        F.expr("avg(strategy_return) as _mean"),
-        deviation("strategy_return", sample=False).alias("_deviation"),
+        sharpe_ratio("strategy_return", risk_free_return, bars_per_year).alias("sharpe"),
         F.expr("min(drawdown) as max_drawdown"),
         F.expr("sum(turnover) as _turnover"),
         F.expr("count_if(position != 0) as total_trades"),
@@ -97,12 +115,11 @@ def strategy_metrics(
         F.expr("avg(if(strategy_return < 0, strategy_return, null)) as _loss"),
         *(value.alias(name) for name, value in also.items()),
     )
-    excess = f"(_mean - {risk_free_return}d)"
     metrics = totals.selectExpr(
         *map(quoted, keys),
         "bars",
         *map(quoted, also),
-        f"if(_deviation = 0, 0d, {excess} / _deviation * sqrt({bars_per_year})) as sharpe",
+        "sharpe",
         "max_drawdown",
         "_turnover / bars as trade_frequency",
         "if(_losses = 0, double('infinity'), _wins / _losses) as win_loss_ratio",

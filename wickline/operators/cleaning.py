@@ -101,12 +101,16 @@ def clean_numeric_text(
     return look_up(complete, blocked, keys, "left").withColumns(numbers | texts).drop("_text")
 
 
-def clean_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clean_series(df: DataFrame, keys: Sequence[str], time: str = "start_time") -> DataFrame:
     """The complete rows of any raw source, with numbers in place of all text but the keys.
 
     A text column that a series cannot convert (see `clean_numeric_text`) is null in that series.
+    The column `time`, of epoch milliseconds, becomes `start_time`, in place of any other so named.
     """
-    named = complete_rows(require_columns(df, *keys, "start_time"), keys, blank_is_missing=True)
+    require_columns(df, *keys, time)
+    if time != "start_time":
+        df = df.drop("start_time").withColumnRenamed(time, "start_time")
+    named = complete_rows(df, keys, blank_is_missing=True)
     texts = [name for name, kind in df.dtypes if kind == "string" and name not in keys]
     if texts:
         return clean_numeric_text(named, keys, texts).select(*df.columns)

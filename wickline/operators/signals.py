@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from wickline.functions import trading
 from wickline.functions.trading import FIXED_THRESHOLDS, REGIME_THRESHOLDS, Thresholds
+from wickline.functions.values import finite
+from wickline.operators.cleaning import complete_rows, require_columns
 from wickline.operators.regimes import add_regime_type
 from wickline.operators.timeline import Timeline
 
 
+class Gate(NamedTuple):
+    """Which columns decide a position, how far the signal has to lie from 0, and what is traded."""
+
+    signal: str = "signal"
+    regime: str = "regime_pred"
+    threshold: float = 0.0
+    price: str = "close"
+
+    def add_positions(self, signals: DataFrame) -> DataFrame:
+        """The rows that have a price, with their `position`. A missing signal or regime is flat."""
+        require_columns(signals, self.signal, self.regime, self.price, what="The table of signals")
+        priced = complete_rows(signals, [self.price]).withColumn("_value", finite(self.signal))
+        position = trading.gated_position("_value", self.threshold, self.regime)
+        return priced.withColumn("position", position).drop("_value")
+
+
 def add_fixed_signals(bars: DataFrame, thresholds: Thresholds = FIXED_THRESHOLDS) -> DataFrame:
     """Add `edge`, `signal` and `signal_strength` under one pair of thresholds."""
     return _add_signals(bars, trading.signal(thresholds))

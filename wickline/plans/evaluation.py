@@ -7,16 +7,17 @@ of the predicted regime. Both go long only in state 1 and short only in state 2.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.times import TIME_ORDER, utc_date
 from wickline.functions.trading import forecast_edge, gated_position
-from wickline.operators.backtest import add_returns, build_ledger, strategy_metrics
+from wickline.operators.backtest import BARS_PER_YEAR, add_returns, build_ledger, strategy_metrics
 from wickline.operators.regimes import summarize_regimes
 from wickline.operators.sequences import split_in_time
-from wickline.operators.signals import add_adaptive_signals, add_fixed_signals, add_positions
+from wickline.operators.signals import Gate, add_adaptive_signals, add_fixed_signals, add_positions
 from wickline.operators.timeline import Timeline
 from wickline.operators.trades import list_drawdowns, list_trades
 from wickline.plans.inputs import fixed_positions
@@ -44,19 +45,46 @@ def adaptive_signals(
     return Outputs(spark, output_dir, "adaptive_signals").write("signals", listed)
 
 
-def backtest_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute the fixed strategy's positions, returns, equity and drawdown. Writes `ledger`."""
-    ledger = _fixed_ledger(spark, data_dir).select(*FORECAST_ID, *LEDGER_COLUMNS)
-    return Outputs(spark, output_dir, "backtest_ledger").write("ledger", ledger)
+def backtest_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    signal: str = "signal",
+    price: str = "close",
+    regime: str = "regime_pred",
+    signal_threshold: float = 0.0,
+) -> DataFrame:
+    """Compute the fixed strategy's positions, returns, equity and drawdown. Writes `ledger`.
+
+    A position is taken where the column `signal` lies beyond `signal_threshold` and the column
+    `regime` agrees, and earns the move of the column `price`. Besides any column of the runs,
+    `signal` may be the forecast's `edge` in percent.
+    """
+    ledger = _fixed_ledger(spark, data_dir, Gate(signal, regime, signal_threshold, price))
+    outputs = Outputs(spark, output_dir, "backtest_ledger")
+    return outputs.write("ledger", ledger.select(*FORECAST_ID, *LEDGER_COLUMNS))
 
 
-def strategy_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def strategy_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    signal: str = "signal",
+    price: str = "close",
+    regime: str = "regime_pred",
+    signal_threshold: float = 0.0,
+    risk_free_return: float = 0.0,
+    bars_per_year: int = BARS_PER_YEAR,
+) -> DataFrame:
     """Report the fixed strategy's ten metrics for every run.
 
-    Writes the equity and drawdown curves to `ledger`, and the report to `metrics`.
+    The columns and the threshold are chosen as for `backtest_ledger`. The Sharpe ratio is that over
+    a `risk_free_return` per bar. Writes the curves to `ledger`, and the report to `metrics`.
     """
     outputs = Outputs(spark, output_dir, "strategy_report")
-    return store_backtest(outputs, _fixed_ledger(spark, data_dir), RUN, FORECAST_ID)
+    ledger = _fixed_ledger(spark, data_dir, Gate(signal, regime, signal_threshold, price))
+    annual = {"risk_free_return": risk_free_return, "bars_per_year": bars_per_year}
+    return store_backtest(outputs, ledger, RUN, FORECAST_ID, **annual)
 
 
 def adaptive_strategy_report(
@@ -185,15 +213,15 @@ def drawdown_episodes(spark: SparkSession, data_dir: str, least_depth: float = 0
 
 
 def store_backtest(
-    outputs: Outputs, ledger: DataFrame, keys: Sequence[str], columns: Sequence[str], **also: Column
+    outputs: Outputs, ledger: DataFrame, keys: Sequence[str], columns: Sequence[str], **options: Any
 ) -> DataFrame:
-    """Write `ledger`, with `columns` in front, and the `metrics` of those very rows."""
+    """Write `ledger`, with `columns` in front, and as `metrics` its `strategy_metrics`."""
     stored = outputs.write("ledger", ledger.select(*columns, *LEDGER_COLUMNS, "turnover"))
-    return outputs.write("metrics", strategy_metrics(stored, keys, **also))
+    return outputs.write("metrics", strategy_metrics(stored, keys, **options))
 
 
-def _fixed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_ledger(*fixed_positions(spark, data_dir))
+def _fixed_ledger(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> DataFrame:
+    return build_ledger(*fixed_positions(spark, data_dir, gate), price=gate.price)
 
 
 def _once_for_each(

@@ -29,10 +29,13 @@ from wickline.sources.tables import (
 
 
 def candle_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    average_bars: int = ind.AVERAGE_BARS,
 ) -> DataFrame:
     """Clean the candles and add all 47 technical features. Writes `candle_features`."""
-    features = add_features(*candle_bars(spark, data_dir))
+    features = add_features(*candle_bars(spark, data_dir), average_bars)
     return Outputs(spark, output_dir, "candle_feature_table").write("candle_features", features)
 
 

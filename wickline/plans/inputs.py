@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.operators.cleaning import require_columns
 from wickline.operators.features import MODEL_INPUTS, add_model_inputs
 from wickline.operators.indicators import lookback
 from wickline.operators.sequences import WINDOW_BARS
-from wickline.operators.signals import add_fixed_signals, add_positions
+from wickline.operators.signals import Gate, add_fixed_signals
 from wickline.operators.timeline import Timeline
 from wickline.sources.tables import candle_bars, run_bars, with_open_interest_flag
 
@@ -23,26 +24,30 @@ def model_bars(
     flag_open_interest: bool = False,
     row_weight: int = 1,
     on_windows: Callable[[DataFrame, Timeline], DataFrame] | None = None,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, Timeline]:
     """Complete candles with their close, the three model inputs and their block, and the timeline.
 
     `flag_open_interest` adds `oi_available`. `on_windows` is a further step that looks at each
-    bar's window of inputs; it shares their shuffle.
+    bar's window of inputs; it shares their shuffle. `keep` names further candle values to carry.
     """
     bars, timeline = candle_bars(spark, data_dir, row_weight)
-    bars = bars.drop("open", "high", "low")
+    unwanted = {"open", "high", "low", "volume"}.difference(keep)
+    bars = require_columns(bars, *keep, what="Table candles").drop(*unwanted - {"volume"})
     if flag_open_interest:
         bars = timeline.pinned(with_open_interest_flag(bars, data_dir))
 
     def compute(rows: DataFrame, blocks: Timeline) -> DataFrame:
-        rows = add_model_inputs(rows, blocks).drop("volume")
+        rows = add_model_inputs(rows, blocks).drop(*unwanted)
         return on_windows(rows, blocks) if on_windows else rows
 
     reach = lookback(MODEL_INPUTS) + (WINDOW_BARS if on_windows else 0)
     return timeline.rolling(timeline.blocked(bars), compute, before=reach), timeline
 
 
-def fixed_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
+def fixed_positions(
+    spark: SparkSession, data_dir: str, gate: Gate = Gate()
+) -> tuple[DataFrame, Timeline]:
     """The delivered runs with the signals and positions of the fixed strategy, and the timeline."""
     bars, timeline = run_bars(spark, data_dir)
-    return add_positions(add_fixed_signals(bars)), timeline
+    return gate.add_positions(add_fixed_signals(bars)), timeline

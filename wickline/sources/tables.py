@@ -67,15 +67,18 @@ def candle_bars(
     return complete_candles(candles), Timeline.of(candles, SERIES, row_weight=row_weight)
 
 
-def priced_forecasts(runs: DataFrame) -> DataFrame:
+def priced_forecasts(runs: DataFrame, keep_symbol: bool = False) -> DataFrame:
     """The delivered forecasts that have a close, repeats included."""
-    return complete_rows(runs, ["close"]).drop("symbol")
+    priced = complete_rows(runs, ["close"])
+    return priced if keep_symbol else priced.drop("symbol")
 
 
-def run_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
+def run_bars(
+    spark: SparkSession, data_dir: str, keep_symbol: bool = False
+) -> tuple[DataFrame, Timeline]:
     """The `priced_forecasts` and their timeline."""
     runs = read_time_series(spark, data_dir, "forecast_runs")
-    return priced_forecasts(runs), Timeline.of(runs, RUN)
+    return priced_forecasts(runs, keep_symbol), Timeline.of(runs, RUN)
 
 
 def with_open_interest_flag(bars: DataFrame, data_dir: str) -> DataFrame:
