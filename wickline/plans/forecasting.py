@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from wickline.functions.times import period_start
 from wickline.models import linear
 from wickline.models.forecasting import TRAIN, VALIDATION, add_forecasts
 from wickline.models.network import WEIGHTS_SCHEMA, Network, load_network
-from wickline.models.recipes import recipe_named
-from wickline.models.training import Epoch, training_set
+from wickline.models.recipes import Recipe, recipe_named
+from wickline.models.training import N_SHARDS, training_set
 from wickline.operators import sequences
 from wickline.operators.features import MODEL_INPUT_NAMES as INPUTS
 from wickline.operators.indicators import add_indicators, lookback, output_names
@@ -26,6 +27,7 @@ from wickline.operators.timeline import Timeline
 from wickline.plans.inputs import NETWORK_ROW_WEIGHT, model_bars
 from wickline.session import materialize, small_table
 from wickline.sources.feature_table import CANDLE_FEATURES
+from wickline.sources.journal import Journal
 from wickline.sources.store import Outputs
 from wickline.sources.tables import CANDLE_ID, RUN, candle_bars, read_table, run_bars
 
@@ -133,27 +135,32 @@ def forecaster_fit_score(
     recipe: str = "enhanced",
     epochs: int = 0,
     window_bars: int = WINDOW_BARS,
+    target: str = "close",
+    n_shards: int = N_SHARDS,
 ) -> DataFrame:
     """Train a recurrent forecaster with early stopping, and score the bars with open interest.
 
     Writes `network_weights`, whose first layer is the scaler and whose notes list the inputs, and
     the losses per epoch to `training_log`. The forecasts come from the weights as written.
-    `epochs` overrides the recipe's limit.
+    `epochs` overrides the recipe's limit, `target` is the candle column to forecast, and `n_shards`
+    tasks train side by side. Run again with the same `output_dir`, it resumes after its last epoch.
     """
-    bars, timeline = model_bars(spark, data_dir, flag_open_interest=True)
+    outputs = Outputs(spark, output_dir, "forecaster_fit_score")
+    bars, timeline = model_bars(spark, data_dir, flag_open_interest=True, keep=[target])
     bars = materialize(bars)
     samples = _split_samples(bars.where("oi_available = 1"), timeline, window_bars)
     others = bars.where("oi_available = 0")
     bars = samples.select(*bars.columns, "split").unionByName(others, allowMissingColumns=True)
     bars = materialize(bars)
-    with training_set(bars.where("oi_available = 1"), timeline, INPUTS, length=window_bars) as data:
-        trained = {recipe: data.train(recipe_named(recipe, epochs), seed)}
-    outputs = Outputs(spark, output_dir, "forecaster_fit_score")
-    weights, _ = store_networks(outputs, trained, INPUTS, window_bars)
+    available, recipes = "oi_available = 1", {recipe: recipe_named(recipe, epochs)}
+    fit = Training(INPUTS, window_bars, target, seed, n_shards)
+    weights, _ = fit.train_and_store(outputs, bars.where(available), timeline, recipes)
     network = load_network(weights, recipe, len(INPUTS))
-    scored = add_forecasts(bars, timeline, INPUTS, network, "oi_available = 1", length=window_bars)
+    scored = add_forecasts(
+        bars, timeline, INPUTS, network, available, length=window_bars, target=target
+    )
     return scored.selectExpr(
-        *CANDLE_ID, "close", "split", "forecast is not null as scored", "forecast"
+        *CANDLE_ID, target, "split", "forecast is not null as scored", "forecast"
     )
 
 
@@ -165,18 +172,22 @@ def lstm_training(
     recipes: Sequence[str] = ("basic", "enhanced"),
     epochs: int = 0,
     window_bars: int = WINDOW_BARS,
+    target: str = "close",
+    n_shards: int = N_SHARDS,
 ) -> DataFrame:
     """Train the basic and the stacked network on the samples of all series, and list their losses.
 
     Writes `network_weights`, in the layout that the scoring jobs read, and `training_log`, in
     which `kept` marks the epoch that the weights come from. `epochs` overrides the recipes' limits.
+    `target` is the candle column to forecast, and `n_shards` tasks train side by side. Run again with
+    the same `output_dir`, it resumes after its last epoch.
     """
-    bars, timeline = _available_bars(spark, data_dir)
-    samples = materialize(_split_samples(bars, timeline, window_bars))
-    with training_set(samples, timeline, INPUTS, length=window_bars) as data:
-        trained = {name: data.train(recipe_named(name, epochs), seed) for name in recipes}
     outputs = Outputs(spark, output_dir, "lstm_training")
-    _, losses = store_networks(outputs, trained, INPUTS, window_bars)
+    named = {name: recipe_named(name, epochs) for name in recipes}
+    bars, timeline = _available_bars(spark, data_dir, target)
+    samples = materialize(_split_samples(bars, timeline, window_bars))
+    fit = Training(INPUTS, window_bars, target, seed, n_shards)
+    _, losses = fit.train_and_store(outputs, samples, timeline, named)
     return losses
 
 
@@ -229,27 +240,46 @@ def score_stored_network(
     return Outputs(spark, output_dir, "network_scores").write(f"{name}_forecasts", forecasts)
 
 
-def store_networks(
-    outputs: Outputs,
-    trained: Mapping[str, tuple[Network, list[Epoch]]],
-    inputs: Sequence[str],
-    window_bars: int = WINDOW_BARS,
-    target: str = "close",
-) -> tuple[DataFrame, DataFrame]:
-    """Write trained networks to `network_weights` and their losses to `training_log`."""
-    tensors, epochs = [], []
-    for name, (network, history) in trained.items():
-        tensors += network.to_rows(name)
-        epochs += [{"network": name, **epoch._asdict()} for epoch in history]
-    notes = {"inputs": list(inputs), "window_bars": window_bars, "target": target}
-    weights = small_table(outputs.spark, tensors, WEIGHTS_SCHEMA)
-    losses = small_table(outputs.spark, epochs, _LOSSES)
-    return outputs.write("network_weights", weights, notes), outputs.write("training_log", losses)
-
-
-def _available_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
+class Training(NamedTuple):
+    """What, besides the samples and a recipe, decides a network. It is stored with the weights."""
+
+    inputs: Sequence[str]
+    window_bars: int = WINDOW_BARS
+    target: str = "close"
+    seed: int = 0
+    n_shards: int = N_SHARDS
+
+    def train_and_store(
+        self,
+        outputs: Outputs,
+        bars: DataFrame,
+        timeline: Timeline,
+        recipes: Mapping[str, Recipe],
+        scalers: DataFrame | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """Train on bars with a `split`, resuming from the journal of `outputs`.
+
+        Writes and returns `network_weights` and `training_log`. Pass the `columns` that hold the
+        inputs if some are packed into arrays.
+        """
+        settings = scalers, self.window_bars, self.target, self.n_shards
+        tensors, epochs = [], []
+        with training_set(bars, timeline, columns or self.inputs, *settings) as data:
+            for name, recipe in recipes.items():
+                network, history = data.train(recipe, self.seed, Journal.of(outputs))
+                tensors += network.to_rows(name)
+                epochs += [{"network": name, **epoch._asdict()} for epoch in history]
+        losses = outputs.write("training_log", small_table(outputs.spark, epochs, _LOSSES))
+        weights = small_table(outputs.spark, tensors, WEIGHTS_SCHEMA)
+        return outputs.write("network_weights", weights, self._asdict()), losses
+
+
+def _available_bars(
+    spark: SparkSession, data_dir: str, target: str = "close"
+) -> tuple[DataFrame, Timeline]:
     """The bars with open interest. Inputs come from all bars, but windows span the removed ones."""
-    bars, timeline = model_bars(spark, data_dir, flag_open_interest=True)
+    bars, timeline = model_bars(spark, data_dir, flag_open_interest=True, keep=[target])
     return timeline.pinned(bars.where("oi_available = 1")), timeline
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickline.functions.times import Moment
 from wickline.sources import responses
 from wickline.sources.responses import REQUEST
-from wickline.sources.scans import AS_OF, METRICS, read_candles, read_metrics
+from wickline.sources.scans import AS_OF, METRICS, SOURCES, read_candles, read_metrics
 from wickline.sources.snapshots import load_snapshots
 from wickline.sources.store import Outputs
 from wickline.sources.tables import BAR, CANDLE_ID, OHLCV, read_table
@@ -54,8 +54,8 @@ def source_snapshots(
     outputs = Outputs(spark, output_dir, "source_snapshots")
     snapshots = load_snapshots(spark, data_dir, outputs, as_of, refresh)
     times = [
-        rows.select(F.lit(name).alias("source"), "symbol", "start_time")
-        for name, rows in snapshots.items()
+        snapshot.scan().select(F.lit(name).alias("source"), "symbol", "start_time")
+        for name, snapshot in snapshots.items()
     ]
     return (
         reduce(DataFrame.unionByName, times)
@@ -68,6 +68,33 @@ def source_snapshots(
     )
 
 
+def scan_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = "perp",
+    start: Moment = "2024-12-01",
+    end: Moment = "2024-12-31",
+    provider: str = "arvo-linear",
+    interval: str = "1h",
+    symbol: str | None = None,
+    as_of: Moment = AS_OF,
+) -> DataFrame:
+    """Read a time range of one source as the study sees it, opening only that range's files.
+
+    The snapshots under `output_dir` are built first if need be. `provider` and `interval` narrow
+    the two candle sources, and `symbol` any source; an empty text stands for all.
+    """
+    if source not in SOURCES:
+        raise ValueError(f"Unknown source {source!r}; choose from {list(SOURCES)}")
+    outputs = Outputs(spark, output_dir, "source_snapshots")
+    snapshot = load_snapshots(spark, data_dir, outputs, as_of)[source]
+    wanted = {"symbol": symbol}
+    if SOURCES[source].table == "candles":
+        wanted |= {"provider": provider, "bar_interval": interval}
+    return snapshot.scan(start, end, **{name: value for name, value in wanted.items() if value})
+
+
 def ingest_candle_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
