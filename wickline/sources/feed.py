@@ -21,6 +21,7 @@ MESSAGE_SCHEMA = """
 
 DELIVERY_ORDER = ("message_id", "point_no")
 READING = ("provider", "endpoint", "symbol", "period_ms", "start_time")
+HOURLY_INFLOW = "provider = 'flowfeed' and endpoint = 'inflow' and period = 'window=hour'"
 
 # How topics name the length of a point's period.
 _CANDLE_PERIODS = {f"interval={name}": length for name, length in INTERVAL_MS.items()}
@@ -57,10 +58,22 @@ def with_topic(messages: DataFrame) -> DataFrame:
     return named.withColumn("period_ms", F.when(F.col("topic").rlike(_TOPIC), length))
 
 
+def all_points(messages: DataFrame) -> DataFrame:
+    """Every point under a readable topic, whatever it lacks. A period ends on its last second."""
+    return (
+        with_topic(messages)
+        .where("period_ms is not null")
+        .selectExpr("* except (points)", "posexplode(points) as (point_no, _point)")
+        .selectExpr("* except (_point)", "_point.*")
+        .withColumn("end_time", F.expr(f"start_time + period_ms - {SECOND}"))
+        .withColumn("bar_interval", F.substring_index("period", "=", -1))
+    )
+
+
 def candle_points(messages: DataFrame) -> DataFrame:
     """Every delivery of a bar that has a start_time, whatever its values."""
-    points = _points(with_topic(messages).where("endpoint = 'candle'")).drop("reading")
-    return points.withColumn("bar_interval", F.substring_index("period", "=", -1))
+    points = all_points(messages).where("endpoint = 'candle' and start_time is not null")
+    return points.drop("reading")
 
 
 def complete_candle_points(messages: DataFrame) -> DataFrame:
@@ -75,8 +88,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def metric_points(messages: DataFrame) -> DataFrame:
     """Every delivery of an on-chain reading that has a start_time and a value."""
-    points = _points(with_topic(messages).where("endpoint != 'candle'")).drop(*OHLCV)
-    return complete_rows(points, ["reading"])
+    points = all_points(messages).where("endpoint != 'candle' and start_time is not null")
+    return complete_rows(points.drop("bar_interval", *OHLCV), ["reading"])
 
 
 def rejected_deliveries(messages: DataFrame, need_all_values: bool) -> DataFrame:
@@ -102,14 +115,3 @@ def _fault(need_all_values: bool) -> Column:
     if need_all_values:
         return fault.when((F.col("endpoint") == "candle") & ~all_finite(OHLCV), "incomplete")
     return fault
-
-
-def _points(topics: DataFrame) -> DataFrame:
-    """One row per point with a start_time. A period ends on its last second."""
-    return (
-        topics.where("period_ms is not null")
-        .selectExpr("* except (points)", "posexplode(points) as (point_no, _point)")
-        .selectExpr("* except (_point)", "_point.*")
-        .where("start_time is not null")
-        .withColumn("end_time", F.expr(f"start_time + period_ms - {SECOND}"))
-    )

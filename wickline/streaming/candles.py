@@ -147,7 +147,7 @@ def _closes(messages: DataFrame) -> DataFrame:
 def _inflows(messages: DataFrame) -> DataFrame:
     readings = (
         feed.metric_points(messages)
-        .where("provider = 'flowfeed' and endpoint = 'inflow' and period = 'window=hour'")
+        .where(feed.HOURLY_INFLOW)
         .selectExpr("symbol", "start_time as inflow_time", *DELIVERY_ORDER, "reading as inflow")
     )
     return first_per_key(readings, ["symbol", "inflow_time"], DELIVERY_ORDER)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.session import small_table, with_defaults
+from wickline.session import passing_checkpoints, with_defaults
 from wickline.sources.files import Folder
 from wickline.sources.store import StoredTable, choose_period
 from wickline.sources.tables import table_path
@@ -37,37 +37,58 @@ class Stream:
         """The length of the periods of the tables that are kept from this one."""
         return choose_period(spark, table_path(data_dir, self.table))
 
-    def follow(
-        self, data_dir: str, pace: Pace, apply: Callable[[DataFrame], None], result: StoredTable
-    ) -> DataFrame:
-        """Hand every batch to `apply`, which maintains `result`, and return that table's rows.
-
-        Progress is checkpointed inside the table's folder. After a stop, Spark repeats the
-        unfinished batch.
-        """
+    def read(self, spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+        """The table's files as a stream, in the order in which they landed."""
         path = table_path(data_dir, self.table)
-        if not Folder(result.spark, path).exists():
+        if not Folder(spark, path).exists():
             raise FileNotFoundError(f"There is no table at {path}")
-        reader = with_defaults(result.spark).readStream.schema(self.schema)
+        reader = with_defaults(spark).readStream.schema(self.schema)
         if pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-        trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        query = (
-            reader.parquet(_as_pattern(path))
-            .writeStream.foreachBatch(lambda batch, batch_id: apply(batch))
-            .option("checkpointLocation", f"{result.path}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        if not result.exists:
-            apply(small_table(result.spark, [], self.schema))
+        return reader.parquet(_as_pattern(path))
+
+    def follow(
+        self, data_dir: str, pace: Pace, apply: Callable[[DataFrame], None], result: StoredTable
+    ) -> DataFrame:
+        """Hand every batch to `apply`, which maintains `result`, and return that table's rows."""
+        rows = self.read(result.spark, data_dir, pace)
+        run_batches(rows, pace, lambda batch, number: apply(batch), result)
         return result.read()
 
 
+def run_batches(
+    rows: DataFrame, pace: Pace, apply: Callable[[DataFrame, int], None], result: StoredTable
+) -> None:
+    """Hand every batch of a stream and its number to `apply`, which maintains `result`.
+
+    What a batch materializes ends with it. After a stop, Spark repeats the unfinished batch. If
+    nothing has landed yet, an empty batch numbered -1 starts the table.
+    """
+
+    def apply_tidily(batch: DataFrame, number: int) -> None:
+        with passing_checkpoints():
+            apply(batch, number)
+
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = (
+        rows.writeStream.foreachBatch(apply_tidily)
+        .option("checkpointLocation", progress_folder(result))
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not result.exists:
+        apply_tidily(result.spark.createDataFrame([], rows.schema).coalesce(1), -1)
+
+
+def progress_folder(result: StoredTable) -> str:
+    """Where the stream that maintains a table keeps its progress and state."""
+    return f"{result.path}/_progress"
+
+
 def _as_pattern(path: str) -> str:
     """A file stream takes a plain path for a folder; as a pattern it may also be a single file."""
     return re.sub(r"([\\*?{}\[\]])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
