@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpora import corrupted, documents, prose, same_rows
 from wickline.llm import pieces
 from wickline.llm.jobs import PIECE_MODEL
-from wickline.llm.pieces import BatchEncoder, PiecesDiffer, decode_ids, encode_texts
+from wickline.llm.pieces import BatchEncoder, PiecesDiffer, decode_ids, encode_texts, round_trip
 from wickline.llm.vocabulary import Kind, Vocabulary
 from wickline.session import small_table
 
@@ -74,7 +74,7 @@ def test_odd_rows_make_the_round_trip(session):
     docs = documents(session, texts, [None, *range(4), 3, 5, 6, 7], decoded=texts)
     docs = docs.withColumn("ids", docs.lang)
     result = decode_ids(encode_texts(docs, model, check_whole_texts=True), model)
-    assert result.columns == docs.columns
+    assert result.columns == docs.columns and round_trip(docs, model).collect() == result.collect()
     found = ((row.text, row.decoded, *row.ids) for row in result.collect())
     assert same_rows(found, ((text, text or "", *library.encode(text or "")) for text in texts))
     assert decode_ids(encode_texts(documents(session, []), model), model).isEmpty()

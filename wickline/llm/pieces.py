@@ -11,8 +11,7 @@ Nothing is shuffled.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from wickline.llm.tasks import bounded_slices, text_bytes
 from wickline.llm.vocabulary import Vocabulary, without_normalizer
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _REMEMBERED_BYTES, _ENTRY_OVERHEAD = 2**26, 120
 
 
@@ -44,13 +43,10 @@ def encode_texts(docs: DataFrame, model: bytes, check_whole_texts: bool = False)
     character. Every row keeps its place, repeated or not, an empty table stays empty, and a column
     that is already called `ids` is replaced.
     """
-    shared = _shared(docs, model)
+    encoded = _encoding(docs, model, check_whole_texts)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
-        for texts in batches:
-            slices = bounded_slices(texts, _SLICE_BYTES)
-            yield pa.concat_arrays([encoder.encode(some, check_whole_texts) for some in slices])
+        return (ids for ids, _ in encoded(batches))
 
     return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(text_bytes()))
 
@@ -65,16 +61,24 @@ def decode_ids(rows: DataFrame, model: bytes) -> DataFrame:
     shared = _shared(rows, model)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _encoder(shared.value).vocabulary
-        for lists in batches:
-            ids = lists.flatten().fill_null(vocabulary.unknown_id).to_numpy()
-            edges = np.append(0, lists.value_lengths().fill_null(0)).cumsum().tolist()
-            texts = (vocabulary.decode(ids[start:end]) for start, end in pairwise(edges))
-            yield pa.array(map(str.encode, texts), pa.string())
+        vocabulary = Vocabulary(shared.value["model"])
+        return (_decoded(ids, vocabulary) for ids in batches)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
 
 
+def round_trip(docs: DataFrame, model: bytes, check_whole_texts: bool = False) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker per task instead of two."""
+    encoded = _encoding(docs, model, check_whole_texts)
+
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, vocabulary in encoded(batches):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["ids", "decoded"])
+
+    both = F.arrow_udf(both_ways, "ids array<int>, decoded string")(text_bytes())
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
 class BatchEncoder:
     """Encodes arrays of texts, and remembers the ids of a bounded number of words."""
 
@@ -141,13 +145,32 @@ def _check(library: SentencePieceProcessor, texts: list[bytes], found: list[list
         raise PiecesDiffer(f"The library encodes the text that begins {text[:80]!r} otherwise")
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> BatchEncoder:
-    """A worker keeps its encoder, with the words that it knows, from one task to the next."""
-    return BatchEncoder(model)
+def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.flatten().fill_null(vocabulary.unknown_id).to_numpy()
+    edges = np.append(0, lists.value_lengths().fill_null(0)).cumsum().tolist()
+    texts = (vocabulary.decode(ids[start:end]) for start, end in pairwise(edges))
+    return pa.array(map(str.encode, texts), pa.string())
+
+
+def _encoding(docs: DataFrame, model: bytes, check_whole_texts: bool) -> Callable:
+    """A task's function from batches of texts to the ids of bounded slices, and the vocabulary.
+
+    A worker keeps a broadcast from task to task, and with it the encoder and the words it knows.
+    """
+    shared = _shared(docs, model)
+
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, Vocabulary]]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = BatchEncoder(shared.value["model"])
+        encoder = shared.value["encoder"]
+        for texts in batches:
+            for some in bounded_slices(texts, _SLICE_BYTES):
+                yield encoder.encode(some, check_whole_texts), encoder.vocabulary
+
+    return encoded
 
 
 def _shared(rows: DataFrame, model: bytes) -> Broadcast:
     """Send a model to the executors, once it has proved readable here."""
-    _encoder(model)
-    return rows.sparkSession.sparkContext.broadcast(model)
+    Vocabulary(model)
+    return rows.sparkSession.sparkContext.broadcast({"model": model})
