@@ -159,7 +159,10 @@ def _on_time(rows: DataFrame, last_tick: DataFrame, delay: str) -> DataFrame:
     times = F.array(F.timestamp_millis("hour_start"), F.timestamp_millis("arrived"))
     twice = rows.where("reason is null").withColumn("event_time", F.explode(times))
     clocked = _stacked(twice, last_tick).withWatermark("event_time", delay)
-    return clocked.where("unix_millis(event_time) <=> hour_start")
+    # The state's schema must not change, so all columns stay nullable whichever source has rows.
+    is_first = F.expr("unix_millis(event_time) <=> hour_start")
+    nullable = {name: F.when(is_first, F.col(name)) for name in rows.columns}
+    return clocked.where(is_first).withColumns(nullable)
 
 
 def _hours(inputs: DataFrame) -> DataFrame:
