@@ -1,16 +1,19 @@
 """Suffix sorting against sorted(), and removed passages against counting every window."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, same_rows
+from tests.llm.corpora import documents, edited, largest_group, prose, same_rows
 from wickline.llm.repeats import remove_repeats
 from wickline.llm.suffixes import sort_suffixes
+from wickline.session import BLOCK_ROWS
 
 
 def by_counting_windows(ids, texts, length):
@@ -25,16 +28,37 @@ def by_counting_windows(ids, texts, length):
         yield doc_id, len(data), sum(removed), sum(gone for gone, _ in groupby(removed)), kept
 
 
-def assert_removes_repeats(session, texts, ids, length, block_bytes):
-    found = remove_repeats(documents(session, texts, ids), length, block_bytes).collect()
+def by_listing_holders(ids, texts, n_words):
+    split = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for text in texts]
+    runs = [list(zip(*([word[0] for word in words[n:]] for n in range(n_words)))) for words in split]
+    holders = defaultdict(set)
+    for row, own in zip(zip(ids, texts), runs):
+        for run in own:
+            holders[run].add(row)
+    for doc_id, words, own in zip(ids, split, runs):
+        shared = {i + n for i, run in enumerate(own) if len(holders[run]) > 1 for n in range(n_words)}
+        starts = [words[i].start() for i in sorted(shared) if i - 1 not in shared]
+        ends = [words[i].end() for i in sorted(shared) if i + 1 not in shared]
+        yield doc_id, len(shared), *zip(starts, ends)
+
+
+def assert_removes_repeats(session, texts, ids, length, block_bytes, n_words=51):
+    found = remove_repeats(documents(session, texts, ids), length, block_bytes, n_words).collect()
     rows = ((*row[:3], len(row.spans), bytes(row.kept)) for row in found)
     assert same_rows(rows, by_counting_windows(ids, texts, length))
+    shared = [(row.doc_id, row.n_shared_words, *map(tuple, row.shared)) for row in found]
+    assert same_rows(shared, by_listing_holders(ids, texts, n_words))
+    return {row.doc_id: row for row in found}
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.text("ab\xff", min_size=1, max_size=80).map(str.encode), st.integers(1, 45))
-def test_suffixes_are_sorted_and_bucketed_by_their_first_bytes(data, depth):
-    array, pointers = sort_suffixes(data, depth)
+@given(
+    st.text("ab\xff", min_size=1, max_size=80).map(str.encode),
+    st.integers(1, 45),
+    st.sampled_from([1, 2, 5]),
+)
+def test_suffixes_are_sorted_and_bucketed_by_their_first_symbols(data, depth, width):
+    array, pointers = sort_suffixes(b"".join(one.to_bytes(width) for one in data), depth, width)
     heads = [data[i : i + depth] for i in range(len(data))]
     assert [heads[i] for i in array] == sorted(heads)
     assert all((pointers[i] == pointers[j]) == (heads[i] == heads[j]) for i, j in pairwise(array))
@@ -57,7 +81,31 @@ def test_a_passage_in_every_document_is_split_until_it_fits(session):
         return "".join(draw.choices("ab\0", k=draw.randint(0, 40)))
 
     texts = [f"{noise()}the common line{noise()}" for _ in range(150)]
-    assert_removes_repeats(session, texts, list(range(150)), 20, 100)
+    texts += [f"{' '.join(noise())} one more common line {' '.join(noise())}" for _ in range(150)]
+    assert_removes_repeats(session, texts, list(range(300)), 20, 100, n_words=8)
+
+
+def test_shared_passages_of_short_words_are_found_but_own_refrains_are_not(session):
+    def short_words(n, seed):
+        return " ".join(word[:3] for word in prose(n, seed).split())
+
+    long, short, refrain = short_words(51, 0), short_words(50, 1), short_words(70, 2)
+    texts = [f"{prose(40, n)} {one} {prose(30, -n)}" for n, one in enumerate([long, short] * 2, 5)]
+    texts[2] = texts[2].upper().replace(" ", "\n\t")
+    texts += [" - ".join([refrain] * 4), prose(300, 3), edited(prose(300, 3), [60, 100, 200], "")]
+    found = assert_removes_repeats(session, texts, list(range(7)), 400, 2**18)
+    assert [found[n].n_shared_words for n in range(6)] == [51, 0, 51, 0, 0, 258]
+    assert [found[n].n_removed > 0 for n in range(5)] == [False] * 4 + [True]
+
+
+def test_identical_rows_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS, "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 1600, 1, 16).selectExpr("bigint(null) doc_id", f"'{prose(99, 0)}' text")
+    found = remove_repeats(rows, passage_words=None).withColumn("task", F.spark_partition_id())
+    assert found.where("n_removed = n_bytes").count() == 1600
+    assert largest_group(found, ["task"]) <= 600
 
 
 def test_an_empty_table_gives_no_rows_and_blocks_must_hold_a_window(session):

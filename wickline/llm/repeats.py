@@ -13,6 +13,9 @@ shuffle several numbers per byte, so the suffix array is built in independent pa
 
 Only single windows are reported back, and each belongs to one document, so no step has to join on a
 frequent string. Hashes only route segments; equality is decided on the bytes.
+
+Passages of short words stay under a limit in bytes. The same steps therefore run once more, on texts
+in which each word has become one symbol, to find the passages that documents share.
 """
 
 from __future__ import annotations
@@ -25,15 +28,15 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wickline.llm.ranges import Range, merged, uncovered
 from wickline.llm.suffixes import MOST_BYTES, grams, sort_suffixes
 from wickline.llm.tasks import Rows, map_rows, text_bytes
-from wickline.llm.words import GOLDEN
-from wickline.operators.lookup import look_up
+from wickline.llm.words import GOLDEN, spaced_words, window_hashes, word_hashes
+from wickline.operators.lookup import look_up, salted_join
 from wickline.session import materialize
 from wickline.sources.scratch import Scratch
 
@@ -41,16 +44,20 @@ from wickline.sources.scratch import Scratch
 _ROW = ["id", "version"]
 _RANGES = "id long, version long, start int, end int"
 _SEGMENTS = "core long, bytes binary, n long, id long, version long, start int"
-_RESULT = (
-    "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>,"
-    " kept binary"
-)
+_RESULT = """doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>,
+    kept binary, n_shared_words long, shared array<struct<start: int, end: int>>"""
+# Stands for the end of a text's last window, which Spark cannot count in words.
+_TO_THE_END = 2**31 - 1
+_WORD_SYMBOL_BYTES = 5
+_IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 _CUT_AT_ONCE = 2**18
 # Small blocks have short pointers, more of which fit into a sort key, so they take fewer rounds.
 _SORTED_AT_ONCE = 2**13
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**18) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, block_bytes: int = 2**18, passage_words: int | None = 51
+) -> DataFrame:
     """One row per document: `doc_id`, `n_bytes`, `n_removed`, the removed `spans` and `kept`.
 
     A byte of the UTF-8 text goes if it lies in a string of `length` bytes that also starts anywhere
@@ -59,75 +66,120 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**18)
     binary because a span can end within a character. `block_bytes` bounds what a task sorts at once
     and does not change the result.
 
-    Null counts as the empty text, and a text of any size is read whole. Every row is a document of
-    its own, so repeated rows remove each other, and ids may repeat or be null. Other columns are
-    ignored, and an empty table gives no rows.
+    `n_shared_words` counts the words, and `shared` gives the byte ranges, that lie in a run of
+    `passage_words` words that another document has too. Words lie between ASCII white space, and
+    are compared by a 40-bit hash, whatever the case of A to Z. With None, no runs are looked for.
+
+    Null counts as the empty text, and a text of any size is read whole. Ids may repeat or be null.
+    Rows that repeat both id and text remove each other's bytes, but are one document as far as
+    sharing goes. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 1 <= 2 * length <= block_bytes <= MOST_BYTES // 2:
-        raise ValueError(f"Need 1 <= 2 * length <= block_bytes <= {MOST_BYTES // 2}")
+    by_bytes = _Cutter.of(length)
+    by_words = None if passage_words is None else _Cutter.of(passage_words, of_words=True)
+    cutters = {"singles": by_bytes} | ({"unshared": by_words} if by_words else {})
+    for cutter in cutters.values():
+        if not 1 <= 2 * cutter.length * cutter.width <= block_bytes <= MOST_BYTES // 2:
+            raise ValueError(f"block_bytes must hold two windows, and at most {MOST_BYTES // 2}")
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).selectExpr(
         "nvl(doc_id, -1) as id", "xxhash64(text) as version", "doc_id", "text"
     )
-    cutter = _Cutter(length, max(1, length * 4 // 5))
-    with Scratch(docs.sparkSession, "repeats") as scratch:
-        long_texts = texts.where(F.length("text") >= length).drop("doc_id")
-        lone = scratch.keep(_per_document(_under_lone_cores(long_texts, cutter)))
-        segments = _other_segments(long_texts, lone, cutter)
-        blocks = _in_bounded_groups(segments, cutter, block_bytes, scratch)
-        sorted_out = map_rows(
-            blocks.repartition("core").sortWithinPartitions("core"),
-            partial(_single_windows, length=length),
-            _RANGES,
-        )
-        ranges = lone.selectExpr(*_ROW, "inline(singles)").union(sorted_out)
-        singles = materialize(_per_document(ranges))
-    marked = texts.join(singles, _ROW, "left")
-    return map_rows(
-        marked.select("doc_id", "text", "singles.start", "singles.end"),
-        partial(_without_repeats, length=length),
-        _RESULT,
-    )
+    found = [
+        _singles(texts, cutter, block_bytes).withColumnRenamed("singles", name)
+        for name, cutter in cutters.items()
+    ]
+    known = reduce(partial(DataFrame.join, on=_ROW, how="full"), found)
+    marked = salted_join(texts, known.hint("shuffle_hash"), _ROW, "left")
+
+    def judge(rows: Rows) -> Iterator[tuple]:
+        for doc_id, text, *lists in rows:
+            singles, *unshared = ([tuple(one.values()) for one in ranges or ()] for ranges in lists)
+            shared = _shared(text, *unshared, passage_words) if unshared else (0, [])
+            yield doc_id, len(text), *_removed(text, singles, length), *shared
+
+    return map_rows(marked.select("doc_id", "text", *cutters), judge, _RESULT)
 
 
 @dataclass(frozen=True)
 class _Cutter:
-    """Cuts bytes into segments. A core starts at the least of the first `n_choices` grams."""
+    """Cuts symbols into segments. A core starts at the least of the first `n_choices` grams.
+
+    A window of bytes is single if it occurs once. One `of_words` is single if one document has it,
+    and is then reported at one of its places at least.
+    """
 
     length: int
     n_choices: int
+    of_words: bool
+
+    @classmethod
+    def of(cls, length: int, of_words: bool = False) -> _Cutter:
+        return cls(length, max(1, length * 4 // 5), of_words)
+
+    @property
+    def width(self) -> int:
+        return _WORD_SYMBOL_BYTES if self.of_words else 1
+
+    def symbols(self, text: bytes) -> bytes:
+        if not self.of_words:
+            return text
+        hashes = word_hashes(spaced_words(text))
+        return hashes.view(np.uint8).reshape(-1, 8)[:, : self.width].tobytes()
 
     def cores(self, data: bytes, windows: Range) -> Iterator[tuple[int, int, int]]:
         """For each segment among these windows: its core's hash and the range of its windows."""
-        core_size = self.length - self.n_choices + 1
+        width = self.width
+        core_bytes = (self.length - self.n_choices + 1) * width
         for first in range(*windows, _CUT_AT_ONCE):
             n_windows = min(_CUT_AT_ONCE, windows[1] - first)
-            part = data[first : first + n_windows + self.length - 1]
-            ranks = (grams(part, min(8, core_size)) + 1) * GOLDEN
-            least = (ranks >> 32 << 32) | np.arange(len(part), dtype=np.uint64)
+            part = data[first * width : (first + n_windows + self.length - 1) * width]
+            ranks = (grams(part, min(8, core_bytes), width) + 1) * GOLDEN
+            least = (ranks >> 32 << 32) | np.arange(len(ranks), dtype=np.uint64)
             covered = 1
             while covered < self.n_choices:
                 step = min(covered, self.n_choices - covered)
                 least, covered = np.minimum(least[:-step], least[step:]), covered + step
             anchors = least[:n_windows].astype(np.uint32)
             edges = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), n_windows]
-            for anchor, start, end in zip(anchors[edges[:-1]].tolist(), edges, edges[1:]):
-                core = xxh3_64_intdigest(part[anchor : anchor + core_size]) - 2**63
+            for at, start, end in zip((anchors[edges[:-1]] * width).tolist(), edges, edges[1:]):
+                core = xxh3_64_intdigest(part[at : at + core_bytes]) - 2**63
                 yield core, first + start, first + end
 
     def segments(
         self, data: bytes, stretches: Iterable[Range]
     ) -> Iterator[tuple[int, bytes, int, int]]:
         """The distinct segments of these windows: core, bytes, count and where one starts."""
-        counts, starts = Counter(), {}
+        counts, starts, width = Counter(), {}, self.width
         for stretch in stretches:
             for core, start, end in self.cores(data, stretch):
-                segment = core, data[start : end + self.length - 1]
-                counts[segment] += 1
+                segment = core, data[start * width : (end + self.length - 1) * width]
+                counts[segment] = 1 if self.of_words else counts[segment] + 1
                 starts[segment] = start
         return ((*segment, n, starts[segment]) for segment, n in counts.items())
 
+    def copies(self) -> Column:
+        """The count of some equal segments together. It only matters whether it exceeds 1."""
+        if not self.of_words:
+            return F.sum("n")
+        return F.expr("max(n) + int(min(id) < max(id) or min(version) < max(version))")
+
     def n_windows(self, data: bytes) -> int:
-        return len(data) - self.length + 1
+        return len(data) // self.width - self.length + 1
+
+
+def _singles(texts: DataFrame, cutter: _Cutter, block_bytes: int) -> DataFrame:
+    """The ranges of single windows, as `singles`, of each document that has any."""
+    with Scratch(texts.sparkSession, "repeats") as scratch:
+        long_texts = texts.where(F.length("text") >= cutter.length).drop("doc_id")
+        lone = scratch.keep(_per_document(_under_lone_cores(long_texts, cutter)))
+        segments = _other_segments(long_texts, lone, cutter)
+        blocks = _in_bounded_groups(segments, cutter, block_bytes, scratch)
+        sorted_out = map_rows(
+            blocks.repartition("core").sortWithinPartitions("core"),
+            partial(_single_windows, cutter=cutter),
+            _RANGES,
+        )
+        ranges = lone.selectExpr(*_ROW, "inline(singles)").union(sorted_out)
+        return materialize(scratch.keep(_per_document(ranges)))
 
 
 def _under_lone_cores(texts: DataFrame, cutter: _Cutter) -> DataFrame:
@@ -135,7 +187,10 @@ def _under_lone_cores(texts: DataFrame, cutter: _Cutter) -> DataFrame:
 
     def list_cores(rows: Rows) -> Iterator[tuple]:
         for *row, text in rows:
-            yield *row, *zip(*cutter.cores(text, (0, cutter.n_windows(text))))
+            data = cutter.symbols(text)
+            if cutter.n_windows(data) > 0:
+                cores, starts, ends = zip(*cutter.cores(data, (0, cutter.n_windows(data))))
+                yield *row, cores, starts, (*ends[:-1], _TO_THE_END)
 
     lists = "id long, version long, core array<long>, start array<int>, end array<int>"
     place = [*_ROW, "start", "end"]
@@ -166,12 +221,14 @@ def _other_segments(texts: DataFrame, lone: DataFrame, cutter: _Cutter) -> DataF
 
     def cut(rows: Rows) -> Iterator[tuple]:
         for *row, text, starts, ends in rows:
-            stretches = uncovered(zip(starts or (), ends or ()), cutter.n_windows(text))
-            for core, data, n, start in cutter.segments(text, stretches):
+            whole = cutter.symbols(text)
+            stretches = uncovered(zip(starts or (), ends or ()), cutter.n_windows(whole))
+            for core, data, n, start in cutter.segments(whole, stretches):
                 yield core, data, n, *row, start
 
-    all_single = f"singles[0].start = 0 and singles[0].end = length(text) - {cutter.length - 1}"
-    doubtful = texts.join(lone, _ROW, "left").where(f"singles is null or not ({all_single})")
+    all_single = f"singles[0].start = 0 and singles[0].end = {_TO_THE_END}"
+    marked = salted_join(texts, lone.hint("shuffle_hash"), _ROW, "left")
+    doubtful = marked.where(f"singles is null or not ({all_single})")
     return map_rows(doubtful.select(*_ROW, "text", "singles.start", "singles.end"), cut, _SEGMENTS)
 
 
@@ -185,7 +242,7 @@ def _in_bounded_groups(
     parts = []
     while True:
         place = (F.min(name).alias(name) for name in (*_ROW, "start"))
-        copies = F.sum("n").alias("n")
+        copies = cutter.copies().alias("n")
         distinct = scratch.keep(segments.groupBy("core", "bytes").agg(copies, *place))
         sizes = distinct.groupBy("core").agg(F.sum(F.length("bytes")).alias("size"))
         crowded = scratch.keep(sizes.where(F.col("size") > block_bytes).select("core"))
@@ -206,38 +263,73 @@ def _cut_again(rows: Rows, cutter: _Cutter) -> Iterator[tuple]:
             yield core, data, n * copies, *row, offset + start
 
 
-def _single_windows(segments: Rows, length: int) -> Iterator[tuple]:
+def _single_windows(segments: Rows, cutter: _Cutter) -> Iterator[tuple]:
     """Sort whole cores together, a block at a time, and report the ranges of single windows."""
     block, size = [], 0
     for _, of_core in groupby(segments, itemgetter(0)):
         for segment in of_core:
             block.append(segment)
             size += len(segment[1])
-        if size >= _SORTED_AT_ONCE:
-            yield from _singles_of_block(block, length)
+        if size >= _SORTED_AT_ONCE * cutter.width:
+            yield from _singles_of_block(block, cutter)
             block, size = [], 0
     if block:
-        yield from _singles_of_block(block, length)
+        yield from _singles_of_block(block, cutter)
 
 
-def _singles_of_block(block: Sequence[tuple], length: int) -> Iterator[tuple]:
+def _singles_of_block(block: Sequence[tuple], cutter: _Cutter) -> Iterator[tuple]:
     _, parts, counts, ids, versions, origins = zip(*block)
-    sizes = np.array([len(part) for part in parts])
+    sizes = np.array([len(part) for part in parts]) // cutter.width
     owners = np.repeat(np.arange(len(parts)), sizes)
     offsets = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
-    occurrences = np.where(offsets <= (sizes - length)[owners], np.array(counts)[owners], 0)
-
-    _, buckets = sort_suffixes(b"".join(parts), length)
-    single = (occurrences == 1) & (np.bincount(buckets, occurrences)[buckets] == 1)
+    occurrences = np.where(offsets <= (sizes - cutter.length)[owners], np.array(counts)[owners], 0)
+
+    _, buckets = sort_suffixes(b"".join(parts), cutter.length, cutter.width)
+    rivals = np.bincount(buckets, occurrences) - 1
+    if cutter.of_words:
+        numbers = {row: number for number, row in enumerate(zip(ids, versions))}
+        documents = np.array([numbers[row] for row in zip(ids, versions)])[owners]
+        one_holder = np.zeros(len(rivals), int)
+        one_holder[buckets[occurrences > 0]] = documents[occurrences > 0]
+        rivals = np.bincount(buckets, occurrences > (documents == one_holder[buckets]))
+    single = (occurrences == 1) & (rivals[buckets] == 0)
     goes_on = np.concatenate([[False], single[:-1] & single[1:] & (offsets[1:] > 0), [False]])
     firsts, lasts = np.flatnonzero(single & ~goes_on[:-1]), np.flatnonzero(single & ~goes_on[1:])
     for i, first, last in np.stack([owners[firsts], offsets[firsts], offsets[lasts]], 1).tolist():
         yield ids[i], versions[i], origins[i] + first, origins[i] + last + 1
 
 
-def _without_repeats(rows: Rows, length: int) -> Iterator[tuple]:
-    for doc_id, text, starts, ends in rows:
-        repeated = uncovered(zip(starts or (), ends or ()), len(text) - length + 1)
-        spans = merged((start, end + length - 1) for start, end in repeated)
-        kept = b"".join(text[start:end] for start, end in uncovered(spans, len(text)))
-        yield doc_id, len(text), len(text) - len(kept), spans, kept
+def _covered(windows: Iterable[Range], length: int) -> list[Range]:
+    return merged((start, end + length - 1) for start, end in windows)
+
+
+def _removed(text: bytes, singles: list[Range], length: int) -> tuple[int, list[Range], bytes]:
+    spans = _covered(uncovered(singles, len(text) - length + 1), length)
+    kept = b"".join(text[start:end] for start, end in uncovered(spans, len(text)))
+    return len(text) - len(kept), spans, kept
+
+
+def _shared(text: bytes, unshared: list[Range], length: int) -> tuple[int, list[Range]]:
+    """The number of words, and the bytes, in windows that equal no window reported as unshared."""
+    words = [] if unshared == [(0, _TO_THE_END)] else spaced_words(text)
+    if len(words) < length:
+        return 0, []
+    is_shared = np.ones(len(words) - length + 1, bool)
+    for start, end in unshared:
+        is_shared[start:end] = False
+    if unshared and is_shared.any():
+        hashes = window_hashes(word_hashes(words), length)
+        own = np.sort(hashes[~is_shared])
+        is_shared[is_shared] = ~_is_among(hashes[is_shared], own)
+    runs = _covered(_runs(is_shared).tolist(), length)
+    places = _runs(~_IS_SPACE[np.frombuffer(text, np.uint8)]) if runs else None
+    spans = [(int(places[start, 0]), int(places[end - 1, 1])) for start, end in runs]
+    return sum(end - start for start, end in runs), spans
+
+
+def _is_among(values: np.ndarray, rising: np.ndarray) -> np.ndarray:
+    return rising[np.searchsorted(rising, values) % len(rising)] == values
+
+
+def _runs(flags: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -9,26 +9,27 @@ _KEY_BITS = 63
 MOST_BYTES = 2 ** (_KEY_BITS // 3) - 1
 
 
-def grams(data: bytes, size: int) -> np.ndarray:
-    """The up to 8 bytes from each position as a number that sorts like them, padded with zeros."""
-    words = np.ndarray(len(data), ">u8", data + bytes(8), strides=1)
+def grams(data: bytes, size: int, width: int = 1) -> np.ndarray:
+    """The up to 8 bytes from each symbol on as a number that sorts like them, padded with zeros."""
+    words = np.ndarray(len(data) // width, ">u8", data + bytes(8), strides=width)
     return words.astype(np.uint64) >> (64 - 8 * size)
 
 
-def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of `data`, sorted by the first `depth` bytes, and each suffix's pointer.
+def sort_suffixes(data: bytes, depth: int, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of symbols of 1 to 5 bytes, sorted to `depth`, and each suffix's pointer.
 
     A bucket is a stretch of the array whose suffixes are not yet told apart, and a suffix's pointer
     is where its bucket ends. The first buckets are those of the q-grams. Refining sorts each bucket
     by the pointers found at later offsets and updates the pointers. The next refinement reuses
     these updates, so its offsets may lie as far apart as the depth already sorted. A suffix alone
-    in its bucket is done. In the end, two suffixes of `depth` bytes or more have the same pointer
-    exactly if their first `depth` bytes are equal.
+    in its bucket is done. In the end, two suffixes of `depth` symbols or more have the same pointer
+    exactly if their first `depth` symbols are equal.
     """
     if len(data) > MOST_BYTES:
         raise ValueError(f"A block holds at most {MOST_BYTES} bytes, not {len(data)}")
-    bits, array = len(data).bit_length() or 1, np.arange(len(data))
-    pointers = np.zeros(len(data) + depth, np.int64)
+    size = len(data) // width
+    bits, array = size.bit_length() or 1, np.arange(size)
+    pointers = np.zeros(size + depth, np.int64)
 
     def split(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Order these slots of the array by key; return those that still share a bucket."""
@@ -48,6 +49,6 @@ def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
                 keys = (keys << bits) | pointers[reached - known :][suffixes]
             refine(split(slots, keys), reached)
 
-    q = min((_KEY_BITS - bits) // 8, depth)
-    refine(split(np.arange(len(data)), grams(data, q).view(np.int64)), q)
-    return array, pointers[: len(data)]
+    q = min((_KEY_BITS - bits) // (8 * width), depth)
+    refine(split(np.arange(size), grams(data, q * width, width).view(np.int64)), q)
+    return array, pointers[:size]
