@@ -1,5 +1,6 @@
 """The mix against textbook raking, and its targets against hand-worked cases."""
 
+import random
 import re
 from itertools import product
 
@@ -7,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents
-from wickline.llm.mixing import Margin, cued_topic, mix_to_targets, word_count
+from tests.llm.corpora import corrupted, documents, prose
+from wickline.llm.jobs import MIX_TOKEN_SHARE, mix_documents
+from wickline.llm.mixing import Margin, mix_to_targets, split_words, word_count
+from wickline.llm.topics import learn_topics
 from wickline.session import small_table
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
@@ -77,10 +80,51 @@ def test_the_sample_has_the_target_shares_without_any_python(session, capsys):
     "texts", [[], [None, "", " a\tb\r\nc ", "MIT License, a@b.c", "w " * 50_000]]
 )
 def test_texts_are_counted_and_sorted_into_topics_beside_clashing_columns(session, texts):
-    described = {"n_tokens": word_count(F.col("text")), "topic": cued_topic(F.col("text"))}
-    docs = documents(session, texts).withColumns(described)
+    docs = documents(session, texts)
+    topic = learn_topics(docs).topic(split_words(F.col("text")), F.col("lang"))
+    docs = docs.withColumns({"n_tokens": word_count(F.col("text")), "topic": topic})
     mixed = mix_to_targets(docs, [Margin("topic")], token_share=1)
     assert mixed.columns == docs.columns
-    expected = [(0, "general"), (0, "general"), (3, "general"), (3, "legal"), (50_000, "general")]
+    expected = [(n_tokens, "general") for n_tokens in (0, 0, 3, 3, 50_000)]
     found = mixed.where("selected").orderBy("doc_id").select("n_tokens", "topic").collect()
     assert list(map(tuple, found)) == expected[: len(texts)]
+
+
+def test_planted_topics_are_recovered_and_all_three_margins_hold(session, capsys):
+    draw = random.Random(0)
+    planted = draw.choices(range(6), [5, 4, 3, 2, 3, 2], k=1200)
+    subjects = [prose(100, -1 - topic).split() for topic in range(6)]
+    texts = [
+        f"the of {' '.join(draw.sample(subjects[topic], 12))} {prose(n % 30, n)} {'~' * (n % 20 == 0)}"
+        for n, topic in enumerate(planted)
+    ]
+    levels = {"lang": ["aa" if topic < 4 else None for topic in planted]}
+    levels["source"] = draw.choices("pq", [3, 2], k=len(texts))
+    mixed = mix_documents(corrupted(documents(session, texts, **levels)).drop("topic"))
+    mixed.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+    rows = mixed.drop("document").orderBy("doc_id").toPandas().assign(planted=planted).fillna("")
+    assert rows.topic.nunique() == len(rows.groupby(["topic", "planted"])) == 6
+
+    rows["expected"] = rows.n_tokens * rows.probability
+    assert rows.expected.sum() / rows.n_tokens.sum() == pytest.approx(MIX_TOKEN_SHARE, 1e-3)
+    margins = [(rows, "source", 0.5), (rows, "lang", 0.7)]
+    for own, column, exponent in margins + [(own, "topic", 0.9) for _, own in rows.groupby("lang")]:
+        sums = own.groupby(column)[["n_tokens", "expected"]].sum()
+        ratios = sums.expected / sums.n_tokens**exponent
+        assert ratios.max() / ratios.min() < 1.002
+
+
+def test_a_supplied_topic_is_used_and_a_nested_margin_needs_its_parent(session):
+    docs = documents(session, ["a b", "c"], topic=["news", None])
+    assert {row.topic for row in mix_documents(docs).collect()} == {"news", None}
+    with pytest.raises(ValueError, match="comes before"):
+        mix_to_targets(docs, [Margin("topic", within="lang")])
+
+
+def test_a_scarce_level_of_a_nested_margin_leaves_its_share_to_its_siblings(session):
+    cells = [("a", "x", 10), ("a", "y", 300), ("a", "z", 690), ("b", "x", 1000)]
+    margins = [Margin("lang"), Margin("topic", exponent=0, within="lang")]
+    mixed = mix_to_targets(table(session, [(n, "s", *one) for n, one in enumerate(cells)]), margins)
+    expected = [1, 245 / 300, 245 / 690, 0.5]
+    assert [row.probability for row in mixed.orderBy("doc_id").collect()] == pytest.approx(expected)

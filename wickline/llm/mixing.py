@@ -9,7 +9,6 @@ levels meet their targets.
 from __future__ import annotations
 
 import logging
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,15 +21,6 @@ from wickline.operators.lookup import look_up
 from wickline.session import BLOCK_ROWS, materialize, setting
 
 UNKNOWN = "unknown"
-GENERAL = "general"
-
-# Lower-case strings that give a text's topic away. The first topic with a cue in the text counts.
-TOPIC_CUES = {
-    "legal": ("license", "copyright", "rights reserved"),
-    "technical": ("password", "token", "function", "http"),
-    "contact": ("@", "phone"),
-    "listing": (" | ",),
-}
 
 _SWEEPS_PER_JOB = 6
 # Targets that contradict each other would drive weights to zero or infinity.
@@ -45,11 +35,13 @@ class Margin:
 
     They are proportional to `weights`, in which an absent level weighs 0. Without `weights` they
     follow the levels' own tokens to the power `exponent`: 1 keeps the mix and 0 makes it even.
+    `within` names the column of an earlier margin, each of whose levels is then divided so.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     exponent: float = 1.0
+    within: str | None = None
 
     def weight(self, level: Column, tokens: Column) -> Column:
         """The weight of a level that has so many tokens."""
@@ -60,24 +52,16 @@ class Margin:
         return F.nvl(F.try_element_at(known, level), F.lit(0.0))
 
 
-def word_count(text: Column) -> Column:
-    """The runs between spaces, tabs and line ends, which stand in for a tokenizer's count."""
+def split_words(text: Column) -> Column:
+    """The runs between spaces, tabs and line ends. Null has none."""
     for separator in "\t\n\r":
         text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.size(F.array_remove(F.split(F.nvl(text, F.lit("")), " "), "")).cast("long")
-
-
-def cued_topic(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
-    """The first topic with a cue anywhere in the text, whatever its case; else `general`."""
+    return F.array_remove(F.split(F.nvl(text, F.lit("")), " "), "")
 
-    def topic(lowered: Column) -> Column:
-        found = (
-            F.when(reduce(operator.or_, map(lowered.contains, words)), name)
-            for name, words in cues.items()
-        )
-        return F.coalesce(*found, F.lit(GENERAL))
 
-    return F.transform(F.array(F.lower(text)), topic)[0]
+def word_count(text: Column) -> Column:
+    """The number of `split_words`, which stands in for a tokenizer's count."""
+    return F.size(split_words(text)).cast("long")
 
 
 def mix_to_targets(
@@ -103,10 +87,12 @@ def mix_to_targets(
     """
     if not margins or not 0 < token_share <= 1:
         raise ValueError("Mixing needs at least one margin and a token share in (0, 1]")
-    levels = {
-        f"level_{i}": F.nvl(F.col(margin.column).cast("string"), F.lit(UNKNOWN))
-        for i, margin in enumerate(margins)
-    }
+    levels = {}
+    for i, margin in enumerate(margins):
+        level = F.nvl(F.col(margin.column).cast("string"), F.lit(UNKNOWN))
+        if margin.within:
+            level = F.to_json(F.array(levels[f"level_{_parent(margins, i)}"], level))
+        levels[f"level_{i}"] = level
     named = [level.alias(name) for name, level in levels.items()]
     sized = docs.select(*named, F.greatest(F.col(tokens), F.lit(0)).cast("double").alias("tokens"))
     cells = sized.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
@@ -120,6 +106,13 @@ def mix_to_targets(
     return unwrapped(weighted, probability=probability, selected=draw < probability)
 
 
+def _parent(margins: Sequence[Margin], i: int) -> int:
+    earlier = [margin.column for margin in margins[:i]]
+    if margins[i].within not in earlier:
+        raise ValueError(f"No margin on {margins[i].within} comes before that within it")
+    return earlier.index(margins[i].within)
+
+
 @dataclass(frozen=True)
 class _Raking:
     """The fit of the cells' weights. Few cells are raked in one partition, without any shuffle."""
@@ -164,12 +157,28 @@ class _Raking:
             raised = cells.select(*(self._scale(*pair) for pair in enumerate(scales))).first()
             earlier = scales
             scales = [a if (a or 0) > b * (1 + 1e-9) else b for a, b in zip(raised, earlier)]
-        return cells.withColumns(
+        cells = cells.withColumns(
             {
                 f"target_{i}": F.least(F.col(f"stock_{i}"), F.col(f"wish_{i}") * scale)
                 for i, scale in enumerate(scales)
             }
         )
+        nested = (i for i, margin in enumerate(self.margins) if margin.within)
+        return reduce(self._with_nested_targets, nested, cells)
+
+    def _with_nested_targets(self, cells: DataFrame, i: int) -> DataFrame:
+        """Share out the target of each level of the parent margin in the same way."""
+        parent, is_full = _parent(self.margins, i), f"target_{i} >= stock_{i}"
+        share = f"nvl(try_divide(wish_{i}, wished), 0) * (target_{parent} - spent)"
+        target = F.expr(f"if({is_full}, stock_{i}, least(stock_{i}, {share}))")
+        cells, n_full, earlier = cells.withColumn(f"target_{i}", F.lit(0.0)), 0, None
+        while n_full != earlier:
+            wished = f"if({is_full}, 0, wish_{i} * tokens / stock_{i})"
+            cells = self._with_total(cells, parent, f"if({is_full}, tokens, 0)", "spent")
+            cells = self._with_total(cells, parent, wished, "wished")
+            cells = self._kept(cells.withColumn(f"target_{i}", target).drop("spent", "wished"))
+            earlier, n_full = n_full, cells.where(is_full).count()
+        return cells
 
     def _scale(self, i: int, scale: float) -> Column:
         wish, stock, tokens = F.col(f"wish_{i}"), F.col(f"stock_{i}"), F.col("tokens")
