@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+from wickline.models.training import TrainingSet
 from wickline.sources.store import StoredTable
 
 
@@ -26,3 +27,18 @@ def stopping_before(*commits: tuple[Path, int]) -> Iterator[None]:
 
     with patch.object(StoredTable, "_commit", commit_or_stop):
         yield
+
+
+@contextmanager
+def watching_epochs(stop_at: int | None = None) -> Iterator[list[int]]:
+    """List the epochs that are really trained, and fail the one numbered `stop_at`."""
+    train, trained = TrainingSet._epoch, []
+
+    def train_or_stop(data: TrainingSet, epoch: int, *arguments):
+        if epoch == stop_at:
+            raise Stopped(epoch)
+        trained.append(epoch)
+        return train(data, epoch, *arguments)
+
+    with patch.object(TrainingSet, "_epoch", train_or_stop):
+        yield trained

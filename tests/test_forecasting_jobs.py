@@ -1,5 +1,6 @@
 """The forecasting jobs against least squares and networks computed on all windows at once."""
 
+import inspect
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import INPUTS, SERIES, bars_with_inputs, each_series, windows_of
-from tests.comparison import query, stated
+from tests.comparison import assert_same_rows, query, stated
+from tests.stops import Stopped, watching_epochs
+from wickline.catalog import jobs
 from wickline.models.forecasting import add_forecasts
 from wickline.models.linear import LinearForecaster
 from wickline.models.recipes import RECIPES
@@ -18,6 +21,7 @@ from wickline.operators.sequences import split_in_time
 from wickline.plans import forecasting
 from wickline.plans.inputs import model_bars
 from wickline.session import materialize
+from wickline.sources.store import StoredTable
 
 pytestmark = pytest.mark.jobs(
     "lstm_training",
@@ -100,7 +104,7 @@ def test_each_week_is_tested_on_a_model_of_all_earlier_weeks(runs):
 def test_written_forecaster_reproduces_the_forecasts(runs):
     found = runs.frame("forecaster_fit_score", "row_id")
     weights = runs.stored("forecaster_fit_score", "network_weights")
-    assert weights.notes["inputs"] == INPUTS
+    assert (weights.notes["inputs"], weights.notes["n_shards"]) == (INPUTS, 8)
     layers = brute_force.network_layers(weights.read().toArrow().to_pylist(), "enhanced")
     available = bars_with_inputs(runs.data_dir).oi_available == 1
     expected = brute_force.network_forecasts(runs.data_dir, layers).where(available)
@@ -146,6 +150,48 @@ def test_losing_the_cached_samples_does_not_change_the_weights(spark, odd_dir):
     assert not np.array_equal(first.weights, reseeded.weights)
 
 
+def test_a_stopped_training_resumes_at_its_next_epoch_and_ends_with_the_same_weights(
+    spark, odd_dir, tmp_path
+):
+    def train(folder, **options):
+        options = {"recipes": ["compact"], "epochs": 4, "n_shards": 2} | options
+        forecasting.lstm_training(spark, odd_dir, tmp_path / folder, **options)
+        tables = ("network_weights", "training_log")
+        return [StoredTable(spark, tmp_path / folder / name).read().toArrow() for name in tables]
+
+    uninterrupted = train("whole")
+    with watching_epochs(stop_at=3), pytest.raises(Stopped):
+        train("stopped")
+    with watching_epochs() as trained:
+        for found, expected in zip(train("stopped"), uninterrupted):
+            assert_same_rows(found, expected, tolerance=0)
+        assert trained == [3, 4]
+        for other in ({"seed": 1}, {"n_shards": 3}, {"target": "high"}):
+            train("stopped", epochs=1, **other)
+            assert StoredTable(spark, tmp_path / "stopped/network_weights").notes.items() >= other.items()
+        assert trained == [3, 4, 1, 1, 1]
+
+
+def test_no_row_count_chooses_the_number_of_shards(spark, odd_dir):
+    trainers = """forecaster_fit_score lstm_training strategy_research_run study_model_scoring
+        sentiment_forecast strategy_tuning forecaster_selection""".split()
+    assert {inspect.signature(jobs()[name]).parameters["n_shards"].default for name in trainers} == {8}
+    bars, timeline = model_bars(spark, odd_dir)
+    few = split_in_time(bars.where("symbol = 'LONEUSD'"), timeline)
+    with training_set(few, timeline, INPUTS) as data:
+        assert data.n_training < 100 and data.shards.count == 8
+
+
+def test_a_forecaster_learns_and_scores_another_target(spark, odd_dir, tmp_path):
+    options = {"recipe": "compact", "epochs": 1, "target": "high"}
+    found = forecasting.forecaster_fit_score(spark, odd_dir, tmp_path, **options).toPandas()
+    found = found.set_index("row_id").sort_index()
+    tensors = StoredTable(spark, tmp_path / "network_weights").read().toArrow().to_pylist()
+    highs = bars_with_inputs(str(odd_dir)).assign(close=found.high)
+    expected = brute_force.forecasts_of(highs, brute_force.network_layers(tensors, "compact"))
+    np.testing.assert_allclose(found.forecast, expected.where(highs.oi_available == 1), rtol=1e-10)
+
+
 def test_every_epoch_and_the_scaler_use_all_training_samples(spark, odd_dir):
     bars, timeline = model_bars(spark, odd_dir)
     samples, design, _ = linear_samples(str(odd_dir))

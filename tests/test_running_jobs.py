@@ -73,7 +73,7 @@ def test_a_source_without_start_time_is_named(spark, odd_dir, tmp_path, name):
 @pytest.mark.parametrize(
     "name",
     "standardize_inputs regime_table regime_model_fit forecaster_linear lstm_training"
-    " strategy_research_run sentiment_forecast strategy_tuning".split(),
+    " strategy_research_run sentiment_forecast strategy_tuning forecaster_selection".split(),
 )
 def test_fitting_to_series_that_never_warm_up_fails_clearly(spark, odd_dir, tmp_path, name):
     with pytest.raises(NoUsableRows):

@@ -12,6 +12,7 @@ from wickline.plans.maintenance import candle_upsert, response_backfill
 from wickline.sources import store
 from wickline.sources.feature_table import FeatureTable
 from wickline.sources.files import Folder
+from wickline.sources.journal import Steps
 from wickline.sources.scans import SOURCES
 from wickline.sources.store import Outputs, StoredTable
 from wickline.sources.tables import BAR, OHLCV
@@ -98,6 +99,19 @@ def test_periods_shrink_as_the_raw_table_grows(spark, monkeypatch, gigabytes, ho
     assert store.choose_period(spark, "/no/such/table") == hours * HOUR
 
 
+def test_a_step_runs_again_if_its_settings_its_table_or_anything_before_it_changed(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path, "test")
+
+    def versions(source, setting):
+        steps = Steps(outputs, source)
+        steps.run(lambda: outputs.write("a", numbers(spark, range(1))), ["a"])
+        steps.run(lambda: outputs.write("b", numbers(spark, range(1))), ["b"], setting)
+        return outputs.table("a").version, outputs.table("b").version
+
+    found = [versions(*options) for options in ("xp", "xp", "xq", "xp", "yp")]
+    assert found == [(1, 1), (1, 1), (1, 2), (1, 3), (2, 4)]
+
+
 def test_snapshots_are_reused_only_as_a_complete_set(spark, odd_dir, tmp_path):
     def versions():
         return {StoredTable(spark, tmp_path / "snapshots" / name).version for name in SOURCES}

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import subprocess
+import sys
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -129,6 +131,25 @@ def test_a_stream_of_many_batches_writes_only_what_it_merges(spark, odd_dir, tmp
     assert sum(rows_by_file(tmp_path / "out").values()) - n_history <= 2 * n_merged
 
 
+def test_a_stream_leaves_nothing_of_its_batches_in_the_shared_folder(odd_dir, tmp_path):
+    # A session of its own, since the one of the tests has Spark clean up its checkpoints.
+    script = """if True:
+        import sys
+        from pathlib import Path
+        from pyspark.sql import SparkSession
+        from wickline.streaming.candles import Pace, stream_bars, stream_indicators
+
+        inbox, outputs, shared = sys.argv[1:]
+        plain = {"spark.ui.enabled": False, "spark.sql.shuffle.partitions": 2}
+        spark = SparkSession.builder.config(map=plain | {"spark.checkpoint.dir": shared}).getOrCreate()
+        assert stream_bars(spark, inbox, outputs, Pace(1)).count() > 0
+        assert stream_indicators(spark, inbox, outputs, Pace(2)).count() > 0
+        print(sum(path.is_file() for path in Path(shared).rglob("*")))"""
+    land(odd_dir, tmp_path, range(len(SLICES)))
+    command = [sys.executable, "-c", script, tmp_path, tmp_path / "outputs", tmp_path / "shared"]
+    assert subprocess.check_output(command, cwd=Path(__file__).parents[1]).split()[-1] == b"0"
+
+
 def test_each_bad_delivery_is_set_aside_once(resumed, spark):
     _, outputs = resumed
     rejected = StoredTable(spark, outputs / "rejected_live_deliveries").read().toPandas()
