@@ -3,8 +3,10 @@
 The end of a piece of text counts as a next word too, so a stripe's total is its prefix's own
 frequency, and the total of the empty prefix is the number of words.
 
-1. A task turns each block of its texts into stripes, and sends those of one part as one row.
-2. A part's stripes are merged element by element. Rare words leave a merged stripe, and a rare
+1. A task turns each block of its texts into stripes, and sends those of one part as one parcel.
+2. If there are too many parts to send each a parcel, the stripes get there by way of relays, each
+   of which serves a range of parts. Parcels thus stay large, however large the corpus.
+3. A part's stripes are merged element by element. Rare words leave a merged stripe, and a rare
    prefix leaves altogether, so what returns to Spark is small.
 
 A prefix such as 'the' would fill a part many times over. Its stripe is cut into slices by the hash
@@ -15,7 +17,7 @@ marked words; that decides only where the counts meet, and never what they are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice, pairwise
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -23,7 +25,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wickline.llm.tasks import map_blocks, valid_text
@@ -39,6 +43,19 @@ _FOLDED = bytes.maketrans(
     (ascii_uppercase + PIECE_ENDS).encode(), (ascii_lowercase + _END * len(PIECE_ENDS)).encode()
 )
 _BLOCK_BYTES = 2**22
+_MOST_PARCELS_PER_SENDER = 1024
+_MOST_TASKS = 2**17
+_PARCELS = "receiver int, stripes binary"
+_PACKING = {
+    "compression": "zstd",
+    "use_dictionary": False,
+    "write_statistics": False,
+    "store_schema": False,
+    "column_encoding": {
+        "key": "DELTA_BYTE_ARRAY",
+        "counter.key_value.key": "DELTA_LENGTH_BYTE_ARRAY",
+    },
+}
 _MARKS_PER_PART, _MARKS_PER_SLICE = 128, 16
 # Bounds the broadcast of the prefixes to cut, at 16 bytes each.
 _MOST_CUT_PREFIXES = 2**22
@@ -57,20 +74,36 @@ def merged_stripes(
         F.nvl(valid_text(), F.lit("")).cast("binary").alias("text"),
         F.nvl(valid_text("lang"), F.lit(UNDETERMINED)).alias("lang"),
     )
-    routes = docs.sparkSession.sparkContext.broadcast(_routes(texts, longest, part_words, scratch))
+    routes = _routes(texts, longest, part_words, scratch)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(routes))
 
-    def send(rows: Sequence[tuple]) -> Iterator[pa.RecordBatch]:
-        block = _Block(rows)
-        for level in islice(block.levels(block.starts), longest):
-            yield _parcels(level, block, routes.value)
+    n_hops = max(1, math.ceil(math.log(routes.n_parts, _MOST_PARCELS_PER_SENDER)))
+    fan_out = math.ceil(routes.n_parts ** (1 / n_hops))
+    first_span, *later_spans = (fan_out**hop for hop in reversed(range(n_hops)))
+
+    def send(rows: Sequence[tuple]) -> list[pa.RecordBatch]:
+        block, known = _Block(rows), _Routes(*shared.value)
+        levels = islice(block.levels(block.starts), longest)
+        stripes = [_stripes(level, block, known) for level in levels]
+        sender = TaskContext.get().partitionId() + int(block.hashes.sum())
+        return _parcels(pa.concat_tables(stripes), sender, first_span).to_batches()
+
+    def relay(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
+        return lambda key, parcels: _parcels(_unpacked(parcels), key[0].as_py(), span)
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        n_tasks = min(routes.n_parts, _MOST_TASKS)
+        return parcels.repartitionById(n_tasks, "receiver").groupBy("receiver")
 
     def merge(parcels: pa.Table) -> pa.Table:
-        return _merged(parcels["stripes"], least_count)
+        return _merged(_unpacked(parcels), least_count)
 
-    parcels = map_blocks(texts, send, "part long, stripes binary", _BLOCK_BYTES)
+    parcels = map_blocks(texts, send, _PARCELS, _BLOCK_BYTES)
+    for span in later_spans:
+        parcels = delivered(parcels).applyInArrow(relay(span), _PARCELS)
     schema = "key string, total long, extensions map<string, long>"
     tail = r"substring_index(key, '\n', -1)"
-    named = parcels.groupBy("part").applyInArrow(merge, schema).selectExpr(
+    named = delivered(parcels).applyInArrow(merge, schema).selectExpr(
         f"left(key, length(key) - length({tail}) - 1) as lang",
         f"substr({tail}, 2) as prefix",
         "total",
@@ -94,7 +127,7 @@ class _Routes(NamedTuple):
 
 
 class _Level(NamedTuple):
-    """The stripes of the prefixes of one length. Entries are sorted by the prefix that owns them."""
+    """The stripes of the prefixes of one length. Entries are sorted by the prefix, their owner."""
 
     keys: pa.Array
     hashes: np.ndarray
@@ -162,11 +195,8 @@ def _routes(texts: DataFrame, longest: int, part_words: int, scratch: Scratch) -
     return _Routes(n_parts, hashes[order].view(np.uint64), n_slices[order].view(np.uint64))
 
 
-def _parcels(level: _Level, block: _Block, routes: _Routes) -> pa.RecordBatch:
-    """One row per part, with its stripes as a compressed Arrow table.
-
-    Most stripes hold a single word, and as rows of their own they would be mostly overhead.
-    """
+def _stripes(level: _Level, block: _Block, routes: _Routes) -> pa.Table:
+    """One row per stripe or slice, with the `part` in which it is to be merged."""
     n_slices = routes.slices_of(level.hashes)
     steps = block.hashes[level.words] % n_slices[level.owners]
     parts = (level.hashes[level.owners] + steps) % np.uint64(routes.n_parts)
@@ -175,27 +205,37 @@ def _parcels(level: _Level, block: _Block, routes: _Routes) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(parts, prepend=-1) | np.diff(owners, prepend=-1))
     parts, owners = parts[firsts], owners[firsts]
     counters = _maps(firsts, block.words.take(level.words[order]), level.counts[order], pa.int32())
-    stripes = pa.record_batch(
-        {"key": level.keys.take(owners), "is_slice": n_slices[owners] > 1, "counter": counters}
-    )
-    edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
+    columns = [level.keys.take(owners), n_slices[owners] > 1, counters, parts.astype(np.int32)]
+    return pa.table(columns, names=["key", "is_slice", "counter", "part"])
+
+
+def _parcels(stripes: pa.Table, sender: int, span: int) -> pa.Table:
+    """One compressed parcel for each range of `span` parts, to one of that range's receivers.
+
+    Most stripes hold a single word, and as rows of their own they would be mostly overhead.
+    """
+    receivers = stripes["part"].to_numpy() // span * span + sender % span
+    order = np.argsort(receivers, kind="stable")
+    stripes, receivers = stripes.take(order), receivers[order]
+    edges = np.flatnonzero(np.diff(receivers, prepend=-1, append=-1))
     packed = (_packed(stripes[start:end]) for start, end in pairwise(edges.tolist()))
-    return pa.record_batch({"part": parts[edges[:-1]], "stripes": pa.array(packed, pa.binary())})
+    return pa.table({"receiver": receivers[edges[:-1]], "stripes": pa.array(packed, pa.binary())})
 
 
-def _packed(stripes: pa.RecordBatch) -> bytes:
+def _packed(stripes: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, stripes.schema, options=options) as writer:
-        writer.write_batch(stripes)
+    pq.write_table(stripes, sink, **_PACKING)
     return sink.getvalue().to_pybytes()
 
 
-def _merged(parcels: pa.ChunkedArray, least_count: int) -> pa.Table:
+def _unpacked(parcels: pa.Table) -> pa.Table:
+    files = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels["stripes"])
+    return pa.concat_tables(file.read(use_threads=False) for file in files).combine_chunks()
+
+
+def _merged(stripes: pa.Table, least_count: int) -> pa.Table:
     """Add up the stripes of each key. A slice is kept for its total, however small that is."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    readers = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in parcels)
-    keys, is_slice, counters = pa.concat_batches([one.read_next_batch() for one in readers]).columns
+    keys, is_slice, counters, _ = (column.chunk(0) for column in stripes.columns)
     keys = keys.dictionary_encode()
     owners = np.repeat(keys.indices.to_numpy(), np.diff(counters.offsets))
     totals = np.bincount(owners, counters.items).astype(np.int64)
@@ -205,10 +245,11 @@ def _merged(parcels: pa.ChunkedArray, least_count: int) -> pa.Table:
     entries = pa.table({"owner": owners, "word": counters.keys, "n": counters.items})
     by_word = entries.filter(is_frequent[owners]).group_by(["owner", "word"], use_threads=False)
     sums = by_word.aggregate([("n", "sum")])
-    extends = pc.and_(pc.greater_equal(sums["n_sum"], least_count), pc.not_equal(sums["word"], _END))
-    found = sums.filter(extends).sort_by("owner")
-    firsts = np.searchsorted(found["owner"].to_numpy(), kept)
-    extensions = _maps(firsts, found["word"].combine_chunks(), found["n_sum"].to_numpy(), pa.int64())
+    is_word = pc.not_equal(sums["word"], _END)
+    found = sums.filter(pc.and_(is_word, pc.greater_equal(sums["n_sum"], least_count)))
+    found = found.sort_by("owner")
+    firsts, counts = np.searchsorted(found["owner"].to_numpy(), kept), found["n_sum"].to_numpy()
+    extensions = _maps(firsts, found["word"].combine_chunks(), counts, pa.int64())
     return pa.table(
         {"key": keys.dictionary.take(kept), "total": totals[kept], "extensions": extensions}
     )
