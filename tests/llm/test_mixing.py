@@ -95,7 +95,7 @@ def test_planted_topics_are_recovered_and_all_three_margins_hold(session, capsys
     planted = draw.choices(range(6), [5, 4, 3, 2, 3, 2], k=1200)
     subjects = [prose(100, -1 - topic).split() for topic in range(6)]
     texts = [
-        f"the of {' '.join(draw.sample(subjects[topic], 12))} {prose(n % 30, n)} {'~' * (n % 20 == 0)}"
+        f"the of {' '.join(draw.sample(subjects[topic], 12))} {prose(n % 30, n) or '~'}"
         for n, topic in enumerate(planted)
     ]
     levels = {"lang": ["aa" if topic < 4 else None for topic in planted]}

@@ -1,4 +1,4 @@
-"""The merge agenda against the sentencepiece library, on a public model and on hand-written ones."""
+"""The merge agenda against the sentencepiece library, on a public and a hand-written model."""
 
 import os
 import struct

@@ -42,7 +42,8 @@ def test_every_item_is_placed_once_and_the_spread_is_at_most_one_item(sizes, n_p
 def test_small_inputs_match_plain_differencing_and_come_near_the_best_partition(sizes, n_parts):
     partial = [[size] + [0] * (n_parts - 1) for size in sizes]
     while len(partial) > 1:
-        first, second = sorted(range(len(partial)), key=lambda i: partial[i][-1] - partial[i][0])[:2]
+        spreads = [totals[0] - totals[-1] for totals in partial]
+        first, second = sorted(range(len(partial)), key=lambda i: -spreads[i])[:2]
         partial[first] = sorted(map(sum, zip(partial[first], partial[second][::-1])), reverse=True)
         del partial[second]
     assert sums(sizes, n_parts) == [total for total in partial[0] if total]

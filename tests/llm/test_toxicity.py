@@ -100,7 +100,7 @@ def test_stems_and_their_exceptions_are_learned_despite_copies(session):
 
 def plainly_learned(toxic, clean):
     """Prune the whole prefix tree by recursion."""
-    counts = [Counter(word for text in side for word in set(text.split())) for side in (toxic, clean)]
+    counts = [Counter(w for text in side for w in set(text.split())) for side in (toxic, clean)]
     odds = counts[0].total() / counts[1].total()
 
     def better(term, words, rivals):
@@ -125,7 +125,8 @@ def test_600_toxic_words_are_learned_and_scored_as_by_the_plain_version(session,
     draw, insults = random.Random(1), [f"{word}x{word}" for word in prose(600, -1).split()]
     toxic = [f"{prose(30, n)} {' '.join(draw.sample(insults, 30))}" for n in range(300)]
     texts = toxic + [prose(100, n) for n in range(300, 900)]
-    docs, rows = documents(session, texts), [{"doc_id": n, "toxic": int(n < 300)} for n in range(900)]
+    docs = documents(session, texts)
+    rows = [{"doc_id": n, "toxic": int(n < 300)} for n in range(900)]
     labels = small_table(session, rows, "doc_id long, toxic int")
     lexicon = learn_lexicon(docs, labels, Lexicon({}, ()))
     assert lexicon.weights == pytest.approx(plainly_learned(toxic, texts[300:]))

@@ -81,7 +81,8 @@ def _unsubsumed(stripes: DataFrame, percent: int) -> DataFrame:
     """The candidates that stand on their own, with their count `a`.
 
     No phrase around a candidate is more frequent than the best one that adds a single word. To the
-    right that is the maximum of its own stripe, and to the left that of the extensions ending in it.
+    right that is the maximum of its own stripe, and to the left that of the extensions ending in
+    it.
     """
     found = (
         stripes.where("prefix != ''")

@@ -42,10 +42,10 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that only say where such a thing stands, or which part of it is meant.
 QUALIFIERS = frozenset(
-    "area article articles bar block body bottom box btn button buttons container content entry form"
-    " global icons inline inner item left link links list main media mobile outer page panel post"
-    " posts primary reader right secondary section site slot sticky stories text thread tools top"
-    " unit user wrap wrapper".split()
+    "area article articles bar block body bottom box btn button buttons container content entry"
+    " form global icons inline inner item left link links list main media mobile outer page panel"
+    " post posts primary reader right secondary section site slot sticky stories text thread tools"
+    " top unit user wrap wrapper".split()
 )
 # Within these, a class says how to draw content, as in a header row or a comment in code.
 _VERBATIM, _TABLE_HEADS = ("code", "pre"), ("th", "thead", "tr")

@@ -1,8 +1,8 @@
 """Encoding texts as SentencePiece ids and decoding them again, in Arrow batches.
 
-No merge can join two bytes that stand side by side in no piece. A batch is therefore cut at all such
-places, into words that are encoded independently. Arrow finds the distinct words, those that the
-worker has not met lately go through the merge agenda, and Arrow puts the ids back in order.
+No merge can join two bytes that stand side by side in no piece. A batch is therefore cut at all
+such places, into words that are encoded independently. Arrow finds the distinct words, those that
+the worker has not met lately go through the merge agenda, and Arrow puts the ids back in order.
 
 The sentencepiece library normalizes the texts, and checks every word that the agenda encodes.
 Nothing is shuffled.

@@ -1,8 +1,8 @@
 """Drawing the documents that resemble a target corpus, by importance resampling (Xie et al., 2023).
 
-Both corpora are reduced to counts of hashed word n-grams. A document's weight is the log of how much
-likelier its n-grams are under the target's counts than under its own corpus's. Adding Gumbel noise
-and taking the highest scores then samples without replacement in proportion to that ratio.
+Both corpora are reduced to counts of hashed word n-grams. A document's weight is the log of how
+much likelier its n-grams are under the target's counts than under its own corpus's. Adding Gumbel
+noise and taking the highest scores then samples without replacement in proportion to that ratio.
 
 Logs are whole thousandths, so that no sum depends on its order. The texts are read twice and never
 decoded, and only the table of buckets is collected.

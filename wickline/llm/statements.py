@@ -96,7 +96,8 @@ WITH words AS (
 ),
 bits AS (
     SELECT word,
-        [get_bit(encode(word)::BIT, xor(i, 7)::INT)::BIGINT FOR i IN range(8 * strlen(word))] AS bits
+        [get_bit(encode(word)::BIT, xor(i, 7)::INT)::BIGINT FOR i IN range(8 * strlen(word))]
+            AS bits
     FROM (SELECT DISTINCT word FROM words)
 ),
 -- CRC-32, bit by bit, with its reflected polynomial.

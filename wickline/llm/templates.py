@@ -57,8 +57,8 @@ def extract_main_text(pages: DataFrame, least_support: float = 0.3) -> DataFrame
     `pages` holds `page_id`, `url` and `html`. Character references are decoded, and white space in
     a block becomes one space. A token is frequent if `least_support` of its host's pages, and two
     at least, have it. A page without its host's article slot, such as the only page of a host or
-    one without a URL, is its own template. Paragraphs that some pages share stay in the text, and so
-    do lists of links that vary from page to page. Of slots with equal prose, the earlier counts.
+    one without a URL, is its own template. Paragraphs that some pages share stay in the text, and
+    so do lists of links that vary from page to page. Of slots with equal prose, the earlier counts.
 
     Null or empty html gives the empty text. Long and cut-off pages are read to their end, and bytes
     that are not UTF-8 become replacement characters. Every row keeps its place, repeated or not, an
@@ -167,7 +167,8 @@ class Template:
         tokens = [part.token for part in parts]
         is_deduced = self.article in tokens
         article = (self if is_deduced else Template.of(page_tokens(parts))).article
-        is_trusted = article != _PAGE and (is_deduced or parts[tokens.index(article)].tag in _ARTICLES)
+        is_tagged = parts[tokens.index(article)].tag in _ARTICLES
+        is_trusted = article != _PAGE and (is_deduced or is_tagged)
         dropped = Marking.NAMED if is_trusted else Marking.HINTED
         printed = {token for one in self.wording if _is_ordered(one, tokens) for token in one}
         inside, blocks = set(), []

@@ -1,10 +1,10 @@
 """Topics for a corpus that has none, so that it can be mixed by them. Spark SQL only.
 
-Documents and their keywords form a two-sided graph, whose communities are the topics. They are found
-by raising its modularity from both sides in turn (Barber, 2007): each document takes the topic that
-has more of its keywords than chance would give, and each keyword likewise that of its documents.
-Once they have formed, topics that are linked more than by chance are united. Languages share no
-keywords, so each gets topics of its own.
+Documents and their keywords form a two-sided graph, whose communities are the topics. They are
+found by raising its modularity from both sides in turn (Barber, 2007): each document takes the
+topic that has more of its keywords than chance would give, and each keyword likewise that of its
+documents. Once they have formed, topics that are linked more than by chance are united. Languages
+share no keywords, so each gets topics of its own.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class Topics:
     def topic(self, words: Column, lang: Column) -> Column:
         """A document's topic, named by that topic's first keyword; `general` without a keyword."""
         leaders = {(one.lang, number): one.word for one, number in reversed(self.numbers.items())}
-        names = self._table({one: leaders[one.lang, number] for one, number in self.numbers.items()})
+        names = self._table({one: leaders[one.lang, n] for one, n in self.numbers.items()})
 
         def named(slots: Column) -> Column:
             place = F.array_position(self._numbers_of(slots), self.number(slots))
@@ -66,7 +66,7 @@ class Topics:
         return F.transform(found, lambda word: _slot(_named(lang), word, self.n_slots))
 
     def number(self, slots: Column) -> Column:
-        """The topic that most exceeds its expected share of the slots; the lower number in a tie."""
+        """The topic that most exceeds its expected share of the slots; in a tie, the first."""
         of_topic, of_lang = Counter(), Counter()
         for keyword, number in self.numbers.items():
             of_topic[keyword.lang, number] += keyword.n_docs
@@ -78,7 +78,8 @@ class Topics:
             def shortfall(number: Column) -> Column:
                 share = share_at[slots[F.array_position(numbers, number).cast("int") - 1]]
                 others = F.size(F.array_remove(numbers, number))
-                return F.struct((others + share * F.size(numbers)).alias("by"), number.alias("number"))
+                by = others + share * F.size(numbers)
+                return F.struct(by.alias("by"), number.alias("number"))
 
             return F.array_min(F.transform(F.array_distinct(numbers), shortfall))["number"]
 
@@ -103,24 +104,25 @@ def learn_topics(
 ) -> Topics:
     """Up to `n_topics` per language, from the whole `text` and the `lang` of all documents.
 
-    The keywords are up to `n_keywords` words, as written, that most documents have, but no more than
-    `most_share` of those of their language. Only these, and their counts by topic, are collected.
+    The keywords are up to `n_keywords` words, as written, that most documents have, but no more
+    than `most_share` of those of their language. Only these, and their counts by topic, are
+    collected.
 
     Null and empty texts, and all of an empty table or a language without keywords, are `general`. A
     null language is `unknown`, repeated rows count again, and other columns are ignored.
     """
-    texts = docs.select(_named(F.col("lang")).alias("lang"), split_words(F.col("text")).alias("words"))
+    lang, words = F.col("lang"), F.col("words")
+    texts = docs.select(_named(lang).alias("lang"), split_words(F.col("text")).alias("words"))
     n_slots = _SLOTS_PER_KEYWORD * n_keywords
     with Scratch(docs.sparkSession, "topics") as scratch:
         keywords = _keywords(texts, n_keywords, most_share, n_slots)
         topics = Topics({keyword: keyword.slot % n_topics for keyword in keywords}, n_slots)
-        slots = F.col("slots")
-        graph = scratch.keep(texts.select(topics.slots(F.col("words"), F.col("lang")).alias("slots")))
+        graph = scratch.keep(texts.select(topics.slots(words, lang).alias("slots")))
         for sweep in range(n_sweeps if keywords else 0):
-            links = graph.select(slots, topics.number(slots).alias("number"))
-            counted = links.select(F.explode(slots).alias("slot"), "number").groupBy("slot", "number")
-            numbers = _regrouped(keywords, counted.count().collect(), unite=2 * sweep >= n_sweeps)
-            topics = Topics(numbers, n_slots)
+            numbered = graph.withColumn("number", topics.number(F.col("slots")))
+            links = numbered.selectExpr("explode(slots) as slot", "number")
+            counts = links.groupBy("slot", "number").count().collect()
+            topics = Topics(_regrouped(keywords, counts, unite=2 * sweep >= n_sweeps), n_slots)
     return topics
 
 

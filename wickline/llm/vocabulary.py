@@ -1,4 +1,4 @@
-"""A SentencePiece vocabulary of the merge (BPE) type: reading it, and one word or text at a time."""
+"""A SentencePiece vocabulary of the merge (BPE) type, for one word or text at a time."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ class Vocabulary:
             self._surfaces[n] = bytes([value]).decode(errors="surrogateescape")
 
     def encode(self, word: str) -> list[int]:
-        """The ids of normalized text. A character that is no piece gives its bytes, or 'unknown'."""
+        """The ids of normalized text. A character without a piece gives its bytes if it can."""
         found = []
         for symbol in self._merged(word):
             if (piece := self.ids.get(symbol)) is not None:
