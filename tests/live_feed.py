@@ -32,7 +32,8 @@ def land(folder: Path, numbers: Iterable[int]) -> None:
 def _files() -> dict[str, list[list[dict]]]:
     """Each file begins with a second copy of the row that the one before it ends with."""
     random, files = np.random.default_rng(3), {}
-    for name, rows in {"feed_messages": _messages(random), "sentiment_posts": _posts(random)}.items():
+    tables = {"feed_messages": _messages(random), "sentiment_posts": _posts(random)}
+    for name, rows in tables.items():
         edges = np.linspace(0, len(rows), N_FILES + 1).astype(int)
         files[name] = [rows[max(start - 1, 0) : end] for start, end in zip(edges, edges[1:])]
     return files
@@ -50,9 +51,11 @@ def _messages(random: np.random.Generator) -> list[dict]:
             flaw = {"close": [7.0, None, float("nan")][random.integers(3)]}
             for copy in [point, point, point | flaw][: random.integers(1, 4)]:
                 topic = f"arvo-linear|candle?symbol={symbol}&interval={interval}"
-                sent.append((time + step + random.choice(delays), topic, [copy] * random.integers(1, 3)))
+                arrival = time + step + random.choice(delays)
+                sent.append((arrival, topic, [copy] * random.integers(1, 3)))
     for time in [*range(START, END, HOUR), START + MINUTE, None] * 2:
-        point = {"start_time": time, "reading": [None, *random.uniform(1, 9, 5)][random.integers(6)]}
+        reading = [None, *random.uniform(1, 9, 5)][random.integers(6)]
+        point = {"start_time": time, "reading": reading}
         arrival = (time or START) + HOUR + random.choice(delays)
         sent.append((arrival, "flowfeed|inflow?symbol=AUSD&window=hour", [point]))
     return [

@@ -1,6 +1,7 @@
 """Streams with a watermark: final rows, bounded state, and every input accounted for."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pandas as pd
@@ -134,7 +135,8 @@ def test_inputs_that_miss_their_hour_are_set_aside_once(live):
     assert set(untimely.reason) == {"no_time", "early", "late", "unusable"}
     hour = "date_trunc('hour', posted_at)"
     late = f"SELECT DISTINCT * FROM sentiment_posts WHERE collected_at > {hour} + INTERVAL 2 HOURS"
-    assert len(untimely.query("kind == 'post' and reason == 'late'")) == len(query(live.inbox, late))
+    late_posts = untimely.query("kind == 'post' and reason == 'late'")
+    assert len(late_posts) == query(live.inbox, late).num_rows
 
 
 def test_a_restart_with_other_time_limits_is_refused(live):
@@ -167,7 +169,8 @@ def test_other_deadlines_with_disorder_allowed_and_an_end_that_closes_every_hour
         hours = pool.submit(live.run, HOURS, **options)
     shorter = statement(LEDGER).replace("1000 + 3600000", "1000 + 600000")
     assert_same_rows(ledger.result(), query(live.inbox, shorter))
-    expected = query(live.inbox, statement(HOURS).replace("7200000", "4200000").replace("2 HOURS", "70 MINUTES"))
+    sooner = statement(HOURS).replace("7200000", "4200000").replace("2 HOURS", "70 MINUTES")
+    expected = query(live.inbox, sooner)
     assert_same_rows(hours.result(), expected)
     assert live.state(HOURS).isEmpty()
 
@@ -180,7 +183,7 @@ def test_other_deadlines_with_disorder_allowed_and_an_end_that_closes_every_hour
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 12), st.integers(0, 3), st.booleans()), max_size=25))
 def test_a_series_accepts_first_deliveries_in_time_order_under_any_batches(sent):
-    """Bar n finishes at time n, may come 3 later, and a delivery may end its batch."""
+    """Bar n finishes at time n and may come up to 3 later. Any delivery may end its batch."""
     state = SimpleNamespace(exists=False, setTimeoutTimestamp=lambda time: None)
     state.update = lambda value: vars(state).update(exists=True, get=value)
     arrivals = sorted((bar + delay, bar, ends) for bar, delay, ends in sent)
@@ -190,11 +193,11 @@ def test_a_series_accepts_first_deliveries_in_time_order_under_any_batches(sent)
         for n, (arrived, bar, _) in enumerate(arrivals)
     ]
     edges = [0, *(n + 1 for n, (*_, ends) in enumerate(arrivals) if ends), len(rows)]
-    batches = [(rows[a:b], rows[a - 1]["arrived"] - 4 if a else 0) for a, b in zip(edges, edges[1:])]
+    batches = [(rows[a:b], rows[a - 1]["arrived"] - 4 if a else 0) for a, b in pairwise(edges)]
     given_out = []
     for batch, watermark in [*batches, ([], 99)]:
         state.getCurrentWatermarkMs = watermark.__int__
-        for chunk in settle(SERIES, [pd.DataFrame([row]) for row in reversed(batch)], state):
+        for chunk in settle(4, SERIES, [pd.DataFrame([row]) for row in reversed(batch)], state):
             given_out += chunk.query("outcome != 'warm_up'").to_dict("records")
     firsts = {row["start_time"]: row["message_id"] for row in reversed(rows)}
     accepted = [row["message_id"] for row in given_out if row["outcome"] == "accepted"]

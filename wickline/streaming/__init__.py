@@ -1,11 +1,11 @@
 """Structured Streaming jobs, which follow raw tables and keep stored tables current.
 
-There are two kinds. In `candles`, `sentiment`, `equity` and `signals` a point counts however late it
-comes, and corrects what was written. Their stored tables are their state: a batch reads only the
+There are two kinds. In `candles`, `sentiment`, `equity` and `signals` a point counts however late
+it comes, and corrects what was written. Their stored tables are their state: a batch reads only the
 periods that it touches, and applying it twice changes nothing.
 
-In `deliveries` and `closed_hours` a point has a deadline, and a written row is final. Their state is
-in Spark's state store, bounded by a watermark, and what misses its deadline is set aside.
+In `deliveries` and `closed_hours` a point has a deadline, and a written row is final. Their state
+is in Spark's state store, bounded by a watermark, and what misses its deadline is set aside.
 
 Results depend neither on batch borders nor on restarts. Run a job again with the same `output_dir`
 to resume it.

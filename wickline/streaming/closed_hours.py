@@ -1,8 +1,8 @@
 """Candles, inflow and sentiment merged into one final row per hour, in event-time windows.
 
 A point or post waits in the window of the hour that it belongs to. The watermark, though, follows
-the times at which they arrive, so an hour closes at its deadline. The slower of the two streams sets
-the pace, and a stream that falls silent holds all hours open.
+the times at which they arrive, so an hour closes at its deadline. The slower of the two streams
+sets the pace, and a stream that falls silent holds all hours open.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def stream_closed_hours(
     `closed_hours`, and then leaves the state. All else is set aside in `untimely_inputs`. Files may
     land up to `disorder_minutes` out of order, which delays every hour by as much.
 
-    The result includes the hours that are still open. Pass `input_ends` if nothing more will land, to
-    close them too; whatever comes after that is set aside. A run without `output_dir` cannot be
+    The result includes the hours that are still open. Pass `input_ends` if nothing more will land,
+    to close them too; whatever comes after that is set aside. A run without `output_dir` cannot be
     resumed, so its input always ends.
     """
     outputs = Outputs(spark, output_dir, "stream_closed_hours")
@@ -60,8 +60,8 @@ def stream_closed_hours(
     closed = FinalRows(outputs.table("closed_hours", periods), **limits)
     untimely, end = outputs.table("untimely_inputs", periods), _EndOfInput(spark, closed.table.path)
 
-    points, posts = _points(FEED.read(spark, data_dir, pace)), _posts(POSTS.read(spark, data_dir, pace))
-    judged = [_with_reason(rows, deadline_minutes * MINUTE) for rows in (points, posts)]
+    sources = _points(FEED.read(spark, data_dir, pace)), _posts(POSTS.read(spark, data_dir, pace))
+    judged = [_with_reason(rows, deadline_minutes * MINUTE) for rows in sources]
     delay = watermark_delay(max(deadline_minutes - HOUR // MINUTE, 0) + disorder_minutes)
     firsts = (
         _stacked(*(_on_time(rows, end.ticks, delay) for rows in judged))
@@ -72,7 +72,8 @@ def stream_closed_hours(
 
     def finished(batch: DataFrame, watermark: int) -> DataFrame:
         reason = F.nvl("reason", F.when(F.col("hour_start") + HOUR <= watermark, "after_close"))
-        rows = materialize(batch.withColumn("reason", reason).where("is_closed or reason is not null"))
+        decided = batch.withColumn("reason", reason).where("is_closed or reason is not null")
+        rows = materialize(decided)
         refused = rows.where("is_closed is null").drop("is_closed").distinct()
         untimely.insert_new(refused, [*_IDENTITY, *DELIVERY_ORDER])
         return _hours(rows.where("is_closed"))
@@ -97,7 +98,7 @@ class _EndOfInput:
         self._folder = Folder(spark, f"{table_path}/end_of_input")
         self._create("_started")
         rows = spark.readStream.option("pathGlobFilter", "ended").text(f"{table_path}/end_of_input")
-        self.ticks = rows.select(F.timestamp_millis(F.col("value").cast("long")).alias("event_time"))
+        self.ticks = rows.selectExpr("timestamp_millis(bigint(value)) as event_time")
 
     def announce(self) -> None:
         self._create("ended")
@@ -147,18 +148,18 @@ def _with_reason(rows: DataFrame, deadline_ms: int) -> DataFrame:
         when not is_usable then 'unusable'
     end"""
     hourly = rows.withColumn("hour_start", period_start("start_time", "1h"))
-    judged = hourly.withColumns({"reason": F.expr(reason), "arrived": F.col("arrived").cast("long")})
+    judged = hourly.withColumns({"reason": F.expr(reason), "arrived": F.expr("bigint(arrived)")})
     return judged.drop("is_usable")
 
 
-def _on_time(rows: DataFrame, last_tick: DataFrame, delay: str) -> DataFrame:
+def _on_time(rows: DataFrame, last_tick: DataFrame, delay_ms: int) -> DataFrame:
     """The rows that count, with their hour as `event_time`, under a watermark of their arrivals.
 
     Each row passes the watermark twice, once for each of its times, and goes on with the first.
     """
     times = F.array(F.timestamp_millis("hour_start"), F.timestamp_millis("arrived"))
     twice = rows.where("reason is null").withColumn("event_time", F.explode(times))
-    clocked = _stacked(twice, last_tick).withWatermark("event_time", delay)
+    clocked = _stacked(twice, last_tick).withWatermark("event_time", f"{delay_ms} milliseconds")
     # The state's schema must not change, so all columns stay nullable whichever source has rows.
     is_first = F.expr("unix_millis(event_time) <=> hour_start")
     nullable = {name: F.when(is_first, F.col(name)) for name in rows.columns}

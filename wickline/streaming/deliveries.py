@@ -2,13 +2,14 @@
 
 A candle is on time if it is complete and arrives within the allowed lateness after its bar has
 finished. The watermark trails the newest such arrival by that lateness, and by the disorder allowed
-among the landed files. So once it has passed a bar's finish, neither that bar nor an earlier one can
-still come.
+among the landed files. So once it has passed a bar's finish, neither that bar nor an earlier one
+can still come.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,11 +37,11 @@ LEDGER_FEATURES = (
     *("volume_zscore_24h", "synthetic_funding_ma", "illiquidity_zscore"),
 )
 
+_PRECEDENCE = ("start_time", "arrived", *DELIVERY_ORDER)
 # What the state holds of each bar of a series.
 _HELD = {
-    **dict.fromkeys(["start_time", "arrived", "message_id"], "long"),
+    **dict.fromkeys(["start_time", "finish", "arrived", "message_id"], "long"),
     "point_no": "int",
-    "finish": "long",
     **dict.fromkeys(OHLCV, "double"),
 }
 _STATE = ", ".join(["n_published int", *(f"{name} array<{kind}>" for name, kind in _HELD.items())])
@@ -59,13 +60,13 @@ def stream_delivery_ledger(
 ) -> DataFrame:
     """Account for every delivered candle, and publish each accepted bar's 47 features just once.
 
-    A delivery is `incomplete`, `mistimed` (unstamped, or before its bar's finish), `late`, a `replay`
-    of an accepted bar, or else `accepted`. A series' state holds its bars until no earlier one can
-    come, and after that only the last 167, which warm up the features of the next.
+    A delivery is `incomplete`, `mistimed` (unstamped, or before its bar's finish), `late`, a
+    `replay` of an accepted bar, or else `accepted`. A series' state holds its bars until no earlier
+    one can come, and after that only the last 167, which warm up the features of the next.
 
-    Appends to `published_bars`, and sets all other deliveries aside in `unpublished_deliveries`. The
-    bars that still wait when the input ends are part of the result, with the features that they have
-    so far, and are listed in `waiting_bars` until a later run publishes them.
+    Appends to `published_bars`, and sets all other deliveries aside in `unpublished_deliveries`.
+    The bars that still wait when the input ends are part of the result, with the features that they
+    have so far, and are listed in `waiting_bars` until a later run publishes them.
     """
     outputs = Outputs(spark, output_dir, "stream_delivery_ledger")
     periods = by_period(FEED.period(spark, data_dir))
@@ -74,15 +75,15 @@ def stream_delivery_ledger(
     others = outputs.table("unpublished_deliveries", periods)
 
     points = _judged(FEED.read(spark, data_dir, pace), lateness_minutes)
-    settled = (
-        _on_time(points, **limits)
-        .dropDuplicatesWithinWatermark(list(DELIVERY_ORDER))
-        .groupBy(*SERIES)
-        .applyInPandasWithState(settle, _SETTLED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    delay = watermark_delay(lateness_minutes + disorder_minutes)
+    logged_once = _on_time(points, delay).dropDuplicatesWithinWatermark(list(DELIVERY_ORDER))
+    settled = logged_once.groupBy(*SERIES).applyInPandasWithState(
+        partial(settle, delay), _SETTLED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
     def finished(batch: DataFrame, watermark: int) -> DataFrame:
-        rows, is_bar = _with_outcomes(batch, watermark), F.col("outcome").isin("accepted", "warm_up")
+        rows = _with_outcomes(batch, watermark)
+        is_bar = F.col("outcome").isin("accepted", "warm_up")
         others.insert_new(rows.where(~is_bar).distinct(), DELIVERY_ORDER)
         return _with_features(rows.where(is_bar))
 
@@ -122,19 +123,22 @@ def stream_timely_bars(
         return rows.where("outcome = 'accepted'").select(*BAR, *OHLCV)
 
     points = _judged(FEED.read(spark, data_dir, pace), lateness_minutes)
-    versions = _on_time(points, **limits).dropDuplicatesWithinWatermark([*BAR, *OHLCV])
+    delay = watermark_delay(lateness_minutes + disorder_minutes)
+    versions = _on_time(points, delay).dropDuplicatesWithinWatermark([*BAR, *OHLCV])
     accepted = versions.withColumn("outcome", F.lit("accepted")).select(*points.columns)
     bars.run(points.union(accepted), pace, finished)
     return bars.table.read()
 
 
 def settle(
-    series: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState
+    delay_ms: int, series: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Take a series' on-time deliveries into its state, and give out those whose outcome is final.
 
     Accepted bars come with the published bars before them as `warm_up`, so that Spark's own windows
-    can compute their features. Replays leave with the chunk that brought them.
+    can compute their features. Replays leave with the chunk that brought them. The series' own
+    arrivals show where the watermark will be after this batch, so even a huge batch leaves a small
+    state.
     """
 
     def labelled(rows: np.ndarray, outcome: str) -> Iterator[pd.DataFrame]:
@@ -152,12 +156,13 @@ def settle(
             yield from labelled(points[is_overtaken & ~is_known], "late")
             points = points[~is_overtaken]
         rivals = np.concatenate([waiting, points])
-        rivals = rivals[np.lexsort([rivals[name] for name in reversed(_BAR.names[:4])])]
+        rivals = rivals[np.lexsort([rivals[name] for name in reversed(_PRECEDENCE)])]
         firsts = np.unique(rivals["start_time"], return_index=True)[1]
         waiting = rivals[firsts]
         yield from labelled(np.delete(rivals, firsts), "replay")
 
-    n_ready = np.searchsorted(waiting["finish"], state.getCurrentWatermarkMs(), "right")
+    watermark = (waiting["arrived"] - delay_ms).max(initial=state.getCurrentWatermarkMs())
+    n_ready = np.searchsorted(waiting["finish"], watermark, "right")
     ready, waiting = np.split(waiting, [n_ready])
     if n_ready:
         yield from labelled(history, "warm_up")
@@ -170,9 +175,11 @@ def settle(
 
 
 def _judged(messages: DataFrame, lateness_minutes: int) -> DataFrame:
-    """Every delivered candle, with the `outcome` that it has by itself, or null if it is on time."""
+    """Every delivered candle, with the `outcome` that it has by itself; null if it is on time."""
     points = feed.candle_points(messages).selectExpr(
-        *DELIVERY_ORDER, *BAR, *OHLCV, "local_timestamp_ms as arrived", f"end_time + {SECOND} finish"
+        *(*DELIVERY_ORDER, *BAR, *OHLCV),
+        "local_timestamp_ms as arrived",
+        f"end_time + {SECOND} as finish",
     )
     outcome = (
         F.when(~all_present(points.schema[name] for name in OHLCV), "incomplete")
@@ -182,10 +189,10 @@ def _judged(messages: DataFrame, lateness_minutes: int) -> DataFrame:
     return points.withColumn("outcome", outcome)
 
 
-def _on_time(points: DataFrame, lateness_minutes: int, disorder_minutes: int) -> DataFrame:
+def _on_time(points: DataFrame, delay_ms: int) -> DataFrame:
     """Only these move the watermark, so a message with a wild stamp cannot close any bar."""
     timely = points.where("outcome is null").withColumn("arrival", F.timestamp_millis("arrived"))
-    return timely.withWatermark("arrival", watermark_delay(lateness_minutes + disorder_minutes))
+    return timely.withWatermark("arrival", f"{delay_ms} milliseconds")
 
 
 def _with_outcomes(batch: DataFrame, watermark: int) -> DataFrame:

@@ -60,6 +60,6 @@ class FinalRows:
         return json.loads(logged.splitlines()[1])["batchWatermarkMs"]
 
 
-def watermark_delay(minutes: int) -> str:
-    """So many minutes and a moment more, as rows of one time may straddle two batches."""
-    return f"{minutes * MINUTE + 1} milliseconds"
+def watermark_delay(minutes: int) -> int:
+    """So many minutes, in milliseconds, and one more, as rows of one time may straddle batches."""
+    return minutes * MINUTE + 1
