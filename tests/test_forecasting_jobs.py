@@ -168,14 +168,16 @@ def test_a_stopped_training_resumes_at_its_next_epoch_and_ends_with_the_same_wei
         assert trained == [3, 4]
         for other in ({"seed": 1}, {"n_shards": 3}, {"target": "high"}):
             train("stopped", epochs=1, **other)
-            assert StoredTable(spark, tmp_path / "stopped/network_weights").notes.items() >= other.items()
+            notes = StoredTable(spark, tmp_path / "stopped/network_weights").notes
+            assert notes.items() >= other.items()
         assert trained == [3, 4, 1, 1, 1]
 
 
 def test_no_row_count_chooses_the_number_of_shards(spark, odd_dir):
     trainers = """forecaster_fit_score lstm_training strategy_research_run study_model_scoring
         sentiment_forecast strategy_tuning forecaster_selection""".split()
-    assert {inspect.signature(jobs()[name]).parameters["n_shards"].default for name in trainers} == {8}
+    for name in trainers:
+        assert inspect.signature(jobs()[name]).parameters["n_shards"].default == 8
     bars, timeline = model_bars(spark, odd_dir)
     few = split_in_time(bars.where("symbol = 'LONEUSD'"), timeline)
     with training_set(few, timeline, INPUTS) as data:

@@ -36,7 +36,8 @@ def spoil_files(folder, unless):
 
 def test_files_give_the_same_table_as_rows_and_each_reading_names_its_file(runs, tmp_path):
     manifest = runs.stored(ARCHIVE, "archive_manifest")
-    found = landed_sources_feature_table(runs.spark, "", tmp_path, files_dir=manifest.notes["folder"])
+    folder = manifest.notes["folder"]
+    found = landed_sources_feature_table(runs.spark, "", tmp_path, files_dir=folder)
     assert_same_rows(found.toArrow(), runs.table(LANDED))
     for name in ("landed_readings", "rejected_responses", "rejected_records"):
         own = StoredTable(runs.spark, tmp_path / name).read()
@@ -63,7 +64,8 @@ def test_own_sources_in_hand_made_files_with_every_option(spark, tmp_path):
         filled = [one | {n: v[i] for n, v in fields.items()} for i, one in enumerate(records)]
         return json.dumps({"data": filled}, indent=1).encode()
 
-    bars, tides = "provider=own/endpoint=bars/bar_interval=1h", "bar_interval=1d/endpoint=tides/provider=sea"
+    bars = "provider=own/endpoint=bars/bar_interval=1h"
+    tides = "bar_interval=1d/endpoint=tides/provider=sea"
     symbol = "symbol=A%2FB+C D"
     put(f"{bars}/{symbol}/1.json", body(range(6), close=[1, 2, 3, 4, 5, 6]))
     level = [{"high": value} for value in (10, "20", 40)]
@@ -109,7 +111,8 @@ def test_a_range_scan_of_a_snapshot_opens_only_the_matching_files(
         days = "2024-12-27 12:00", "2024-12-30"
         return scan_snapshot(cutting_spark, odd_dir, tmp_path, source, *days, symbol="HALTUSD")
 
-    within = f"symbol = 'HALTUSD' AND start_time >= {END - 4.5 * DAY} AND start_time < {END - 2 * DAY}"
+    within = f"start_time >= {END - 4.5 * DAY} AND start_time < {END - 2 * DAY}"
+    within += " AND symbol = 'HALTUSD'"
     expected = query(odd_dir, f"SELECT * FROM open_interest WHERE {within}")
     assert_same_rows(scanned("oi").toArrow(), expected)
 

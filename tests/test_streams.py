@@ -141,7 +141,8 @@ def test_a_stream_leaves_nothing_of_its_batches_in_the_shared_folder(odd_dir, tm
 
         inbox, outputs, shared = sys.argv[1:]
         plain = {"spark.ui.enabled": False, "spark.sql.shuffle.partitions": 2}
-        spark = SparkSession.builder.config(map=plain | {"spark.checkpoint.dir": shared}).getOrCreate()
+        plain["spark.checkpoint.dir"] = shared
+        spark = SparkSession.builder.config(map=plain).getOrCreate()
         assert stream_bars(spark, inbox, outputs, Pace(1)).count() > 0
         assert stream_indicators(spark, inbox, outputs, Pace(2)).count() > 0
         print(sum(path.is_file() for path in Path(shared).rglob("*")))"""

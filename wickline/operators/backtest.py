@@ -73,7 +73,7 @@ def add_equity(
     opening_peak: str = "null",
     returns: str = "strategy_return",
 ) -> DataFrame:
-    """Add the `equity`, `peak` and `drawdown` of `build_ledger` to bars that have their `returns`."""
+    """Add the `equity`, `peak` and `drawdown` of `build_ledger` to bars that have `returns`."""
     growth = running_product(F.expr(f"1 + nvl({quoted(returns)}, 0)"))
     rows = timeline.running(timeline.blocked(bars), equity=growth)
     rows = rows.withColumn("equity", F.expr(f"{opening_equity} * equity"))

@@ -37,8 +37,8 @@ def moves_around_hours(
 ) -> DataFrame:
     """For each series' last bar of each `hour_start`: the changes of its close, and its regimes.
 
-    `change_before` leads up to that bar, and `change_<n>` on from it, in percent. `regime_at` is its
-    `regime_pred`, and `regime_after` that at the longest horizon. Absent bars give null.
+    `change_before` leads up to that bar, and `change_<n>` on from it, in percent. `regime_at` is
+    its `regime_pred`, and `regime_after` that at the longest horizon. Absent bars give null.
     """
     if not horizons or min(bars_before, *horizons) < 1:
         raise ValueError("Moves are measured over one or more positive numbers of bars")

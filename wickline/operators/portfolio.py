@@ -13,7 +13,7 @@ from wickline.operators.timeline import Timeline
 from wickline.session import materialize
 
 
-def current_bars_with_returns(bars: DataFrame, timeline: Timeline, price: str = "close") -> DataFrame:
+def current_bars_with_returns(bars: DataFrame, timeline: Timeline, price: str) -> DataFrame:
     """The last bar of each series and time, with its `bar_return` up to the next such bar.
 
     The return is 0 on a series' last bar, and from a price of zero.

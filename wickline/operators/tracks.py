@@ -1,7 +1,7 @@
 """Features and nearest-time merges of readings in long form, whose fields no schema has to name.
 
-A track is the readings of one source, symbol and field. A new source or field adds rows, not columns,
-so the plan stays the same however many there are.
+A track is the readings of one source, symbol and field. A new source or field adds rows, not
+columns, so the plan stays the same however many there are.
 """
 
 from __future__ import annotations
@@ -74,5 +74,5 @@ def merge_tracks(
     `readings` need a `row_id` that orders those of one time. A track without any gives nulls.
     """
     asking = look_up(bars, tracks.select(*track), ["symbol"], "inner")
-    merged = asof_join(asking.withColumn("row_id", F.lit(0).cast("long")), {"match": readings}, track)
+    merged = asof_join(asking.selectExpr("*", "0L as row_id"), {"match": readings}, track)
     return merged.withColumnRenamed("start_time_match", "match_time").drop("row_id", "row_id_match")

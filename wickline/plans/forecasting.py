@@ -177,10 +177,10 @@ def lstm_training(
 ) -> DataFrame:
     """Train the basic and the stacked network on the samples of all series, and list their losses.
 
-    Writes `network_weights`, in the layout that the scoring jobs read, and `training_log`, in
-    which `kept` marks the epoch that the weights come from. `epochs` overrides the recipes' limits.
-    `target` is the candle column to forecast, and `n_shards` tasks train side by side. Run again with
-    the same `output_dir`, it resumes after its last epoch.
+    Writes `network_weights`, in the layout that the scoring jobs read, and `training_log`, in which
+    `kept` marks the epoch that the weights come from. `epochs` overrides the recipes' limits.
+    `target` is the candle column to forecast, and `n_shards` tasks train side by side. Run again
+    with the same `output_dir`, it resumes after its last epoch.
     """
     outputs = Outputs(spark, output_dir, "lstm_training")
     named = {name: recipe_named(name, epochs) for name in recipes}

@@ -33,7 +33,8 @@ def portfolio_backtest(
     earns the move of the column `price`. Of a run's bars of one time, the last delivered counts.
 
     Writes each bar's weight and return to `portfolio_bars`, the result to `portfolio_curve`, and
-    the Sharpe ratio, over a `risk_free_return` per bar, and maximum drawdown to `portfolio_metrics`.
+    the Sharpe ratio, over a `risk_free_return` per bar, and maximum drawdown to
+    `portfolio_metrics`.
     """
     outputs = Outputs(spark, output_dir, "portfolio_backtest")
     with passing_checkpoints(), Scratch(spark, "stakes") as scratch:

@@ -17,7 +17,8 @@ features AS (
         if(place >= 20, avg(reading) OVER (w ROWS 19 PRECEDING), NULL) AS ma_20,
         if(place >= 24 AND regexp_matches(field, 'close|price'), 100, NULL)
             * sum(greatest(step, 0)) OVER w24 / nullif(sum(abs(step)) OVER w24, 0) AS rsi_24h,
-        if(place >= 24 AND contains(field, 'volume') AND min(reading) OVER w24 < max(reading) OVER w24,
+        if(place >= 24 AND contains(field, 'volume')
+                AND min(reading) OVER w24 < max(reading) OVER w24,
             (reading - avg(reading) OVER w24) / stddev_samp(reading) OVER w24, NULL) AS zscore_24h
     FROM moves
     WINDOW w AS (PARTITION BY track ORDER BY place), w24 AS (w ROWS 23 PRECEDING)

@@ -12,11 +12,11 @@ WITH kept AS (
 ),
 weighted AS (
     SELECT start_time, symbol,
-        coalesce(lead(close) OVER (PARTITION BY run_id ORDER BY start_time) / nullif(close, 0) - 1, 0)
-            AS bar_return,
+        coalesce(lead(close) OVER run / nullif(close, 0) - 1, 0) AS bar_return,
         stake / count(DISTINCT symbol) OVER (PARTITION BY start_time)
             / count(*) OVER (PARTITION BY start_time, symbol) AS weight
     FROM kept
+    WINDOW run AS (PARTITION BY run_id ORDER BY start_time)
 ),
 times AS (
     SELECT start_time, count(DISTINCT symbol) AS n_symbols, count(*) AS n_runs,

@@ -2,7 +2,8 @@ WITH leaves AS (
     SELECT records.*, node.type AS kind, node.atom ->> '$' AS text,
         replace(replace(node.fullkey[3:], '"', ''), '.', '_') AS field
     FROM {{response_records}} AS records, json_tree(record) AS node
-    WHERE node.type <> 'OBJECT' AND node.fullkey <> '$.start_time' AND NOT contains(node.fullkey, '[')
+    WHERE node.type <> 'OBJECT'
+        AND node.fullkey <> '$.start_time' AND NOT contains(node.fullkey, '[')
 )
 SELECT response_id, record_no, provider, endpoint, symbol, bar_interval, start_time, field,
     if(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),
