@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import corrupted, documents, prose
 from wickline.llm.jobs import MIX_TOKEN_SHARE, mix_documents
 from wickline.llm.mixing import Margin, mix_to_targets, split_words, word_count
-from wickline.llm.topics import learn_topics
+from wickline.llm.topics import hashed_terms, learn_topics
 from wickline.session import small_table
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
@@ -81,7 +81,8 @@ def test_the_sample_has_the_target_shares_without_any_python(session, capsys):
 )
 def test_texts_are_counted_and_sorted_into_topics_beside_clashing_columns(session, texts):
     docs = documents(session, texts)
-    topic = learn_topics(docs).topic(split_words(F.col("text")), F.col("lang"))
+    terms = hashed_terms(split_words(F.col("text")), F.col("lang"))
+    topic = learn_topics(docs.withColumn("terms", terms)).topic(terms)
     docs = docs.withColumns({"n_tokens": word_count(F.col("text")), "topic": topic})
     mixed = mix_to_targets(docs, [Margin("topic")], token_share=1)
     assert mixed.columns == docs.columns

@@ -9,7 +9,7 @@ share no keywords, so each gets topics of its own.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,52 +18,46 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.mixing import UNKNOWN, split_words
 from wickline.operators.lookup import look_up
 from wickline.sources.scratch import Scratch
 
 GENERAL = "general"
 
-_SLOTS_PER_KEYWORD = 16
+_SLOTS_PER_KEYWORD = 4
 _LEAST_DOCUMENTS = 3
 
 
+def hashed_terms(words: Column, lang: Column) -> Column:
+    """A document's distinct words as integers, which differ from language to language."""
+    return F.array_distinct(F.transform(words, lambda word: F.hash(lang, word)))
+
+
 class Keyword(NamedTuple):
-    """A word of a language, the number of documents that have it, and its place in a hash table."""
+    """A term, the hash of its language, how many documents have it, and its place in a table."""
 
-    lang: str
-    word: str
+    term: int
+    lang: int
     n_docs: int
     slot: int
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Keywords, the most frequent first, each with the number of its topic."""
+    """Keywords, each with the number of its topic within its language."""
 
     numbers: Mapping[Keyword, int]
     n_slots: int
 
-    def topic(self, words: Column, lang: Column) -> Column:
-        """A document's topic, named by that topic's first keyword; `general` without a keyword."""
-        leaders = {(one.lang, number): one.word for one, number in reversed(self.numbers.items())}
-        names = self._table({one: leaders[one.lang, n] for one, n in self.numbers.items()})
-
-        def named(slots: Column) -> Column:
-            place = F.array_position(self._numbers_of(slots), self.number(slots))
-            return F.nvl(F.get(names, F.get(slots, place.cast("int") - 1)), F.lit(GENERAL))
+    def topic(self, terms: Column) -> Column:
+        """The number of the topic of some `hashed_terms`, as text; `general` without a keyword."""
+        numbers = F.transform(F.array(self.slots(terms)), lambda slots: self.number(slots))
+        return F.coalesce(numbers[0].cast("string"), F.lit(GENERAL))
 
-        return F.transform(F.array(self.slots(words, lang)), lambda slots: named(slots))[0]
-
-    def slots(self, words: Column, lang: Column) -> Column:
-        """The slots of the keywords among a document's words."""
-        by_lang, known = defaultdict(list), F.when(F.lit(False), F.array().cast("array<string>"))
-        for keyword in self.numbers:
-            by_lang[keyword.lang].append(keyword.word)
-        for name, own in by_lang.items():
-            known = known.when(_named(lang) == name, F.split(F.lit(" ".join(own)), " "))
-        found = F.array_intersect(words, known.otherwise(F.array()))
-        return F.transform(found, lambda word: _slot(_named(lang), word, self.n_slots))
+    def slots(self, terms: Column) -> Column:
+        """The slots of the keywords among a document's terms."""
+        term_at = self._by_slot({keyword: keyword.term for keyword in self.numbers}, "int")
+        found = F.filter(terms, lambda term: term_at[F.pmod(term, self.n_slots)] == term)
+        return F.transform(found, lambda term: F.pmod(term, self.n_slots))
 
     def number(self, slots: Column) -> Column:
         """The topic that most exceeds its expected share of the slots; in a tie, the first."""
@@ -72,84 +66,73 @@ class Topics:
             of_topic[keyword.lang, number] += keyword.n_docs
             of_lang[keyword.lang] += keyword.n_docs
         shares = {one: of_topic[one.lang, n] / of_lang[one.lang] for one, n in self.numbers.items()}
-        share_at = self._table(shares).cast("array<double>")
+        share_at, number_at = self._by_slot(shares, "double"), self._by_slot(self.numbers, "int")
 
         def best(numbers: Column) -> Column:
             def shortfall(number: Column) -> Column:
                 share = share_at[slots[F.array_position(numbers, number).cast("int") - 1]]
-                others = F.size(F.array_remove(numbers, number))
-                by = others + share * F.size(numbers)
+                by = F.size(F.array_remove(numbers, number)) + share * F.size(numbers)
                 return F.struct(by.alias("by"), number.alias("number"))
 
             return F.array_min(F.transform(F.array_distinct(numbers), shortfall))["number"]
 
-        return F.transform(F.array(self._numbers_of(slots)), lambda numbers: best(numbers))[0]
-
-    def _numbers_of(self, slots: Column) -> Column:
-        number_at = self._table(self.numbers).cast("array<int>")
-        return F.transform(slots, lambda slot: number_at[slot])
+        return F.transform(F.array(F.transform(slots, lambda slot: number_at[slot])), best)[0]
 
-    def _table(self, values: Mapping[Keyword, object]) -> Column:
-        """The values by slot, as texts. One literal keeps the plan small."""
-        by_slot = {keyword.slot: value for keyword, value in values.items()}
-        return F.split(F.lit(" ".join(str(by_slot.get(n, 0)) for n in range(self.n_slots))), " ")
+    def _by_slot(self, values: Mapping[Keyword, float], kind: str) -> Column:
+        """An array of the values. Spark parses it once, and one literal keeps the plan small."""
+        known = {keyword.slot: value for keyword, value in values.items()}
+        listed = " ".join(str(known.get(slot, "")) for slot in range(self.n_slots))
+        return F.split(F.lit(listed), " ").try_cast(f"array<{kind}>")
 
 
 def learn_topics(
     docs: DataFrame,
     n_topics: int = 12,
-    n_keywords: int = 1024,
+    n_keywords: int = 1000,
     most_share: float = 0.1,
     n_sweeps: int = 6,
 ) -> Topics:
-    """Up to `n_topics` per language, from the whole `text` and the `lang` of all documents.
+    """Up to `n_topics` per language, from `lang` and `terms` (see `hashed_terms`) of all rows.
 
-    The keywords are up to `n_keywords` words, as written, that most documents have, but no more
-    than `most_share` of those of their language. Only these, and their counts by topic, are
-    collected.
+    The keywords are the terms that most documents have, but no more than `most_share` of those of
+    their language. Languages share the `n_keywords` by the square root of their size. Only the
+    keywords and their counts by topic are collected, and `docs` are read three times.
 
-    Null and empty texts, and all of an empty table or a language without keywords, are `general`. A
-    null language is `unknown`, repeated rows count again, and other columns are ignored.
+    Null and empty texts, and all of a language without keywords, are `general`. Null is a language
+    of its own, repeated rows count again, other columns are ignored, and an empty table has no
+    topic.
     """
-    lang, words = F.col("lang"), F.col("words")
-    texts = docs.select(_named(lang).alias("lang"), split_words(F.col("text")).alias("words"))
     n_slots = _SLOTS_PER_KEYWORD * n_keywords
-    with Scratch(docs.sparkSession, "topics") as scratch:
-        keywords = _keywords(texts, n_keywords, most_share, n_slots)
-        topics = Topics({keyword: keyword.slot % n_topics for keyword in keywords}, n_slots)
-        graph = scratch.keep(texts.select(topics.slots(words, lang).alias("slots")))
-        for sweep in range(n_sweeps if keywords else 0):
-            numbered = graph.withColumn("number", topics.number(F.col("slots")))
-            links = numbered.selectExpr("explode(slots) as slot", "number")
-            counts = links.groupBy("slot", "number").count().collect()
-            topics = Topics(_regrouped(keywords, counts, unite=2 * sweep >= n_sweeps), n_slots)
+    keywords = _keywords(docs, n_keywords, most_share, n_slots)
+    topics = Topics({keyword: keyword.slot % n_topics for keyword in keywords}, n_slots)
+    if keywords:
+        with Scratch(docs.sparkSession, "topics") as scratch:
+            graph = scratch.keep(docs.select(topics.slots(F.col("terms")).alias("slots")))
+            for sweep in range(n_sweeps):
+                numbered = graph.withColumn("number", topics.number(F.col("slots")))
+                links = numbered.selectExpr("explode(slots) as slot", "number")
+                counts = links.groupBy("slot", "number").count().collect()
+                topics = Topics(_regrouped(keywords, counts, unite=2 * sweep >= n_sweeps), n_slots)
     return topics
 
 
-def _named(lang: Column) -> Column:
-    return F.nvl(F.make_valid_utf8(lang.cast("string")), F.lit(UNKNOWN))
-
-
-def _slot(lang: Column, word: Column, n_slots: int) -> Column:
-    return F.pmod(F.hash(lang, word), n_slots)
-
-
-def _keywords(texts: DataFrame, n_keywords: int, most_share: float, n_slots: int) -> list[Keyword]:
-    """Of words that fall into one slot, the first in the order of frequency keeps it."""
+def _keywords(docs: DataFrame, n_keywords: int, most_share: float, n_slots: int) -> list[Keyword]:
+    """Of terms that fall into one slot, the better keeps it."""
+    texts = docs.select(F.xxhash64("lang").alias("lang"), "terms")
     sizes = texts.groupBy("lang").agg(F.count("*").alias("n_texts"))
-    words = texts.select("lang", F.explode_outer(F.array_distinct("words")).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count("*").alias("n_docs"))
-    usable = counts.where(f"if(n_docs >= {_LEAST_DOCUMENTS}, is_valid_utf8(word), false)")
-    frequent = (
-        look_up(usable, sizes, ["lang"], "inner", spread_by=["word"])
+    terms = texts.select("lang", F.explode_outer("terms").alias("term")).where("term is not null")
+    counts = terms.groupBy("lang", "term").agg(F.count("*").alias("n_docs"))
+    best = (
+        look_up(counts.where(f"n_docs >= {_LEAST_DOCUMENTS}"), sizes, ["lang"], "inner", ["term"])
         .where(F.col("n_docs") <= most_share * F.col("n_texts"))
-        .orderBy(F.desc("n_docs"), "lang", "word")
+        .selectExpr("*", "row_number() over (partition by lang order by n_docs desc, term) place")
+        .where(F.col("place") <= n_keywords)
+        .orderBy(F.col("place") / F.sqrt("n_texts"), "lang")
         .limit(n_keywords)
-        .select("lang", "word", "n_docs", _slot(F.col("lang"), F.col("word"), n_slots))
     )
     by_slot: dict[int, Keyword] = {}
-    for keyword in map(Keyword._make, frequent.collect()):
-        by_slot.setdefault(keyword.slot, keyword)
+    for term, lang, n_docs in best.select("term", "lang", "n_docs").collect():
+        by_slot.setdefault(term % n_slots, Keyword(term, lang, n_docs, term % n_slots))
     return list(by_slot.values())
 
 
