@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ class CharacterClass:
     window: int
     least_bits: float
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.window < 128:
+            raise ValueError(f"A window holds 1 to 127 characters, not {self.window}")
+
     def candidates(self) -> Rule:
         """The rule for the maximal runs that hold a whole window."""
         return Rule(self.kind, f"[{re.escape(self.alphabet)}]{{{self.window},}}")
@@ -71,6 +76,9 @@ ALLOWED = (
     r"^(?:[/_-]*+[A-Z]?+[a-z]{2,}+[0-9]{0,4}+)++[/_0-9-]*+$",  # words, identifiers and paths
 )
 
+# A long run is judged this many windows at a time, up to the first that is random enough.
+_STRETCH = 256
+
 
 def find_secrets(
     docs: DataFrame,
@@ -86,7 +94,7 @@ def find_secrets(
     suppresses a rule's match. Spans of different kinds may overlap.
 
     A null or empty text has no secrets, and a long one is read whole. Every row keeps its place,
-    repeated or not, and a column that is already called `secrets` is replaced.
+    repeated or not, an empty table stays empty, and a column called `secrets` is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     kinds = [_spans(text, rule, lambda _: F.lit(True)) for rule in rules]
@@ -100,46 +108,52 @@ def highest_entropy(run: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any `window` characters of a run.
 
     The entropy is log2(w) - sum(c log2 c) / w over the counts c of the characters. As the window
-    slides, one count rises and one falls, and only their two terms of the sum are updated.
+    slides, one count rises and one falls, and only their two terms of the sum are updated. Each
+    count is one byte of a binary value, so no step loops over the alphabet.
     """
+    terms = [count * math.log2(max(count, 1)) for count in range(window + 1)]
+    rises = F.lit([after - before for before, after in pairwise(terms)])
 
-    def term(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
-
-    def shifted(state: Column, code: Column, change: int) -> Column:
-        counts, before = state["counts"], state["counts"][code]
-        return F.struct(
-            F.transform(counts, lambda n, i: F.when(i == code, n + change).otherwise(n)).alias(
-                "counts"
-            ),
-            (state["total"] + term(before + change) - term(before)).alias("total"),
-            state["least"].alias("least"),
-        )
+    def step(state: Column, move: Column) -> Column:
+        """A positive move lets that place of the alphabet enter, a negative one lets it leave."""
+        counts, total, least = state["counts"], state["total"], state["least"]
+        count = F.ascii(F.substring(counts, F.abs(move), 1).cast("string"))
 
-    def over(codes: Column) -> Column:
-        def slide(state: Column, i: Column) -> Column:
-            def close_window(full: Column) -> Column:
-                noted = full.withField("least", F.least(full["least"], full["total"]))
-                moved_on = shifted(noted, codes[i - (window - 1)], -1)
-                return F.when(i < window - 1, full).otherwise(moved_on)
+        def changed(by: int, total: Column, least: Column) -> Column:
+            new = F.overlay(counts, F.char(count + by).cast("binary"), F.abs(move))
+            return F.struct(new.alias("counts"), total.alias("total"), least.alias("least"))
 
-            return _let(shifted(state, codes[i], 1), close_window)
+        left = changed(-1, total - rises[count - 1], F.least(least, total))
+        return F.when(move > 0, changed(1, total + rises[count], least)).otherwise(left)
+
+    def over(places: Column) -> Column:
+        def moves(place: Column, i: Column) -> Column:
+            both = F.array(place, -places[i - (window - 1)])
+            return F.when(i < window - 1, F.array(place)).otherwise(both)
 
         start = F.struct(
-            F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
+            F.lit(bytes(len(alphabet))).alias("counts"),
             F.lit(0.0).alias("total"),
-            F.lit(window * math.log2(window)).alias("least"),
+            F.lit(terms[window]).alias("least"),
         )
-        least = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, slide)["least"]
+        least = F.aggregate(F.flatten(F.transform(places, moves)), start, step)["least"]
         return math.log2(window) - least / window
 
-    return _let(F.transform(F.split(run, ""), lambda one: F.instr(F.lit(alphabet), one) - 1), over)
+    return _let(F.transform(F.split(run, ""), lambda one: F.instr(F.lit(alphabet), one)), over)
 
 
 def _looks_random(kind: CharacterClass, allowed: Sequence[str]) -> Callable[[Column], Column]:
     harmless = "|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)"
-    return lambda run: ~run.rlike(harmless) & (
-        highest_entropy(run, kind.alphabet, kind.window) >= kind.least_bits
+    longest = _STRETCH + kind.window - 1
+    overlapping = F.lit(f"(?s)(?=(.{{{kind.window},{longest}}})).{{1,{_STRETCH}}}")
+
+    def is_random(stretch: Column) -> Column:
+        # No window has more entropy than the log of the distinct characters around it.
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= math.floor(2**kind.least_bits)
+        return is_varied & (highest_entropy(stretch, kind.alphabet, kind.window) >= kind.least_bits)
+
+    return lambda run: ~run.rlike(harmless) & F.exists(
+        F.regexp_extract_all(run, overlapping, 1), is_random
     )
 
 
