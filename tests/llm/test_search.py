@@ -53,18 +53,18 @@ def test_shards_and_blocks_do_not_change_the_result(session):
     assert sorted(map(tuple, found.collect())) == list(best_matches(rows, rows[::7], 5))
 
 
-def test_the_rows_of_a_hot_id_do_not_fill_one_shard(session, monkeypatch):
+def test_trees_are_built_once_and_the_rows_of_a_hot_id_do_not_fill_one(session, monkeypatch):
     def measured(shards, *rest):
-        sizes.append(largest_group(shards, ["shard", "block"]))
-        return searched(shards, *rest)
+        sizes.append(largest_group(shards, ["shard"]))
+        return trees(shards, *rest)
 
-    sizes, searched = [], search._searched
-    monkeypatch.setattr(search, "_searched", measured)
+    sizes, trees = [], search._trees
+    monkeypatch.setattr(search, "_trees", measured)
     values = np.random.default_rng(2).integers(-9, 10, (200, 4)).tolist()
     rows = [*enumerate(values[:100]), *((7, value) for value in values[100:] + [[9] * 4] * 100)]
-    found = top_inner_products(vectors(session, rows), vectors(session, rows[:20]), 5, 100)
+    found = top_inner_products(vectors(session, rows), vectors(session, rows[:20]), 5, 100, 3)
     assert sorted(map(tuple, found.collect())) == list(best_matches(rows, rows[:20], 5))
-    assert max(sizes) < 50
+    assert len(sizes) == 1 and sizes[0] < 50
 
 
 def test_odd_vectors(session):

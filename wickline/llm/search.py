@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
+import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.kd_tree import NO_SCORE, KDTree
+from wickline.llm.tasks import Rows, map_rows
 from wickline.session import materialize
 from wickline.sources.scratch import Scratch
 
 _MATCHES = "query_id long, vec_id long, score long"
+_TREE = -1
+_LEAST_SHARD_ROWS = 4096
 
 
 def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
@@ -35,17 +38,16 @@ def top_inner_products(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    shard_values: int = 2**20,
+    shard_values: int = 2**22,
     block_queries: int = 8192,
-    blocks_at_once: int = 2,
 ) -> DataFrame:
     """Each query's `k` best matches (all, if fewer): `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables hold `vec_id` and an integer array `vector`. A query does not match its own id, and
-    ties go to the smaller `vec_id`. Vectors are dealt by hash into shards of about `shard_values`
-    components, and queries into blocks. A block first searches one shard. Its k-th scores there
-    travel with it to the other shards, which skip every box that cannot reach them. The shards are
-    shuffled once per block, so `blocks_at_once` bounds the disk in use.
+    ties go to the smaller `vec_id`. Vectors are dealt by hash into shards of up to `shard_values`
+    components, whose trees are built and stored once. Queries travel to them in blocks. A block
+    first searches one shard, and takes its k-th scores there to all other shards, which skip every
+    box that cannot reach them. That makes two passes, however large the tables are.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros, and a score beyond 64 bits saturates. A repeated candidate row takes one rank per copy; a
@@ -54,51 +56,40 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    queries = materialize(_complete(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    n_blocks = max(1, math.ceil(queries.count() / block_queries))
-    queries = queries.withColumn("block", _dealt(n_blocks))
-
+    slots = vectors.sparkSession.sparkContext.defaultParallelism
     with Scratch(vectors.sparkSession, "search") as scratch:
         vectors = scratch.keep(_rankable_copies(_complete(vectors), k))
-        n_values = vectors.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
-        n_shards = max(1, math.ceil(n_values / shard_values))
-        vectors = vectors.withColumn("shard", _dealt(n_shards))
-        waves = batched(range(n_blocks), blocks_at_once)
-        found = [_wave(vectors, queries, blocks, n_shards, k, scratch) for blocks in waves]
-        return materialize(reduce(DataFrame.union, found))
-
-
-def _wave(
-    vectors: DataFrame,
-    queries: DataFrame,
-    blocks: Sequence[int],
-    n_shards: int,
-    k: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """The ranked matches of the queries in these blocks."""
-    queries = queries.where(F.col("block").isin(*blocks))
-    tiled = vectors.withColumn("block", F.explode(F.lit(list(blocks))))
-    home = F.col("block") % n_shards
-    is_home = F.col("shard") == home
-
-    at_home = queries.withColumns({"shard": home, "floor": F.lit(NO_SCORE)})
-    matches = _searched(tiled.where(is_home), at_home, k)
-    if n_shards > 1:
-        matches = scratch.keep(matches)
-        floors = matches.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") == k, F.min("score")).alias("floor")
-        )
-        away = (
-            queries.join(floors, "vec_id", "left")
-            .withColumn("floor", F.nvl("floor", F.lit(NO_SCORE)))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        )
-        matches = matches.union(_searched(tiled.where(~is_home), away.where(~is_home), k))
-
-    rank = "row_number() over (partition by query_id order by score desc, vec_id) as rank"
-    ranked = matches.selectExpr("query_id", rank, "vec_id", "score")
-    return scratch.keep(ranked.where(F.col("rank") <= k))
+        n_rows, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+        n_busy = min(slots, n_rows // _LEAST_SHARD_ROWS)
+        n_shards = max(1, n_busy, math.ceil(n_rows * width / shard_values))
+        trees = scratch.keep(_trees(vectors.withColumn("shard", _dealt(n_shards)), width))
+
+        distinct = _complete(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+        asked = scratch.keep(distinct)
+        n_blocks = max(1, math.ceil(asked.count() / block_queries))
+        asked = asked.withColumn("block", _dealt(n_blocks))
+
+        home, n_homes = F.col("block") % n_shards, min(n_blocks, n_shards)
+        blocks = _blocks(asked.withColumn("floor", F.lit(NO_SCORE)), width)
+        homes = trees.where(F.col("shard") < n_homes)
+        matches = scratch.keep(_searched(homes, blocks.withColumn("shard", home), k, n_homes))
+        if n_shards > 1:
+            blocks = _blocks(_with_floors(asked, matches, k), width)
+            sent = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+            away = sent.where(F.col("shard") != home)
+            matches = matches.union(_searched(trees, away, k, n_shards))
+        rank = "row_number() over (partition by query_id order by score desc, vec_id) as rank"
+        ranked = matches.selectExpr("query_id", rank, "vec_id", "score")
+        return materialize(ranked.where(F.col("rank") <= k))
+
+
+def _with_floors(queries: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """Add `floor`: the query's k-th best score so far, if it has that many matches."""
+    floors = matches.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
+    )
+    floored = queries.join(floors, "vec_id", "left")
+    return floored.withColumn("floor", F.nvl("floor", F.lit(NO_SCORE)))
 
 
 def _complete(rows: DataFrame) -> DataFrame:
@@ -117,25 +108,52 @@ def _dealt(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), n_parts).cast("int")
 
 
-def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64)] * 3
-        if shard.num_rows and block.num_rows:
-            sizes = (pc.max(pc.list_value_length(side["vector"])) for side in (shard, block))
-            width = max(1, *(size.as_py() for size in sizes))
-            tree = KDTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-            asked, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
-            ids, scores = tree.search(asked, _matrix(block["vector"], width), floors, k)
-            filled = scores > NO_SCORE
-            found = [asked.repeat(filled.sum(axis=1)), ids[filled], scores[filled]]
-        return pa.table(found, names=["query_id", "vec_id", "score"])
+def _trees(vectors: DataFrame, width: int) -> DataFrame:
+    """One row per `shard`, with its pickled tree as `content`."""
+
+    def plant(key: tuple, shard: pa.Table) -> pa.Table:
+        tree = KDTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
+        return pa.table({"shard": pa.array(key), "content": [cloudpickle.dumps(tree)]})
+
+    return vectors.groupBy("shard").applyInArrow(plant, "shard int, content binary")
+
+
+def _blocks(queries: DataFrame, width: int) -> DataFrame:
+    """One row per `block`, with its pickled ids, vectors and floors as `content`."""
+
+    def pack(key: tuple, block: pa.Table) -> pa.Table:
+        ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+        parts = ids, _matrix(block["vector"], width), floors
+        return pa.table({"block": pa.array(key), "content": [pickle.dumps(parts)]})
+
+    return queries.groupBy("block").applyInArrow(pack, "block int, content binary")
+
+
+def _searched(trees: DataFrame, blocks: DataFrame, k: int, n_shards: int) -> DataFrame:
+    """Load each shard's tree once, and let the blocks that are sent to it pass one by one."""
+
+    def search(rows: Rows) -> Iterator[tuple]:
+        loaded, tree = None, None
+        for shard, block, content in rows:
+            if block == _TREE:
+                loaded, tree = shard, pickle.loads(content)
+            elif shard == loaded:
+                asked, queries, floors = pickle.loads(content)
+                ids, scores = tree.search(asked, queries, floors, k)
+                filled = scores > NO_SCORE
+                found = asked.repeat(filled.sum(axis=1)), ids[filled], scores[filled]
+                yield from zip(*(column.tolist() for column in found))
 
-    tile = ["shard", "block"]
-    return vectors.groupBy(tile).cogroup(queries.groupBy(tile)).applyInArrow(search, _MATCHES)
+    rows = trees.select("shard", F.lit(_TREE).alias("block"), "content").unionByName(blocks)
+    ordered = rows.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "block")
+    return map_rows(ordered, search, _MATCHES)
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(lists), width), np.int64)
-    sizes = pc.list_value_length(lists).to_numpy()
-    matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
+    """The vectors, cut or padded to `width`, in the narrowest integers that hold them."""
+    lists = pc.list_slice(lists, 0, width)
+    values, sizes = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
+    kind = np.min_scalar_type(min(values.min(initial=0), ~values.max(initial=0)))
+    matrix = np.zeros((len(lists), width), kind)
+    matrix[np.arange(width) < sizes[:, None]] = values
     return matrix
