@@ -25,7 +25,7 @@ from wickline.operators.selection import best_features
 from wickline.operators.sequences import WINDOW_BARS
 from wickline.operators.timeline import Timeline
 from wickline.plans.inputs import NETWORK_ROW_WEIGHT, model_bars
-from wickline.session import materialize, small_table
+from wickline.session import materialize, passing_checkpoints, small_table
 from wickline.sources.feature_table import CANDLE_FEATURES
 from wickline.sources.journal import Journal
 from wickline.sources.store import Outputs
@@ -164,6 +164,7 @@ def forecaster_fit_score(
     )
 
 
+@passing_checkpoints()
 def lstm_training(
     spark: SparkSession,
     data_dir: str,

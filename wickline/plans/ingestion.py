@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.times import Moment
+from wickline.session import passing_checkpoints
 from wickline.sources import responses
 from wickline.sources.responses import REQUEST
 from wickline.sources.scans import AS_OF, METRICS, SOURCES, read_candles, read_metrics
@@ -95,6 +96,7 @@ def scan_snapshot(
     return snapshot.scan(start, end, **{name: value for name, value in wanted.items() if value})
 
 
+@passing_checkpoints()
 def ingest_candle_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -114,6 +116,7 @@ def ingest_candle_responses(
     return stored
 
 
+@passing_checkpoints()
 def ingest_metric_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -111,9 +111,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def passing_checkpoints() -> Iterator[None]:
-    """Remove, when the block ends, what `materialize` has written within it.
+    """Remove, when a block or a decorated function ends, what `materialize` has written within it.
 
     Spark itself does so only after a garbage collection, and only on a session that asks for it.
+    Whatever is used afterwards has to come from stored tables.
     """
     made: list[Folder] = []
     token = _passing.set(made)

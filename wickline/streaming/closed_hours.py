@@ -16,7 +16,7 @@ from wickline.functions.times import HOUR, MINUTE, epoch_ms, period_start
 from wickline.functions.values import all_present
 from wickline.operators.candles import resample
 from wickline.operators.sentiment import CLASSES, SYMBOL_HOUR, hourly_sentiment
-from wickline.session import materialize
+from wickline.session import materialize, passing_checkpoints
 from wickline.sources import feed
 from wickline.sources.feed import DELIVERY_ORDER
 from wickline.sources.files import Folder
@@ -35,6 +35,7 @@ _CONTENT = (*DELIVERY_ORDER, *OHLCV, "reading")
 _END_OF_TIME = epoch_ms("9000-01-01")
 
 
+@passing_checkpoints()
 def stream_closed_hours(
     spark: SparkSession,
     data_dir: str,
@@ -79,10 +80,8 @@ def stream_closed_hours(
         return _hours(rows.where("is_closed"))
 
     everything = _stacked(*judged, firsts)
-    ends = (input_ends or not output_dir) and not pace.interval
-    if not ends or pace.files_per_batch:
-        closed.run(everything, pace, finished)
-    if ends:
+    closed.run(everything, pace, finished)
+    if (input_ends or not output_dir) and not pace.interval:
         end.announce()
         closed.run(everything, pace, finished)
     elif (state := closed.state()) is not None:

@@ -21,7 +21,7 @@ from wickline.functions.times import MINUTE, SECOND
 from wickline.functions.values import all_present
 from wickline.operators.indicators import add_indicators, lookback
 from wickline.operators.timeline import Timeline
-from wickline.session import materialize
+from wickline.session import materialize, passing_checkpoints
 from wickline.sources import feed
 from wickline.sources.feature_table import CANDLE_FEATURES
 from wickline.sources.feed import DELIVERY_ORDER
@@ -50,6 +50,7 @@ _NUMPY_TYPES = {"long": np.int64, "int": np.int32, "double": np.float64}
 _BAR = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in _HELD.items()])
 
 
+@passing_checkpoints()
 def stream_delivery_ledger(
     spark: SparkSession,
     data_dir: str,

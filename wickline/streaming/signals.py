@@ -21,7 +21,7 @@ from wickline.operators.timeline import Timeline
 from wickline.plans.forecasting import stored_network
 from wickline.plans.inputs import NETWORK_ROW_WEIGHT, model_bars
 from wickline.plans.regimes import stored_regime_model
-from wickline.session import materialize
+from wickline.session import materialize, passing_checkpoints
 from wickline.sources import feed
 from wickline.sources.feature_table import BarTable
 from wickline.sources.store import Outputs, by_period
@@ -33,6 +33,7 @@ _SIGNAL = (*BAR, *"close regime_pred forecast regime_type signal signal_strength
 _WARM_UP = lookback(MODEL_INPUTS) + WINDOW_BARS
 
 
+@passing_checkpoints()
 def stream_signals(
     spark: SparkSession,
     data_dir: str,
