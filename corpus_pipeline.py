@@ -18,7 +18,7 @@ from wickline.llm.jobs import N_SHARDS, corpus_lexicon, mix_documents
 from wickline.llm.near_duplicates import Similarity, drop_near_duplicates
 from wickline.llm.sharding import assign_shards, write_shards
 from wickline.llm.toxicity import drop_toxic
-from wickline.session import build_session
+from wickline.session import build_session, passing_checkpoints
 from wickline.sources.files import Folder
 from wickline.sources.store import Outputs
 from wickline.sources.tables import read_spread, read_table, table_path
@@ -89,7 +89,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         table = outputs.table(name)
         if not table.exists:
-            table.replace(stage(spark, docs, sf_dir), origin)
+            with passing_checkpoints():
+                table.replace(stage(spark, docs, sf_dir), origin)
         elif table.notes != origin:
             raise ValueError(f"{table.path} was made from {table.notes}; use a new output folder")
         docs = table.read()
