@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, edited, largest_group, prose, same_rows
 from wickline.llm.repeats import remove_repeats
 from wickline.llm.suffixes import sort_suffixes
+from wickline.llm.words import hashes_in_place, spaced_words, word_places
 from wickline.session import BLOCK_ROWS
 
 
@@ -30,13 +31,14 @@ def by_counting_windows(ids, texts, length):
 
 def by_listing_holders(ids, texts, n_words):
     split = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for text in texts]
-    runs = [list(zip(*([word[0] for word in words[n:]] for n in range(n_words)))) for words in split]
+    runs = [list(zip(*([one[0] for one in own[n:]] for n in range(n_words)))) for own in split]
     holders = defaultdict(set)
     for row, own in zip(zip(ids, texts), runs):
         for run in own:
             holders[run].add(row)
     for doc_id, words, own in zip(ids, split, runs):
-        shared = {i + n for i, run in enumerate(own) if len(holders[run]) > 1 for n in range(n_words)}
+        firsts = [i for i, run in enumerate(own) if len(holders[run]) > 1]
+        shared = {i + n for i in firsts for n in range(n_words)}
         starts = [words[i].start() for i in sorted(shared) if i - 1 not in shared]
         ends = [words[i].end() for i in sorted(shared) if i + 1 not in shared]
         yield doc_id, len(shared), *zip(starts, ends)
@@ -64,6 +66,14 @@ def test_suffixes_are_sorted_and_bucketed_by_their_first_symbols(data, depth, wi
     assert all((pointers[i] == pointers[j]) == (heads[i] == heads[j]) for i, j in pairwise(array))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"aAb\0é \n", "a" * 7, "a" * 8]), max_size=60).map("".join))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(text):
+    words = spaced_words(text.encode())
+    hashes = hashes_in_place(text.encode(), word_places(text.encode())).tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_passages_of_400_bytes_go_and_shorter_ones_stay(session):
     passage, other = prose(300, 0), prose(300, 1)
     texts = [f"<{passage[:400]}>", f"({passage[:400]})", f"<{other[:399]}>", f"({other[:399]})"]

@@ -14,8 +14,8 @@ shuffle several numbers per byte, so the suffix array is built in independent pa
 Only single windows are reported back, and each belongs to one document, so no step has to join on a
 frequent string. Hashes only route segments; equality is decided on the bytes.
 
-Passages of short words stay under a limit in bytes. The same steps therefore run once more, on texts
-in which each word has become one symbol, to find the passages that documents share.
+Passages of short words stay under a limit in bytes. The same steps therefore run once more, on
+texts in which each word has become one symbol, to find the passages that documents share.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from xxhash import xxh3_64_intdigest
 from wickline.llm.ranges import Range, merged, uncovered
 from wickline.llm.suffixes import MOST_BYTES, grams, sort_suffixes
 from wickline.llm.tasks import Rows, map_rows, text_bytes
-from wickline.llm.words import GOLDEN, spaced_words, window_hashes, word_hashes
+from wickline.llm.words import GOLDEN, hashes_in_place, true_runs, window_hashes, word_places
 from wickline.operators.lookup import look_up, salted_join
 from wickline.session import materialize
 from wickline.sources.scratch import Scratch
@@ -49,7 +49,6 @@ _RESULT = """doc_id long, n_bytes long, n_removed long, spans array<struct<start
 # Stands for the end of a text's last window, which Spark cannot count in words.
 _TO_THE_END = 2**31 - 1
 _WORD_SYMBOL_BYTES = 5
-_IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 _CUT_AT_ONCE = 2**18
 # Small blocks have short pointers, more of which fit into a sort key, so they take fewer rounds.
 _SORTED_AT_ONCE = 2**13
@@ -122,7 +121,7 @@ class _Cutter:
     def symbols(self, text: bytes) -> bytes:
         if not self.of_words:
             return text
-        hashes = word_hashes(spaced_words(text))
+        hashes = hashes_in_place(text, word_places(text))
         return hashes.view(np.uint8).reshape(-1, 8)[:, : self.width].tobytes()
 
     def cores(self, data: bytes, windows: Range) -> Iterator[tuple[int, int, int]]:
@@ -264,12 +263,16 @@ def _cut_again(rows: Rows, cutter: _Cutter) -> Iterator[tuple]:
 
 
 def _single_windows(segments: Rows, cutter: _Cutter) -> Iterator[tuple]:
-    """Sort whole cores together, a block at a time, and report the ranges of single windows."""
+    """Sort whole cores together, a block at a time, and report the ranges of single windows.
+
+    A core whose segments all have copies holds none, and is skipped.
+    """
     block, size = [], 0
     for _, of_core in groupby(segments, itemgetter(0)):
-        for segment in of_core:
-            block.append(segment)
-            size += len(segment[1])
+        of_core = list(of_core)
+        if min(map(itemgetter(2), of_core)) == 1:
+            block += of_core
+            size += sum(len(segment[1]) for segment in of_core)
         if size >= _SORTED_AT_ONCE * cutter.width:
             yield from _singles_of_block(block, cutter)
             block, size = [], 0
@@ -311,25 +314,16 @@ def _removed(text: bytes, singles: list[Range], length: int) -> tuple[int, list[
 
 def _shared(text: bytes, unshared: list[Range], length: int) -> tuple[int, list[Range]]:
     """The number of words, and the bytes, in windows that equal no window reported as unshared."""
-    words = [] if unshared == [(0, _TO_THE_END)] else spaced_words(text)
-    if len(words) < length:
+    places = () if unshared == [(0, _TO_THE_END)] else word_places(text)
+    if len(places) < length:
         return 0, []
-    is_shared = np.ones(len(words) - length + 1, bool)
+    is_shared = np.ones(len(places) - length + 1, bool)
     for start, end in unshared:
         is_shared[start:end] = False
     if unshared and is_shared.any():
-        hashes = window_hashes(word_hashes(words), length)
-        own = np.sort(hashes[~is_shared])
-        is_shared[is_shared] = ~_is_among(hashes[is_shared], own)
-    runs = _covered(_runs(is_shared).tolist(), length)
-    places = _runs(~_IS_SPACE[np.frombuffer(text, np.uint8)]) if runs else None
+        hashes = window_hashes(hashes_in_place(text, places), length)
+        own, others = np.sort(hashes[~is_shared]), hashes[is_shared]
+        is_shared[is_shared] = own[np.searchsorted(own, others) % len(own)] != others
+    runs = _covered(true_runs(is_shared).tolist(), length)
     spans = [(int(places[start, 0]), int(places[end - 1, 1])) for start, end in runs]
     return sum(end - start for start, end in runs), spans
-
-
-def _is_among(values: np.ndarray, rising: np.ndarray) -> np.ndarray:
-    return rising[np.searchsorted(rising, values) % len(rising)] == values
-
-
-def _runs(flags: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

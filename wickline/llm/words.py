@@ -15,6 +15,8 @@ _WORD_BYTES = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
+_IS_IN_WORD = bytes(not bytes([code]).isspace() for code in range(256))
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 def spaced_words(text: bytes) -> list[bytes]:
@@ -22,6 +24,33 @@ def spaced_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def word_places(text: bytes) -> np.ndarray:
+    """The start and end of each of the `spaced_words`."""
+    return true_runs(np.frombuffer(text.translate(_IS_IN_WORD), bool))
+
+
+def true_runs(flags: np.ndarray) -> np.ndarray:
+    """The start and end of each maximal run of true values."""
+    framed = np.zeros(len(flags) + 2, bool)
+    framed[1:-1] = flags
+    return np.flatnonzero(framed[1:] != framed[:-1]).reshape(-1, 2)
+
+
+def hashes_in_place(text: bytes, places: np.ndarray) -> np.ndarray:
+    """A hash of each word at these places, whatever its case, without splitting the text.
+
+    The first and the last eight bytes cover most words. Only longer ones are hashed one by one.
+    """
+    lowered, (starts, ends) = text.lower() + bytes(8), places.T
+    sizes, eights = ends - starts, np.ndarray(len(text), "<u8", lowered, strides=1)
+    own = _FIRST_BYTES[np.minimum(sizes, 8)]
+    heads, tails = eights[starts] & own, eights[np.maximum(ends - 8, starts)] & own
+    hashes = mix(mix(heads + sizes.view(np.uint64) * GOLDEN) + tails)
+    for word in np.flatnonzero(sizes > 16).tolist():
+        hashes[word] = xxh3_64_intdigest(lowered[starts[word] : ends[word]])
+    return hashes
+
+
 def bare_words(text: bytes) -> list[bytes]:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
     return text.translate(_WORD_BYTES).split()
