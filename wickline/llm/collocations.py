@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.ranking import numbered
+from wickline.llm.ranking import ranked_within
 from wickline.llm.stripes import merged_stripes
 from wickline.operators.lookup import look_up
 from wickline.session import materialize
@@ -60,15 +60,12 @@ def mine_collocations(
         totals = scratch.keep(stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total")))
         candidates = scratch.keep(_unsubsumed(stripes, phrases.subsuming_percent))
         scored = scratch.keep(_at_weakest_cut(candidates, totals, scratch))
-        placed = numbered(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"], "place")
-
+        ranked = ranked_within(scored, "lang", [F.desc("score"), F.desc("a"), "phrase"], "rank")
+        if per_language is not None:
+            ranked = ranked.where(F.col("rank") <= per_language)
         sizes = totals.where("prefix = ''").selectExpr("lang", "total as n")
-        languages = placed.groupBy("lang").agg(F.min("place").alias("first")).join(sizes, "lang")
-        ranked = look_up(placed, languages, ["lang"], "inner", ["place"]).selectExpr(
-            "lang", "place - first + 1 as rank", "phrase", "a", "l", "r", "n", "score"
-        )
-        wanted = F.lit(True) if per_language is None else F.col("rank") <= per_language
-        return materialize(ranked.where(wanted))
+        sized = look_up(ranked, sizes, ["lang"], "inner", spread_by=["rank"])
+        return materialize(sized.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
 def cohesion(both: str, left: str, right: str) -> Column:

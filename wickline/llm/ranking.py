@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.lookup import look_up
 from wickline.session import materialize, small_table
 
 # Spark's increasing ids hold the partition above, and the row within it below, this bit.
@@ -32,3 +33,11 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     known = F.broadcast(small_table(rows.sparkSession, shifts, "_range long, _shift long"))
     shifted = ranges.join(known, "_range").withColumn(name, F.col(name) + F.col("_shift"))
     return shifted.drop("_range", "_shift")
+
+
+def ranked_within(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Like `numbered`, but from 1 for each value of `key`, however many of the rows have it."""
+    placed = numbered(rows, [key, *order], name)
+    firsts = placed.groupBy(key).agg(F.min(name).alias("_first"))
+    known = look_up(placed, firsts, [key], "inner", spread_by=[name])
+    return known.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.ranking import ranked_within
 from wickline.operators.lookup import look_up
 from wickline.sources.scratch import Scratch
 
@@ -79,10 +80,13 @@ class Topics:
         return F.transform(F.array(F.transform(slots, lambda slot: number_at[slot])), best)[0]
 
     def _by_slot(self, values: Mapping[Keyword, float], kind: str) -> Column:
-        """An array of the values. Spark parses it once, and one literal keeps the plan small."""
+        """An array of the values, from one literal, which keeps the plan small.
+
+        An empty slot holds the number of the next, which no term of that slot can equal.
+        """
         known = {keyword.slot: value for keyword, value in values.items()}
-        listed = " ".join(str(known.get(slot, "")) for slot in range(self.n_slots))
-        return F.split(F.lit(listed), " ").try_cast(f"array<{kind}>")
+        listed = " ".join(str(known.get(slot, slot + 1)) for slot in range(self.n_slots))
+        return F.split(F.lit(listed), " ").cast(f"array<{kind}>")
 
 
 def learn_topics(
@@ -103,33 +107,33 @@ def learn_topics(
     topic.
     """
     n_slots = _SLOTS_PER_KEYWORD * n_keywords
-    keywords = _keywords(docs, n_keywords, most_share, n_slots)
-    topics = Topics({keyword: keyword.slot % n_topics for keyword in keywords}, n_slots)
-    if keywords:
-        with Scratch(docs.sparkSession, "topics") as scratch:
-            graph = scratch.keep(docs.select(topics.slots(F.col("terms")).alias("slots")))
-            for sweep in range(n_sweeps):
-                numbered = graph.withColumn("number", topics.number(F.col("slots")))
-                links = numbered.selectExpr("explode(slots) as slot", "number")
-                counts = links.groupBy("slot", "number").count().collect()
-                topics = Topics(_regrouped(keywords, counts, unite=2 * sweep >= n_sweeps), n_slots)
+    with Scratch(docs.sparkSession, "topics") as scratch:
+        keywords = _keywords(scratch.keep(_candidates(docs, most_share)), n_keywords, n_slots)
+        topics = Topics({keyword: keyword.slot % n_topics for keyword in keywords}, n_slots)
+        graph = scratch.keep(docs.select(topics.slots(F.col("terms")).alias("slots")))
+        for sweep in range(n_sweeps if keywords else 0):
+            numbered = graph.withColumn("number", topics.number(F.col("slots")))
+            links = numbered.selectExpr("explode(slots) as slot", "number")
+            counts = links.groupBy("slot", "number").count().collect()
+            topics = Topics(_regrouped(keywords, counts, unite=2 * sweep >= n_sweeps), n_slots)
     return topics
 
 
-def _keywords(docs: DataFrame, n_keywords: int, most_share: float, n_slots: int) -> list[Keyword]:
-    """Of terms that fall into one slot, the better keeps it."""
+def _candidates(docs: DataFrame, most_share: float) -> DataFrame:
+    """The terms that are neither rare nor everywhere: in `n_docs` of the `n_texts` of a `lang`."""
     texts = docs.select(F.xxhash64("lang").alias("lang"), "terms")
     sizes = texts.groupBy("lang").agg(F.count("*").alias("n_texts"))
     terms = texts.select("lang", F.explode_outer("terms").alias("term")).where("term is not null")
     counts = terms.groupBy("lang", "term").agg(F.count("*").alias("n_docs"))
-    best = (
-        look_up(counts.where(f"n_docs >= {_LEAST_DOCUMENTS}"), sizes, ["lang"], "inner", ["term"])
-        .where(F.col("n_docs") <= most_share * F.col("n_texts"))
-        .selectExpr("*", "row_number() over (partition by lang order by n_docs desc, term) place")
-        .where(F.col("place") <= n_keywords)
-        .orderBy(F.col("place") / F.sqrt("n_texts"), "lang")
-        .limit(n_keywords)
-    )
+    common = counts.where(F.col("n_docs") >= _LEAST_DOCUMENTS)
+    sized = look_up(common, sizes, ["lang"], "inner", spread_by=["term"])
+    return sized.where(F.col("n_docs") <= most_share * F.col("n_texts"))
+
+
+def _keywords(candidates: DataFrame, n_keywords: int, n_slots: int) -> list[Keyword]:
+    """Of terms that fall into one slot, the better keeps it."""
+    ranked = ranked_within(candidates, "lang", [F.desc("n_docs"), "term"], "rank")
+    best = ranked.orderBy(F.col("rank") / F.sqrt("n_texts"), "lang").limit(n_keywords)
     by_slot: dict[int, Keyword] = {}
     for term, lang, n_docs in best.select("term", "lang", "n_docs").collect():
         by_slot.setdefault(term % n_slots, Keyword(term, lang, n_docs, term % n_slots))
@@ -138,7 +142,7 @@ def _keywords(docs: DataFrame, n_keywords: int, most_share: float, n_slots: int)
 
 def _regrouped(keywords: Sequence[Keyword], links: Sequence[tuple], unite: bool) -> dict:
     """Each keyword's new topic, given how many documents of each topic have each slot."""
-    slots, numbers, n_docs = np.array(links).T
+    slots, numbers, n_docs = map(np.array, zip(*links))
     counts, found = np.zeros((slots.max() + 1, numbers.max() + 1)), dict.fromkeys(keywords)
     counts[slots, numbers] = n_docs
     for lang in {keyword.lang for keyword in keywords}:
