@@ -2,12 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from operator import itemgetter
 from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
@@ -182,11 +183,12 @@ def test_other_deadlines_with_disorder_allowed_and_an_end_that_closes_every_hour
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 12), st.integers(0, 3), st.booleans()), max_size=25))
+@example([(2, 2, True), (1, 3, False)])
 def test_a_series_accepts_first_deliveries_in_time_order_under_any_batches(sent):
     """Bar n finishes at time n and may come up to 3 later. Any delivery may end its batch."""
     state = SimpleNamespace(exists=False, setTimeoutTimestamp=lambda time: None)
     state.update = lambda value: vars(state).update(exists=True, get=value)
-    arrivals = sorted((bar + delay, bar, ends) for bar, delay, ends in sent)
+    arrivals = sorted(((bar + delay, bar, ends) for bar, delay, ends in sent), key=itemgetter(0))
     rows = [
         dict.fromkeys(OHLCV, 1.0)
         | {"start_time": bar, "finish": bar, "arrived": arrived, "message_id": n, "point_no": 0}
