@@ -40,7 +40,7 @@ def mine_collocations(
     docs: DataFrame,
     phrases: Phrases = Phrases(),
     per_language: int | None = None,
-    part_words: int = 2**20,
+    part_words: int = 2**19,
 ) -> DataFrame:
     """The ranked phrases of each `lang`, all or the first `per_language`.
 

@@ -42,7 +42,7 @@ _END = PIECE_ENDS[0]
 _FOLDED = bytes.maketrans(
     (ascii_uppercase + PIECE_ENDS).encode(), (ascii_lowercase + _END * len(PIECE_ENDS)).encode()
 )
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 _MOST_PARCELS_PER_SENDER = 1024
 _MOST_TASKS = 2**17
 _PARCELS = "receiver int, stripes binary"
@@ -230,7 +230,10 @@ def _packed(stripes: pa.Table) -> bytes:
 
 def _unpacked(parcels: pa.Table) -> pa.Table:
     files = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels["stripes"])
-    return pa.concat_tables(file.read(use_threads=False) for file in files).combine_chunks()
+    stripes = pa.concat_tables(file.read(use_threads=False) for file in files).combine_chunks()
+    # Arrow would hold on to the pages of the pieces, and the NumPy arrays that follow need others.
+    pa.default_memory_pool().release_unused()
+    return stripes
 
 
 def _merged(stripes: pa.Table, least_count: int) -> pa.Table:
