@@ -4,7 +4,8 @@ No step lists the pairs of a bucket:
 
 1. Documents with the same words collapse to one representative.
 2. The least document of a band's bucket is its pivot. All buckets of one pivot make up a
-   neighbourhood, so each candidate pair lies within some neighbourhood.
+   neighbourhood, so each candidate pair lies within some neighbourhood. A sieve of their members'
+   ids keeps nearly all other texts out of the shuffle.
 3. A task compares the true shingle sets of a neighbourhood and returns a spanning forest of its
    links. A large neighbourhood is dealt into blocks, each with a copy of the pivot.
 4. Usually that connects a large neighbourhood. If not, a bound on their overlap clears most of the
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
 from wickline.llm.rows import unwrapped, wrapped
+from wickline.llm.sieve import sifted
 from wickline.llm.sketching import Banding
 from wickline.llm.tasks import Rows, map_groups, row_function, text_bytes
 from wickline.llm.words import shingle_hashes, shingles, spaced_words
@@ -160,11 +162,12 @@ class _Search:
     scratch: Scratch
 
     def components(self, representatives: DataFrame, texts: DataFrame) -> DataFrame:
-        members = self._in_blocks(self.scratch.keep(_neighbourhoods(representatives)))
+        neighbours = self.scratch.keep(_neighbourhoods(representatives))
+        members = self._in_blocks(neighbours)
         blocks = "if(version = pivot, sequence(0, n_blocks - 1), array(block))"
         # Members grow with the corpus, so they are never broadcast. Hashing them saves a sort.
         wanted = members.selectExpr("*", f"explode({blocks}) as tile").hint("shuffle_hash")
-        tiles = self.scratch.keep(wanted.join(texts, _DOCUMENT))
+        tiles = self.scratch.keep(wanted.join(sifted(texts, neighbours, "doc_id"), _DOCUMENT))
         roots = connected_components(self._links(tiles), self.scratch)
 
         split = tiles.where("n_blocks > 1 and tile = block")
