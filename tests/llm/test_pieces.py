@@ -19,9 +19,13 @@ from wickline.llm.pieces import BatchEncoder, PiecesDiffer, decode_ids, encode_t
 from wickline.llm.vocabulary import Kind, Vocabulary
 from wickline.session import small_table
 
+MODELS = ["public", "hand-written", "public with markers", "hand-written with markers"]
 SCRAPS = [*"ab ▁\n\r\t\0.,'é語😀7", " " * 19, "the", "ing", "<s>", "<0x41>", "aaaa", "�"]
+# User-defined pieces made up for the tests. They overlap each other and ordinary pieces.
+MARKERS = ["<turn>", "<turn>>", "n><t", "\n\n", "▁<t", "aab", "a.*"]
 TEXTS = st.one_of(
     st.lists(st.sampled_from(SCRAPS)).map("".join).map(str.encode),
+    st.lists(st.sampled_from([*MARKERS, *"ab <>\n", "urn>"])).map("".join).map(str.encode),
     st.text().map(str.encode),
     st.binary(),
 )
@@ -31,26 +35,32 @@ def field(number, content):
     return bytes([number << 3 | 2, len(content)]) + content
 
 
+def piece_fields(listed):
+    entries = (
+        field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind)
+        for text, score, kind in listed
+    )
+    return b"".join(field(1, entry) for entry in entries)
+
+
 def hand_written(model_type=2, last=Kind.NORMAL):
     """A model without byte pieces, that squeezes spaces, and in which merges tie."""
     listed = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL)]
     listed += [(text, -1, Kind.NORMAL) for text in ("aa", "ab", "ba", "▁a", "a▁", "a", "b", "▁")]
     listed += [("aaa", 0, Kind.NORMAL), ("b▁a", -2, last)]
-    entries = (
-        field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind)
-        for text, score, kind in listed
-    )
-    return b"".join(field(1, entry) for entry in entries) + field(2, bytes([3 << 3, model_type]))
+    return piece_fields(listed) + field(2, bytes([3 << 3, model_type]))
 
 
 @cache
 def tokenizers(name):
     public = Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    model = public.read_bytes() if name == "public" else hand_written()
+    model = public.read_bytes() if name.startswith("public") else hand_written()
+    if name.endswith("with markers"):
+        model += piece_fields((text, 0, Kind.USER_DEFINED) for text in MARKERS)
     return model, BatchEncoder(model), SentencePieceProcessor(model_proto=model)
 
 
-@pytest.mark.parametrize("name", ["public", "hand-written"])
+@pytest.mark.parametrize("name", MODELS)
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(TEXTS, max_size=5))
 def test_any_bytes_get_the_ids_that_the_library_gives_them(name, texts):
@@ -59,7 +69,7 @@ def test_any_bytes_get_the_ids_that_the_library_gives_them(name, texts):
     assert found == [library.encode(text) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["public", "hand-written"])
+@pytest.mark.parametrize("name", MODELS)
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(0, 280) | st.sampled_from([1, 35, 172, 198, 28705])))
 def test_any_ids_decode_as_in_the_library(name, ids):
@@ -68,6 +78,13 @@ def test_any_ids_decode_as_in_the_library(name, ids):
     assert encoder.vocabulary.decode(np.array(ids, int)) == library.decode(ids)
 
 
+def test_user_defined_pieces_stay_whole_in_a_table(session):
+    model, _, library = tokenizers("public with markers")
+    (row,) = round_trip(documents(session, ["the<turn>>ing\n\n\n"]), model, True).collect()
+    assert library.id_to_piece(row.ids) == ["▁the", "<turn>>", "ing", "\n\n", "<0x0A>"]
+    assert row.decoded == row.text
+
+
 def test_odd_rows_make_the_round_trip(session):
     model, _, library = tokenizers("public")
     texts = [None, "", " ", " two  spaces ", "same", "same", prose(30_000, 0), "ab" * 50_000, "😀"]

@@ -36,8 +36,9 @@ def encode_texts(docs: DataFrame, model: bytes, check_whole_texts: bool = False)
     """Add `ids`: the pieces of the whole `text`, without begin or end ids.
 
     `model` is the content of a model file of the merge type. Of equally good merges the leftmost
-    comes first. The job fails with PiecesDiffer if the library encodes any word otherwise; with
-    `check_whole_texts`, which about doubles the time, it also encodes every text in one go.
+    comes first, and a user-defined piece, such as a chat marker, is never split or merged. The job
+    fails with PiecesDiffer if the library encodes any word otherwise; with `check_whole_texts`,
+    which about doubles the time, it also encodes every text in one go.
 
     A null or empty text has no ids, and each byte that is not UTF-8 counts as a replacement
     character. Every row keeps its place, repeated or not, an empty table stays empty, and a column

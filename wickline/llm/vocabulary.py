@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import struct
 from collections import defaultdict
+from collections.abc import Iterator
 from enum import IntEnum
 from heapq import heapify, heappop, heappush
 
@@ -36,6 +37,10 @@ class Kind(IntEnum):
     BYTE = 6
 
 
+# The kinds of pieces that stand for their own text.
+_WRITTEN = (Kind.NORMAL, Kind.USER_DEFINED)
+
+
 class Vocabulary:
     """The pieces of a serialized model. Raises ValueError for one that merging cannot reproduce."""
 
@@ -49,10 +54,13 @@ class Vocabulary:
         self._kinds = [piece.get(_KIND, Kind.NORMAL) for piece in pieces]
         if trainer.get(_MODEL_TYPE) != _MERGE_TYPE:
             raise ValueError("The model is not of the merge (BPE) type")
-        if denormalizer.get(_RULES) or {Kind.USER_DEFINED, Kind.UNUSED} & set(self._kinds):
-            raise ValueError("User-defined or unused pieces and denormalizers are not supported")
+        if denormalizer.get(_RULES) or Kind.UNUSED in self._kinds:
+            raise ValueError("Unused pieces and denormalizers are not supported")
 
-        self.ids = {texts[n]: n for n, kind in enumerate(self._kinds) if kind == Kind.NORMAL}
+        self.ids = {texts[n]: n for n, kind in enumerate(self._kinds) if kind in _WRITTEN}
+        fixed = [texts[n] for n, kind in enumerate(self._kinds) if kind == Kind.USER_DEFINED]
+        longest_first = "|".join(map(re.escape, sorted(fixed, key=len, reverse=True)))
+        self._fixed = re.compile(f"({longest_first})") if fixed else None
         self.unknown_id = self._kinds.index(Kind.UNKNOWN)
         self._costs = {
             text: -struct.unpack("<f", pieces[n].get(_SCORE, bytes(4)))[0]
@@ -73,7 +81,7 @@ class Vocabulary:
     def encode(self, word: str) -> list[int]:
         """The ids of normalized text. A character without a piece gives its bytes if it can."""
         found = []
-        for symbol in self._merged(word):
+        for symbol in self._around_fixed(word) if self._fixed else self._merged(word):
             if (piece := self.ids.get(symbol)) is not None:
                 found.append(piece)
             elif self._byte_ids:
@@ -82,6 +90,11 @@ class Vocabulary:
                 found.append(self.unknown_id)
         return found
 
+    def _around_fixed(self, word: str) -> Iterator[str]:
+        """Take user-defined pieces whole, leftmost and longest first, and merge between them."""
+        for place, part in enumerate(self._fixed.split(word)):
+            yield from [part] if place % 2 else self._merged(part)
+
     def _merged(self, word: str) -> list[str]:
         """Start from single characters, and keep joining the neighbours that make the best piece.
 
@@ -112,7 +125,7 @@ class Vocabulary:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self.unknown_id)
         parts = self._surfaces[ids].tolist()
         for place, piece in enumerate(ids if self._drops_first_space else ()):
-            if self._kinds[piece] == Kind.NORMAL:
+            if self._kinds[piece] in _WRITTEN:
                 parts[place] = parts[place].removeprefix(" ")
             if parts[place] != _NOTHING and (parts[place] or not self._squeezes_spaces):
                 break
