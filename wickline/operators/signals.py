@@ -6,12 +6,14 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wickline.functions import trading
 from wickline.functions.trading import FIXED_THRESHOLDS, REGIME_THRESHOLDS, Thresholds
 from wickline.functions.values import finite
 from wickline.operators.cleaning import complete_rows, require_columns
 from wickline.operators.regimes import add_regime_type
+from wickline.operators.running import next_value, running_sum
 from wickline.operators.timeline import Timeline
 
 
@@ -60,6 +62,18 @@ def add_positions(signals: DataFrame) -> DataFrame:
     return signals.withColumn("position", trading.gated_position())
 
 
+def with_next_forecasts(bars: DataFrame, timeline: Timeline, forecasts: DataFrame) -> DataFrame:
+    """Give each bar the columns that `forecasts` holds for the `row_id` of the bar after it.
+
+    That is what a trader knows at the bar's close. A series starts at its first bar that gets a
+    forecast. All later bars stay, so that each return spans one bar.
+    """
+    made = forecasts.withColumnRenamed("row_id", "_ahead").withColumn("_found", F.lit(1))
+    joined = timeline.running(bars, _ahead=next_value("row_id")).join(made, "_ahead", "left")
+    counted = timeline.running(timeline.pinned(joined), _seen=running_sum("_found"))
+    return counted.where("_seen > 0").drop("_ahead", "_found", "_seen")
+
+
 def _add_signals(bars: DataFrame, signal: Column, target: str = "close") -> DataFrame:
     with_edge = bars.withColumn("edge", trading.forecast_edge(price=target))
     return with_edge.withColumns({"signal": signal, "signal_strength": trading.signal_strength()})
