@@ -17,10 +17,10 @@ N_FILES, N_HOURS = 6, 12
 START = END - N_HOURS * HOUR
 
 
-def land(folder: Path, numbers: Iterable[int]) -> None:
-    """Add these files of both tables to `folder`, as landed in this order after those it has."""
-    for name, files in _files().items():
-        table = folder / f"{name}.parquet"
+def land(folder: Path, numbers: Iterable[int], *only: str) -> None:
+    """Add these files of both tables, or `only` some, as landed in this order after the others."""
+    for name in only or _files():
+        table, files = folder / f"{name}.parquet", _files()[name]
         table.mkdir(parents=True, exist_ok=True)
         for number in numbers:
             landed_at = 1e9 + len(os.listdir(table))

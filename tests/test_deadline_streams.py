@@ -181,6 +181,32 @@ def test_other_deadlines_with_disorder_allowed_and_an_end_that_closes_every_hour
     assert "after_close" in set(live.frame("untimely_inputs").reason)
 
 
+def test_a_silent_source_holds_hours_open_only_as_long_as_allowed(spark, tmp_path):
+    live = Folders(spark, tmp_path)
+    land(live.inbox, [0])
+    land(live.inbox, range(1, 4), "feed_messages")
+    live.run(HOURS)
+    assert live.state(HOURS).select("key.hour_start").distinct().count() > 6
+
+    land(live.inbox, [4], "feed_messages")
+    assert_same_rows(live.run(HOURS, idle_minutes=60), live.expected(HOURS))
+    open_hours = live.state(HOURS).select("key.hour_start").toPandas().hour_start
+    published = live.table("closed_hours").read().toArrow()
+    assert open_hours.nunique() == 3, "two hours until the deadline, and one of idle time"
+    assert max(published["hour_start"].to_pylist()) == open_hours.min() - HOUR
+
+    land(live.inbox, [1], "sentiment_posts")
+    live.run(HOURS, idle_minutes=60)
+    assert_same_rows(live.table("closed_hours").read().toArrow(), published)
+    missed = live.frame("untimely_inputs").query("kind == 'post'")
+    landed = pd.read_parquet(live.inbox / "sentiment_posts.parquet" / "1.parquet")[1:]
+    counted = pd.read_parquet(live.inbox / "sentiment_posts.parquet" / "0.parquet")
+    missed_posts, landed_posts, counted_posts = (
+        set(zip(rows.post_id, rows.collected_at)) for rows in (missed, landed, counted)
+    )
+    assert "after_close" in set(missed.reason) and landed_posts - counted_posts <= missed_posts
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 12), st.integers(0, 3), st.booleans()), max_size=25))
 @example([(2, 2, True), (1, 3, False)])

@@ -2,7 +2,7 @@
 
 A point or post waits in the window of the hour that it belongs to. The watermark, though, follows
 the times at which they arrive, so an hour closes at its deadline. The slower of the two streams
-sets the pace, and a stream that falls silent holds all hours open.
+sets the pace, but only until it trails the other by the idle time that the caller allows.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ def stream_closed_hours(
     deadline_minutes: int = 120,
     disorder_minutes: int = 0,
     input_ends: bool = False,
+    idle_minutes: int = 0,
 ) -> DataFrame:
     """Give each series one row per hour, from the candles, inflow and posts that came on time.
 
@@ -54,7 +55,14 @@ def stream_closed_hours(
     The result includes the hours that are still open. Pass `input_ends` if nothing more will land,
     to close them too; whatever comes after that is set aside. A run without `output_dir` cannot be
     resumed, so its input always ends.
+
+    By default a source that falls silent holds all hours open. With `idle_minutes` it delays an
+    hour by at most so long, and what it then brings for a closed hour is set aside. This can be
+    changed at any restart. Leave it off while a backlog is read a few files at a time, since one
+    source may then be far ahead of the other.
     """
+    if idle_minutes < 0:
+        raise ValueError(f"idle_minutes may not be negative: {idle_minutes}")
     outputs = Outputs(spark, output_dir, "stream_closed_hours")
     periods = by_period(FEED.period(spark, data_dir), "hour_start")
     limits = {"deadline_minutes": deadline_minutes, "disorder_minutes": disorder_minutes}
@@ -64,8 +72,9 @@ def stream_closed_hours(
     sources = _points(FEED.read(spark, data_dir, pace)), _posts(POSTS.read(spark, data_dir, pace))
     judged = [_with_reason(rows, deadline_minutes * MINUTE) for rows in sources]
     delay = watermark_delay(max(deadline_minutes - HOUR // MINUTE, 0) + disorder_minutes)
+    ticks = [end.ticks.union(_trailing(other, idle_minutes * MINUTE)) for other in reversed(judged)]
     firsts = (
-        _stacked(*(_on_time(rows, end.ticks, delay) for rows in judged))
+        _stacked(*(_on_time(rows, its_ticks, delay) for rows, its_ticks in zip(judged, ticks)))
         .groupBy(F.window("event_time", "1 hour"), *_IDENTITY)
         .agg(F.min(F.struct(*_CONTENT)).alias("first"))
         .select(*_IDENTITY, "first.*", F.lit(True).alias("is_closed"))
@@ -151,14 +160,24 @@ def _with_reason(rows: DataFrame, deadline_ms: int) -> DataFrame:
     return judged.drop("is_usable")
 
 
-def _on_time(rows: DataFrame, last_tick: DataFrame, delay_ms: int) -> DataFrame:
+def _trailing(rows: DataFrame, idle_ms: int) -> DataFrame:
+    """Ticks that lie `idle_ms` behind the on-time arrivals of a source, or none if that is 0.
+
+    The source is part of the plan either way, as a restart has to find the same sources.
+    """
+    timely = rows.where(F.isnull("reason") & F.lit(idle_ms > 0))
+    return timely.select(F.timestamp_millis(F.col("arrived") - idle_ms).alias("event_time"))
+
+
+def _on_time(rows: DataFrame, ticks: DataFrame, delay_ms: int) -> DataFrame:
     """The rows that count, with their hour as `event_time`, under a watermark of their arrivals.
 
     Each row passes the watermark twice, once for each of its times, and goes on with the first.
+    The `ticks` only move the watermark.
     """
     times = F.array(F.timestamp_millis("hour_start"), F.timestamp_millis("arrived"))
     twice = rows.where("reason is null").withColumn("event_time", F.explode(times))
-    clocked = _stacked(twice, last_tick).withWatermark("event_time", f"{delay_ms} milliseconds")
+    clocked = _stacked(twice, ticks).withWatermark("event_time", f"{delay_ms} milliseconds")
     # The state's schema must not change, so all columns stay nullable whichever source has rows.
     is_first = F.expr("unix_millis(event_time) <=> hour_start")
     nullable = {name: F.when(is_first, F.col(name)) for name in rows.columns}
