@@ -103,8 +103,9 @@ def test_the_rows_of_a_hot_id_do_not_meet_in_one_comparison(session, monkeypatch
     assert sizes == [2]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(session):
-    text, other = prose(100, 1), prose(100, 2)
+@pytest.mark.parametrize("which", ["session", "cramped"])
+def test_one_row_of_each_group_stays_with_all_its_columns(request, which):
+    session, text, other = request.getfixturevalue(which), prose(100, 1), prose(100, 2)
     rows = [(5, text), (3, text + " x"), (7, other), (7, other), (None, text), (8, None), (9, None)]
     docs = documents(session, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     kept = drop_near_duplicates(docs)
@@ -112,10 +113,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(session):
     assert same_rows((row[:2] for row in kept.collect()), [*rows[1:3], *rows[4:]])
 
 
-def test_documents_with_unique_ids_are_dropped_without_ranking_them(session, capsys):
+def test_documents_with_unique_ids_are_dropped_without_ranking_or_shuffling_them(session, capsys):
     kept = drop_near_duplicates(documents(session, [prose(100, 1), prose(101, 1), None]))
     kept.explain()
-    assert "Window" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
 
 

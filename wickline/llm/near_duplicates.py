@@ -95,15 +95,17 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The least document of each of the `near_duplicate_components`, with all its columns.
 
-    Of rows that repeat an id, the one with the least text stays. Rows without an id all stay.
+    Of rows that repeat an id, the one with the least text stays. Rows without an id all stay. If
+    ids are unique and those that go are few enough to broadcast, dropping them shuffles nothing.
     """
     components, rows = near_duplicate_components(docs, similarity), wrapped(docs, "doc_id")
     if not _repeated_ids(components).isEmpty():
         # Ranking comes before the join, as Spark then sends only each task's first row of an id.
         copy = F.expr("row_number() over (partition by doc_id order by row.text)")
-        rows = rows.withColumn("copy", copy).where("copy = 1")
-    kept = components.where("kept").select("doc_id").distinct()
-    return unwrapped(rows.join(kept, "doc_id")).union(docs.where("doc_id is null"))
+        firsts = rows.where("doc_id is not null").withColumn("copy", copy).where("copy = 1")
+        rows = firsts.drop("copy").union(rows.where("doc_id is null"))
+    dropped = components.where("not kept").select("doc_id").distinct()
+    return unwrapped(look_up(rows, dropped, ["doc_id"], "anti", spread_by=()))
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
