@@ -85,19 +85,21 @@ def find_secrets(
     rules: Sequence[Rule] = RULES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allowed: Sequence[str] = ALLOWED,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the (`start`, `kind`, `end`) of each secret in `text`.
 
     Positions count code points from 0 and `end` is exclusive. The order is by start, then by kind
     as listed. Each rule gives its leftmost non-overlapping matches. Each character class adds its
     high-entropy runs, unless an `allowed` pattern is found in the run; the allow-list never
-    suppresses a rule's match. Spans of different kinds may overlap.
+    suppresses a rule's match. Spans of different kinds may overlap. With `whole_matches` a span
+    also covers what its rule matched before the secret, such as the name that it is assigned to.
 
     A null or empty text has no secrets, and a long one is read whole. Every row keeps its place,
     repeated or not, an empty table stays empty, and a column called `secrets` is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    kinds = [_spans(text, rule, lambda _: F.lit(True)) for rule in rules]
+    kinds = [_spans(text, rule, lambda _: F.lit(True), whole_matches) for rule in rules]
     kinds += [_spans(text, one.candidates(), _looks_random(one, allowed)) for one in classes]
     ranked = [_with_rank(spans, rank) for rank, spans in enumerate(kinds)]
     ordered = F.sort_array(F.concat(*ranked))
@@ -157,8 +159,10 @@ def _looks_random(kind: CharacterClass, allowed: Sequence[str]) -> Callable[[Col
     )
 
 
-def _spans(text: Column, rule: Rule, accept: Callable[[Column], Column]) -> Column:
-    """The spans of the rule's secrets that `accept` lets pass.
+def _spans(
+    text: Column, rule: Rule, accept: Callable[[Column], Column], whole_matches: bool = False
+) -> Column:
+    """The spans of the rule's secrets that `accept` lets pass, or of their whole matches.
 
     Spark gives matches without positions. A match ends where it and all earlier matches, and the
     gaps before them, add up to.
@@ -167,7 +171,7 @@ def _spans(text: Column, rule: Rule, accept: Callable[[Column], Column]) -> Colu
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         found = F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(match if whole_matches else secret)).alias("start"),
             F.lit(rule.kind).alias("kind"),
             end.alias("end"),
         )
