@@ -27,6 +27,8 @@ _PARTIAL = "key long, shard int, vector binary"
 _FAN_IN, _MOST_COLLECTED = 64, 8
 _SHARD_STEP = 8
 _MOST_SHARDS = 1 << 16
+# A packed row is large, so Spark's usual batch would hold much of a shard.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def shard_count(n_rows: int, least_rows: int, usual_rows: int) -> int:
@@ -90,10 +92,18 @@ def total_in_place(df: DataFrame, function: ShardFunction) -> DataFrame:
         for key, vector in function(shard, rows).items():
             yield _partial(key, shard, vector).to_batches()[0]
 
-    partials = _added(df.mapInArrow(run, _PARTIAL), f"int(shard div {_FAN_IN**2 // 4})")
+    partials = _in_small_batches(df).mapInArrow(run, _PARTIAL)
+    partials = _added(partials, f"int(shard div {_FAN_IN**2 // 4})")
     return _added(partials, "0").select("key", "vector")
 
 
+def _in_small_batches(df: DataFrame) -> DataFrame:
+    """Limit the bytes that a task hands to Python at once, unless the session has its own limit."""
+    if df.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        df.sparkSession.conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
+    return df
+
+
 def _added(partials: DataFrame, group: str) -> DataFrame:
     """Sum the vectors of each key within groups of shards, which become the new shards."""
 
