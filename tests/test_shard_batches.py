@@ -6,7 +6,7 @@ import pytest
 from wickline.models.shards import deal, total_in_place
 
 
-@pytest.mark.parametrize("dealt", [False])
+@pytest.mark.parametrize("dealt", [False, True])
 def test_a_large_shard_reaches_python_in_small_batches(spark, dealt):
     def count(shard, rows):
         return {0: np.array([sum(1 for _ in rows)])}

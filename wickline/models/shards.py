@@ -70,7 +70,7 @@ class Shards:
                 for key, vector in function(shard, own).items():
                     yield _partial(key, shard, vector).to_batches()[0]
 
-        partials, remaining = self.rows.mapInArrow(run, _PARTIAL), self.count
+        partials, remaining = _in_small_batches(self.rows).mapInArrow(run, _PARTIAL), self.count
         while remaining > _MOST_COLLECTED:
             partials = _added(partials, f"int(shard div {_FAN_IN})")
             remaining = math.ceil(remaining / _FAN_IN)
