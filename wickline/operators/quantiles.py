@@ -31,15 +31,16 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per series, `<column>_quantiles`: an array with one value per level, nulls ignored.
 
-    Level q of n sorted values lies at position q*(n - 1), interpolated linearly. Spark's
-    `percentile` holds a group in memory, so it only serves uncut series. The values of cut series
-    are counted, ranked across tasks, and read off at the wanted positions.
+    Level q of n sorted values lies at position q*(n - 1), interpolated linearly. The values of an
+    uncut series are sorted as one array. Those of cut series are counted, ranked across tasks, and
+    read off at the wanted positions.
     """
-    rows, wanted = timeline.blocked(df), F.lit([float(level) for level in levels])
-    in_memory = [F.percentile(name, wanted).alias(f"{name}_quantiles") for name in columns]
+    if not all(0 <= level <= 1 for level in levels):
+        raise ValueError(f"Quantile levels lie between 0 and 1, unlike {list(levels)}")
+    rows = timeline.blocked(df)
     if not timeline.cuts:
-        return rows.groupBy(*timeline.keys).agg(*in_memory)
-    whole = rows.where(f"not {IS_CUT}").groupBy(*timeline.keys).agg(*in_memory)
+        return _by_sorting(rows, timeline.keys, columns, levels)
+    whole = _by_sorting(rows.where(f"not {IS_CUT}"), timeline.keys, columns, levels)
     return whole.unionByName(_by_ranking(timeline.cut_rows(rows), timeline.keys, columns, levels))
 
 
@@ -60,9 +61,33 @@ def clip_to_quantiles(
         return f"if({value} is null, null, least(greatest({value}, {limits}[0]), {limits}[1]))"
 
     limited = [F.expr(clip(source)).alias(name) for name, source in clipped.items()]
+    # Pinned rows no longer lie by series as far as Spark knows, so a plain join would shuffle them.
+    if timeline.cuts:
+        return look_up(df, bounds, timeline.keys, "left").select(*df.columns, *limited)
     return timeline.attach(df, bounds).select(*df.columns, *limited)
 
 
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Sequence[float]
+) -> DataFrame:
+    """What Spark's `percentile` gives, without its hash table of boxed values."""
+
+    def quantile(values: str, level: float) -> Column:
+        position = f"({level}d * (size({values}) - 1))"
+        low, high = f"floor({position})", f"ceil({position})"
+        below, above = f"get({values}, int({low}))", f"get({values}, int({high}))"
+        between = f"({high} - {position}) * {below} + ({position} - {low}) * {above}"
+        return F.expr(f"if({below} = {above}, {below}, {between})")
+
+    def quantiles(values: str) -> Column:
+        return F.when(F.size(values) > 0, F.array(*(quantile(values, level) for level in levels)))
+
+    lists = [F.sort_array(F.collect_list(F.col(name).cast("double"))) for name in columns]
+    ordered = rows.groupBy(*keys).agg(*(one.alias(f"_values_{n}") for n, one in enumerate(lists)))
+    found = [quantiles(f"_values_{n}").alias(f"{name}_quantiles") for n, name in enumerate(columns)]
+    return ordered.select(*keys, *found)
+
+
 def _by_ranking(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Sequence[float]
 ) -> DataFrame:
