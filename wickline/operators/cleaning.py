@@ -12,6 +12,10 @@ from wickline.functions.values import all_present, is_blank, is_decimal
 from wickline.operators.lookup import look_up
 from wickline.operators.running import previous_value
 from wickline.operators.timeline import Timeline
+from wickline.session import BROADCAST_ROWS, materialize, setting
+
+# So many hashes count as one row of a broadcast.
+_HASHES_PER_ROW = 8
 
 
 def require_columns(df: DataFrame, *names: str, what: str = "The table") -> DataFrame:
@@ -50,6 +54,22 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return first_per_key(df, keys, [F.desc(name) for name in order])
 
 
+def drop_earlier_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`last_per_key` for a large table that is cheap to read again, and whose keys seldom repeat.
+
+    Only the keys' hashes are shuffled, and then the rows of those that occur twice. If these are
+    too many to broadcast, all rows are.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if not (n_repeated := repeated.count()):
+        return df
+    if n_repeated > _HASHES_PER_ROW * setting(df.sparkSession, BROADCAST_ROWS):
+        return last_per_key(df, keys, order)
+    single, copies = (hashed.join(F.broadcast(repeated), "_hash", how) for how in ("anti", "semi"))
+    return single.unionByName(last_per_key(copies, keys, order)).drop("_hash")
+
+
 def audit_numeric_text(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from wickline.functions.times import HOUR
 from wickline.functions.values import quoted
-from wickline.operators.cleaning import last_per_key
+from wickline.operators.cleaning import drop_earlier_copies, last_per_key
 from wickline.session import (
     BROADCAST_ROWS,
     PERIOD_HOURS,
@@ -190,7 +190,8 @@ class StoredTable:
 
         The outcome depends neither on the order of merges nor on one being repeated.
         """
-        self._merge(last_per_key(rows, keys, order), keys, order, operator.gt)
+        latest = last_per_key if self.folders else drop_earlier_copies
+        self._merge(latest(rows, keys, order), keys, order, operator.gt)
 
     def _merge(
         self,
