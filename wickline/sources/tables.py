@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.times import HOUR
 from wickline.operators.asof import flag_coverage
-from wickline.operators.cleaning import complete_rows, last_per_key, require_columns
+from wickline.operators.cleaning import complete_rows, drop_earlier_copies, require_columns
 from wickline.operators.timeline import Timeline
 from wickline.session import with_defaults
 from wickline.sources.files import Folder
@@ -90,4 +90,4 @@ def with_open_interest_flag(bars: DataFrame, data_dir: str) -> DataFrame:
 
 def current_candles(candles: DataFrame) -> DataFrame:
     """The most recently fetched copy of each bar."""
-    return last_per_key(candles, BAR, FETCH_ORDER)
+    return drop_earlier_copies(candles, BAR, FETCH_ORDER)
