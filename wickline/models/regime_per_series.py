@@ -1,8 +1,8 @@
 """Fitting a separate regime model to every series.
 
-A series that is a single block makes all its passes inside one task. The series that are cut make
-the same passes together, one job each, with their progress held in a DataFrame. A series gets the
-same model either way, up to rounding.
+A series whose packed rows are of a bounded size makes all its passes inside one task. Longer ones
+make the same passes together, a few jobs each, with their blocks spread over the cluster and their
+progress held in a DataFrame. A series gets the same model either way, up to rounding.
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ from wickline.models.regime_model import HMM_SCHEMA, hmm_row
 from wickline.operators.blockwise import Block, across_blocks, extend_blocks, reduce_blocks
 from wickline.operators.cuts import BLOCK, IS_CUT
 from wickline.operators.timeline import Timeline
-from wickline.session import materialize
+from wickline.session import BLOCK_ROWS, materialize, setting, task_count
 
 _FIT = f"{HMM_SCHEMA}, log_likelihood double, iterations int"
 _STATE = "progress binary, needs_edges boolean, done boolean"
 
+# A packed row is only a few doubles, so a task holds this many times `blockRows` of them. It passes
+# over that many in about the time that it takes to start the jobs of a spread pass.
+_PACKED_BLOCKS = 32
+
 
 def fit_regime_models(
     df: DataFrame,
@@ -43,18 +47,24 @@ def fit_regime_models(
     """
     steps = _Steps(settings, len(inputs))
     packed = timeline.pinned(pack_blocks(df, timeline, inputs, scalers))
-    whole = packed.where(f"not {IS_CUT}").drop(IS_CUT, BLOCK) if timeline.cuts else packed
-    one_per_series = Timeline(timeline.keys, (), timeline.n_rows)
-    fits = reduce_blocks(one_per_series.spread(whole), one_per_series, steps.fit_whole, _FIT)
+    series, fits = across_blocks(timeline), []
     if timeline.cuts:
-        fits = fits.unionByName(_fit_cut_series(packed.where(IS_CUT), timeline, steps))
-    return scalers.join(fits, list(timeline.keys))
-
-
-def _fit_cut_series(packed: DataFrame, timeline: Timeline, steps: _Steps) -> DataFrame:
+        most_rows = _PACKED_BLOCKS * setting(df.sparkSession, BLOCK_ROWS)
+        sizes = packed.where(IS_CUT).groupBy(*timeline.keys).agg(F.sum("n_rows").alias("_rows"))
+        long = materialize(sizes.where(F.col("_rows") > most_rows))
+        if n_rows := long.agg(F.sum("_rows")).first()[0]:
+            sized = timeline.cuts.join(packed, long, timeline.keys, spread_by=[BLOCK])
+            n_tasks = task_count(df.sparkSession, n_rows, _PACKED_BLOCKS)
+            fits.append(_fit_spread(sized.where("_rows is not null"), timeline, steps, n_tasks))
+            packed = sized.where("_rows is null").drop("_rows")
+    fits.append(reduce_blocks(series.spread(packed), series, steps.fit_whole, _FIT))
+    return scalers.join(reduce(DataFrame.unionByName, fits), list(timeline.keys))
+
+
+def _fit_spread(packed: DataFrame, timeline: Timeline, steps: _Steps, n_tasks: int) -> DataFrame:
     """Make passes until every series is done. A finished series takes no part in later ones."""
     keys, blocks = list(timeline.block_keys), across_blocks(timeline)
-    packed = packed.repartition(*keys).persist()
+    packed = packed.select(*keys, "observations").repartition(n_tasks, *keys).persist()
 
     def per_block(state: DataFrame, function: Callable[..., np.ndarray]) -> DataFrame:
         known = [name for name in ("progress", "edges") if name in state.columns]
@@ -98,8 +108,9 @@ class _Steps:
     n_inputs: int
 
     def fit_whole(self, packed: Block) -> dict[str, list]:
-        """The whole fit of a series that is one block."""
-        return _result(*self.settings.fit_block(unpack(packed["observations"][0], self.n_inputs)))
+        """The whole fit of a series whose blocks are all at hand."""
+        blocks = [unpack(block.as_buffer(), self.n_inputs) for block in packed.rows["observations"]]
+        return _result(*self.settings.fit_blocks(blocks))
 
     def transfer(self, observations: bytes, progress: bytes) -> np.ndarray:
         """What the other blocks need to know about this one."""
