@@ -8,10 +8,11 @@ from wickline.models import layers
 from wickline.plans.forecasting import lstm_score_basic
 
 
-def test_inputs_and_forecasts_share_one_shuffle(spark, odd_dir, tmp_path):
+def test_inputs_and_forecasts_share_one_shuffle(spark, data_root, tmp_path):
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     with watching_writes(session, "forecast") as writes:
-        lstm_score_basic(session, str(odd_dir), str(tmp_path))
+        lstm_score_basic(session, str(data_root / "sf0.01"), str(tmp_path))
     assert [len(shuffles) for shuffles in writes] == [1]
 
 
