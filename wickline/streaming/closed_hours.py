@@ -83,7 +83,7 @@ def stream_closed_hours(
     def finished(batch: DataFrame, watermark: int) -> DataFrame:
         reason = F.nvl("reason", F.when(F.col("hour_start") + HOUR <= watermark, "after_close"))
         decided = batch.withColumn("reason", reason).where("is_closed or reason is not null")
-        rows = materialize(decided)
+        rows = _in_session(spark, materialize(decided))
         refused = rows.where("is_closed is null").drop("is_closed").distinct()
         untimely.insert_new(refused, [*_IDENTITY, *DELIVERY_ORDER])
         return _hours(rows.where("is_closed"))
@@ -116,6 +116,15 @@ class _EndOfInput:
             self._folder.create(name, str(_END_OF_TIME))
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A batch's rows in the caller's session, as a union belongs to the session of its first table.
+
+    A stateful stream's own session has adaptive execution off. Writes are not rebalanced there, so
+    every task would write a small file for every period.
+    """
+    return spark.createDataFrame([], batch.schema).limit(0).union(batch)
+
+
 def _stacked(*tables: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
@@ -163,9 +172,10 @@ def _with_reason(rows: DataFrame, deadline_ms: int) -> DataFrame:
 def _trailing(rows: DataFrame, idle_ms: int) -> DataFrame:
     """Ticks that lie `idle_ms` behind the on-time arrivals of a source, or none if that is 0.
 
-    The source is part of the plan either way, as a restart has to find the same sources.
+    The source is part of the plan either way, as a restart has to find the same sources. Under a
+    limit of 0 a stream is not read, whereas under a filter that is always false it is.
     """
-    timely = rows.where(F.isnull("reason") & F.lit(idle_ms > 0))
+    timely = rows.where("reason is null") if idle_ms else rows.limit(0)
     return timely.select(F.timestamp_millis(F.col("arrived") - idle_ms).alias("event_time"))
 
 
@@ -176,7 +186,8 @@ def _on_time(rows: DataFrame, ticks: DataFrame, delay_ms: int) -> DataFrame:
     The `ticks` only move the watermark.
     """
     times = F.array(F.timestamp_millis("hour_start"), F.timestamp_millis("arrived"))
-    twice = rows.where("reason is null").withColumn("event_time", F.explode(times))
+    # A filter on `reason` would derive the row's times anew for each of its comparisons.
+    twice = rows.withColumn("event_time", F.explode(F.when(F.isnull("reason"), times)))
     clocked = _stacked(twice, ticks).withWatermark("event_time", f"{delay_ms} milliseconds")
     # The state's schema must not change, so all columns stay nullable whichever source has rows.
     is_first = F.expr("unix_millis(event_time) <=> hour_start")
