Plan the merge of lookahead_audit from one pass over its sources

Symptom: lookahead_audit read each of its five sources five times: 55,830,785 rows for 0.12 GB.
Evidence: The common ranges, the rows per symbol and the cuts of long symbols each took a pass of 11,166,157 rows to produce a few thousand, ahead of the two passes of the merge itself.
Fix: align now gets all three from one aggregation, a thin outline of the stacked sources that keeps only the rows at which a symbol may be cut. align_sources and futures_basis use it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 1048 s, shuffle 1.89 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 5.86 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 4150 -> 3548 s, shuffle 11.33 -> 11.39 GB, spill 0.00 -> 0.00 GB, read 58.81 -> 35.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1298 -> 1008 s, shuffle 1.86 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 5.97 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,7 +6,7 @@ That takes one shuffle for any number of tables and never pairs up rows, however
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import Literal, get_args
@@ -19,10 +19,15 @@ from wickline.functions.values import quoted
 from wickline.operators.cleaning import require_columns
 from wickline.operators.lookup import look_up
 from wickline.operators.running import next_value, previous_value
-from wickline.operators.timeline import Timeline
+from wickline.operators.timeline import Timeline, outline
 
 Direction = Literal["nearest", "backward", "forward"]
 
+# The number of a row's table in the stack.
+SIDE = "_side"
+
+_ORDER = ("start_time", SIDE, "row_id")
+
 
 def asof_join(
     left: DataFrame,
@@ -32,6 +37,7 @@ def asof_join(
     tolerance_ms: int | None = None,
     between: tuple[str, str] | None = None,
     uncut: bool = False,
+    outlined: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of its closest row in each of the named `others`.
 
@@ -42,7 +48,8 @@ def asof_join(
     columns are null. A name that is already taken gets the table's name as a suffix.
 
     Pass `uncut` if the rows of each key are known to fit into one task. Tables that are all
-    partitioned alike on `by` are then joined where they lie.
+    partitioned alike on `by` are then joined where they lie. Otherwise the tables are read to count
+    each key's rows and again to cut the long ones, unless `outlined` is their `outline_stack`.
     """
     if direction not in get_args(Direction):
         raise ValueError(f"Unknown direction {direction!r}; choose from {get_args(Direction)}")
@@ -51,10 +58,10 @@ def asof_join(
     for name, table in {"left": left, **others}.items():
         require_columns(table, *by, *TIME_ORDER, what=f"Table {name}")
 
-    base = _Layer(left, by, side=0 if direction == "forward" else len(others) + 1)
-    layers = {name: _Layer(table, by, n) for n, (name, table) in enumerate(others.items(), 1)}
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    stacked = reduce(stack, (layer.rows() for layer in (base, *layers.values())))
+    left_side, *other_sides = sides(len(others), direction)
+    base = _Layer(left, by, left_side)
+    layers = {name: _Layer(others[name], by, side) for name, side in zip(others, other_sides)}
+    stacked = _stack(layer.rows() for layer in (base, *layers.values()))
 
     looks = {}
     for layer in layers.values():
@@ -62,9 +69,13 @@ def asof_join(
             looks[f"_before{layer.row}"] = previous_value(layer.row)
         if direction != "backward":
             looks[f"_after{layer.row}"] = next_value(layer.row)
-    order = ("start_time", "_side", "row_id")
-    timeline = Timeline(tuple(by), order) if uncut else Timeline.of(stacked, by, order)
-    rows = timeline.running(stacked, **looks).where(f"_side = {base.side}")
+    if uncut:
+        timeline = Timeline(tuple(by), _ORDER)
+    elif outlined is None:
+        timeline = Timeline.of(stacked, by, _ORDER)
+    else:
+        timeline = Timeline.of_outline(outlined, by, _ORDER)
+    rows = timeline.running(stacked, **looks).where(f"{SIDE} = {base.side}")
 
     bounds = between and (base.field(between[0]), base.field(between[1]))
     allowed = [f"{_if_allowed(look, tolerance_ms, bounds)} as {look}" for look in looks]
@@ -74,6 +85,25 @@ def asof_join(
     return matched.selectExpr(*_output_columns(base, layers))
 
 
+def sides(n_others: int, direction: Direction) -> list[int]:
+    """The `SIDE` of the left table of an `asof_join`, and then of each other table."""
+    return [0 if direction == "forward" else n_others + 1, *range(1, n_others + 1)]
+
+
+def outline_stack(
+    tables: Sequence[DataFrame], series: Sequence[str], by: Sequence[str], direction: Direction
+) -> DataFrame:
+    """The `outline` of the left and the other `tables` of an `asof_join`, in one pass over each.
+
+    It keeps the tables apart by `SIDE`, and the left one's rows by `series`, which includes `by`.
+    """
+    times = (
+        table.select(*(by if n else series), *TIME_ORDER, F.lit(side).alias(SIDE))
+        for n, (table, side) in enumerate(zip(tables, sides(len(tables) - 1, direction)))
+    )
+    return outline(_stack(times), by, _ORDER, [SIDE, *(key for key in series if key not in by)])
+
+
 def flag_coverage(
     left: DataFrame, right: DataFrame, by: Sequence[str], tolerance_ms: int, name: str
 ) -> DataFrame:
@@ -135,6 +165,10 @@ class _Layer:
         return [name for name, kind in self.table.dtypes if kind == "double"]
 
 
+def _stack(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _if_allowed(row: str, tolerance_ms: int | None, bounds: tuple[str, str] | None) -> str:
     tests = ["true"]
     if tolerance_ms is not None:

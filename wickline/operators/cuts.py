@@ -32,6 +32,15 @@ _SEARCH_STEPS = (16, 8, 4, 2, 1)
 _FAN_OUT = 1 + sum(_SEARCH_STEPS)
 
 
+def is_mark(keys: Sequence[str], order: Sequence[str], block_rows: int) -> Column:
+    """Whether a row is one of the few at which a series may be cut into blocks of this size."""
+    return F.xxhash64(*keys, *order) % _spacing(block_rows) == 0
+
+
+def _spacing(block_rows: int) -> int:
+    return max(1, block_rows // _MARKS_PER_BLOCK)
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The cuts of all long series, as a search tree with one row per node.
@@ -60,12 +69,11 @@ class Cuts:
 
         Series of a few blocks stay whole, as linking blocks has a cost too.
         """
-        spacing = max(1, block_rows // _MARKS_PER_BLOCK)
-        marks_per_block = block_rows // spacing
+        marks_per_block = block_rows // _spacing(block_rows)
         depth = math.ceil(math.log(1.25 * longest / block_rows + 2, _FAN_OUT))
         series = Window.partitionBy(*keys)
         cuts = (
-            df.where(F.xxhash64(*keys, *order) % spacing == 0)
+            df.where(is_mark(keys, order, block_rows))
             .select(*keys, F.struct(*order).alias("_place"))
             .withColumn("_mark", F.row_number().over(series.orderBy("_place")) - 1)
             .withColumn("_marks", F.count("*").over(series))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import TIME_ORDER
 from wickline.functions.values import quoted
-from wickline.operators.cuts import BLOCK, IS_CUT, LEAST_BLOCKS, Cuts, SpanCuts
+from wickline.operators.cuts import BLOCK, IS_CUT, LEAST_BLOCKS, Cuts, SpanCuts, is_mark
 from wickline.operators.running import Running, running_sum
 from wickline.session import BLOCK_ROWS, materialize, setting
 
@@ -27,6 +27,25 @@ _LEAST_TASK_ROWS = 4_096
 _MOST_TASK_ROWS = 1 << 20
 
 
+def outline(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], apart: Sequence[str] = ()
+) -> DataFrame:
+    """A thin stand-in for a table, made in one pass, with all that `Timeline.of_outline` needs.
+
+    A row at which a series may be cut stays, with its place in the order as `_mark`. All others
+    merge into one per value of `keys` and `apart`. `_rows` says how many rows each stands for, and
+    `_ends` holds their first and last start_time.
+    """
+    block_rows = _block_rows(setting(df.sparkSession, BLOCK_ROWS))
+    mark = F.when(is_mark(keys, order, block_rows), F.struct(*order)).alias("_mark")
+    ends = F.array(F.min("start_time"), F.max("start_time")).alias("_ends")
+    return materialize(df.groupBy(*keys, *apart, mark).agg(F.count("*").alias("_rows"), ends))
+
+
+def _block_rows(limit: int) -> int:
+    return max(limit // LEAST_BLOCKS, 1)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How rows form series, in which order, and where the long series are cut.
@@ -61,9 +80,17 @@ class Timeline:
         limit = setting(df.sparkSession, BLOCK_ROWS) // row_weight
         if longest <= limit:
             return cls(keys, order, n_rows)
-        block_rows = max(limit // LEAST_BLOCKS, 1)
+        block_rows = _block_rows(limit)
         return cls(keys, order, n_rows, Cuts.choose(df, keys, order, block_rows, longest, n_rows))
 
+    @classmethod
+    def of_outline(cls, outlined: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """The timeline `of` a table, from its `outline` and without reading the table again."""
+        sizes = outlined.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
+        with_repeats = F.expr("inline(array_repeat(_mark, int(_rows)))")
+        marks = outlined.where("_mark is not null").select(*keys, with_repeats)
+        return cls.of(marks, keys, order, sizes=sizes)
+
     @property
     def block_keys(self) -> tuple[str, ...]:
         """The columns that identify a block among the rows of `blocked`."""
