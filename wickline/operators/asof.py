@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.times import TIME_ORDER
@@ -27,6 +27,8 @@ Direction = Literal["nearest", "backward", "forward"]
 SIDE = "_side"
 
 _ORDER = ("start_time", SIDE, "row_id")
+# Bounds the slots that `flag_coverage` sorts together, and the stretches that a row is tested for.
+_SLOTS_PER_PERIOD = 64
 
 
 def asof_join(
@@ -109,22 +111,33 @@ def flag_coverage(
 ) -> DataFrame:
     """Add `name`: 1 if `right` has a row within `tolerance_ms` of the left row's time, else 0.
 
-    This needs no sort. Time is divided into slots as long as the tolerance. A right row covers all
-    of its own slot, a start of the next and an end of the one before, so each slot reduces to two
-    bounds and an equi-join does the rest.
+    The right rows are merged into the unbroken stretches of time that they cover, which are usually
+    far fewer. Each left row looks up those of its period with an equi-join.
     """
-    width = max(tolerance_ms, 1)
-    slot = f"(start_time - pmod(start_time, {width})) div {width}"
+    slot_ms = max(2 * tolerance_ms, 1)
+    period = partial(_floor_div, divisor=slot_ms * _SLOTS_PER_PERIOD)
+    # What the rows of one slot cover is unbroken, so they shrink to one before the shuffle.
+    slots = right.groupBy(*by, _floor_div("start_time", slot_ms).alias("_slot")).agg(
+        (F.min("start_time") - tolerance_ms).alias("_from"),
+        (F.max("start_time") + tolerance_ms).alias("_until"),
+    )
+    along = Window.partitionBy(*by, "_period").orderBy("_slot")
+    overlaps = {
+        "_from": F.col("_from") <= F.lag("_until").over(along),
+        "_until": F.col("_until") >= F.lead("_from").over(along),
+    }
+    outer_ends = {end: F.when(inner, None).otherwise(F.col(end)) for end, inner in overlaps.items()}
     covered = (
-        right.selectExpr(*map(quoted, by), "start_time", "explode(array(-1, 0, 1)) as _step")
-        .groupBy(*by, F.expr(f"{slot} + _step as _slot"))
-        .agg(
-            F.expr(f"max(if(_step >= 0, start_time + {tolerance_ms}, null)) as _until"),
-            F.expr(f"min(if(_step < 0, start_time - {tolerance_ms}, null)) as _from"),
-        )
+        slots.withColumn("_period", F.explode(F.sequence(period("_from"), period("_until"))))
+        .withColumns(outer_ends)
+        .groupBy(*by, "_period")
+        .agg(*(F.sort_array(F.collect_list(end)).alias(end) for end in outer_ends))
+        .select(*by, "_period", F.arrays_zip(*outer_ends).alias("_stretches"))
     )
-    joined = look_up(left.withColumn("_slot", F.expr(slot)), covered, [*by, "_slot"], "left")
-    flag = F.expr("if(start_time <= _until or start_time >= _from, 1, 0)")
+    placed = left.withColumn("_period", period("start_time"))
+    joined = look_up(placed, covered, [*by, "_period"], "left", row_weight="size(_stretches)")
+    is_covered = "exists(_stretches, one -> one._from <= start_time and start_time <= one._until)"
+    flag = F.expr(f"if({is_covered}, 1, 0)")
     return joined.select(*left.columns, flag.alias(name))
 
 
@@ -165,6 +178,10 @@ class _Layer:
         return [name for name, kind in self.table.dtypes if kind == "double"]
 
 
+def _floor_div(name: str, divisor: int) -> Column:
+    return F.expr(f"({name} - pmod({name}, {divisor})) div {divisor}")
+
+
 def _stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
